@@ -1,0 +1,19 @@
+"""Set bad input aside instead of failing on it or losing it."""
+
+import logging
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tallylake.sources.lake import Lake
+
+logger = logging.getLogger(__name__)
+
+
+def set_aside(output: Lake, name: str, rows: DataFrame) -> None:
+    """Append the rows to the named quarantine table, and warn if there are any."""
+    table = output.quarantine(name, rows.schema)
+    written = Observation()
+    table.append(rows.observe(written, F.count("*").alias("rows")))
+    if count := written.get.get("rows"):
+        logger.warning("%s: %d set aside in %s", name, count, table.path)

@@ -1,0 +1,25 @@
+"""Working folders that every executor can reach and that outlive any of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused path under ``spark.checkpoint.dir``. Only a local session may go without that setting."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tallylake-{uuid.uuid4().hex}"
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Cut the lineage by writing the rows to a working folder. The planner then knows their true size."""
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
