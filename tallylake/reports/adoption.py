@@ -62,16 +62,20 @@ def rolling_active_users(
         F.datediff("day", F.lag("day").over(in_order)).alias("pause_before"),
         F.datediff(F.lead("day").over(in_order), "day").alias("pause_after"),
     )
-    moves = ["day, 'new_users', int(pause_before is null)"]
-    for figure, days in ACTIVITY_WINDOWS.items():
-        moves.append(f"day, '{figure}', if(pause_before <= {days}, 0, 1)")
-        moves.append(f"date_add(day, {days}), '{figure}', if(pause_after <= {days}, 0, -1)")
-
-    figures = [*ACTIVITY_WINDOWS, "new_users"]
-    changes = paced.selectExpr(f"stack({len(moves)}, {', '.join(moves)}) as (day, figure, step)").selectExpr(
-        "day", *[f"if(figure = '{figure}', step, 0) as {figure}" for figure in figures]
+    # Per figure: when a visit makes its user enter the count, when it lets them leave, and how much later.
+    rules = {
+        figure: (f"coalesce(pause_before > {days}, true)", f"coalesce(pause_after > {days}, true)", days)
+        for figure, days in ACTIVITY_WINDOWS.items()
+    }
+    rules["new_users"] = ("pause_before is null", "pause_before is null", 1)
+    moves = ", ".join(
+        f"'{figure}', day, int({enters}), '{figure}', date_add(day, {days}), -int({leaves})"
+        for figure, (enters, leaves, days) in rules.items()
+    )
+    changes = paced.selectExpr(f"stack({2 * len(rules)}, {moves}) as (figure, day, step)").selectExpr(
+        "day", *[f"if(figure = '{figure}', step, 0) as {figure}" for figure in rules]
     )
-    return running_totals(changes, period, figures)
+    return running_totals(changes, period, list(rules))
 
 
 def user_usage_profile(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
