@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallylake.datasets.spec import AUDIT, Dataset, dimension, measure, time_dimension
 from tallylake.functions.calls import call_failed
 from tallylake.functions.labels import flag
-from tallylake.functions.times import during
 from tallylake.operators.audit_rows import calls_on_bus
 from tallylake.operators.latest import first_copy
 from tallylake.periods import Period
@@ -24,8 +23,7 @@ def audit_calls(lake: Lake, period: Period | None = None, where: Column | None =
     if lake.settings.audit_source == "trail":
         return without_copies(lake.table("api_events", period).where(wanted))
     if lake.settings.audit_source == "bus":
-        calls = calls_on_bus(lake.table("bus_events"), lake.settings).where(wanted)
-        return calls.where(during("event_time", period)) if period else calls
+        return calls_on_bus(lake.table("bus_events", period), lake.settings).where(wanted)
     raise ValueError("This lake has no audit source, so it knows no API calls.")
 
 

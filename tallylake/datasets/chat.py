@@ -1,8 +1,12 @@
 """Chat activity: turns with the ratings of their answers.
 
 Unrated turns are always kept. They are most of the traffic, and their share is a figure in its own right.
+The joins here take the rows of the two logs as they are read from the lake.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +62,19 @@ def tally_answers(turns: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def chat_activity(rated_turns: DataFrame) -> DataFrame:
-    """Add the dataset's labels and counters to turns that carry their rating."""
-    return rated_turns.withColumns(
+def chat_activity(turns: DataFrame, ratings: DataFrame, rate: Callable[..., DataFrame]) -> DataFrame:
+    """The dataset's labels and counters, for turns that ``rate`` has given their ratings."""
+    # Long text is boiled down before the join, so that it is not shuffled.
+    described = turns.withColumns(
         {
             "user_name": user_name(),
-            "flow_id": F.when(usage.turn_in_flow(), F.col("flow_id")).otherwise("Not a flow"),
             "answer_cited_sources": yes_no(usage.has_entries("cited_resource")),
             "had_attachment": yes_no(usage.has_entries("file_attachment")),
+        }
+    )
+    return rate(described, ratings).withColumns(
+        {
+            "flow_id": F.when(usage.turn_in_flow(), F.col("flow_id")).otherwise("Not a flow"),
             "feedback_type": F.expr("coalesce(feedback_type, 'Not rated')"),
             "feedback_reason": F.expr("coalesce(feedback_reason, 'None')"),
             "was_rated": F.expr("int(feedback_type is not null)"),
@@ -79,13 +88,9 @@ def chat_activity(rated_turns: DataFrame) -> DataFrame:
     )
 
 
-# A period narrows the turns only: a rating counts however long after its turn it was given.
-def _build_with_every_rating(lake: Lake, period: Period | None) -> DataFrame:
-    return chat_activity(with_every_rating(lake.table("chat_logs", period), lake.table("feedback_logs")))
-
-
-def _build_with_latest_rating(lake: Lake, period: Period | None) -> DataFrame:
-    return chat_activity(with_latest_rating(lake.table("chat_logs", period), lake.table("feedback_logs")))
+def _build(rate: Callable[..., DataFrame], lake: Lake, period: Period | None) -> DataFrame:
+    """A period narrows the turns only: a rating counts however long after its turn it was given."""
+    return chat_activity(lake.table("chat_logs", period), lake.table("feedback_logs"), rate)
 
 
 # The columns, with the friendly names and synonyms that dashboards and questions use.
@@ -116,7 +121,7 @@ CHAT_ACTIVITY = Dataset(
     name="chat_activity",
     description="Every chat turn with every rating of its answer.",
     tables=("chat_logs", "feedback_logs"),
-    build=_build_with_every_rating,
+    build=partial(_build, with_every_rating),
     fields=_FIELDS,
 )
 
@@ -124,7 +129,7 @@ CHAT_ACTIVITY_LATEST_RATING = Dataset(
     name="chat_activity_latest_rating",
     description="Every chat turn exactly once, with the newest rating of its answer.",
     tables=("chat_logs", "feedback_logs"),
-    build=_build_with_latest_rating,
+    build=partial(_build, with_latest_rating),
     fields=_FIELDS,
 )
 

@@ -46,7 +46,7 @@ def _build(lake: Lake, period: Period | None) -> DataFrame:
     sources = newest_reports(size_reports(lake.table("index_usage_logs"))).withColumns(
         {"megabytes_consumed": megabytes("bytes_consumed", 3), "event_time": whole_seconds("reported_at")}
     )
-    return sources.where(during("event_time", period)) if period else sources
+    return sources.where(during(sources["event_time"], period)) if period else sources
 
 
 INDEX_STORAGE = Dataset(

@@ -100,6 +100,16 @@ class Dataset:
     def labels(self) -> dict[str, str]:
         return {field.name: field.label for field in self.fields}
 
+    def describe(self) -> str:
+        """A glossary of the columns that the semantic layer offers."""
+        lines = [f"{self.name}: {self.description}"]
+        for field in self.fields:
+            if not field.hidden:
+                role = field.aggregation or "dimension"
+                synonyms = f" Also: {', '.join(field.synonyms)}." if field.synonyms else ""
+                lines.append(f"  {field.label} ({field.name}, {role}): {field.description}{synonyms}")
+        return "\n".join(lines)
+
     def tables_in(self, lake: Lake) -> list[str]:
         return [(lake.settings.audit_table or AUDIT) if name == AUDIT else name for name in self.tables]
 
@@ -121,9 +131,9 @@ class Dataset:
                 raise ValueError(f"{self.name}: {name} is declared as {declared} but is {found}.")
         return rows.selectExpr(*self.types)
 
-    def publish(self, lake: Lake) -> DataFrame:
+    def publish(self, lake: Lake, period: Period | None = None) -> DataFrame:
         """Open the dataset and make it queryable by name."""
-        rows = self.open(lake)
+        rows = self.open(lake, period)
         rows.createOrReplaceTempView(self.name)
         return rows
 

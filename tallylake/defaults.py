@@ -14,7 +14,6 @@ AS_OF = REPORTING_PERIOD.end
 OVERVIEW_WEEK = Period(date(2025, 12, 1), date(2025, 12, 7))
 BILLING_MONTH = Period.month(2025, 12)
 FORECAST_HISTORY = Period(date(2025, 11, 10), date(2026, 1, 4))
-SCORE_ANSWERS_FROM = datetime(2025, 12, 22, tzinfo=UTC)
 
 # Deliveries before this instant make the first build of an incrementally kept table.
 FIRST_BUILD_BEFORE = datetime(2025, 12, 18, 15, tzinfo=UTC)

@@ -1,33 +1,32 @@
-"""Strict reading of JSON text."""
+"""Strict reading of JSON text. The functions that return SQL text are meant for the ``result`` of ``parse``."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType, VariantType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # A JSON string and a flat array or object, each of which may be cut off before its end.
 _STRING = r'"(?:[^"\\]++|\\.?)*+"?'
-_CONTAINER = rf'[\[{{](?:{_STRING}|[^"\]}}]++)*+[\]}}]?'
+_CONTAINER = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++)*+(?:[\]}}]|\z)'
 _ESCAPED_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 
 
-def parse(text: str, data_type: DataType) -> Column:
+def parse(text: str, sql_type: str, result: str = "parsed") -> Column:
     """The value of the given type in the text; null for cut-off text, trailing text or another type.
 
+    ``result`` is a SQL expression that makes something else of the value, which it knows as ``parsed``.
+
     ``from_json`` stops after the first value, keeps the start of cut-off text and takes an object for an
     array of one. So the text is set in a frame, whose end is reached only if the text is one whole value.
     """
-    frame = StructType().add("values", ArrayType(data_type)).add("whole", BooleanType())
-    framed = F.expr(f"""concat('{{"values":[', {text}, ',null],"whole":true}}')""")
-
-    def unframe(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["whole"] & (F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
-
-    return F.get(F.transform(F.array(F.from_json(framed, frame, _STANDARD_JSON)), unframe), 0)
+    framed = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
+    frame = f"from_json({framed}, 'items array<{sql_type}>, closed boolean', {_STANDARD_JSON})"
+    whole = "frame.closed and size(frame.items) = 2 and frame.items[0] is not null and frame.items[1] is null"
+    # Arrays of one element give names to the frame and the value, so that the text is parsed only once.
+    value = f"transform(filter(array({frame}), frame -> {whole}), frame -> frame.items[0])"
+    return F.expr(f"get(transform({value}, parsed -> {result}), 0)")
 
 
 def once(value: Column) -> Column:
@@ -38,26 +37,43 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def parse_once(text: str, data_type: DataType) -> Column:
-    return once(parse(text, data_type))
+def is_object(text: str) -> Column:
+    """Whether the text is one JSON object. No field is decoded."""
+    return parse(text, "struct<>").isNotNull()
 
 
 def elements(text: str) -> Column:
     """The elements of a whole JSON array, as variants so that one odd element spoils no other."""
-    return parse(text, ArrayType(VariantType()))
+    return parse(text, "array<variant>")
+
+
+def strings(text: str) -> Column:
+    """The elements of a whole JSON array, with null for each that is not a string."""
+    return parse(text, "array<variant>", f"transform(parsed, element -> {string_only('element')})")
 
 
 def members(text: str) -> Column:
     """The members of a whole JSON object, as a map of variants."""
-    return parse(text, MapType(StringType(), VariantType()))
+    return parse(text, "map<string, variant>")
+
 
+def objects(text: str, struct_type: str, under: str | None = None) -> Column:
+    """The objects in a whole JSON array, or in the array ``under`` a key; null for each other element.
 
-def string_only(variant: str) -> Column:
+    One element that is no object fails the typed array, and only such text is parsed a second time.
+    """
+    path = f"parsed.{under}" if under else "parsed"
+    typed, untyped = (f"struct<{under} array<{t}>>" if under else f"array<{t}>" for t in (struct_type, "string"))
+    each = f"if(startswith(element, '{{'), from_json(element, '{struct_type}'), null)"
+    return F.coalesce(parse(text, typed, path), parse(text, untyped, f"transform({path}, element -> {each})"))
+
+
+def string_only(variant: str) -> str:
     """The content of a variant if it is a JSON string, else null."""
-    return F.expr(f"if(schema_of_variant({variant}) = 'STRING', string({variant}), null)")
+    return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), null)"
 
 
-def nested_text(value: str, source: str, key: str) -> Column:
+def nested_text(value: str, source: str, key: str) -> str:
     """The text parsed from ``key`` of the object in ``source``, with emoji written as themselves.
 
     When Spark turns an array or object back into text it escapes characters beyond the basic plane. This
@@ -67,10 +83,14 @@ def nested_text(value: str, source: str, key: str) -> Column:
     pieces = rf"regexp_extract_all({value}, r'{_ESCAPED_PAIR}|\\.|[^\\]+', 0)"
     character = r"decode(unhex(replace(piece, r'\u')), 'UTF-16BE')"
     restored = f"transform({pieces}, piece -> if(piece rlike r'{_ESCAPED_PAIR}', {character}, piece))"
-    return F.expr(rf"if(contains({value}, r'\uD') and {was_nested}, array_join({restored}, ''), {value})")
+    return rf"if(contains({value}, r'\uD') and {was_nested}, array_join({restored}, ''), {value})"
 
 
 def mask_values(text: str, keys: Iterable[str]) -> Column:
-    """The text with the values of the keys blanked out. It need not be valid JSON."""
-    pattern = rf'("(?:{"|".join(keys)})"\s*:\s*)(?:{_STRING}|{_CONTAINER})'
+    """The text with the values of the keys blanked out. It need not be valid JSON.
+
+    Where the end of a value cannot be told, as in deep nesting or in JSON that is itself quoted, all of the
+    remaining text goes.
+    """
+    pattern = rf'(?s)("(?:{"|".join(keys)})\\*"\s*:\s*)(?:{_STRING}|{_CONTAINER}|[-+.\w]+(?=\s*[,}}])|.+)'
     return F.regexp_replace(text, pattern, '$1"(withheld)"')

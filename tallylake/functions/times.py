@@ -56,5 +56,12 @@ def logged_during(period: Period) -> Column:
     )
 
 
-def during(instant: str, period: Period) -> Column:
-    return (F.col(instant) >= period.start) & (F.col(instant) < period.end)
+def during(instant: Column, period: Period) -> Column:
+    return (instant >= period.start) & (instant < period.end)
+
+
+def clock(table: str) -> Column:
+    """The event time of a row of a usage log or of either audit source."""
+    if table == "api_events":
+        return F.col("event_time")
+    return iso_instant("time") if table == "bus_events" else event_time()

@@ -9,6 +9,7 @@ from tallylake.operators.audit_rows import calls_on_bus, storable, valid_calls_i
 from tallylake.operators.frames import count_by, union_all
 from tallylake.periods import Period
 from tallylake.sources.lake import Lake
+from tallylake.sources.trail import trail_records
 
 
 def audit_single_source_check(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def audit_gap_check(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     sightings = union_all(
         [
-            valid_calls_in_trail(lake.table("trail_records"), lake.settings).select("event_id", "event_time"),
+            valid_calls_in_trail(trail_records(lake), lake.settings).select("event_id", "event_time"),
             lake.table("api_events").selectExpr("event_id", "true as stored"),
         ]
     )
@@ -64,7 +65,7 @@ def audit_gap_check(spark: SparkSession, lake_dir: str) -> DataFrame:
 def bus_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per day, the share of the workspace's calls that the event bus sees. It misses every read."""
     lake = Lake(spark, lake_dir)
-    in_trail = valid_calls_in_trail(lake.table("trail_records"), lake.settings)
+    in_trail = valid_calls_in_trail(trail_records(lake), lake.settings)
     on_bus = calls_on_bus(lake.table("bus_events"), lake.settings).where(
         storable() & (F.col("aws_region") == lake.settings.region)
     )

@@ -1,6 +1,6 @@
 """Whether the stored columns hold what they should, and nothing that they should not."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.datasets.chat import tally_answers
@@ -8,7 +8,7 @@ from tallylake.functions.times import event_time, sent_in_milliseconds
 from tallylake.functions.usage import total
 from tallylake.operators.frames import union_all
 from tallylake.periods import Period
-from tallylake.schemas.logs import LogSchema, log_schemas
+from tallylake.schemas.logs import LogSchema
 from tallylake.sources.lake import Lake
 
 
@@ -36,17 +36,41 @@ def epoch_unit_check(spark: SparkSession, lake_dir: str, period: Period | None =
     """Which logs send seconds and which milliseconds. A reader that assumes one puts the rest in 1970."""
     rows = Lake(spark, lake_dir).all_logs("event_timestamp", period=period)
     unit = F.when(sent_in_milliseconds(), "milliseconds").otherwise("seconds")
-    return rows.groupBy("table_name", unit.alias("unit")).agg(
-        F.count("*").alias("row_count"),
-        F.min(event_time()).alias("first_time"),
-        F.max(event_time()).alias("last_time"),
+    return rows.groupBy("table_name", unit.alias("unit")).agg(*_count_and_span())
+
+
+def undocumented_value_check(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
+    """Values outside a field's documented ones. Reports compare exactly, so 'Success' counts as a failure.
+
+    ``resembles`` is the documented value that differs only in case or in blanks around it, if there is one.
+    """
+    lake = Lake(spark, lake_dir)
+
+    def sightings(log: LogSchema) -> DataFrame:
+        documented = {field.column: ", ".join(map(repr, field.values)) for field in log.fields if field.values}
+        has_any = " or ".join(f"{column} not in ({values})" for column, values in documented.items())
+        cells = ", ".join(f"'{column}', {column}, array({values})" for column, values in documented.items())
+        rows = lake.table(log.name, period).where(has_any)
+        return rows.selectExpr(
+            f"'{log.name}' as table_name",
+            "event_timestamp",
+            f"stack({len(documented)}, {cells}) as (field, value, documented)",
+        )
+
+    resembles = F.expr("get(filter(documented, known -> lower(known) = lower(trim(value))), 0)")
+    return (
+        union_all(sightings(log) for log in lake.logs())
+        .where("not array_contains(documented, value)")
+        .withColumn("resembles", resembles)
+        .groupBy("table_name", "field", "value", "resembles")
+        .agg(*_count_and_span())
     )
 
 
 def sensitive_field_check(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
     """How many stored rows hold user-written content, and from when, without showing any of it."""
     lake = Lake(spark, lake_dir)
-    logs = [log for log in log_schemas(lake.settings.log_types) if log.sensitive_columns]
+    logs = [log for log in lake.logs() if log.sensitive_columns]
     if not logs:
         raise ValueError("None of this lake's logs has user-written content.")
 
@@ -76,3 +100,11 @@ def feedback_join_check(spark: SparkSession, lake_dir: str) -> DataFrame:
     }
     answers = tally_answers(lake.table("chat_logs"), lake.table("feedback_logs"))
     return answers.agg(*[total(F.expr(per_answer)).alias(name) for name, per_answer in figures.items()])
+
+
+def _count_and_span() -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.min(event_time()).alias("first_time"),
+        F.max(event_time()).alias("last_time"),
+    ]

@@ -1,13 +1,13 @@
 """What log delivery brings, how late, and how much of it can be read."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import json_text
 from tallylake.functions.times import event_millis, utc_day
+from tallylake.operators.frames import union_all
 from tallylake.periods import Period
-from tallylake.schemas.api import struct
-from tallylake.schemas.logs import log_schemas
+from tallylake.schemas.logs import LogSchema
 from tallylake.sources.deliveries import delivered_lines, folder
 from tallylake.sources.lake import Lake
 
@@ -21,7 +21,7 @@ def delivery_volume(spark: SparkSession, lake_dir: str) -> DataFrame:
     per_file = lines.groupBy(folder().alias("folder"), utc_day("delivered_at").alias("day"), "object_key").agg(
         F.count("*").alias("lines"),
         F.sum(F.octet_length("line")).alias("bytes"),
-        F.count(_as_object("line")).alias("readable_lines"),
+        F.count_if(json_text.is_object("line")).alias("readable_lines"),
     )
     return per_file.groupBy("folder", "day").agg(
         F.count("*").alias("files"),
@@ -35,7 +35,7 @@ def log_schema_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
     lake = Lake(spark, lake_dir)
     declared = " ".join(
         f"when '{log.name}' then array({', '.join(repr(field.key) for field in log.fields)})"
-        for log in log_schemas(lake.settings.log_types)
+        for log in lake.logs()
     )
     undeclared = F.expr(f"array_except(json_object_keys(line), case log_table {declared} end)")
     sightings = (
@@ -43,8 +43,8 @@ def log_schema_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
         .withColumn("log_table", folder())
         .withColumn("field", F.explode(undeclared))
         # Listing keys is lenient, so the few lines that show drift are then checked strictly.
-        .withColumn("object", json_text.once(_as_object("line")))
-        .where("object is not null")
+        .withColumn("is_object", json_text.once(json_text.is_object("line")))
+        .where("is_object")
     )
     return sightings.groupBy("log_table", "field").agg(
         F.count("*").alias("lines"),
@@ -53,6 +53,36 @@ def log_schema_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def log_repeat_check(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
+    """How many of each log's rows repeat another in every field, and so inflate its counts and sums.
+
+    ``redelivered_events`` came again in a later file. Rows are compared by their time and a 64-bit
+    fingerprint of their fields, so that no text is shuffled.
+    """
+    lake = Lake(spark, lake_dir)
+
+    def fingerprints(log: LogSchema) -> DataFrame:
+        # The hash skips nulls, so it is also told where they are.
+        fields = ", ".join(f"{field.column}, {field.column} is null" for field in log.fields)
+        return lake.table(log.name, period).selectExpr(
+            f"'{log.name}' as table_name", "event_timestamp", f"xxhash64({fields}) as fingerprint", "delivered_at"
+        )
+
+    rows = union_all(fingerprints(log) for log in lake.logs())
+    events = rows.groupBy("table_name", "event_timestamp", "fingerprint").agg(
+        F.count("*").alias("copies"), (F.max("delivered_at") > F.min("delivered_at")).alias("redelivered")
+    )
+    repeats = F.sum(F.col("copies") - 1)
+    return events.groupBy("table_name").agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("events"),
+        repeats.alias("repeated_rows"),
+        (repeats / F.sum("copies")).alias("repeated_share"),
+        F.count_if("redelivered").alias("redelivered_events"),
+        F.max("copies").alias("max_copies"),
+    )
+
+
 def approx_delivery_lag(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
     """Estimated median and 95th percentile, and exact maximum, of each usage log's delivery lag."""
     rows = Lake(spark, lake_dir).all_logs("event_timestamp", "delivered_at", period=period)
@@ -64,8 +94,3 @@ def approx_delivery_lag(spark: SparkSession, lake_dir: str, period: Period | Non
         quantiles[1].alias("p95_seconds"),
         F.max(lag).alias("max_seconds"),
     )
-
-
-def _as_object(text: str) -> Column:
-    """An empty struct if the text is one JSON object, else null. No field is decoded."""
-    return json_text.parse(text, struct())

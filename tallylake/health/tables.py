@@ -5,13 +5,13 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake import defaults
 from tallylake.datasets.registry import DASHBOARD_DATASETS
 from tallylake.datasets.spec import Dataset
-from tallylake.functions.times import event_time, iso_instant
+from tallylake.functions.times import utc_day
 from tallylake.health.verdict import Verdict
 from tallylake.operators.frames import run_together, union_all
 from tallylake.periods import as_utc
@@ -31,17 +31,33 @@ def table_health(spark: SparkSession, lake_dir: str) -> DataFrame:
 def table_freshness(spark: SparkSession, lake_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The latest event of each configured table, and how many seconds it lies behind ``as_of``."""
     lake = Lake(spark, lake_dir)
-    clocks = {"api_events": F.col("event_time"), "bus_events": iso_instant("time")}
     latest = union_all(
-        lake.table(name).agg(
-            F.lit(name).alias("table_name"), F.unix_seconds(F.max(clocks.get(name, event_time()))).alias("at")
-        )
+        lake.event_times(name).selectExpr(f"'{name}' as table_name", "unix_seconds(max(event_time)) as seconds")
         for name in lake.settings.tables
     )
     return latest.selectExpr(
         "table_name",
-        "timestamp_seconds(at) as last_event_time",
-        f"{int(as_utc(as_of).timestamp())} - at as seconds_behind",
+        "timestamp_seconds(seconds) as last_event_time",
+        f"{int(as_utc(as_of).timestamp())} - seconds as seconds_behind",
+    )
+
+
+def log_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The days that each filled table covers, and its silent days in between.
+
+    Logs are not retroactive, so this tells "nothing happened" from "nothing was being logged".
+    """
+    lake = Lake(spark, lake_dir)
+    times = union_all(lake.event_times(name).withColumn("table_name", F.lit(name)) for name in lake.settings.tables)
+    days = times.select("table_name", utc_day("event_time").alias("day")).distinct()
+    day_before = F.lag("day").over(Window.partitionBy("table_name").orderBy("day"))
+    silences = days.withColumn("silence", F.coalesce(F.datediff("day", day_before).cast("long") - 1, F.lit(0)))
+    return silences.groupBy("table_name").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("*").alias("active_days"),
+        F.sum("silence").alias("silent_days"),
+        F.max("silence").alias("longest_silence_days"),
     )
 
 

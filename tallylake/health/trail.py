@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tallylake import defaults
 from tallylake.functions.times import iso_instant
+from tallylake.functions.usage import total
 from tallylake.jobs.audit_filter import BACKFILL_DAYS, backfill_start
 from tallylake.operators.audit_rows import valid_calls_in_trail
 from tallylake.operators.daily import daily_totals
 from tallylake.operators.frames import with_share
 from tallylake.operators.quantiles import exact_quantiles, value_counts
 from tallylake.periods import Period, as_utc
+from tallylake.scratch import materialise
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import materialise
-from tallylake.sources.trail import folder_date, region_folder, trail_files
+from tallylake.sources.trail import folder_date, region_folder, trail_files, trail_records
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +55,7 @@ def trail_scan_preview(
 
 def trail_service_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Which services fill the raw trail, and the share of each."""
-    records = Lake(spark, lake_dir).table("trail_records")
+    records = trail_records(Lake(spark, lake_dir))
     services = records.groupBy("eventsource").agg(
         F.count("*").alias("records"), F.count_distinct("eventid").alias("events")
     )
@@ -63,7 +64,7 @@ def trail_service_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def trail_delivery_lag(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Exact median, 95th percentile and maximum of the time from a call to its delivery, per region."""
-    records = Lake(spark, lake_dir).table("trail_records")
+    records = trail_records(Lake(spark, lake_dir))
     lags = records.withColumn("lag", F.unix_micros("delivered_at") - F.unix_micros(iso_instant("eventtime")))
     counts = materialise(value_counts(lags, "region", "lag"))
     over_budget = F.col("value") > LAG_BUDGET_SECONDS * _MICROS_PER_SECOND
@@ -87,16 +88,20 @@ def lookback_loss(spark: SparkSession, lake_dir: str, lookback_hours: Sequence[i
     whose lookback reaches its time, and the number of those runs is a subtraction.
     """
     lake = Lake(spark, lake_dir)
-    records = valid_calls_in_trail(lake.table("trail_records"), lake.settings, "delivered_at")
+    records = valid_calls_in_trail(trail_records(lake), lake.settings, "delivered_at")
     first_run = f"(unix_micros(delivered_at) + {_MICROS_PER_HOUR - 1}) div {_MICROS_PER_HOUR}"
-    hours_late = f"{first_run} - unix_micros(event_time) div {_MICROS_PER_HOUR}"
-    lookbacks = sorted({int(hours) for hours in lookback_hours})
-    copies = records.groupBy("event_id").agg(
-        *[F.expr(f"sum(greatest({hours} + 1 - ({hours_late}), 0)) as copies_{hours}") for hours in lookbacks]
+    timed = records.withColumn("hours_late", F.expr(f"{first_run} - unix_micros(event_time) div {_MICROS_PER_HOUR}"))
+    copies = {hours: f"copies_{hours}" for hours in sorted(map(int, lookback_hours))}
+    events = timed.groupBy("event_id").agg(
+        *[F.expr(f"sum(greatest({hours} + 1 - hours_late, 0)) as {column}") for hours, column in copies.items()]
     )
-    outcomes = ", ".join(
-        f"struct({hours} as lookback_hours, count(*) as events,"
-        f" coalesce(sum(copies_{hours}), 0) as stored_rows, count_if(copies_{hours} = 0) as lost_events)"
-        for hours in lookbacks
-    )
-    return copies.selectExpr(f"array({outcomes}) as outcomes").selectExpr("inline(outcomes)")
+    outcomes = [
+        F.struct(
+            F.lit(hours).alias("lookback_hours"),
+            F.count("*").alias("events"),
+            total(column).alias("stored_rows"),
+            F.count_if(F.col(column) == 0).alias("lost_events"),
+        )
+        for hours, column in copies.items()
+    ]
+    return events.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from tallylake import defaults
 from tallylake.datasets.api_audit import without_copies
-from tallylake.jobs.quarantine import set_aside
 from tallylake.operators.audit_rows import CALL_SUMMARY, calls_in_trail, defect, storable
 from tallylake.operators.frames import persisted
 from tallylake.periods import as_utc
 from tallylake.schemas.api import AUDIT_COLUMNS
 from tallylake.sources.lake import Lake
-from tallylake.sources.trail import in_folders_since, trail_files, unwrap
+from tallylake.sources.trail import in_folders_since, parse_bodies, trail_files, unwrap
 
 logger = logging.getLogger(__name__)
 
@@ -119,7 +118,7 @@ def trail_files_to_audit(
 ) -> DataFrame:
     """Backfill straight from the trail's files, then return each call of the audit table once."""
     lake = Lake(spark, lake_dir)
-    _require_trail(lake)
+    lake.settings.require_trail()
     output = lake.output(target)
     _copy_files(lake, output, backfill_start(days, as_of), F.lit(True))
     return without_copies(output.table("api_events")).select(*CALL_SUMMARY)
@@ -144,14 +143,9 @@ def _with_retries(run: Callable[[], DataFrame]) -> DataFrame:
     return run()
 
 
-def _require_trail(lake: Lake) -> None:
-    if lake.settings.audit_source != "trail":
-        raise ValueError(f"There is no trail to copy: the audit source is {lake.settings.audit_source!r}.")
-
-
 def _copy_trail(lake: Lake, output: Lake | None, first_day: date, window: Column) -> DataFrame:
     """Copy the calls in ``window`` from the day folders since ``first_day``. No output means a dry run."""
-    _require_trail(lake)
+    lake.settings.require_trail()
     if lake.settings.trail_dir:
         return _copy_files(lake, output, first_day, window)
     return _copy_records(lake, output, lake.table("trail_records").where(in_folders_since(first_day)), window)
@@ -159,19 +153,21 @@ def _copy_trail(lake: Lake, output: Lake | None, first_day: date, window: Column
 
 def _copy_files(lake: Lake, output: Lake | None, first_day: date, window: Column) -> DataFrame:
     trail = trail_files(lake, first_day)
-    own_records = F.filter("records", lambda record: record["eventsource"] == lake.settings.service)
-    with persisted(trail.parsed().withColumn("records", own_records)) as parsed:
+    with persisted(parse_bodies(trail.bodies, lake.settings.service)) as parsed:
         calls = _copy_records(lake, output, unwrap(parsed), window)
         if output:
-            set_aside(output, "broken_trail_files", trail.broken(parsed))
+            output.set_aside("broken_trail_files", trail.broken(parsed))
     return calls
 
 
 def _copy_records(lake: Lake, output: Lake | None, records: DataFrame, window: Column) -> DataFrame:
+    """The appended rows are read back from their files, so that using them costs no second pass over the trail."""
     calls = calls_in_trail(records, lake.settings, "eventtime", "delivered_at").where(window)
-    if output:
-        table = output.audit_table()
-        with persisted(calls):
-            table.append(calls.where(storable()))
-            set_aside(output, "invalid_calls", calls.where(~storable()).withColumn("reason", defect()))
-    return calls.where(storable()).select(*AUDIT_COLUMNS)
+    if output is None:
+        return calls.where(storable()).select(*AUDIT_COLUMNS)
+    table = output.audit_table()
+    with persisted(calls):
+        # The append comes last, so that a run which fails earlier is retried without storing more copies.
+        output.set_aside("invalid_calls", calls.where(~storable()).withColumn("reason", defect()))
+        run = table.append(calls.where(storable()))
+    return table.read(run)

@@ -1,6 +1,7 @@
 """Turn the append-only audit table into one that stores each call exactly once.
 
-Both jobs only add calls that their target lacks. They can be stopped and repeated at any point.
+Both jobs write to another lake and only add calls that it lacks. The original is just read, so they can be
+stopped and repeated at any point without losing or doubling a call.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,7 @@ from tallylake.operators.latest import first_copy
 from tallylake.periods import Period
 from tallylake.sources import files
 from tallylake.sources.lake import Lake
-
-_BEFORE_ANY_DELIVERY = -(2**63)
+from tallylake.sources.trail import trail_records
 
 
 def audit_merge(spark: SparkSession, lake_dir: str, target: str | None = None) -> DataFrame:
@@ -24,33 +24,24 @@ def audit_merge(spark: SparkSession, lake_dir: str, target: str | None = None) -
     A stored call keeps its values, and a new one takes those of its first delivery.
     """
     lake = Lake(spark, lake_dir)
-    merged = lake.output(target).audit_table()
-    stored = lake.table("api_events")
-    delivered = valid_calls_in_trail(lake.table("trail_records"), lake.settings, "delivered_at")
-    candidates = union_all(
-        [
-            stored.withColumn("arrival", F.lit(_BEFORE_ANY_DELIVERY)),
-            delivered.withColumn("arrival", F.unix_micros("delivered_at")).drop("delivered_at"),
-        ]
-    )
-    merged.insert_missing(first_copy(candidates, "event_id", by="arrival").drop("arrival"))
+    merged = _separate_output(lake, target).audit_table()
+    merged.insert_missing(without_copies(lake.table("api_events")))
+    stored = merged.read()
 
-    known = stored.select("event_id").distinct().withColumn("origin", F.lit("stored"))
-    calls = merged.read().join(known, "event_id", "left").fillna({"origin": "inserted"})
-    return calls.select("event_id", "event_time", "event_name", "actor", "error_code", "origin")
+    deliveries = valid_calls_in_trail(trail_records(lake), lake.settings, "delivered_at")
+    run = merged.insert_missing(first_copy(deliveries, "event_id", by="delivered_at"), stored)
+    return union_all(
+        calls.selectExpr("event_id", "event_time", "event_name", "actor", "error_code", f"'{origin}' as origin")
+        for origin, calls in (("stored", stored), ("inserted", merged.read(run)))
+    )
 
 
 def audit_compaction(
     spark: SparkSession, lake_dir: str, target: str | None = None, period: Period | None = None
 ) -> DataFrame:
-    """Rewrite the audit table, or a period of it, without copies; return each day's rows before and after.
-
-    The result goes to another lake and the original is only read, so no event can be lost.
-    """
+    """Rewrite the audit table, or a period of it, without copies; return each day's rows before and after."""
     lake = Lake(spark, lake_dir)
-    output = lake.output(target)
-    if files.is_within(spark, output.path("api_events"), lake.path("api_events")):
-        raise ValueError("The audit table cannot be compacted into itself: give another target.")
+    output = _separate_output(lake, target)
     stored = lake.table("api_events", period)
     output.audit_table().insert_missing(without_copies(stored))
 
@@ -66,3 +57,10 @@ def audit_compaction(
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
     )
+
+
+def _separate_output(lake: Lake, target: str | None) -> Lake:
+    output = lake.output(target)
+    if files.is_within(lake.spark, output.path("api_events"), lake.path("api_events")):
+        raise ValueError("The audit table cannot be rewritten into itself: give another target.")
+    return output

@@ -1,6 +1,7 @@
 """Load delivered JSON-lines files into typed tables."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,12 @@ from pyspark.sql.types import DateType, LongType, StructType, TimestampType
 from tallylake.datasets.chat import with_dislikes
 from tallylake.functions.times import event_day, event_time
 from tallylake.functions.usage import has_entries, turn_failed
-from tallylake.operators.frames import persisted, run_together, union_all
+from tallylake.operators.frames import count_by, persisted, run_together, union_all
+from tallylake.operators.sizing import spread
 from tallylake.schemas.api import struct
-from tallylake.schemas.logs import CHAT, FEEDBACK, LogSchema, log_schemas
+from tallylake.schemas.logs import CHAT, FEEDBACK, LogSchema
 from tallylake.schemas.tables import TABLE_SCHEMAS
-from tallylake.sources.bus_files import BUS_FOLDER, read_envelopes
+from tallylake.sources.bus_files import BUS_FOLDER, parse_envelopes, split_envelopes
 from tallylake.sources.deliveries import delivered_lines
 from tallylake.sources.lake import Lake
 from tallylake.sources.log_files import classify_lines, read_log
@@ -33,9 +35,7 @@ class LogLoader:
 
     def __init__(self, output: Lake):
         self.output = output
-        self.logs = log_schemas(output.settings.log_types)
-        if not self.logs:
-            raise ValueError("There is nothing to load: no log type is chosen.")
+        self.logs = output.logs()
         self.quarantine = output.quarantine("log_lines", _BAD_LINE)
 
     def table(self, log: LogSchema) -> Table:
@@ -44,17 +44,16 @@ class LogLoader:
 
     def replace(self, lines: DataFrame) -> None:
         """Make the lines the whole content of their logs, so that loading them again doubles nothing."""
-
-        def write(table: Table, rows: DataFrame) -> None:
-            if table is self.quarantine and table.live_commits():
-                rows = rows.unionByName(table.read().where(~self._of_own_logs()))
-            table.replace(rows)
-
-        self._load(lines, write)
+        of_other_logs = self.quarantine.read().where(~self._of_own_logs())
+        with self._parsed(lines) as parsed:
+            self.quarantine.replace(union_all([_bad_lines(parsed), of_other_logs]))
+            self._fill_tables(parsed, Table.replace)
 
     def append(self, lines: DataFrame, label: str) -> None:
         """Add the lines to each table that has not yet taken the batch with this label."""
-        self._load(lines, lambda table, rows: table.append(rows, label))
+        with self._parsed(spread(lines, "line_id")) as parsed:
+            self.quarantine.append(_bad_lines(parsed), label)
+            self._fill_tables(parsed, partial(Table.append, label=label))
 
     def outcomes(self) -> DataFrame:
         """What became of every line, read back from the tables and the quarantine."""
@@ -78,17 +77,21 @@ class LogLoader:
     def _of_own_logs(self) -> Column:
         return F.col("log_table").isin(*self.output.settings.log_types)
 
-    def _load(self, lines: DataFrame, write: Callable[[Table, DataFrame], None]) -> None:
-        """Parse once, then fill all tables from the cached result."""
-        routes = [(self.table(log), f"outcome = 'loaded' and log_table = '{log.name}'") for log in self.logs]
-        routes.append((self.quarantine, "outcome != 'loaded'"))
-        classified = classify_lines(lines, self.logs, self.output.settings.include_sensitive)
-        with persisted(classified.withColumn("event_date", event_day())) as parsed:
-            writes = [
-                partial(write, table, parsed.where(condition).selectExpr(*table.schema.names))
-                for table, condition in routes
-            ]
-            run_together(self.output.spark, writes)
+    def _parsed(self, lines: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Lines are parsed once. The quarantine's write fills the cache, which the tables' writes then share."""
+        return persisted(classify_lines(lines, self.logs, self.output.settings.include_sensitive))
+
+    def _fill_tables(self, parsed: DataFrame, write: Callable[[Table, DataFrame], object]) -> None:
+        def fill(log: LogSchema) -> None:
+            loaded = parsed.where(f"outcome = 'loaded' and log_table = '{log.name}'")
+            rows = loaded.selectExpr(f"{log.name}.*", "delivered_at", "line_id", "object_key")
+            write(self.table(log), rows.withColumn("event_date", event_day()))
+
+        run_together(self.output.spark, [partial(fill, log) for log in self.logs])
+
+
+def _bad_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("outcome != 'loaded'").selectExpr(*_BAD_LINE.names)
 
 
 def _load_deliveries(lake: Lake, target: str | None) -> LogLoader:
@@ -139,22 +142,32 @@ def chat_lines_to_report(spark: SparkSession, lake_dir: str, target: str | None
     """
     lake = Lake(spark, lake_dir).override(log_types=(CHAT.name, FEEDBACK.name), include_sensitive=False)
     loaded = _load_deliveries(lake, target).output
-    turns = with_dislikes(loaded.publish(CHAT.name), loaded.publish(FEEDBACK.name))
-    return turns.groupBy(event_day().alias("day")).agg(
+    turns = loaded.publish(CHAT.name).withColumns({"failed": turn_failed(), "cited": has_entries("cited_resource")})
+    days = with_dislikes(turns, loaded.publish(FEEDBACK.name)).groupBy(event_day().alias("day"))
+    return days.agg(
         F.count("*").alias("turns"),
         F.count_distinct("user_arn").alias("users"),
-        F.count_if(turn_failed()).alias("failures"),
-        F.count_if(has_entries("cited_resource")).alias("cited"),
+        F.count_if("failed").alias("failures"),
+        F.count_if("cited").alias("cited"),
         F.count("disliked").alias("disliked"),
     )
 
 
-def load_bus_envelopes(spark: SparkSession, lake_dir: str, target: str | None = None) -> DataFrame:
-    """Load all delivered event-bus files as the ``bus_events`` table, and return that table."""
+def bus_delivery_load(spark: SparkSession, lake_dir: str, target: str | None = None) -> DataFrame:
+    """Load all delivered event-bus files as the ``bus_events`` table; return its envelopes per source and type."""
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
-    envelopes, skipped = read_envelopes(delivered_lines(lake, [BUS_FOLDER]))
     table = output.store("bus_events", TABLE_SCHEMAS["bus_events"])
-    table.replace(envelopes.select(*table.schema.names))
-    output.quarantine("bus_lines", skipped.schema).replace(skipped)
-    return table.read()
+    with persisted(parse_envelopes(delivered_lines(lake, [BUS_FOLDER]))) as parsed:
+        envelopes, skipped = split_envelopes(parsed)
+        output.quarantine("bus_lines", skipped.schema).replace(skipped)
+        table.replace(envelopes.select(*table.schema.names))
+    return count_by(table.read(), "source", "detail_type", name="envelopes")
+
+
+def compact_logs(lake: Lake) -> list[str]:
+    """Merge the many small writes that a stream leaves in each log's table; return the folders now unneeded."""
+    loader = LogLoader(lake)
+    tables = [loader.table(log) for log in loader.logs]
+    run_together(lake.spark, [table.compact for table in tables])
+    return [folder for table in tables for folder in table.superseded_folders()]

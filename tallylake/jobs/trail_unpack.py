@@ -2,27 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.jobs.quarantine import set_aside
 from tallylake.operators.frames import persisted
 from tallylake.sources.lake import Lake
-from tallylake.sources.trail import folder_date, trail_files, unwrap
+from tallylake.sources.trail import folder_date, parse_bodies, trail_files, unwrap
 
 
 def trail_file_read(spark: SparkSession, lake_dir: str, target: str | None = None) -> DataFrame:
-    """Write the records of every account, region and service as ``trail_records``; return their main fields.
+    """Write the records of every account, region and service as ``unpacked_trail``; return their main fields.
 
     Digest files are skipped, and broken files are listed in the quarantine table ``broken_trail_files``.
     """
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
     trail = trail_files(lake)
-    with persisted(trail.parsed()) as parsed:
-        records = unwrap(parsed)
-        table = output.store("trail_records", records.schema)
+    with persisted(parse_bodies(trail.bodies)) as parsed:
+        records = unwrap(parsed.withColumn("folder_date", folder_date()))
+        table = output.store("unpacked_trail", records.schema)
         table.replace(records)
-        set_aside(output, "broken_trail_files", trail.broken(parsed))
-    dated = table.read().withColumn("folder_date", folder_date())
-    return dated.selectExpr(
+        output.set_aside("broken_trail_files", trail.broken(parsed))
+    return table.read().selectExpr(
         "object_key",
         "position",
         "account",

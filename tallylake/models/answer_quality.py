@@ -5,7 +5,7 @@ The traits have few combinations, so the regression is fitted on their counts an
 touch the logs. Agents can be any number, so their offsets are estimated and applied by joins.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -20,8 +20,8 @@ from tallylake.functions.times import event_time
 from tallylake.operators.frames import persisted, union_all
 from tallylake.operators.joins import lookup
 from tallylake.periods import as_utc
+from tallylake.scratch import materialise
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import materialise
 
 # How far agents are expected to differ, as a variance of log odds. It keeps the offset of an agent with
 # few ratings near zero.
@@ -29,19 +29,19 @@ AGENT_VARIANCE = 0.5
 
 
 def unhelpful_answer_model(
-    spark: SparkSession, lake_dir: str, score_from: datetime = defaults.SCORE_ANSWERS_FROM
+    spark: SparkSession, lake_dir: str, as_of: datetime = defaults.AS_OF, recent: timedelta = timedelta(weeks=3)
 ) -> DataFrame:
-    """For each answer given since ``score_from``, the probability of being found not useful.
+    """For each recent answer, the probability of being found not useful.
 
     Only older answers are learned from, so the ratings of the scored ones remain a fair test.
     """
     lake = Lake(spark, lake_dir)
     answers = materialise(labelled_answers(lake.table("chat_logs"), lake.table("feedback_logs")))
-    is_recent = F.col("answered_at") >= as_utc(score_from)
+    is_recent = F.col("answered_at") >= as_utc(as_of) - recent
     training = answers.where(~is_recent).dropna(subset="label")
 
     log_odds = _fit_traits(training)
-    scored = lookup(answers.where(is_recent), _agent_offsets(training, log_odds), "agent_id")
+    scored = lookup(answers.where(is_recent), _agent_offsets(training, log_odds), "agent")
     return scored.select(ANSWER, _probability(log_odds + F.expr("coalesce(offset, 0)")).alias("p_not_useful"))
 
 
@@ -49,13 +49,17 @@ def labelled_answers(turns: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per answer: its first time, agent and traits, and a label of 1 (disliked), 0 or null."""
     traits = _traits()
     described = turns.select(
-        ANSWER, event_time().alias("answered_at"), "agent_id", *[flag(c).alias(n) for n, c in traits.items()]
+        ANSWER,
+        event_time().alias("answered_at"),
+        # With a number in place of the id, Spark can aggregate by hashing instead of sorting.
+        F.xxhash64("agent_id").alias("agent"),
+        *[flag(condition).alias(name) for name, condition in traits.items()],
     )
     label = F.when(usage.rated_not_useful(), 1).when(usage.rated_useful(), 0)
     facts = union_all([described, ratings.select(ANSWER, label.alias("label"))]).dropna(subset=ANSWER)
     answers = facts.groupBy(ANSWER).agg(
         F.min("answered_at").alias("answered_at"),
-        *[F.max(name).alias(name) for name in ("agent_id", *traits, "label")],
+        *[F.max(name).alias(name) for name in ("agent", *traits, "label")],
     )
     return answers.dropna(subset="answered_at")
 
@@ -97,7 +101,7 @@ def _agent_offsets(training: DataFrame, log_odds: Column) -> DataFrame:
     """How much worse each agent does than its answers' traits explain: one penalised Newton step."""
     explained = training.withColumn("p", _probability(log_odds))
     offset = F.expr(f"sum(label - p) / (sum(p * (1 - p)) + {1 / AGENT_VARIANCE}d) as offset")
-    return explained.groupBy("agent_id").agg(offset)
+    return explained.groupBy("agent").agg(offset)
 
 
 def _probability(log_odds: Column) -> Column:

@@ -5,18 +5,18 @@ and spikes left out. Each surface is then forecast as its share of that curve. A
 its own for each weekday only as far as it has the records to show one.
 """
 
-from datetime import timedelta
+import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import defaults
 from tallylake.functions.times import event_day
 from tallylake.functions.usage import total
 from tallylake.periods import Period
+from tallylake.scratch import materialise
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import materialise
 
 WEEK = 7
 # A day is out of the ordinary beyond this many robust standard deviations from its weekday's median.
@@ -27,39 +27,33 @@ _DEVIATIONS_PER_MAD = 1.4826
 
 
 def agent_hours_forecast(
-    spark: SparkSession, lake_dir: str, history: Period = defaults.FORECAST_HISTORY, horizon_days: int = WEEK
+    spark: SparkSession, lake_dir: str, period: Period = defaults.FORECAST_HISTORY, horizon_days: int = WEEK
 ) -> DataFrame:
-    """Expected agent hours per surface for each of the days after the history."""
-    if history.days < 2 * WEEK or horizon_days < 1:
+    """Expected agent hours per surface for each of the days after a period, going by that period alone."""
+    if period.days < 2 * WEEK or horizon_days < 1:
         raise ValueError("A forecast needs two weeks of history and at least one day to forecast.")
-    records = Lake(spark, lake_dir).table("agent_hours_logs", history).dropna(subset="reporting_service")
-    offset = F.datediff(event_day(), F.lit(history.first)).alias("offset")
+    records = Lake(spark, lake_dir).table("agent_hours_logs", period).dropna(subset="reporting_service")
+    offset = F.datediff(event_day(), F.lit(period.first)).alias("offset")
     daily = materialise(
         records.groupBy("reporting_service", offset).agg(
             total("usage_hours").alias("hours"), F.count("*").alias("records")
         )
     )
 
-    totals = np.zeros(history.days)
-    # One row per day of the history, whatever the size of the log.
+    totals = np.zeros(period.days)
+    # One row per day of the period, whatever the size of the log.
     for day, hours in daily.groupBy("offset").sum("hours").collect():
         totals[day] = hours
     ordinary = ordinary_days(totals)
-    curve = fitted_curve(totals, ordinary, history.days + horizon_days)
-
-    fitted = _per_weekday(np.sum, np.where(ordinary, curve[: history.days], 0))
-    coming = ", ".join(
-        f"struct(date'{history.first + timedelta(days=day)}' as day, {day % WEEK} as weekday,"
-        f" {curve[day]:.17g}d as expected, {fitted[day % WEEK]:.17g}d as fitted)"
-        for day in range(history.days, len(curve))
-    )
-    weekday_share = "coalesce(try_divide(weekday_hours[weekday], fitted), 0)"
-    overall_share = f"coalesce(try_divide(hours, {fitted.sum():.17g}d), 0)"
-    share = f"credibility * {weekday_share} + (1 - credibility) * {overall_share}"
-    return (
-        _surface_profiles(daily, ordinary)
-        .selectExpr("*", f"inline(array({coming}))")
-        .selectExpr("reporting_service", "day", f"greatest(expected * ({share}), 0d) as forecast_hours")
+    curve = fitted_curve(totals, ordinary, period.days + horizon_days)
+
+    shares = _weekday_shares(daily, ordinary, curve[: period.days])
+    coming = shares.withColumn("offset", F.expr(f"explode(sequence({period.days}, {len(curve) - 1}))"))
+    hours = _constants(curve)[F.col("offset")] * F.expr(f"shares[offset % {WEEK}]")
+    return coming.select(
+        "reporting_service",
+        F.date_add(F.lit(period.first), "offset").alias("day"),
+        F.greatest(hours, F.lit(0.0)).alias("forecast_hours"),
     )
 
 
@@ -89,12 +83,22 @@ def _per_weekday(statistic, values: np.ndarray) -> np.ndarray:
     return np.array([statistic(values[weekday::WEEK]) for weekday in range(WEEK)])
 
 
-def _surface_profiles(daily: DataFrame, ordinary: np.ndarray) -> DataFrame:
-    """Each surface's hours on ordinary days, in all and per weekday, and how far to trust the latter."""
-    is_ordinary = f"offset in ({', '.join(map(str, np.flatnonzero(ordinary)))})"
-    per_weekday = ", ".join(f"sum(if({is_ordinary} and offset % {WEEK} = {w}, hours, 0))" for w in range(WEEK))
-    return daily.groupBy("reporting_service").agg(
-        F.expr(f"sum(if({is_ordinary}, hours, 0)) as hours"),
-        F.expr(f"array({per_weekday}) as weekday_hours"),
-        F.expr(f"sum(records) / (sum(records) + {CREDIBLE_RECORDS}) as credibility"),
-    )
+def _constants(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.astype(float).tolist())), "array<double>")
+
+
+def _weekday_shares(daily: DataFrame, ordinary: np.ndarray, curve: np.ndarray) -> DataFrame:
+    """Each surface's share of the curve on the ordinary days, as an array of ``shares`` by weekday."""
+    fitted = _per_weekday(np.sum, curve * ordinary)
+    credibility = F.expr(f"sum(records) / (sum(records) + {CREDIBLE_RECORDS})")
+
+    def share(hours: str, expected: float) -> Column:
+        return F.expr(f"coalesce(try_divide(sum({hours}), {expected:.17g}d), 0)")
+
+    overall = (1 - credibility) * share("hours", fitted.sum())
+    shares = [
+        overall + credibility * share(f"if(offset % {WEEK} = {weekday}, hours, 0)", expected)
+        for weekday, expected in enumerate(fitted)
+    ]
+    on_ordinary_days = daily.withColumn("hours", F.col("hours") * _constants(ordinary)[F.col("offset")])
+    return on_ordinary_days.groupBy("reporting_service").agg(F.array(*shares).alias("shares"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
-from tallylake.sources.scratch import materialise
+from tallylake.scratch import materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,13 +30,13 @@ def _pointing_down(links: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    return lookup(rows, edges.groupBy("node").agg(F.min("neighbour").alias("least")), "node")
+    return lookup(rows, edges.groupBy("node").agg(F.min("neighbour").alias("least")), "node", salt="neighbour")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours to the least node that it knows, which may be itself."""
-    upward = edges.selectExpr("neighbour as node", "node as greater")
-    return _pointing_down(_with_least_neighbour(upward, edges).selectExpr("greater", "coalesce(least, node)"))
+    upward = edges.selectExpr("neighbour as node", "node as neighbour")
+    return _pointing_down(_with_least_neighbour(upward, edges).selectExpr("neighbour", "coalesce(least, node)"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

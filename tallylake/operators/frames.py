@@ -9,15 +9,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
 
-def empty(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(1).limit(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

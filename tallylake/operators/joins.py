@@ -1,50 +1,61 @@
-"""Equi-joins that cut hot keys into slices.
+"""Equi-joins that stay balanced when one key holds most of the rows.
 
-Adaptive execution can split a skewed partition only on the preserved side of an outer join, and only if
-nothing downstream relies on the join's partitioning. These joins depend on neither. They count the rows
-per key, reading that column alone, then salt the rows of each hot key and copy their partners to every
-salt. All other keys join as usual, so the result is always that of the plain join.
+Adaptive execution splits a skewed partition only on the preserved side of an outer join, and not at all if
+the other side was just aggregated on the key. These joins depend on neither. If a side is small enough to
+broadcast, nothing is shuffled. Otherwise the rows of each hot key are salted into slices and their partners
+are copied to every slice, while all other keys join as usual. The result is always that of the plain join.
+
+A ``salt`` is a SQL expression that tells the rows of one key apart. It must come out the same when a lost
+task is run again, so it is never random.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.frames import union_all
+from tallylake.operators.sizing import fits_broadcast
+
+# The salt for rows that come straight from Parquet. It separates even identical rows.
+FILE_POSITION = "struct(_metadata.file_path, _metadata.row_index)"
 
-ROWS_PER_SLICE = 50_000
-MAX_SLICES = 4_096
-# Bounds the broadcast. A key that misses the list holds less than 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+# A slice holds 1 / SLICES of the rows, so at most SLICES keys can overfill one. That bounds the broadcasts.
+SLICES = 4_096
+MIN_SLICE_ROWS = 1_000
 
+# About 160 MB as a broadcast table of 64-bit hashes.
+MAX_BROADCAST_HASHES = 4_000_000
 
-def lookup(
-    rows: DataFrame, values: DataFrame, key: str, how: str = "left", rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
+
+def lookup(rows: DataFrame, values: DataFrame, key: str, how: str = "left", salt: str = FILE_POSITION) -> DataFrame:
     """Join ``rows`` to ``values``, which has at most one row per key. ``how`` is left or inner."""
     _check_join_type(how)
-    hot = _hot_keys(key, rows_per_slice, _slices=rows)
-    sliced = rows.join(hot, key, "left").withColumn("_slice", _own_slice(key, "_slices"))
+    salted = _salted(rows, salt)
+    if fits_broadcast(values):
+        return rows.join(values, key, how)
+    hot = _hot_keys(key, _slices=rows)
+    sliced = salted.join(hot, key, "left").withColumn("_slice", _own_slice(key, "_slices"))
     copied = _with_key(values, key).join(hot, key, "left").withColumn("_slice", _every_slice("_slices"))
-    return sliced.join(copied, [key, "_slice"], how).drop("_slice", "_slices")
+    return sliced.join(copied, [key, "_slice"], how).drop("_salt", "_slice", "_slices")
 
 
-def match(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", rows_per_slice: int = ROWS_PER_SLICE
-) -> DataFrame:
+def match(left: DataFrame, right: DataFrame, key: str, how: str = "inner", salt: str = FILE_POSITION) -> DataFrame:
     """Join two sides on either of which a key may be hot. ``how`` is left or inner.
 
     A hot key becomes a grid of cells. Each left row takes one grid row and each right row one grid
     column, so any two meet in exactly one cell.
     """
     _check_join_type(how)
-    hot = _hot_keys(key, rows_per_slice, _rows=left, _columns=right)
+    salted_left, salted_right = _salted(left, salt), _salted(right, salt)
+    if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
+        return left.join(right, key, how)
+    hot = _hot_keys(key, _rows=left, _columns=right)
     left_cells = (
-        left.join(hot, key, "left")
+        salted_left.join(hot, key, "left")
         .withColumns({"_row": _own_slice(key, "_rows"), "_copied": F.expr("coalesce(_columns, 1) > 1")})
         .withColumn("_column", _every_slice("_columns"))
     )
     right_cells = (
-        _with_key(right, key)
+        _with_key(salted_right, key)
         .join(hot, key, "left")
         .withColumns({"_column": _own_slice(key, "_columns"), "_found": F.lit(True)})
         .withColumn("_row", _every_slice("_rows"))
@@ -53,10 +64,22 @@ def match(
     return (
         left_cells.join(right_cells, [key, "_row", "_column"], how)
         .where("_found or not _copied")
-        .drop("_row", "_rows", "_column", "_columns", "_copied", "_found")
+        .drop("_salt", "_row", "_rows", "_column", "_columns", "_copied", "_found")
     )
 
 
+def possible_partners(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those rows of a long history whose key occurs in a new batch.
+
+    For a batch of bounded size all others are dropped in the scan, so that the join which follows does not
+    shuffle the history. For a larger one the history is returned whole.
+    """
+    if fits_broadcast(history) or batch.count() > MAX_BROADCAST_HASHES:
+        return history
+    wanted = F.broadcast(batch.select(F.xxhash64(key).alias("_wanted")).distinct())
+    return history.join(wanted, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def _check_join_type(how: str) -> None:
     if how not in ("left", "inner"):
         raise ValueError(f"Only left and inner joins can be sliced, not {how!r}.")
@@ -66,24 +89,37 @@ def _with_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(f"{key} is not null")
 
 
-def _hot_keys(key: str, rows_per_slice: int, **sides: DataFrame) -> DataFrame:
-    """The keys that overfill a slice, with the number of slices that each named side needs."""
-    keys = union_all(_with_key(rows, key).selectExpr(key, f"1 as {side}") for side, rows in sides.items())
-    counts = keys.groupBy(key).agg(*[F.expr(f"count({side}) as {side}") for side in sides])
-    size = " + ".join(sides)
-    heaviest = counts.where(f"{size} > {rows_per_slice}").orderBy(F.expr(size).desc(), key)
-    slices = [f"int(least(greatest(ceil({s} / {rows_per_slice}), 1), {MAX_SLICES})) as {s}" for s in sides]
-    return F.broadcast(heaviest.limit(MAX_HOT_KEYS).selectExpr(key, *slices))
+def _salted(rows: DataFrame, salt: str) -> DataFrame:
+    """Called for small inputs too, so that a wrong salt does not wait for large ones to fail."""
+    return rows.withColumn("_salt", F.expr(f"xxhash64({salt})"))
 
 
-def _own_slice(key: str, slices: str) -> Column:
-    """A row's salt. Rows without a key match nothing and are simply spread.
+def _hot_keys(key: str, **sides: DataFrame) -> DataFrame:
+    """The keys that overfill a slice, with the number of slices that each named side needs.
 
-    Salting by input partition separates even identical rows, and unlike a random salt it comes out the
-    same when a lost task is run again.
+    Counting every key would shuffle as many rows as the join itself. So hash buckets are counted first, and
+    then only the keys of overfull buckets. Where there is none, Spark skips that second pass.
     """
-    return F.expr(f"pmod(spark_partition_id(), if({key} is null, {MAX_SLICES}, coalesce({slices}, 1)))")
+    keys = union_all(
+        _with_key(rows, key).selectExpr(key, f"pmod(xxhash64({key}), {4 * SLICES}) as _bucket", f"1 as {side}")
+        for side, rows in sides.items()
+    )
+    buckets = keys.groupBy("_bucket").count()
+    slice_rows = buckets.selectExpr(f"greatest(sum(count) div {SLICES} + 1, {MIN_SLICE_ROWS})").scalar()
+    overfull = buckets.withColumn("_slice_rows", slice_rows).where("count > _slice_rows")
+    counts = (
+        keys.join(F.broadcast(overfull), "_bucket")
+        .groupBy(key, "_slice_rows")
+        .agg(*[F.expr(f"count({side}) as {side}") for side in sides])
+    )
+    slices = [f"int(greatest(ceil({side} / _slice_rows), 1)) as {side}" for side in sides]
+    return F.broadcast(counts.where(f"{' + '.join(sides)} > _slice_rows").selectExpr(key, *slices))
+
+
+def _own_slice(key: str, slices: str) -> Column:
+    """The slice that a row's salt picks. Rows without a key match nothing and are simply spread."""
+    return F.expr(f"int(pmod(_salt, if({key} is null, {SLICES}, coalesce({slices}, 1))))")
 
 
 def _every_slice(slices: str) -> Column:
-    return F.explode(F.expr(f"sequence(0, coalesce({slices}, 1) - 1)"))
+    return F.expr(f"explode(sequence(0, coalesce({slices}, 1) - 1))")

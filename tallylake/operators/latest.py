@@ -1,12 +1,8 @@
-"""One row per key, chosen by aggregation.
-
-Unlike a ranking window, an aggregate is combined before the shuffle: however many rows a key has, each
-input partition sends on one.
-"""
+"""One row per key. However many rows a key has, each input partition sends just one into the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -16,14 +12,16 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     The result has the keys, the ``order`` columns and any ``extra`` aggregates. As every returned column
     takes part in the comparison, neither repeats nor the order of arrival can change it.
     """
-    chosen = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_greatest"), *extra)
-    return chosen.select(*["_greatest.*" if column == "_greatest" else column for column in chosen.columns])
+    # Spark sorts for this aggregate, which is slow for keys that all start alike, as ARNs do.
+    groups = rows.groupBy(F.xxhash64(*keys).alias("_sort_key"), *keys)
+    chosen = groups.agg(F.max(F.struct(*order)).alias("_greatest"), *extra)
+    return chosen.selectExpr(*["_greatest.*" if name == "_greatest" else name for name in chosen.columns[1:]])
 
 
 def first_copy(rows: DataFrame, key: str, by: str) -> DataFrame:
-    """Each key's row with the least ``by``, which must not be null. Rows that tie are taken to be copies.
+    """Each key's row with the least ``by``, null being greatest. Rows that tie are taken to be copies.
 
-    Every column has its own aggregate, so Spark still prunes those that the caller never uses.
+    Spark turns the filter on the rank into a limit per key that it applies before the shuffle.
     """
-    values = [F.expr(f"min_by({column}, {by}) as {column}") for column in rows.columns if column != key]
-    return rows.groupBy(key).agg(*values)
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.asc_nulls_last(by)))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

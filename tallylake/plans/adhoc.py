@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.datasets.registry import DATASETS, offered_datasets
 from tallylake.health import audit, columns, deliveries, tables, trail
 from tallylake.models import answer_quality, api_anomalies, forecast
+from tallylake.periods import Period
 from tallylake.reports import adoption, agents, api, cost, dlp, overview, quality, storage, sync
 from tallylake.schemas.logs import LOG_TYPES
 from tallylake.settings import AUDIT_TABLES
@@ -56,6 +57,7 @@ NAMED_QUERIES: dict[str, Callable[..., DataFrame]] = {
         agents.agent_lifecycle_daily,
         agents.agent_current_state,
         agents.agent_permission_changes,
+        agents.agent_access_rights,
         agents.agent_space_groups,
         dlp.dlp_decisions,
         dlp.dlp_setting_changes,
@@ -64,12 +66,15 @@ NAMED_QUERIES: dict[str, Callable[..., DataFrame]] = {
         api_anomalies.unusual_api_activity,
         tables.table_health,
         tables.table_freshness,
+        tables.log_coverage,
         columns.column_null_profile,
         columns.epoch_unit_check,
+        columns.undocumented_value_check,
         columns.sensitive_field_check,
         columns.feedback_join_check,
         deliveries.delivery_volume,
         deliveries.log_schema_drift,
+        deliveries.log_repeat_check,
         deliveries.approx_delivery_lag,
         audit.audit_write_amplification,
         audit.audit_gap_check,
@@ -82,12 +87,19 @@ NAMED_QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 
 def adhoc_sql(
-    spark: SparkSession, lake_dir: str, sql: str = OVERAGE_BY_RESOURCE, name: str | None = None
+    spark: SparkSession,
+    lake_dir: str,
+    sql: str = OVERAGE_BY_RESOURCE,
+    name: str | None = None,
+    period: Period | None = None,
 ) -> DataFrame:
-    """Run the query called ``name``, or else the SQL text; by default, which resources cause overage."""
+    """Run the query called ``name``, or else the SQL text; by default, which resources cause overage.
+
+    With a ``period``, the SQL sees only the events of those days, and the other days are not read.
+    """
     if name is not None:
-        return named_query(name)(spark, lake_dir)
-    views = register_views(Lake(spark, lake_dir))
+        return named_query(name)(spark, lake_dir, **({"period": period} if period else {}))
+    views = register_views(Lake(spark, lake_dir), period)
     if not sql.strip():
         raise ValueError(
             f"The SQL text is empty. Views: {', '.join(views)}. Named queries: {', '.join(NAMED_QUERIES)}."
@@ -106,14 +118,14 @@ def describe_queries() -> dict[str, str]:
     return {name: inspect.getdoc(query).partition("\n")[0] for name, query in NAMED_QUERIES.items()}
 
 
-def register_views(lake: Lake) -> list[str]:
+def register_views(lake: Lake, period: Period | None = None) -> list[str]:
     """Make the lake's tables and datasets queryable, and return their names. The raw trail is left out."""
     table_names = [name for name in lake.settings.tables if lake.offers(name)]
     datasets = offered_datasets(lake)
     for name in table_names:
-        lake.publish(name)
+        lake.publish(name, period)
     for dataset in datasets:
-        dataset.publish(lake)
+        dataset.publish(lake, period)
 
     views = [*table_names, *[dataset.name for dataset in datasets]]
     # A view left from another lake would answer in this one's place.

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,12 @@ class Measure:
     aggregation: str | None = None
 
 
+class Aggregate(NamedTuple):
+    name: str
+    label: str
+    value: Column
+
+
 @dataclass(frozen=True)
 class MetricRequest:
     """What to compute. Every term may be a column name, a friendly name or a synonym.
@@ -33,6 +40,7 @@ class MetricRequest:
         unless: drops the rows in which any term has such a value.
         period: the days to cover; None is all data.
         grain: one row per day, week or month; None is one for the whole period.
+        top: keeps only so many rows, those that lead in the first measure.
     """
 
     dataset: str
@@ -42,10 +50,13 @@ class MetricRequest:
     unless: Mapping[str, object] = field(default_factory=dict)
     period: Period | None = None
     grain: str | None = "day"
+    top: int | None = None
 
     def __post_init__(self) -> None:
         if not self.measures:
             raise ValueError("A metric request needs at least one measure.")
+        if self.top is not None and self.top < 1:
+            raise ValueError(f"A top list needs a positive length, not {self.top}.")
         if self.grain not in (*GRAINS, None):
             raise ValueError(f"Unknown grain {self.grain!r}. Available: {', '.join(GRAINS)}.")
 
@@ -69,27 +80,22 @@ def metric_by_synonym(
 def metric(lake: Lake, request: MetricRequest) -> DataFrame:
     """The requested figures with the days they cover, ``range_start`` to ``range_end``, in every row."""
     dataset = dataset_named(request.dataset)
-    measures = {name: value for name, _, value in (aggregate(dataset, m) for m in request.measures)}
-    keys: list[Column | str] = list(dict.fromkeys(_dimension(dataset, term).name for term in request.by))
+    measures = {figure.name: figure.value for figure in (aggregate(dataset, m) for m in request.measures)}
+    keys = list(dict.fromkeys(_dimension(dataset, term).name for term in request.by))
     conditions = [_has_value(dataset, term, values) for term, values in request.where.items()]
     conditions += [~_has_value(dataset, term, values) for term, values in request.unless.items()]
 
     rows = dataset.open(lake, request.period)
     for condition in conditions:
         rows = rows.where(condition)
-    day = utc_day(dataset.date_column)
-    if request.grain:
-        keys.insert(0, (day if request.grain == "day" else F.trunc(day, request.grain)).alias(request.grain))
-    groups = rows.groupBy(*keys)
-    figures = [value.alias(name) for name, value in measures.items()]
-
-    if period := request.period:
-        return groups.agg(*figures).withColumns(
-            {"range_start": F.lit(period.first), "range_end": F.lit(period.last)}
-        )
-    result = groups.agg(*figures, F.min(day).alias("range_start"), F.max(day).alias("range_end"))
-    covered = result.selectExpr("struct(min(range_start) as first, max(range_end) as last)").scalar()
-    return result.withColumns({"range_start": covered["first"], "range_end": covered["last"]})
+    if grain := request.grain:
+        day = utc_day(dataset.date_column)
+        rows = rows.withColumn(grain, day if grain == "day" else F.trunc(day, grain))
+        keys.insert(0, grain)
+    figures = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in measures.items()])
+    if request.top:
+        figures = figures.orderBy(F.desc_nulls_last(next(iter(measures))), *keys).limit(request.top)
+    return figures.withColumns(_range_used(lake, dataset, request.period))
 
 
 def resolve(dataset: Dataset, term: str) -> Field:
@@ -107,8 +113,8 @@ def resolve(dataset: Dataset, term: str) -> Field:
     return matches[0]
 
 
-def aggregate(dataset: Dataset, measure: str | Measure) -> tuple[str, str, Column]:
-    """A measure's column name in the result, its friendly name and its aggregate expression."""
+def aggregate(dataset: Dataset, measure: str | Measure) -> Aggregate:
+    """How a measure is computed and named. Sums and averages of what is no quantity are refused."""
     measure = Measure(measure) if isinstance(measure, str) else measure
     column = resolve(dataset, measure.term)
     aggregation = measure.aggregation or column.aggregation
@@ -120,8 +126,17 @@ def aggregate(dataset: Dataset, measure: str | Measure) -> tuple[str, str, Colum
 
     value = AGGREGATIONS[aggregation](column.name)
     if aggregation == column.aggregation:
-        return column.name, column.label, value
-    return f"{aggregation}_{column.name}", f"{column.label} ({aggregation.replace('_', ' ')})", value
+        return Aggregate(column.name, column.label, value)
+    return Aggregate(f"{aggregation}_{column.name}", f"{column.label} ({aggregation.replace('_', ' ')})", value)
+
+
+def _range_used(lake: Lake, dataset: Dataset, period: Period | None) -> dict[str, Column]:
+    """The period, or else the days that the dataset's main table spans, for which one column is read."""
+    if period:
+        return {"range_start": F.lit(period.first), "range_end": F.lit(period.last)}
+    days = lake.event_times(dataset.tables_in(lake)[0]).select(utc_day("event_time").alias("day"))
+    span = days.selectExpr("struct(min(day) as first, max(day) as last)").scalar()
+    return {"range_start": span["first"], "range_end": span["last"]}
 
 
 def _dimension(dataset: Dataset, term: str) -> Field:

@@ -6,22 +6,19 @@ states how its question was read and which days it covers.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import defaults
-from tallylake.datasets.registry import dataset_named, offered_datasets
-from tallylake.datasets.spec import Dataset
+from tallylake.datasets.registry import dataset_named
 from tallylake.operators.frames import union_all
-from tallylake.periods import Period
-from tallylake.plans.metrics import GRAINS, Measure, MetricRequest, aggregate, metric
-from tallylake.plans.time_phrases import split_period
-from tallylake.schemas.logs import LOG_SCHEMAS
+from tallylake.periods import Period, as_utc
+from tallylake.plans.metrics import Measure, MetricRequest, aggregate, metric
+from tallylake.plans.time_phrases import grain_of, split_period
+from tallylake.plans.vocabulary import SUBJECTS, Meaning, Phrase, Subject, words
 from tallylake.sources.lake import Lake
 
 STANDING_QUESTIONS = (
@@ -33,196 +30,131 @@ STANDING_QUESTIONS = (
     "Which operations were denied between 2025-12-01 and 2025-12-07?",
 )
 
-
-@dataclass(frozen=True)
-class _Meaning:
-    """What a phrase adds to a request. ``where`` and ``unless`` hold (column, value) pairs."""
-
-    measures: tuple[str | Measure, ...] = ()
-    by: tuple[str, ...] = ()
-    where: tuple[tuple[str, str], ...] = ()
-    unless: tuple[tuple[str, str], ...] = ()
-
-
-@dataclass(frozen=True)
-class _Subject:
-    """A dataset's headline measures, the first being its default, and the phrases with a house meaning."""
-
-    headline: tuple[str | Measure, ...]
-    idioms: dict[str, _Meaning] = field(default_factory=dict)
-    is_current_state: bool = False
-
-
-_ACTIVE_USERS = Measure("user_name", "distinct_count")
-_BY_VERDICT = _Meaning(("turns",), by=("feedback_type",))
-_WITHOUT_READS = _Meaning(("api_calls",), unless=(("operation_kind", "Read"),))
-_SUBJECTS = {
-    "chat_activity_latest_rating": _Subject(
-        ("turns", _ACTIVE_USERS, "failed"),
-        {
-            "satisfaction": _BY_VERDICT,
-            "satisfied": _BY_VERDICT,
-            "adoption": _Meaning(("turns", _ACTIVE_USERS)),
-            "failed": _Meaning(("failed",)),
-            "not useful": _Meaning(("rated_not_useful",)),
-            "not rated": _Meaning(where=(("feedback_type", "Not rated"),)),
-        },
-    ),
-    "agent_hours": _Subject(("usage_hours", "overage_hours"), {"billable": _Meaning(("overage_hours",))}),
-    "index_storage": _Subject(("megabytes_consumed",), is_current_state=True),
-    "kb_sync": _Subject(
-        ("documents", "documents_unavailable"),
-        {
-            "searchable": _Meaning(("documents_available",)),
-            "not searchable": _Meaning(("documents_unavailable",)),
-            "failed to sync": _Meaning(
-                ("documents",),
-                by=("error_type", "error_mitigation"),
-                where=(("document_status", "FAILED"), ("document_status", "SKIPPED")),
-            ),
-        },
-    ),
-    "api_audit": _Subject(
-        ("api_calls", "failed_calls"),
-        {
-            "changes": _WITHOUT_READS,
-            "changed": _WITHOUT_READS,
-            "reads": _Meaning(("api_calls",), where=(("operation_kind", "Read"),)),
-            "failed": _Meaning(("failed_calls",)),
-        },
-    ),
-}
-
 # Words before a dimension that ask to group by it, and words that ask to count its values.
 _GROUPING_CUES = {"by", "per", "each", "which", "what", "top"}
 _COUNTING_CUES = {"many", "active", "distinct", "unique", "different"}
-_GRAIN_ADVERBS = dict(zip(GRAINS, ("daily", "weekly", "monthly"), strict=True))
 
 
 def natural_language_answer(
     spark: SparkSession,
     lake_dir: str,
     questions: Sequence[str] = STANDING_QUESTIONS,
-    today: date = defaults.REPORTING_PERIOD.last,
+    as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
-    """Answer questions on usage, quality, cost, storage, sync or audit, one row per figure.
+    """Answer questions on usage, quality, cost, storage, sync or audit, one row per figure, largest first.
 
-    ``reading`` says how the question was understood, ``day`` and ``breakdown`` which group the figure is
-    of, and ``range_start`` and ``range_end`` which days it covers.
+    ``answer`` says the figure in a sentence. ``reading`` says how the question was understood, ``day`` and
+    ``breakdown`` which group the figure is of, and ``range_start`` and ``range_end`` which days it covers.
     """
     lake = Lake(spark, lake_dir)
-    offered = {dataset.name for dataset in offered_datasets(lake)}
+    # At midnight sharp, "today" is still the day that has just ended.
+    today = (as_utc(as_of) - timedelta.resolution).date()
     answers = []
-    for question in questions:
+    for number, question in enumerate(questions):
         requests = interpret(question, today)
-        # An overview leaves out what the lake lacks; a question about only that is refused.
-        for request in [request for request in requests if request.dataset in offered] or requests:
-            answers.append(_as_figures(lake, request).select(F.lit(question).alias("question"), "*"))
-    return union_all(answers)
+        if len(requests) > 1:
+            # An overview leaves out what the lake lacks.
+            requests = [r for r in requests if not dataset_named(r.dataset).missing_tables(lake)] or requests
+        asked = [F.lit(number).alias("number"), F.lit(question).alias("question")]
+        answers += [_figures(lake, request).select(*asked, "*") for request in requests]
+    return union_all(answers).orderBy("number", "measure", "day", F.desc("value"), "breakdown").drop("number")
 
 
 def interpret(question: str, today: date) -> list[MetricRequest]:
     """The metric requests that a question stands for: one, or one per subject for an overview."""
     period, rest = split_period(question, today)
-    grain = next(
-        (g for g in GRAINS if re.search(rf"\b((per|by|each) {g}|{_GRAIN_ADVERBS[g]})\b", rest, re.I)), None
-    )
-    words = _words(rest)
-    readings = {name: list(_meanings(dataset_named(name), words)) for name in _SUBJECTS}
-    scores = {name: sum(weight for _, weight in found) for name, found in readings.items()}
-    best = [name for name, score in scores.items() if score == max(scores.values())]
+    readings = [(subject, *_read(subject, words(rest))) for subject in SUBJECTS]
+    highest = max(score for _, _, score in readings)
+    best = [(subject, meaning) for subject, meaning, score in readings if score == highest]
 
-    if "overview" in words:
-        return [_request(name, [_Meaning(_SUBJECTS[name].headline)], period, grain) for name in best]
+    if "overview" in words(rest):
+        return [_request(subject, Meaning(subject.headline), period, rest) for subject, _ in best]
     if len(best) > 1:
-        raise ValueError(f"Cannot tell what {question!r} is about. It could be: {', '.join(best)}.")
-    return [_request(best[0], [meaning for meaning, _ in readings[best[0]]], period, grain)]
-
-
-def _words(text: str) -> tuple[str, ...]:
-    """Lower-case words without a plural s. Text in double quotes stays one word, as it is written."""
-    found = re.findall(r'"[^"]*"|[A-Za-z]+', text)
-    return tuple(word if word.startswith('"') else re.sub(r"(?<=ss)es$|(?<!s)s$", "", word.lower()) for word in found)
-
-
-def _vocabulary(dataset: Dataset) -> tuple[dict[tuple[str, ...], str], dict[tuple[str, ...], _Meaning]]:
-    """The phrases that name a dimension, and those that mean a value, a measure or an idiom."""
-    dimensions, meanings = {}, {}
-    logged = [f for table in dataset.tables if table in LOG_SCHEMAS for f in LOG_SCHEMAS[table].fields]
-    for column, value in ((f.column, value) for f in logged for value in f.values):
-        meanings[_words(value)] = _Meaning(where=((column, value),))
-    for column in dataset.fields:
-        if column.hidden or column.name == dataset.date_column:
-            continue
-        for phrase in map(_words, (column.name, column.label, *column.synonyms)):
-            if column.is_measure:
-                meanings[phrase] = _Meaning((column.name,))
-            else:
-                dimensions[phrase] = column.name
-    meanings |= {_words(phrase): meaning for phrase, meaning in _SUBJECTS[dataset.name].idioms.items()}
-    return dimensions, meanings
-
-
-def _meanings(dataset: Dataset, words: tuple[str, ...]) -> Iterator[tuple[_Meaning, int]]:
-    """What each of the dataset's phrases among the words means there, and how much it tells."""
-    dimensions, meanings = _vocabulary(dataset)
-    position, grouping = 0, False
-    while position < len(words):
-        starts = [words[position:end] for end in range(len(words), position, -1)]
-        phrase = next((p for p in starts if p in dimensions or p in meanings), starts[-1])
-        before = words[position - 1] if position else ""
-        position += len(phrase)
-        quoted = next((word[1:-1] for word in words[position : position + 1] if word.startswith('"')), None)
-        dimension = dimensions.get(phrase)
-        grouping = before in _GROUPING_CUES or phrase in (("who",), ("why",)) or grouping
-        if dimension and quoted is not None:
-            yield _Meaning(where=((dimension, quoted),)), len(phrase)
+        choices = ", ".join(subject.dataset.name for subject, _ in best)
+        raise ValueError(f"Cannot tell what {question!r} is about. It could be: {choices}.")
+    return [_request(*best[0], period, rest)]
+
+
+def _read(subject: Subject, text: Phrase) -> tuple[Meaning, int]:
+    """What the words mean for one subject, and a score for how much of them that explains."""
+    meaning, score, grouping = Meaning(), 0, False
+    phrases = _longest_phrases(subject, text)
+    for before, phrase, after in zip([("",), *phrases], phrases, [*phrases[1:], ("",)], strict=False):
+        dimension = subject.dimensions.get(phrase)
+        grouping = grouping or before[-1] in _GROUPING_CUES or phrase in (("who",), ("why",))
+        if dimension and after[0].startswith('"'):
+            meaning += Meaning(where=((dimension, after[0][1:-1]),))
         elif dimension and grouping:
-            yield _Meaning(by=(dimension,)), len(phrase)
-        elif phrase in meanings:
-            yield meanings[phrase], len(phrase) * (2 if meanings[phrase].measures else 1)
-        elif dimension and before in _COUNTING_CUES:
-            # Of the datasets that know users, chat is the one that defines who is active.
+            meaning += Meaning(by=(dimension,))
+        elif phrase in subject.meanings:
+            meaning += subject.meanings[phrase]
+            score += len(phrase) if subject.meanings[phrase].measures else 0
+        elif dimension and before[-1] in _COUNTING_CUES:
             counted = Measure(dimension, "distinct_count")
-            yield _Meaning((counted,)), len(phrase) + (counted in _SUBJECTS[dataset.name].headline)
-        elif dimension:
-            yield _Meaning(), len(phrase)
+            meaning += Meaning((counted,))
+            score += counted in subject.headline
+        if dimension or phrase in subject.meanings:
+            score += len(phrase)
         grouping = grouping and (dimension is not None or phrase == ("and",))
+    return meaning, score
+
+
+def _longest_phrases(subject: Subject, text: Phrase) -> list[Phrase]:
+    """Cut the words into the subject's phrases, longest first. An unknown word is a phrase of its own."""
+    phrases = []
+    while text:
+        starts = [text[:length] for length in range(len(text), 0, -1)]
+        phrases.append(next((p for p in starts if p in subject.dimensions or p in subject.meanings), text[:1]))
+        text = text[len(phrases[-1]) :]
+    return phrases
+
+
+def _request(subject: Subject, meaning: Meaning, period: Period | None, question: str) -> MetricRequest:
+    def by_column(pairs: tuple[tuple[str, str], ...]) -> dict[str, list[str]]:
+        return {column: sorted({value for other, value in pairs if other == column}) for column, _ in pairs}
+
+    top = re.search(r"\btop (\d+)\b", question, re.IGNORECASE)
+    return MetricRequest(
+        dataset=subject.dataset.name,
+        measures=list(dict.fromkeys(meaning.measures or subject.headline[:1])),
+        by=list(dict.fromkeys(meaning.by)),
+        where=by_column(meaning.where),
+        unless=by_column(meaning.unless),
+        period=None if subject.is_current_state else period,
+        grain=None if subject.is_current_state else grain_of(question),
+        top=int(top[1]) if top else None,
+    )
 
 
-def _request(name: str, meanings: list[_Meaning], period: Period | None, grain: str | None) -> MetricRequest:
-    def gathered(part: str) -> list:
-        return list(dict.fromkeys(item for meaning in meanings for item in getattr(meaning, part)))
-
-    def by_column(part: str) -> dict[str, list[str]]:
-        values = defaultdict(list)
-        for column, value in gathered(part):
-            values[column].append(value)
-        return dict(values)
-
-    subject = _SUBJECTS[name]
-    if subject.is_current_state:
-        period = grain = None
-    measures = gathered("measures") or [subject.headline[0]]
-    return MetricRequest(name, measures, gathered("by"), by_column("where"), by_column("unless"), period, grain)
+def _reading(request: MetricRequest) -> str:
+    dataset = dataset_named(request.dataset)
+    clauses = [", ".join(aggregate(dataset, measure).label for measure in request.measures)]
+    if request.by:
+        clauses.append(f"by {', '.join(dataset.labels[column] for column in request.by)}")
+    for keyword, conditions in (("where", request.where), ("unless", request.unless)):
+        clauses += [f"{keyword} {dataset.labels[c]} is {' or '.join(values)}" for c, values in conditions.items()]
+    if request.top:
+        clauses.append(f"(top {request.top})")
+    return f"{dataset.name}: {' '.join(clauses)}"
 
 
-def _as_figures(lake: Lake, request: MetricRequest) -> DataFrame:
+def _figures(lake: Lake, request: MetricRequest) -> DataFrame:
     """The result of a request in the shape that all answers share."""
     dataset = dataset_named(request.dataset)
-    labels = {name: label for name, label, _ in (aggregate(dataset, m) for m in request.measures)}
-    clauses = [", ".join(labels.values())]
-    clauses += [f"by {dataset.labels[column]}" for column in request.by]
-    for keyword, conditions in (("where", request.where), ("unless", request.unless)):
-        clauses += [f"{keyword} {dataset.labels[c]} is {' or '.join(v)}" for c, v in conditions.items()]
-
-    groups = "".join(f", '{dataset.labels[c]}: ' || coalesce({c}, '(none)')" for c in request.by)
-    figures = ", ".join(f"'{label}', double({name})" for name, label in labels.items())
-    return metric(lake, request).select(
-        F.lit(f"{dataset.name}: {' '.join(clauses)}").alias("reading"),
+    measures = [aggregate(dataset, measure) for measure in request.measures]
+    values = ", ".join(f"'{measure.label}', double({measure.name})" for measure in measures)
+    groups = "".join(f", '{dataset.labels[column]}: ' || coalesce({column}, '(none)')" for column in request.by)
+    figures = metric(lake, request).selectExpr(
         "range_start",
         "range_end",
-        F.expr(f"date({request.grain or 'null'}) as day"),
-        F.expr(f"nullif(concat_ws('; '{groups}), '') as breakdown"),
-        F.expr(f"stack({len(labels)}, {figures}) as (measure, value)"),
+        f"date({request.grain or 'null'}) as day",
+        f"nullif(concat_ws('; '{groups}), '') as breakdown",
+        f"stack({len(measures)}, {values}) as (measure, value)",
     )
+    sentence = f"""concat(
+        measure,
+        coalesce(' [' || breakdown || ']', ''),
+        coalesce(' for the {request.grain} of ' || string(day), ''),
+        ': ', coalesce(format_number(value, '#,##0.##'), 'nothing logged'),
+        coalesce(' (range used: ' || string(range_start) || ' to ' || string(range_end) || ' UTC)', ''))"""
+    return figures.select(F.expr(sentence).alias("answer"), F.lit(_reading(request)).alias("reading"), "*")

@@ -1,4 +1,4 @@
-"""The ways in which a question names a range of UTC days."""
+"""The ways in which a question names a range of UTC days and a grain."""
 
 import re
 from datetime import date, timedelta
@@ -7,9 +7,18 @@ from tallylake.periods import Period
 
 _MONTHS = "january february march april may june july august september october november december".split()
 _DAYS_IN = {"day": 1, "week": 7, "month": 30}
+_ADVERBS = {"day": "daily", "week": "weekly", "month": "monthly"}
 _DATE = r"\d{4}-\d\d-\d\d"
 
 
+def grain_of(question: str) -> str | None:
+    """The grain that words such as "per day" or "monthly" ask for, if any."""
+    for grain, adverb in _ADVERBS.items():
+        if re.search(rf"\b((per|by|each) {grain}|{adverb})\b", question, re.IGNORECASE):
+            return grain
+    return None
+
+
 def split_period(question: str, today: date) -> tuple[Period | None, str]:
     """The period that the question names, if any, and the question without those words."""
     monday = today - timedelta(days=today.weekday())

@@ -11,8 +11,8 @@ from tallylake.operators.frames import union_all
 from tallylake.operators.joins import lookup
 from tallylake.operators.latest import greatest_per_key
 from tallylake.periods import Period
+from tallylake.scratch import materialise
 from tallylake.sources.lake import Lake
-from tallylake.sources.scratch import materialise
 
 
 def agent_lifecycle_daily(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
@@ -58,6 +58,17 @@ def agent_permission_changes(spark: SparkSession, lake_dir: str, period: Period
     return _one_row_per_right(directed, "list")
 
 
+def agent_access_rights(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Who holds which right on each existing chat agent, by the newest readable state of its permissions."""
+    is_readable = json_text.elements("permissions_state").isNotNull()
+    state = F.max(F.when(is_readable, F.struct("changed_at", "permissions_state"))).alias("state")
+    agents = greatest_per_key(_agent_changes(Lake(spark, lake_dir)), ["agent_id"], ["changed_at", "deleted"], state)
+    existing = agents.where("not deleted").select(
+        "agent_id", whole_seconds("state.changed_at").alias("stated_at"), "state.permissions_state"
+    )
+    return _one_row_per_right(existing, "permissions_state").distinct()
+
+
 def agent_space_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Group the existing chat agents that shared spaces tie together, directly or through other agents.
 
@@ -65,8 +76,7 @@ def agent_space_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
     linking every two of them would, with one link per attachment.
     """
     newest = _newest_changes_of_existing_agents(Lake(spark, lake_dir))
-    listed = newest.select("agent_id", F.explode_outer(json_text.elements("spaces")).alias("element"))
-    attachments = materialise(listed.select("agent_id", json_text.string_only("element").alias("space")))
+    attachments = materialise(newest.select("agent_id", F.explode_outer(json_text.strings("spaces")).alias("space")))
 
     anchors = attachments.dropna(subset="space").groupBy("space").agg(F.min("agent_id").alias("anchor"))
     links = lookup(attachments, anchors, "space", "inner").select("agent_id", "anchor")

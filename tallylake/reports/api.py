@@ -12,6 +12,7 @@ from tallylake.operators.frames import count_by, most_frequent, with_share
 from tallylake.operators.latest import first_copy
 from tallylake.periods import Period
 from tallylake.sources.lake import Lake
+from tallylake.sources.trail import trail_records
 
 
 def api_changes(spark: SparkSession, lake_dir: str, period: Period | None = None, top: int = 50) -> DataFrame:
@@ -55,7 +56,7 @@ def read_change_mix(spark: SparkSession, lake_dir: str, period: Period | None =
 def asset_access(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Who looked at or changed which asset. It reads the raw trail, as only that names the resources."""
     lake = Lake(spark, lake_dir)
-    deliveries = valid_calls_in_trail(lake.table("trail_records"), lake.settings, "resources", "delivered_at")
+    deliveries = valid_calls_in_trail(trail_records(lake), lake.settings, "resources", "delivered_at")
     calls = first_copy(deliveries.withColumn("resources", F.col("resources.arn")), "event_id", "delivered_at")
     accesses = calls.withColumn("asset_arn", F.explode(F.array_distinct(F.array_compact("resources"))))
     is_read = F.col("is_read_only") == "Yes"

@@ -29,12 +29,13 @@ def feedback_breakdown(spark: SparkSession, lake_dir: str, period: Period | None
 def sheet_answer_quality(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
     """Outcomes, citations and newest ratings per day and grounding scope."""
     lake = Lake(spark, lake_dir)
-    turns = with_latest_rating(lake.table("chat_logs", period), lake.table("feedback_logs"))
-    figures = turns.groupBy(event_day().alias("day"), "message_scope").agg(
+    turns = lake.table("chat_logs", period).withColumn("cited", usage.has_entries("cited_resource"))
+    rated = with_latest_rating(turns, lake.table("feedback_logs"))
+    figures = rated.groupBy(event_day().alias("day"), "message_scope").agg(
         F.count("*").alias("turns"),
         F.count_if(usage.turn_succeeded()).alias("succeeded"),
         F.count_if(usage.turn_failed()).alias("failed"),
-        F.count_if(usage.has_entries("cited_resource")).alias("cited"),
+        F.count_if("cited").alias("cited"),
         *_rating_counts(),
         F.count_if(F.isnull("feedback_type")).alias("unrated"),
     )

@@ -61,9 +61,7 @@ def index_storage_history(
 def source_citations(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
     """Each source's current size beside how often answers cite it, to find those that nobody uses."""
     lake = Lake(spark, lake_dir)
-    cited_ids = F.transform(
-        json_text.elements("cited_resource"), lambda resource: F.try_variant_get(resource, "$.id", "string")
-    )
+    cited_ids = json_text.objects("cited_resource", "struct<id string>")["id"]
     citations = (
         lake.table("chat_logs", period)
         .where(has_entries("cited_resource"))

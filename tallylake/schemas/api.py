@@ -17,6 +17,16 @@ def struct(*fields: str | tuple[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in pairs])
 
 
+def sql_type(data_type: DataType) -> str:
+    """The type as SQL text, with its keys quoted."""
+    if isinstance(data_type, ArrayType):
+        return f"array<{sql_type(data_type.elementType)}>"
+    if isinstance(data_type, StructType):
+        fields = ", ".join(f"`{field.name}` {sql_type(field.dataType)}" for field in data_type)
+        return f"struct<{fields}>"
+    return data_type.simpleString()
+
+
 def _as_columns(data_type: DataType) -> DataType:
     """The same type with keys spelled as columns: lower case, with underscores for hyphens."""
     if isinstance(data_type, ArrayType):

@@ -59,6 +59,10 @@ class Settings:
         """The tables that readers of the lake can expect. The raw trail is never among them."""
         return self.log_types + ((self.audit_table,) if self.audit_table else ())
 
+    def require_trail(self) -> None:
+        if self.audit_source != "trail":
+            raise ValueError(f"There is no trail to copy: the audit source is {self.audit_source!r}.")
+
     def override(self, **changes: object) -> Settings:
         """A copy with those of the changes that are not None."""
         return replace(self, **{name: value for name, value in changes.items() if value is not None})
@@ -66,10 +70,13 @@ class Settings:
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2)
 
+    @classmethod
+    def names(cls) -> list[str]:
+        return [field.name for field in fields(cls)]
+
     @classmethod
     def from_json(cls, text: str) -> Settings:
         values = json.loads(text)
-        known = [field.name for field in fields(cls)]
-        if unknown := sorted(set(values) - set(known)):
-            raise ValueError(f"Unknown settings: {', '.join(unknown)}. Available: {', '.join(known)}.")
+        if unknown := sorted(set(values) - set(cls.names())):
+            raise ValueError(f"Unknown settings: {', '.join(unknown)}. Available: {', '.join(cls.names())}.")
         return cls(**values)

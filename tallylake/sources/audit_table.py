@@ -1,18 +1,14 @@
 """The audit table: append-only Snappy Parquet with one folder per UTC day."""
 
 import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallylake.functions.times import utc_day
-from tallylake.operators.frames import empty, persisted
 from tallylake.schemas.api import AUDIT_COLUMNS, AUDIT_ROW
 from tallylake.sources import files
 
-# About 100 MB as a broadcast hash table.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 class AuditTable:
     """The audit table at ``path``, opened for writing. It has one writer at a time.
@@ -25,34 +21,36 @@ class AuditTable:
         self.spark = spark
         self.path = path
 
-    def read(self) -> DataFrame:
-        """The stored rows, copies included."""
-        if not files.exists(self.spark, self.path):
-            return empty(self.spark, AUDIT_ROW)
-        return self.spark.read.schema(AUDIT_ROW).parquet(self.path).selectExpr(*AUDIT_COLUMNS)
+    def read(self, run: str | None = None) -> DataFrame:
+        """The stored rows, copies included; or only those that one ``run`` appended."""
+        reader = self.spark.read.schema(AUDIT_ROW).option("pathGlobFilter", f"{run or ''}*")
+        stored = reader.parquet(self.path) if files.exists(self.spark, self.path) else reader.parquet()
+        return stored.selectExpr(*AUDIT_COLUMNS)
+
+    def append(self, calls: DataFrame) -> str:
+        """Store the calls in few files per day, and return the name of the run, with which those files start.
 
-    def append(self, calls: DataFrame) -> None:
-        """Store the calls in few files per day. A very busy day is split among several tasks."""
+        A very busy day is split among several tasks.
+        """
+        run = f"run-{uuid.uuid4().hex}"
         by_day = calls.selectExpr(*AUDIT_COLUMNS).withColumn("event_date", utc_day("event_time"))
         (
             by_day.hint("rebalance", "event_date")
             .write.partitionBy("event_date")
+            .option("mapreduce.output.basename", run)
             # Without a staging folder of its own, this write would also publish what a killed one left.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .parquet(self.path, mode="append", compression="snappy")
         )
+        return run
 
-    def insert_missing(self, calls: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> None:
-        """Append those of the calls, given once each, whose id is not stored yet.
+    def insert_missing(self, calls: DataFrame, stored: DataFrame | None = None) -> str:
+        """Append those of the calls, given once each, whose id is not stored yet; return the name of the run.
 
-        Repeating this adds nothing, and repeating it after a stop adds only what is still missing.
+        Repeating this adds nothing, and repeating it after a stop adds only what is still missing. A caller
+        that has already picked out the rows which could match passes them as ``stored``.
         """
-        if not files.exists(self.spark, self.path):
-            self.append(calls)
-            return
-        with persisted(calls):
-            stored = self.read().select("event_id")
-            if calls.count() <= max_broadcast_ids:
-                # A small batch is checked against the history in the scan, without shuffling the history.
-                stored = stored.join(F.broadcast(calls.select("event_id")), "event_id", "left_semi")
-            self.append(calls.join(stored.distinct(), "event_id", "left_anti"))
+        known = (self.read() if stored is None else stored).select("event_id")
+        if files.exists(self.spark, self.path):
+            calls = calls.join(known.distinct(), "event_id", "left_anti")
+        return self.append(calls)

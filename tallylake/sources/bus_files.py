@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import json_text
 from tallylake.functions.times import iso_instant
-from tallylake.schemas.api import BUS_ENVELOPE, BUS_ENVELOPE_JSON
+from tallylake.schemas.api import BUS_ENVELOPE, BUS_ENVELOPE_JSON, sql_type
 from tallylake.sources.deliveries import Parsed, delivered_lines
 from tallylake.sources.lake import Lake
 
@@ -14,10 +14,18 @@ BUS_FOLDER = "bus_events"
 
 def read_envelopes(lines: DataFrame) -> Parsed:
     """One typed envelope for each ``line`` that is a JSON object. The lines' other columns are kept."""
-    parsed = lines.withColumn("envelope", json_text.parse_once("line", BUS_ENVELOPE_JSON))
-    typed = parsed.where("envelope is not null").withColumn("envelope", F.col("envelope").cast(BUS_ENVELOPE))
+    return split_envelopes(parse_envelopes(lines))
+
+
+def parse_envelopes(lines: DataFrame) -> DataFrame:
+    """Add each line's ``envelope``, which is null unless the line is one JSON object."""
+    envelope = json_text.parse("line", sql_type(BUS_ENVELOPE_JSON)).cast(BUS_ENVELOPE)
+    return lines.withColumn("envelope", json_text.once(envelope))
+
+
+def split_envelopes(parsed: DataFrame) -> Parsed:
     return Parsed(
-        rows=typed.select("envelope.*", *[column for column in lines.columns if column != "line"]),
+        rows=parsed.where("envelope is not null").select("envelope.*", "*").drop("envelope", "line"),
         skipped=parsed.where("envelope is null").drop("envelope"),
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallylake.operators.sizing import spread
 from tallylake.sources import files
 from tallylake.sources.lake import Lake
 
@@ -37,7 +38,7 @@ def delivered_lines(lake: Lake, folders: Sequence[str] | None = None) -> DataFra
     root = lake.settings.delivery_dir
     if root is None:
         lines = lake.table("log_lines")
-        return lines if folders is None else lines.where(in_folders(folders))
+        return spread(lines if folders is None else lines.where(in_folders(folders)), "line_id")
     if not files.exists(lake.spark, root):
         raise FileNotFoundError(f"The delivery folder {root} does not exist.")
     paths = [root] if folders is None else [f"{root}/{name}" for name in folders]

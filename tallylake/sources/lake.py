@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.functions.times import during, logged_during
+from tallylake import scratch
+from tallylake.functions.times import clock, during, logged_during
 from tallylake.operators.frames import union_all
 from tallylake.periods import Period
-from tallylake.schemas.logs import LOG_SCHEMAS
+from tallylake.schemas.logs import LOG_SCHEMAS, LogSchema, log_schemas
 from tallylake.schemas.tables import TABLE_SCHEMAS
 from tallylake.settings import Settings
-from tallylake.sources import files, scratch
+from tallylake.sources import files
 from tallylake.sources.audit_table import AuditTable
-from tallylake.sources.table import Table, read_parquet
+from tallylake.sources.table import Quarantine, Table, read_parquet
 
 
 class Lake:
@@ -57,29 +58,36 @@ class Lake:
     def table(self, name: str, period: Period | None = None) -> DataFrame:
         """A table under its declared schema.
 
-        ``period`` narrows a usage log or the audit table to the events of those days, and skips all
+        ``period`` narrows a usage log or an audit source to the events of those days, and skips all
         other folders if the table is kept by day.
         """
         schema = TABLE_SCHEMAS[name]
         rows = read_parquet(self.spark, self.path(name), schema)
         if period:
-            rows = rows.where(logged_during(period) if name in LOG_SCHEMAS else during("event_time", period))
+            rows = rows.where(logged_during(period) if name in LOG_SCHEMAS else during(clock(name), period))
             if "event_date" in rows.columns:
                 rows = rows.where(F.col("event_date").between(period.first, period.last))
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
-    def all_logs(self, *columns: str, period: Period | None = None) -> DataFrame:
-        """Columns that every usage log has, stacked over the configured logs, with their ``table_name``."""
+    def event_times(self, name: str) -> DataFrame:
+        """Nothing but the ``event_time`` of each row of a usage log or an audit source."""
+        return self.table(name).select(clock(name).alias("event_time"))
+
+    def logs(self) -> list[LogSchema]:
+        """The schemas of the configured usage logs, for work that needs at least one."""
         if not self.settings.log_types:
             raise ValueError("This lake collects no usage log.")
+        return log_schemas(self.settings.log_types)
+
+    def all_logs(self, *columns: str, period: Period | None = None) -> DataFrame:
+        """Columns that every usage log has, stacked over the configured logs, with their ``table_name``."""
         return union_all(
-            self.table(name, period).selectExpr(f"'{name}' as table_name", *columns)
-            for name in self.settings.log_types
+            self.table(log.name, period).selectExpr(f"'{log.name}' as table_name", *columns) for log in self.logs()
         )
 
-    def publish(self, name: str) -> DataFrame:
+    def publish(self, name: str, period: Period | None = None) -> DataFrame:
         """Make a table queryable by name. Sensitive columns are left out unless the lake has opted in."""
-        rows = self.table(name)
+        rows = self.table(name, period)
         if name in LOG_SCHEMAS and not self.settings.include_sensitive:
             rows = rows.drop(*LOG_SCHEMAS[name].sensitive_columns)
         rows.createOrReplaceTempView(name)
@@ -93,9 +101,12 @@ class Lake:
         """A table of this lake, to be written to."""
         return Table(self.spark, self.path(name), schema, partition_by)
 
-    def quarantine(self, name: str, schema: StructType) -> Table:
+    def quarantine(self, name: str, schema: StructType) -> Quarantine:
         """A table of input that was set aside. It is never made queryable by name."""
-        return self.store(f"quarantine/{name}", schema)
+        return Quarantine(self.spark, self.path(f"quarantine/{name}"), schema)
+
+    def set_aside(self, name: str, rows: DataFrame, label: str | None = None) -> None:
+        self.quarantine(name, rows.schema).append(rows, label)
 
     def audit_table(self) -> AuditTable:
         return AuditTable(self.spark, self.path("api_events"))

@@ -8,10 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from tallylake.functions import json_text
-from tallylake.schemas.api import struct
 from tallylake.schemas.logs import ACCOUNT_KEYS, CHAT, TYPE_KEYS, Kind, LogField, LogSchema
 from tallylake.sources.deliveries import Parsed, delivered_lines, folder
 from tallylake.sources.lake import Lake
@@ -29,11 +27,9 @@ _NUMBER_FORMATS = {
 
 def read_log(lines: DataFrame, log: LogSchema, include_sensitive: bool = False) -> Parsed:
     """One typed row for each of a log's lines that is a JSON object, complete or not."""
-    fields = log.visible_fields(include_sensitive)
-    keys = [key for field in fields for key in field.spellings]
-    parsed = lines.withColumn("record", json_text.parse_once("line", struct(*keys)))
+    parsed = lines.withColumn("record", json_text.once(_record(log.visible_fields(include_sensitive))))
     return Parsed(
-        rows=parsed.where("record is not null").select("line_id", *[_typed(field) for field in fields]),
+        rows=parsed.where("record is not null").select("line_id", "record.*"),
         skipped=parsed.where("record is null").select(
             "line_id", "object_key", _shown_line([log], include_sensitive).alias("line")
         ),
@@ -51,48 +47,55 @@ def chat_log_read(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, logs: Sequence[LogSchema], include_sensitive: bool) -> DataFrame:
-    """Parse the lines of several logs in one pass, and decide the ``outcome`` of each.
+    """Parse the lines of several logs in one pass, each with its own log's schema, and decide their ``outcome``.
 
     A line is ``malformed`` unless it is one JSON object, and ``incomplete`` unless it says where and when
-    it happened. The result has the typed columns of all the logs side by side, and keeps the text of
-    only those lines that are not ``loaded``.
+    it happened. Its typed fields are in the struct column that is named after its log. Only a line that is
+    not ``loaded`` keeps its text.
     """
-    fields = {field.key: field for log in logs for field in log.visible_fields(include_sensitive)}
-    own = [field for key, field in fields.items() if key not in _ATTRIBUTION_KEYS]
-    attribution = [field for key, field in fields.items() if key in _ATTRIBUTION_KEYS]
-    schema = struct(*[field.key for field in own], *[(key, VariantType()) for key in _ATTRIBUTION_KEYS])
-
-    typed = lines.withColumn("record", json_text.parse_once("line", schema)).select(
-        *lines.columns,
-        folder().alias("log_table"),
-        F.expr("record is not null as is_object"),
-        *[_typed(field) for field in own],
-        *[_first_string(field) for field in attribution],
+    records = {
+        log.name: F.when(
+            F.expr(f"log_table = '{log.name}'"), _record(log.visible_fields(include_sensitive), _ATTRIBUTION_KEYS)
+        )
+        for log in logs
+    }
+    is_object = " or ".join(f"{name} is not null" for name in records)
+    is_complete = " or ".join(
+        f"{name}.resource_arn is not null and {name}.event_timestamp is not null" for name in records
+    )
+    outcome = f"case when {is_complete} then 'loaded' when {is_object} then 'incomplete' else 'malformed' end"
+    return (
+        lines.withColumn("log_table", folder())
+        .withColumns(records)
+        .withColumn("outcome", F.expr(outcome))
+        .withColumn("line", F.when(F.expr("outcome != 'loaded'"), _shown_line(logs, include_sensitive)))
     )
-    outcome = F.expr(
-        "case when not is_object then 'malformed'"
-        " when resource_arn is null or event_timestamp is null then 'incomplete' else 'loaded' end"
+
+
+def _record(fields: Sequence[LogField], strings_only: Sequence[str] = ()) -> Column:
+    """The ``line`` as a struct of the typed fields; null unless it is one JSON object."""
+    keys = [key for field in fields for key in field.spellings]
+    sent = ", ".join(f"{key} {'variant' if key in strings_only else 'string'}" for key in keys)
+    typed = ", ".join(
+        f"{_first_string(field) if field.key in strings_only else _typed(field)} as {field.column}" for field in fields
     )
-    kept_text = F.when(F.expr("outcome != 'loaded'"), _shown_line(logs, include_sensitive))
-    return typed.withColumn("outcome", outcome).withColumn("line", kept_text).drop("is_object")
+    return json_text.parse("line", f"struct<{sent}>", result=f"struct({typed})")
 
 
-def _typed(field: LogField) -> Column:
-    text = f"record.{field.key}"
+def _typed(field: LogField) -> str:
+    text = f"parsed.{field.key}"
     if field.kind is Kind.JSON:
-        return json_text.nested_text(text, "line", field.key).alias(field.column)
+        return json_text.nested_text(text, "line", field.key)
     if field.kind in _NUMBER_FORMATS:
         pattern, sql_type = _NUMBER_FORMATS[field.kind]
-        value = f"if({text} rlike r'{pattern}', try_cast({text} as {sql_type}), null)"
-    else:
-        other_spellings = [f"record.{key}" for key in field.spellings if key != field.key]
-        value = f"coalesce({', '.join([text, *other_spellings])})"
-    return F.expr(f"{value} as {field.column}")
+        return f"if({text} rlike r'{pattern}', try_cast({text} as {sql_type}), null)"
+    other_spellings = [f"parsed.{key}" for key in field.spellings if key != field.key]
+    return f"coalesce({', '.join([text, *other_spellings])})"
 
 
-def _first_string(field: LogField) -> Column:
-    strings = [json_text.string_only(f"record.{key}") for key in field.spellings]
-    return F.coalesce(*strings).alias(field.column)
+def _first_string(field: LogField) -> str:
+    strings = [json_text.string_only(f"parsed.{key}") for key in field.spellings]
+    return f"coalesce({', '.join(strings)})"
 
 
 def _shown_line(logs: Sequence[LogSchema], include_sensitive: bool) -> Column:

@@ -7,31 +7,35 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallylake.operators.frames import empty
 from tallylake.sources import files
 
-_COMMIT_FOLDER = re.compile(r"/commit=(\d+)-(append|replace)-([^/]+)$")
+logger = logging.getLogger(__name__)
+
+_COMMIT_FOLDER = re.compile(r"/commit=(\d+)-(append|replace|compact)-[^/]+$")
+
+# The commits that bring new rows. A compaction only rewrites those that a stream has already seen.
+NEW_ROWS_GLOB = "commit=*-{append,replace}-*"
 
 
 class Commit(NamedTuple):
     number: int
-    replaces: bool
-    label: str
+    kind: str
     folder: str
 
     @classmethod
     def at(cls, folder: str) -> Commit:
         if not (name := _COMMIT_FOLDER.search(folder)):
             raise ValueError(f"{folder} was not written as part of this table.")
-        return cls(int(name[1]), name[2] == "replace", name[3], folder)
+        return cls(int(name[1]), name[2], folder)
 
 
 class Table:
@@ -47,49 +51,69 @@ class Table:
         self.schema = schema
         self.partition_by = partition_by
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        folders = [commit.folder for commit in self.live_commits()]
-        if not folders:
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).drop("commit")
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The table as it is now, or only some of its commits. Later writes do not change the result."""
+        folders = [commit.folder for commit in (self.live_commits() if commits is None else commits)]
+        reader = self.spark.read.schema(self.schema)
+        return reader.option("basePath", self.path).parquet(*folders).drop("commit") if folders else reader.parquet()
+
+    def append(self, rows: DataFrame, label: str | None = None) -> Commit:
+        return self._commit(rows, "append", label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        self._commit(rows, "append", label)
+    def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
+        return self._commit(rows, "replace", label)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        self._commit(rows, "replace", label)
+    def compact(self) -> None:
+        """Rewrite the small commits that a stream leaves as a single one."""
+        if len(commits := self.live_commits()) > 1:
+            self._commit(self.read(commits), "compact", None)
+
+    def commits(self, label: str = "*") -> list[Commit]:
+        """The writes that were completed, oldest first."""
+        markers = files.glob(self.spark, self.path, f"commit=*-{label}/_SUCCESS")
+        return [Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def live_commits(self) -> list[Commit]:
-        """The last replacement and the appends after it."""
-        commits = self._commits()
-        start = max((commit.number for commit in commits if commit.replaces), default=0)
+        """The last write of the whole table and the appends after it."""
+        commits = self.commits()
+        start = max((commit.number for commit in commits if commit.kind != "append"), default=0)
         return [commit for commit in commits if commit.number >= start]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs, and that an operator or a lifecycle rule may remove."""
+        """Folders that no new reader needs, and that an operator may remove."""
         start = min((commit.number for commit in self.live_commits()), default=0)
         return [attempt.folder for attempt in self._attempts() if attempt.number < start]
 
     def _attempts(self) -> list[Commit]:
         return [Commit.at(folder) for folder in files.glob(self.spark, self.path, "[!_.]*")]
 
-    def _commits(self) -> list[Commit]:
-        markers = files.glob(self.spark, self.path, "commit=*/_SUCCESS")
-        return [Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if label and any(commit.label == label for commit in self._commits()):
-            return
+    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> Commit:
+        if label and (earlier := self.commits(label)):
+            return earlier[0]
+        if files.is_file(self.spark, self.path):
+            raise ValueError(f"{self.path} is a single file; nothing can be added to it.")
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+        commit = Commit(number, kind, f"{self.path}/commit={number:09d}-{kind}-{label or uuid.uuid4().hex}")
+        self._write(rows, commit)
+        return commit
+
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
         if self.partition_by:
             # Rebalancing gives each folder few files, and splits a very large folder among tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
             writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/commit={number:09d}-{kind}-{label or uuid.uuid4().hex}"
-        )
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(commit.folder)
+
+
+class Quarantine(Table):
+    """A table for bad input, which is neither a reason to fail nor to be lost. Each write warns of its rows."""
+
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        # Bad rows are rare, so without rebalancing every task would write a tiny file.
+        super()._write(rows.hint("rebalance"), commit)
+        if count := self.read([commit]).count():
+            logger.warning("%d rows set aside in %s", count, commit.folder)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -120,8 +144,9 @@ class StateTable:
         self.max_pending = max_pending
 
     def read(self) -> DataFrame:
-        rows = self.table.read()
-        return self.combine(rows) if len(self.table.live_commits()) > 1 else rows
+        commits = self.table.live_commits()
+        rows = self.table.read(commits)
+        return self.combine(rows) if len(commits) > 1 else rows
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         commits = self.table.live_commits()
@@ -130,7 +155,7 @@ class StateTable:
         elif len(commits) <= self.max_pending and self._is_large(commits[0]):
             self.table.append(self.combine(rows), label)
         else:
-            self.table.replace(self.combine(self.table.read().unionByName(rows)), label)
+            self.table.replace(self.combine(self.table.read(commits).unionByName(rows)), label)
 
     def _is_large(self, commit: Commit) -> bool:
         return files.size_in_bytes(self.table.spark, commit.folder) >= self.rewrite_below_bytes

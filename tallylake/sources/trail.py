@@ -6,12 +6,13 @@ A trail holds the calls of every service, so it is only ever read and never made
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.streaming import DataStreamReader
 
 from tallylake.functions import json_text
-from tallylake.schemas.api import TRAIL_RECORD, TRAIL_RECORD_JSON, struct
+from tallylake.operators.sizing import spread
+from tallylake.schemas.api import TRAIL_RECORD, TRAIL_RECORD_JSON, sql_type
 from tallylake.settings import Settings
 from tallylake.sources import files
 from tallylake.sources.lake import Lake
@@ -22,11 +23,6 @@ _DAY_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _KEY_PIECES = {"account": 2, "region": 4, "year": 5, "month": 6, "day": 7}
 
 
-def _prefix(settings: Settings) -> str:
-    prefix = settings.trail_prefix.strip("/")
-    return f"{prefix}/" if prefix else ""
-
-
 def region_folder(settings: Settings) -> str:
     """The key under which the day folders of the configured account and region lie."""
     return _prefix(settings) + _REGION_FOLDER.format(account=settings.account, region=settings.region)
@@ -39,9 +35,7 @@ def folder_date() -> Column:
 def in_folders_since(first_day: date) -> Column:
     """Whether a record's folder is of that day or later, in a form that prunes partitions and row groups."""
     year, month, day = first_day.isoformat().split("-")
-    return F.expr(
-        f"year > '{year}' or year = '{year}' and (month > '{month}' or month = '{month}' and day >= '{day}')"
-    )
+    return F.expr(f"year > '{year}' or year = '{year}' and (month > '{month}' or month = '{month}' and day >= '{day}')")
 
 
 @dataclass(frozen=True)
@@ -56,18 +50,9 @@ class TrailFiles:
     listing: DataFrame
     bodies: DataFrame
 
-    def parsed(self) -> DataFrame:
-        """The bodies as typed ``records``, which are null unless the body is a whole object of records."""
-        typed = json_text.parse("body", struct(("Records", ArrayType(TRAIL_RECORD_JSON))))["Records"]
-        # One element that is no object fails the typed array; only such files are parsed a second time.
-        texts = json_text.parse("body", struct(("Records", ArrayType(StringType()))))["Records"]
-        one_by_one = F.transform(texts, lambda text: F.from_json(text, TRAIL_RECORD_JSON))
-        records = F.coalesce(typed, one_by_one).cast(ArrayType(TRAIL_RECORD))
-        return self.bodies.withColumn("records", json_text.once(records)).drop("body")
-
     def broken(self, parsed: DataFrame) -> DataFrame:
-        """The keys of the files that have no records array in ``parsed``."""
-        readable = parsed.where("records is not null").select("object_key")
+        """The keys of the files that have no records array in the result of ``parse_bodies``."""
+        readable = parsed.where("is_whole").select("object_key")
         return self.listing.select("object_key").join(readable, "object_key", "left_anti")
 
 
@@ -80,23 +65,59 @@ def trail_files(lake: Lake, first_day: date | None = None) -> TrailFiles:
     location = lake.settings.trail_dir or lake.path("trail_files")
     if not files.exists(lake.spark, location):
         raise FileNotFoundError(f"The trail cannot be read: {location} does not exist.")
-    listing, bodies = (_from_folders if lake.settings.trail_dir else _from_archive)(lake, first_day)
-    pieces = {name: _key_piece(lake.settings, number) for name, number in _KEY_PIECES.items()}
-    return TrailFiles(listing.withColumns(pieces), bodies.withColumns(pieces))
+    return (_from_folders if lake.settings.trail_dir else _from_archive)(lake, first_day)
+
+
+def trail_records(lake: Lake) -> DataFrame:
+    """All records of the configured account, from the lake's ``trail_dir`` or else its ``trail_records`` table."""
+    if lake.settings.trail_dir is None:
+        return lake.table("trail_records")
+    return unwrap(parse_bodies(trail_files(lake).bodies.where(F.col("account") == lake.settings.account)))
+
+
+def read_bodies(lake: Lake, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """One row for each file below the paths, which lie in the lake's ``trail_dir``."""
+    texts = reader.text(paths, wholetext=True, recursiveFileLookup=True).select(
+        files.object_key(lake.spark, lake.settings.trail_dir).alias("object_key"),
+        F.expr("value as body"),
+        F.expr("_metadata.file_modification_time as delivered_at"),
+    )
+    return _with_key_pieces(texts, lake.settings)
+
+
+def parse_bodies(bodies: DataFrame, service: str | None = None) -> DataFrame:
+    """Replace each ``body`` by its typed ``records``, or by just those of one service.
+
+    ``is_whole`` is false, and there are no records, unless the body is one JSON object with a records array.
+    """
+    sent = json_text.objects("body", sql_type(TRAIL_RECORD_JSON), under="Records")
+    if service is not None:
+        sent = F.filter(sent, lambda record: record["eventSource"] == service)
+    records = json_text.once(sent.cast(f"array<{sql_type(TRAIL_RECORD)}>"))
+    return bodies.withColumn("records", records).withColumn("is_whole", F.expr("records is not null")).drop("body")
 
 
 def unwrap(parsed: DataFrame) -> DataFrame:
     """One row per record of the parsed files, with its file's columns and its ``position`` from 1."""
-    file_columns = [column for column in parsed.columns if column != "records"]
+    file_columns = [column for column in parsed.columns if column not in ("records", "is_whole")]
     records = parsed.selectExpr(*file_columns, "posexplode(records) as (offset, record)")
     return records.selectExpr("record.*", *file_columns, "offset + 1 as position")
 
 
+def _prefix(settings: Settings) -> str:
+    prefix = settings.trail_prefix.strip("/")
+    return f"{prefix}/" if prefix else ""
+
+
 def _key_piece(settings: Settings, number: int) -> Column:
     return F.expr(f"split_part(object_key, '/', {number + _prefix(settings).count('/')})")
 
 
-def _from_folders(lake: Lake, first_day: date | None) -> tuple[DataFrame, DataFrame]:
+def _with_key_pieces(rows: DataFrame, settings: Settings) -> DataFrame:
+    return rows.withColumns({name: _key_piece(settings, number) for name, number in _KEY_PIECES.items()})
+
+
+def _from_folders(lake: Lake, first_day: date | None) -> TrailFiles:
     """Spark finds no partitions in folders that are not named key=value, so the days are picked here."""
     spark, root = lake.spark, lake.settings.trail_dir
     scope = lake.settings if first_day else lake.settings.override(account="*", region="*")
@@ -104,16 +125,14 @@ def _from_folders(lake: Lake, first_day: date | None) -> tuple[DataFrame, DataFr
     present = files.glob(spark, root, region_folder(scope) + _DAY_FOLDER_GLOB)
     folders = [folder for folder in present if folder[-len(since) :] >= since]
 
-    key = files.object_key(spark, root).alias("object_key")
-    listing = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-    texts = spark.read.option("ignoreCorruptFiles", True).text(folders, wholetext=True, recursiveFileLookup=True)
-    return (
-        listing.select(key, F.expr("length as bytes")),
-        texts.select(key, F.expr("value as body"), F.expr("_metadata.file_modification_time as delivered_at")),
+    listing = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True).select(
+        files.object_key(spark, root).alias("object_key"), F.expr("length as bytes")
     )
+    bodies = read_bodies(lake, spark.read.option("ignoreCorruptFiles", True), folders)
+    return TrailFiles(_with_key_pieces(listing, lake.settings), bodies)
 
 
-def _from_archive(lake: Lake, first_day: date | None) -> tuple[DataFrame, DataFrame]:
+def _from_archive(lake: Lake, first_day: date | None) -> TrailFiles:
     key = F.col("object_key")
     if first_day:
         folder = region_folder(lake.settings)
@@ -121,5 +140,8 @@ def _from_archive(lake: Lake, first_day: date | None) -> tuple[DataFrame, DataFr
         wanted = key.startswith(folder) & (key >= f"{folder}{first_day:%Y/%m/%d}") & in_day_folder
     else:
         wanted = _key_piece(lake.settings, 3) == _REGION_FOLDER.split("/")[2]
-    bodies = lake.table("trail_files").where(wanted)
-    return bodies.selectExpr("object_key", "octet_length(body) as bytes"), bodies
+    archived = lake.table("trail_files").where(wanted)
+    return TrailFiles(
+        listing=_with_key_pieces(archived.selectExpr("object_key", "octet_length(body) as bytes"), lake.settings),
+        bodies=_with_key_pieces(spread(archived, "object_key"), lake.settings),
+    )

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.audit_rows import CALL_SUMMARY, calls_in_trail, defect, workspace_envelopes
 from tallylake.operators.frames import persisted
+from tallylake.operators.joins import possible_partners
 from tallylake.operators.latest import first_copy
 from tallylake.sources import files
 from tallylake.sources.bus_files import BUS_FOLDER, in_source_spelling, read_envelopes
 from tallylake.sources.lake import Lake
-from tallylake.streaming.runner import CATCH_UP, Pace, labelled_batches, run, table_stream
+from tallylake.sources.trail import parse_bodies, unwrap
+from tallylake.streaming import runner
+from tallylake.streaming.runner import CATCH_UP, Pace
 
 MAX_DELAY = timedelta(hours=3)
 
@@ -30,18 +33,32 @@ def stream_audit_filter(
     table itself remembers which calls were seen, so there is no state that could disagree with it.
     """
     lake = Lake(spark, lake_dir)
+    lake.settings.require_trail()
     output = lake.output(target)
-    late = F.when(F.col("delivered_at") - F.col("event_time") > F.lit(max_delay), "late")
-    calls = calls_in_trail(table_stream(lake, "trail_records", pace), lake.settings, "eventtime", "delivered_at")
-    judged = calls.withColumn("reason", F.coalesce(defect(), late))
-    audit_table, quarantine = output.audit_table(), output.quarantine("invalid_calls", judged.schema)
+    audit_table = output.audit_table()
 
-    def store(batch: DataFrame, label: str) -> None:
+    def screened(records: DataFrame) -> DataFrame:
+        late = F.when(F.col("delivered_at") - F.col("event_time") > F.lit(max_delay), "late")
+        calls = calls_in_trail(records, lake.settings, "eventtime", "delivered_at")
+        return calls.withColumn("reason", F.coalesce(defect(), late))
+
+    def store_calls(batch: DataFrame, label: str) -> None:
         with persisted(batch):
-            audit_table.insert_missing(first_copy(batch.where("reason is null"), "event_id", "delivered_at"))
-            quarantine.append(batch.where("reason is not null"), label)
+            in_time = batch.where("reason is null")
+            stored = possible_partners(audit_table.read(), in_time, "event_id")
+            audit_table.insert_missing(first_copy(in_time, "event_id", by="delivered_at"), stored)
+            output.set_aside("invalid_calls", batch.where("reason is not null"), label)
+
+    def store_files(batch: DataFrame, label: str) -> None:
+        with persisted(parse_bodies(batch, lake.settings.service)) as parsed:
+            store_calls(screened(unwrap(parsed)), label)
+            output.set_aside("broken_trail_files", parsed.where("not is_whole").select("object_key"), label)
 
-    run(labelled_batches(judged, store), output, "audit_filter", pace)
+    if lake.settings.trail_dir:
+        writer = runner.labelled_batches(runner.trail_file_stream(lake, pace), store_files)
+    else:
+        writer = runner.labelled_batches(screened(runner.table_stream(lake, "trail_records", pace)), store_calls)
+    runner.run(writer, output, "audit_filter", pace)
     return audit_table.read().select(*CALL_SUMMARY)
 
 
@@ -54,11 +71,13 @@ def stream_bus_delivery(
     folder = f"{output.root}/{BUS_FOLDER}"
     if files.is_within(spark, folder, lake.path("api_events")):
         raise ValueError(f"JSON files in {folder} would make the Parquet audit table unreadable.")
+    if lake.settings.delivery_dir and files.is_within(spark, folder, f"{lake.settings.delivery_dir}/{BUS_FOLDER}"):
+        raise ValueError(f"The stream would read the files that it writes to {folder}: give another target.")
     files.require_format(spark, folder, ".json.gz")
 
-    envelopes = workspace_envelopes(table_stream(lake, "bus_events", pace), lake.settings)
+    envelopes = workspace_envelopes(runner.envelope_stream(lake, pace), lake.settings)
     writer = in_source_spelling(envelopes).writeStream.format("json").options(path=folder, compression="gzip")
-    run(writer, output, "bus_delivery", pace)
+    runner.run(writer, output, "bus_delivery", pace)
     landed, _ = read_envelopes(spark.read.text(folder).toDF("line"))
     return landed.selectExpr(
         "id",

@@ -7,10 +7,12 @@ from tallylake.datasets.chat import ANSWER
 from tallylake.functions.sketches import distinct_sketch
 from tallylake.functions.times import event_day, event_time
 from tallylake.functions.usage import turn_failed
-from tallylake.operators.frames import persisted, union_all
-from tallylake.operators.joins import match
+from tallylake.operators.frames import union_all
+from tallylake.operators.joins import FILE_POSITION, match, possible_partners
 from tallylake.sources.lake import Lake
-from tallylake.streaming.runner import CATCH_UP, Pace, labelled_batches, run, table_stream
+from tallylake.sources.table import Commit
+from tallylake.streaming import runner
+from tallylake.streaming.runner import CATCH_UP, Pace
 
 # A rating belongs to a turn if they are at most this far apart.
 REACH_SECONDS = 7 * 86_400
@@ -23,10 +25,12 @@ def stream_daily_adoption(
 
     There is no watermark, so a row counts however late it comes. The state is one small sketch per day.
     """
-    lake = Lake(spark, lake_dir)
-    output = lake.output(target)
+    output = Lake(spark, lake_dir).output(target)
+    # Spark keeps a state store per shuffle partition, and a cluster has far more of those than there are days.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", min(spark.sparkContext.defaultParallelism, 32))
     days = (
-        table_stream(lake, "chat_logs", pace)
+        runner.table_stream(Lake(session, lake_dir), "chat_logs", pace)
         .groupBy(event_day().alias("day"))
         .agg(
             F.count("*").alias("turns"),
@@ -35,7 +39,7 @@ def stream_daily_adoption(
         )
     )
     table = output.store("adoption_by_day", days.schema)
-    run(labelled_batches(days, table.replace).outputMode("complete"), output, "daily_adoption", pace)
+    runner.run(runner.labelled_batches(days, table.replace).outputMode("complete"), output, "daily_adoption", pace)
     return table.read()
 
 
@@ -44,28 +48,29 @@ def stream_rated_turns(
 ) -> DataFrame:
     """Append each rating with the turn that it rates to ``rated_turns``, as soon as both have arrived.
 
-    No row may be dropped for being late, so a stream-to-stream join could never evict its state. Earlier
-    arrivals are kept in a narrow table by week instead, and a batch reads only the weeks in its reach.
+    No row may be dropped for being late, so a stream-to-stream join could never evict its state. Arrivals
+    are kept in a narrow table by week instead, and a batch reads only the weeks in its reach.
     """
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
-    arrivals = _arrivals(table_stream(lake, "chat_logs", pace), table_stream(lake, "feedback_logs", pace))
+    arrivals = _arrivals(*[runner.table_stream(lake, log, pace) for log in ("chat_logs", "feedback_logs")])
     seen = output.store("rated_turns_seen", arrivals.schema, partition_by="week")
-    feed = output.store("rated_turns", _pairs(seen.read(), seen.read()).schema)
+
+    def arrived_in(commits: list[Commit]) -> DataFrame:
+        return seen.read(commits).withColumn("position", F.expr(FILE_POSITION))
+
+    feed = output.store("rated_turns", _pairs(arrived_in([]), arrived_in([])).schema)
 
     def match_batch(batch: DataFrame, label: str) -> None:
-        with persisted(batch):
-            if seen.live_commits():
-                weeks = [row.week for row in batch.select("week").distinct().collect()]
-                earlier = seen.read().where(F.col("week").isin({w + step for w in weeks for step in (-1, 0, 1)}))
-                pairs = union_all([_pairs(batch, union_all([earlier, batch])), _pairs(earlier, batch)])
-            else:
-                pairs = _pairs(batch, batch)
-            # In this order, a replayed batch whose pairs are still to be written is not yet among the seen.
-            feed.append(pairs, label)
-            seen.append(batch, label)
-
-    run(labelled_batches(arrivals, match_batch), output, "rated_turns", pace)
+        own = seen.append(batch, label)
+        new = arrived_in([own])
+        if before := [commit for commit in seen.live_commits() if commit.number < own.number]:
+            earlier = possible_partners(_in_reach_of(new, arrived_in(before)), new, ANSWER)
+            feed.append(union_all([_pairs(new, union_all([earlier, new])), _pairs(earlier, new)]), label)
+        else:
+            feed.append(_pairs(new, new), label)
+
+    runner.run(runner.labelled_batches(arrivals, match_batch), output, "rated_turns", pace)
     return feed.read()
 
 
@@ -82,11 +87,19 @@ def _arrivals(turns: DataFrame, ratings: DataFrame) -> DataFrame:
     return both.dropna(subset=ANSWER).withColumn("week", week)
 
 
+def _in_reach_of(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The arrivals of the batch's weeks and of those next to them. Only the week numbers are collected."""
+    weeks = {row.week + step for row in batch.select("week").distinct().collect() for step in (-1, 0, 1)}
+    return arrivals.where(F.col("week").isin(weeks))
+
+
 def _pairs(turn_side: DataFrame, rating_side: DataFrame) -> DataFrame:
     """The turns among one set of arrivals with their ratings among another."""
-    turns = turn_side.where("is_turn").selectExpr(ANSWER, "agent_id", "status_code", "event_time as turn_time")
+    turns = turn_side.where("is_turn").selectExpr(
+        ANSWER, "agent_id", "status_code", "event_time as turn_time", "position"
+    )
     ratings = rating_side.where("not is_turn").selectExpr(
-        ANSWER, "feedback_type", "feedback_reason", "event_time as rating_time"
+        ANSWER, "feedback_type", "feedback_reason", "event_time as rating_time", "position"
     )
     in_reach = f"abs(unix_seconds(rating_time) - unix_seconds(turn_time)) <= {REACH_SECONDS}"
-    return match(turns, ratings, ANSWER).where(in_reach)
+    return match(turns, ratings, ANSWER, salt="position").where(in_reach).drop("position")

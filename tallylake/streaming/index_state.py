@@ -6,7 +6,8 @@ from tallylake.datasets.index_storage import newest_reports, size_reports
 from tallylake.functions.times import whole_seconds
 from tallylake.sources.lake import Lake
 from tallylake.sources.table import StateTable
-from tallylake.streaming.runner import CATCH_UP, Pace, labelled_batches, run, table_stream
+from tallylake.streaming import runner
+from tallylake.streaming.runner import CATCH_UP, Pace
 
 
 def stream_index_state(
@@ -15,8 +16,8 @@ def stream_index_state(
     """Upsert size reports into the ``index_sources`` table, where a late one never replaces a newer one."""
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
-    reports = size_reports(table_stream(lake, "index_usage_logs", pace))
+    reports = size_reports(runner.table_stream(lake, "index_usage_logs", pace))
     sources = StateTable(output.store("index_sources", reports.schema), newest_reports)
-    run(labelled_batches(reports, sources.upsert), output, "index_state", pace)
+    runner.run(runner.labelled_batches(reports, sources.upsert), output, "index_state", pace)
     current = sources.read().withColumn("event_time", whole_seconds("reported_at"))
     return current.select("source_arn", "source_name", "bytes_consumed", "document_count", "event_time")

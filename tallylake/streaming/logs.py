@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallylake.jobs.log_load import LogLoader
 from tallylake.operators.frames import count_by
 from tallylake.sources.lake import Lake
-from tallylake.streaming.runner import CATCH_UP, Pace, labelled_batches, line_stream, run
+from tallylake.streaming import runner
+from tallylake.streaming.runner import CATCH_UP, Pace
 
 
 def stream_log_ingest(
@@ -18,5 +19,6 @@ def stream_log_ingest(
     """
     lake = Lake(spark, lake_dir)
     loader = LogLoader(lake.output(target))
-    run(labelled_batches(line_stream(lake, pace), loader.append), loader.output, "log_ingest", pace)
+    lines = runner.line_stream(lake, lake.settings.log_types, pace)
+    runner.run(runner.labelled_batches(lines, loader.append), loader.output, "log_ingest", pace)
     return count_by(loader.outcomes(), "log_table", F.col("event_date").alias("day"), name="lines")

@@ -8,8 +8,11 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallylake.schemas.tables import TABLE_SCHEMAS
 from tallylake.sources import files
+from tallylake.sources.bus_files import BUS_FOLDER, read_envelopes
 from tallylake.sources.deliveries import in_folders, lines_of_files
 from tallylake.sources.lake import Lake
+from tallylake.sources.table import NEW_ROWS_GLOB
+from tallylake.sources.trail import read_bodies, region_folder
 
 
 @dataclass(frozen=True)
@@ -31,22 +34,43 @@ CATCH_UP = Pace()
 
 def table_stream(lake: Lake, name: str, pace: Pace) -> DataFrame:
     """The rows of a table that only grows, in the order in which its files landed."""
-    schema = TABLE_SCHEMAS[name]
+    schema, path = TABLE_SCHEMAS[name], lake.path(name)
+    if files.is_file(lake.spark, path):
+        # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
+        path = f"{lake.root}/{{{name}}}.parquet"
+    elif commits := lake.store(name, schema).commits():
+        if any(commit.kind == "replace" for commit in commits[1:]):
+            raise ValueError(f"{name} was replaced by a later load, so a stream would see its rows twice.")
+        path = f"{path}/{NEW_ROWS_GLOB}"
     # Only the trail may keep declared columns in its folder names; other folders are just looked through.
     reader = _reader(lake, pace).schema(schema).option("recursiveFileLookup", name != "trail_records")
-    # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
-    path = f"{lake.root}/{{{name}}}.parquet" if files.is_file(lake.spark, lake.path(name)) else lake.path(name)
     return reader.parquet(path).selectExpr(*schema.names)
 
 
-def line_stream(lake: Lake, pace: Pace) -> DataFrame:
-    """The delivered lines of the configured logs, from their files or else from the ``log_lines`` table."""
-    root, folders = lake.settings.delivery_dir, lake.settings.log_types
+def line_stream(lake: Lake, folders: tuple[str, ...], pace: Pace) -> DataFrame:
+    """The lines delivered to the folders, from their files or else from the ``log_lines`` table."""
+    root = lake.settings.delivery_dir
     if root is None:
         return table_stream(lake, "log_lines", pace).where(in_folders(folders))
     return lines_of_files(lake.spark, _reader(lake, pace), root, f"{root}/{{{','.join(folders)}}}")
 
 
+def envelope_stream(lake: Lake, pace: Pace) -> DataFrame:
+    """The event bus's envelopes, from their delivered files or else from the ``bus_events`` table."""
+    if lake.settings.delivery_dir is None:
+        return table_stream(lake, "bus_events", pace)
+    return read_envelopes(line_stream(lake, (BUS_FOLDER,), pace)).rows
+
+
+def trail_file_stream(lake: Lake, pace: Pace) -> DataFrame:
+    """The files of the configured account and region as they land in the lake's ``trail_dir``.
+
+    A file that cannot be unzipped is passed over. A backfill, which lists the folders, reports it.
+    """
+    folder = f"{lake.settings.trail_dir}/{region_folder(lake.settings)}"
+    return read_bodies(lake, _reader(lake, pace).option("ignoreCorruptFiles", True), folder)
+
+
 def run(writer: DataStreamWriter, output: Lake, job: str, pace: Pace) -> None:
     """Run a stream until it has caught up or is stopped, keeping its progress in the output lake."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -57,7 +81,7 @@ def run(writer: DataStreamWriter, output: Lake, job: str, pace: Pace) -> None:
         query.stop()
 
 
-def labelled_batches(rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def labelled_batches(rows: DataFrame, handle: Callable[[DataFrame, str], object]) -> DataStreamWriter:
     """A writer that hands each batch over with a label, which is the same if the batch is replayed."""
 
     def with_label(batch: DataFrame, batch_id: int) -> None:
