@@ -58,9 +58,10 @@ class Command:
         name, summary = self.run.__name__.replace("_", "-"), self.run.__doc__
         parser = commands.add_parser(name, help=summary, description=summary)
         parser.set_defaults(run=self.run)
-        for add_option in (*_SHARED, *self.options):
+        for add_option in self.options:
             add_option(parser)
 
 
 def command(*options: Option) -> Callable[[Callable], Command]:
-    return lambda run: Command(run, options)
+    """Declare a command that works on a lake."""
+    return lambda run: Command(run, (*_SHARED, *options))

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.cli.options import AS_OF, PERIOD, command, option, period_of
+from tallylake.cli.options import AS_OF, PERIOD, Command, command, option, period_of
 from tallylake.datasets.registry import offered_datasets
 from tallylake.health import audit, tables, trail
 from tallylake.health.verdict import Verdict
@@ -16,11 +16,14 @@ from tallylake.plans import adhoc, metrics, questions
 from tallylake.sources.lake import Lake
 
 
-@command(option("name", nargs="?", help="leave out to list the queries"), *PERIOD)
-def query(spark: SparkSession, args: Namespace) -> DataFrame | str:
-    """Run a named query, or list them."""
-    if args.name is None:
-        return "\n".join(f"{name:28}{summary}" for name, summary in adhoc.describe_queries().items())
+def queries(spark: SparkSession, args: Namespace) -> str:
+    """List the named queries."""
+    return "\n".join(f"{name:28}{summary}" for name, summary in adhoc.describe_queries().items())
+
+
+@command(option("name"), *PERIOD)
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a named query."""
     named = adhoc.named_query(args.name)
     accepted = inspect.signature(named).parameters
     period = period_of(args)
@@ -99,4 +102,4 @@ def preview_trail(spark: SparkSession, args: Namespace) -> DataFrame:
     return folders.orderBy("folder_date")
 
 
-COMMANDS = (query, sql, metric, ask, datasets, verify, check_sources, preview_trail)
+COMMANDS = (Command(queries, ()), query, sql, metric, ask, datasets, verify, check_sources, preview_trail)

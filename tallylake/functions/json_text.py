@@ -63,9 +63,9 @@ def objects(text: str, struct_type: str, under: str | None = None) -> Column:
     One element that is no object fails the typed array, and only such text is parsed a second time.
     """
     path = f"parsed.{under}" if under else "parsed"
-    typed, untyped = (f"struct<{under} array<{t}>>" if under else f"array<{t}>" for t in (struct_type, "string"))
-    each = f"if(startswith(element, '{{'), from_json(element, '{struct_type}'), null)"
-    return F.coalesce(parse(text, typed, path), parse(text, untyped, f"transform({path}, element -> {each})"))
+    typed, untyped = (f"struct<{under} array<{t}>>" if under else f"array<{t}>" for t in (struct_type, "variant"))
+    one_by_one = f"transform({path}, element -> try_cast(element as {struct_type}))"
+    return F.coalesce(parse(text, typed, path), parse(text, untyped, one_by_one))
 
 
 def string_only(variant: str) -> str:

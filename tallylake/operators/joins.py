@@ -21,6 +21,8 @@ FILE_POSITION = "struct(_metadata.file_path, _metadata.row_index)"
 # A slice holds 1 / SLICES of the rows, so at most SLICES keys can overfill one. That bounds the broadcasts.
 SLICES = 4_096
 MIN_SLICE_ROWS = 1_000
+# A power of two, and so many that an ordinary bucket is far from filling a slice.
+_BUCKETS = 4 * SLICES
 
 # About 160 MB as a broadcast table of 64-bit hashes.
 MAX_BROADCAST_HASHES = 4_000_000
@@ -101,7 +103,7 @@ def _hot_keys(key: str, **sides: DataFrame) -> DataFrame:
     then only the keys of overfull buckets. Where there is none, Spark skips that second pass.
     """
     keys = union_all(
-        _with_key(rows, key).selectExpr(key, f"pmod(xxhash64({key}), {4 * SLICES}) as _bucket", f"1 as {side}")
+        _with_key(rows, key).selectExpr(key, f"xxhash64({key}) & {_BUCKETS - 1} as _bucket", f"1 as {side}")
         for side, rows in sides.items()
     )
     buckets = keys.groupBy("_bucket").count()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 # Compressed text below this size is parsed sooner than it is shuffled.
-_MIN_BYTES_PER_TASK = 256 << 10
+_MIN_BYTES_PER_TASK = 512 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,6 +21,6 @@ def spread(texts: DataFrame, unique_column: str) -> DataFrame:
     spark = texts.sparkSession
     size, cores = estimated_bytes(texts), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    if tasks > 1 and size < cores * spark._jconf.filesMaxPartitionBytes():
+    if tasks > 1 and size < cores * spark._jconf.filesOpenCostInBytes():
         return texts.repartition(tasks, unique_column)
     return texts

@@ -126,7 +126,8 @@ def _request(subject: Subject, meaning: Meaning, period: Period | None, question
     )
 
 
-def _reading(request: MetricRequest) -> str:
+def reading_of(request: MetricRequest) -> str:
+    """A request that ``interpret`` made, in the friendly names of its columns."""
     dataset = dataset_named(request.dataset)
     clauses = [", ".join(aggregate(dataset, measure).label for measure in request.measures)]
     if request.by:
@@ -157,4 +158,4 @@ def _figures(lake: Lake, request: MetricRequest) -> DataFrame:
         coalesce(' for the {request.grain} of ' || string(day), ''),
         ': ', coalesce(format_number(value, '#,##0.##'), 'nothing logged'),
         coalesce(' (range used: ' || string(range_start) || ' to ' || string(range_end) || ' UTC)', ''))"""
-    return figures.select(F.expr(sentence).alias("answer"), F.lit(_reading(request)).alias("reading"), "*")
+    return figures.select(F.expr(sentence).alias("answer"), F.lit(reading_of(request)).alias("reading"), "*")

@@ -84,7 +84,7 @@ def _record(fields: Sequence[LogField], strings_only: Sequence[str] = ()) -> Col
 
 def _typed(field: LogField) -> str:
     text = f"parsed.{field.key}"
-    if field.kind is Kind.JSON:
+    if field.kind is Kind.JSON or field.sensitive:
         return json_text.nested_text(text, "line", field.key)
     if field.kind in _NUMBER_FORMATS:
         pattern, sql_type = _NUMBER_FORMATS[field.kind]

@@ -39,7 +39,9 @@ def stream_daily_adoption(
         )
     )
     table = output.store("adoption_by_day", days.schema)
-    runner.run(runner.labelled_batches(days, table.replace).outputMode("complete"), output, "daily_adoption", pace)
+    # A replayed batch is written again, not skipped, because computing it is what saves the state.
+    writer = days.writeStream.outputMode("complete").foreachBatch(lambda figures, _: table.replace(figures))
+    runner.run(writer, output, "daily_adoption", pace)
     return table.read()
 
 
