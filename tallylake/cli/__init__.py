@@ -18,12 +18,7 @@ from tallylake.health.verdict import Verdict
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = (
-        SparkSession.builder.appName(f"tallylake {args.command}")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    spark = _session(args.command) if "lake" in args else None
     try:
         return _present(args.run(spark, args), args)
     except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as refusal:
@@ -31,6 +26,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
 
 
+def _session(command: str) -> SparkSession:
+    builder = SparkSession.builder.appName(f"tallylake {command}").config("spark.ui.enabled", "false")
+    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallylake", description="Usage, cost and audit analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

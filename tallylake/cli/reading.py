@@ -16,7 +16,7 @@ from tallylake.plans import adhoc, metrics, questions
 from tallylake.sources.lake import Lake
 
 
-def queries(spark: SparkSession, args: Namespace) -> str:
+def queries(spark: None, args: Namespace) -> str:
     """List the named queries."""
     return "\n".join(f"{name:28}{summary}" for name, summary in adhoc.describe_queries().items())
 

@@ -62,36 +62,45 @@ def tally_answers(turns: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def chat_activity(turns: DataFrame, ratings: DataFrame, rate: Callable[..., DataFrame]) -> DataFrame:
-    """The dataset's labels and counters, for turns that ``rate`` has given their ratings."""
-    # Long text is boiled down before the join, so that it is not shuffled.
-    described = turns.withColumns(
+def labelled_turns(turns: DataFrame) -> DataFrame:
+    """Add those of the dataset's labels and counters that need no rating."""
+    return turns.withColumns(
         {
             "user_name": user_name(),
+            "flow_id": F.when(usage.turn_in_flow(), F.col("flow_id")).otherwise("Not a flow"),
             "answer_cited_sources": yes_no(usage.has_entries("cited_resource")),
             "had_attachment": yes_no(usage.has_entries("file_attachment")),
+            "succeeded": flag(usage.turn_succeeded()),
+            "failed": flag(usage.turn_failed()),
+            "turns": F.lit(1),
+            "event_time": event_time(),
         }
     )
-    return rate(described, ratings).withColumns(
+
+
+def labelled_ratings(rated_turns: DataFrame) -> DataFrame:
+    """Add the remaining labels and counters to turns that carry their rating."""
+    return rated_turns.withColumns(
         {
-            "flow_id": F.when(usage.turn_in_flow(), F.col("flow_id")).otherwise("Not a flow"),
             "feedback_type": F.expr("coalesce(feedback_type, 'Not rated')"),
             "feedback_reason": F.expr("coalesce(feedback_reason, 'None')"),
             "was_rated": F.expr("int(feedback_type is not null)"),
             "rated_useful": flag(usage.rated_useful()),
             "rated_not_useful": flag(usage.rated_not_useful()),
-            "succeeded": flag(usage.turn_succeeded()),
-            "failed": flag(usage.turn_failed()),
-            "turns": F.lit(1),
-            "event_time": event_time(),
         }
     )
 
 
-def _build(rate: Callable[..., DataFrame], lake: Lake, period: Period | None) -> DataFrame:
+def _turns(lake: Lake, period: Period | None) -> DataFrame:
+    return labelled_turns(lake.table("chat_logs", period))
+
+
+def _rated_turns(rate: Callable[[DataFrame, DataFrame], DataFrame], lake: Lake, period: Period | None) -> DataFrame:
     """A period narrows the turns only: a rating counts however long after its turn it was given."""
-    return chat_activity(lake.table("chat_logs", period), lake.table("feedback_logs"), rate)
+    return labelled_ratings(rate(_turns(lake, period), lake.table("feedback_logs")))
+
 
+_RATING_COLUMNS = ("feedback_type", "feedback_reason", "was_rated", "rated_useful", "rated_not_useful")
 
 # The columns, with the friendly names and synonyms that dashboards and questions use.
 _FIELDS = (
@@ -121,7 +130,7 @@ CHAT_ACTIVITY = Dataset(
     name="chat_activity",
     description="Every chat turn with every rating of its answer.",
     tables=("chat_logs", "feedback_logs"),
-    build=partial(_build, with_every_rating),
+    build=partial(_rated_turns, with_every_rating),
     fields=_FIELDS,
 )
 
@@ -129,8 +138,15 @@ CHAT_ACTIVITY_LATEST_RATING = Dataset(
     name="chat_activity_latest_rating",
     description="Every chat turn exactly once, with the newest rating of its answer.",
     tables=("chat_logs", "feedback_logs"),
-    build=partial(_build, with_latest_rating),
+    build=partial(_rated_turns, with_latest_rating),
     fields=_FIELDS,
+    shortcut=Dataset(
+        name="chat_turns",
+        description="Every chat turn, without its rating.",
+        tables=("chat_logs",),
+        build=_turns,
+        fields=tuple(field for field in _FIELDS if field.name not in _RATING_COLUMNS),
+    ),
 )
 
 

@@ -68,7 +68,10 @@ def time_dimension(description: str, synonyms: str) -> Field:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A view over ``tables``. ``build`` makes its rows from a lake, for one period or for all time."""
+    """A view over ``tables``. ``build`` makes its rows from a lake, for one period or for all time.
+
+    ``shortcut`` is a dataset with the same rows but only some of the columns, and so cheaper to compute.
+    """
 
     name: str
     description: str
@@ -76,6 +79,7 @@ class Dataset:
     build: Callable[[Lake, Period | None], DataFrame]
     fields: tuple[Field, ...]
     date_column: str = "event_time"
+    shortcut: Dataset | None = None
 
     def __post_init__(self) -> None:
         names = [field.name for field in self.fields]
@@ -116,10 +120,15 @@ class Dataset:
     def missing_tables(self, lake: Lake) -> list[str]:
         return [name for name in self.tables_in(lake) if not lake.offers(name)]
 
-    def open(self, lake: Lake, period: Period | None = None) -> DataFrame:
-        """The dataset's rows, computed from the current tables whenever they are used."""
+    def open(self, lake: Lake, period: Period | None = None, needed: set[str] | None = None) -> DataFrame:
+        """The dataset's rows, computed from the current tables whenever they are used.
+
+        If the caller names the ``needed`` columns, others may be left out.
+        """
         if missing := self.missing_tables(lake):
             raise ValueError(f"The dataset {self.name} is not offered without {' and '.join(missing)}.")
+        if self.shortcut and needed is not None and needed <= set(self.shortcut.types):
+            return self.shortcut.open(lake, period)
         return self.conform(self.build(lake, period))
 
     def conform(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 # A JSON string and a flat array or object, each of which may be cut off before its end.
 _STRING = r'"(?:[^"\\]++|\\.?)*+"?'
@@ -14,19 +14,20 @@ _ESCAPED_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 
 
 def parse(text: str, sql_type: str, result: str = "parsed") -> Column:
-    """The value of the given type in the text; null for cut-off text, trailing text or another type.
+    """The value in the text; null unless the text is one whole value that fits the type throughout.
 
-    ``result`` is a SQL expression that makes something else of the value, which it knows as ``parsed``.
+    Any value fits a string, as its JSON text. ``result`` is a SQL expression that makes something else of
+    the value, which it knows as ``parsed``.
 
-    ``from_json`` stops after the first value, keeps the start of cut-off text and takes an object for an
-    array of one. So the text is set in a frame, whose end is reached only if the text is one whole value.
+    ``from_json`` stops after the first value, reads on past a fault and takes an object for an array of one.
+    So the text is set in a frame, which must be read to its end without a fault.
     """
     framed = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
-    frame = f"from_json({framed}, 'items array<{sql_type}>, closed boolean', {_STANDARD_JSON})"
-    whole = "frame.closed and size(frame.items) = 2 and frame.items[0] is not null and frame.items[1] is null"
+    frame = f"from_json({framed}, 'items array<{sql_type}>, closed boolean, fault string', {_OPTIONS})"
+    whole = "f.closed and f.fault is null and size(f.items) = 2 and f.items[0] is not null and f.items[1] is null"
     # Arrays of one element give names to the frame and the value, so that the text is parsed only once.
-    value = f"transform(filter(array({frame}), frame -> {whole}), frame -> frame.items[0])"
-    return F.expr(f"get(transform({value}, parsed -> {result}), 0)")
+    values = f"transform(filter(array({frame}), f -> {whole}), f -> f.items[0])"
+    return F.expr(f"get(transform({values}, parsed -> {result}), 0)")
 
 
 def once(value: Column) -> Column:
@@ -42,9 +43,9 @@ def is_object(text: str) -> Column:
     return parse(text, "struct<>").isNotNull()
 
 
-def elements(text: str) -> Column:
-    """The elements of a whole JSON array, as variants so that one odd element spoils no other."""
-    return parse(text, "array<variant>")
+def record(text: str, struct_type: str) -> Column:
+    """The fields of the one JSON object that the text must be. A mistyped field is null."""
+    return F.coalesce(parse(text, struct_type), F.when(is_object(text), F.from_json(text, struct_type)))
 
 
 def strings(text: str) -> Column:
@@ -52,15 +53,11 @@ def strings(text: str) -> Column:
     return parse(text, "array<variant>", f"transform(parsed, element -> {string_only('element')})")
 
 
-def members(text: str) -> Column:
-    """The members of a whole JSON object, as a map of variants."""
-    return parse(text, "map<string, variant>")
-
-
 def objects(text: str, struct_type: str, under: str | None = None) -> Column:
     """The objects in a whole JSON array, or in the array ``under`` a key; null for each other element.
 
-    One element that is no object fails the typed array, and only such text is parsed a second time.
+    One mistyped element fails a typed array, so such text is parsed a second time, element by element.
+    That second reading is slower, and refuses an object that has a key twice.
     """
     path = f"parsed.{under}" if under else "parsed"
     typed, untyped = (f"struct<{under} array<{t}>>" if under else f"array<{t}>" for t in (struct_type, "variant"))
@@ -68,6 +65,13 @@ def objects(text: str, struct_type: str, under: str | None = None) -> Column:
     return F.coalesce(parse(text, typed, path), parse(text, untyped, one_by_one))
 
 
+def members(text: str, struct_type: str) -> Column:
+    """A whole JSON object as a map of structs, with null for each value that is no object. See ``objects``."""
+    one_by_one = f"transform_values(parsed, (key, member) -> try_cast(member as {struct_type}))"
+    typed = parse(text, f"map<string, {struct_type}>")
+    return F.coalesce(typed, parse(text, "map<string, variant>", one_by_one))
+
+
 def string_only(variant: str) -> str:
     """The content of a variant if it is a JSON string, else null."""
     return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), null)"

@@ -7,6 +7,7 @@ missed one and any run can be repeated. The price is several copies of each call
 import logging
 import math
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -106,7 +107,7 @@ def audit_backfill(
     """Append all calls in the day folders of the last ``days`` and return them. A dry run writes nothing."""
     lake = Lake(spark, lake_dir)
     first_day = backfill_start(days, as_of)
-    return _copy_trail(lake, None if dry_run else lake.output(target), first_day, F.lit(True))
+    return _copy_trail(lake, None if dry_run else lake.output(target), first_day)
 
 
 def trail_files_to_audit(
@@ -120,7 +121,7 @@ def trail_files_to_audit(
     lake = Lake(spark, lake_dir)
     lake.settings.require_trail()
     output = lake.output(target)
-    _copy_files(lake, output, backfill_start(days, as_of), F.lit(True))
+    _copy_files(lake, output, backfill_start(days, as_of))
     return without_copies(output.table("api_events")).select(*CALL_SUMMARY)
 
 
@@ -143,31 +144,36 @@ def _with_retries(run: Callable[[], DataFrame]) -> DataFrame:
     return run()
 
 
-def _copy_trail(lake: Lake, output: Lake | None, first_day: date, window: Column) -> DataFrame:
-    """Copy the calls in ``window`` from the day folders since ``first_day``. No output means a dry run."""
+def _copy_trail(lake: Lake, output: Lake | None, first_day: date, window: Column | None = None) -> DataFrame:
+    """Copy the calls of the day folders since ``first_day``, or those in a ``window``. No output means a dry run."""
     lake.settings.require_trail()
     if lake.settings.trail_dir:
         return _copy_files(lake, output, first_day, window)
-    return _copy_records(lake, output, lake.table("trail_records").where(in_folders_since(first_day)), window)
+    calls = _calls(lake, lake.table("trail_records").where(in_folders_since(first_day)), window)
+    # A window's few rows are worth caching for the two writes. Whole days are cheaper to read again.
+    with nullcontext() if window is None else persisted(calls):
+        return _store(calls, output)
 
 
-def _copy_files(lake: Lake, output: Lake | None, first_day: date, window: Column) -> DataFrame:
+def _copy_files(lake: Lake, output: Lake | None, first_day: date, window: Column | None = None) -> DataFrame:
     trail = trail_files(lake, first_day)
     with persisted(parse_bodies(trail.bodies, lake.settings.service)) as parsed:
-        calls = _copy_records(lake, output, unwrap(parsed), window)
         if output:
             output.set_aside("broken_trail_files", trail.broken(parsed))
-    return calls
+        return _store(_calls(lake, unwrap(parsed), window), output)
 
 
-def _copy_records(lake: Lake, output: Lake | None, records: DataFrame, window: Column) -> DataFrame:
-    """The appended rows are read back from their files, so that using them costs no second pass over the trail."""
-    calls = calls_in_trail(records, lake.settings, "eventtime", "delivered_at").where(window)
+def _calls(lake: Lake, records: DataFrame, window: Column | None) -> DataFrame:
+    calls = calls_in_trail(records, lake.settings, "eventtime", "delivered_at")
+    return calls if window is None else calls.where(window)
+
+
+def _store(calls: DataFrame, output: Lake | None) -> DataFrame:
+    """The appended rows are read back from their files, so that using them costs no further pass over the trail."""
+    valid = calls.where(storable()).selectExpr(*AUDIT_COLUMNS)
     if output is None:
-        return calls.where(storable()).select(*AUDIT_COLUMNS)
+        return valid
     table = output.audit_table()
-    with persisted(calls):
-        # The append comes last, so that a run which fails earlier is retried without storing more copies.
-        output.set_aside("invalid_calls", calls.where(~storable()).withColumn("reason", defect()))
-        run = table.append(calls.where(storable()))
-    return table.read(run)
+    # The append comes last, so that a run which fails earlier is retried without storing more copies.
+    output.set_aside("invalid_calls", calls.where(~storable()).withColumn("reason", defect()))
+    return table.read(run=table.append(valid))

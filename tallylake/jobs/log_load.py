@@ -40,7 +40,7 @@ class LogLoader:
 
     def table(self, log: LogSchema) -> Table:
         schema = StructType([*log.table_schema(self.output.settings.include_sensitive), *_PROVENANCE])
-        return self.output.store(log.name, schema, partition_by="event_date")
+        return self.output.store(log.name, schema, "event_date", rebalance=True)
 
     def replace(self, lines: DataFrame) -> None:
         """Make the lines the whole content of their logs, so that loading them again doubles nothing."""

@@ -60,6 +60,11 @@ class MetricRequest:
         if self.grain not in (*GRAINS, None):
             raise ValueError(f"Unknown grain {self.grain!r}. Available: {', '.join(GRAINS)}.")
 
+    @property
+    def terms(self) -> list[str]:
+        measured = [measure if isinstance(measure, str) else measure.term for measure in self.measures]
+        return [*measured, *self.by, *self.where, *self.unless]
+
 
 RESEARCH_COST_BY_PLAN = MetricRequest(
     dataset="agent_hours",
@@ -85,7 +90,7 @@ def metric(lake: Lake, request: MetricRequest) -> DataFrame:
     conditions = [_has_value(dataset, term, values) for term, values in request.where.items()]
     conditions += [~_has_value(dataset, term, values) for term, values in request.unless.items()]
 
-    rows = dataset.open(lake, request.period)
+    rows = dataset.open(lake, request.period, needed={resolve(dataset, term).name for term in request.terms})
     for condition in conditions:
         rows = rows.where(condition)
     if grain := request.grain:

@@ -1,6 +1,6 @@
 """Chat agents as their change log tells of them: what exists, who may use it, and what it is tied to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import json_text
@@ -60,7 +60,7 @@ def agent_permission_changes(spark: SparkSession, lake_dir: str, period: Period
 
 def agent_access_rights(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Who holds which right on each existing chat agent, by the newest readable state of its permissions."""
-    is_readable = json_text.elements("permissions_state").isNotNull()
+    is_readable = _permission_entries("permissions_state").isNotNull()
     state = F.max(F.when(is_readable, F.struct("changed_at", "permissions_state"))).alias("state")
     agents = greatest_per_key(_agent_changes(Lake(spark, lake_dir)), ["agent_id"], ["changed_at", "deleted"], state)
     existing = agents.where("not deleted").select(
@@ -115,8 +115,9 @@ def _newest_changes_of_existing_agents(lake: Lake) -> DataFrame:
 def _one_row_per_right(rows: DataFrame, permissions: str) -> DataFrame:
     """Replace a JSON list of principals and their actions by one row per ``principal`` and ``action``."""
     kept = [column for column in rows.columns if column != permissions]
-    return rows.withColumn("entry", F.explode(json_text.elements(permissions))).selectExpr(
-        *kept,
-        "try_variant_get(entry, '$.principal', 'string') as principal",
-        "explode(try_variant_get(entry, '$.actions', 'array<string>')) as action",
-    )
+    entries = rows.withColumn("entry", F.explode(_permission_entries(permissions)))
+    return entries.selectExpr(*kept, "entry.principal", "explode(entry.actions) as action")
+
+
+def _permission_entries(permissions: str) -> Column:
+    return json_text.objects(permissions, "struct<principal string, actions array<string>>")

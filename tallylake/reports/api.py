@@ -57,12 +57,14 @@ def asset_access(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Who looked at or changed which asset. It reads the raw trail, as only that names the resources."""
     lake = Lake(spark, lake_dir)
     deliveries = valid_calls_in_trail(trail_records(lake), lake.settings, "resources", "delivered_at")
-    calls = first_copy(deliveries.withColumn("resources", F.col("resources.arn")), "event_id", "delivered_at")
-    accesses = calls.withColumn("asset_arn", F.explode(F.array_distinct(F.array_compact("resources"))))
-    is_read = F.col("is_read_only") == "Yes"
+    facts = deliveries.withColumn("failed", call_failed()).selectExpr(
+        "*", "resources.arn as assets", "is_read_only = 'Yes' as is_read"
+    )
+    calls = first_copy(facts, "event_id", by="delivered_at")
+    accesses = calls.withColumn("asset_arn", F.explode(F.array_distinct("assets"))).dropna(subset="asset_arn")
     return accesses.groupBy("asset_arn", "actor").agg(
-        F.count_if(is_read).alias("read_calls"),
-        F.count_if(~is_read).alias("change_calls"),
-        F.count_if(call_failed()).alias("failed_calls"),
+        F.count_if("is_read").alias("read_calls"),
+        F.count_if(~F.col("is_read")).alias("change_calls"),
+        F.count_if("failed").alias("failed_calls"),
         F.max("event_time").alias("last_access"),
     )

@@ -27,7 +27,6 @@ def dlp_setting_changes(spark: SparkSession, lake_dir: str, period: Period | Non
         "request_id",
         event_time().alias("event_time"),
         "last_updated_by",
-        F.explode(json_text.members("changes")).alias("field", "change"),
+        F.explode(json_text.members("changes", "struct<old string, new string>")).alias("field", "change"),
     )
-    values = {f"{side}_value": F.try_variant_get("change", f"$.{side}", "string") for side in ("old", "new")}
-    return fields.withColumns(values).drop("change")
+    return fields.selectExpr("*", "change.old as old_value", "change.new as new_value").drop("change")

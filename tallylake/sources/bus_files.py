@@ -19,7 +19,7 @@ def read_envelopes(lines: DataFrame) -> Parsed:
 
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Add each line's ``envelope``, which is null unless the line is one JSON object."""
-    envelope = json_text.parse("line", sql_type(BUS_ENVELOPE_JSON)).cast(BUS_ENVELOPE)
+    envelope = json_text.record("line", sql_type(BUS_ENVELOPE_JSON)).cast(BUS_ENVELOPE)
     return lines.withColumn("envelope", json_text.once(envelope))
 
 

@@ -97,13 +97,14 @@ class Lake:
         """The lake that a job writes to: ``target``, or else a new working folder."""
         return Lake(self.spark, target or scratch.new_folder(self.spark), self.settings)
 
-    def store(self, name: str, schema: StructType, partition_by: str | None = None) -> Table:
+    def store(self, name: str, schema: StructType, *partition_by: str, rebalance: bool = False) -> Table:
         """A table of this lake, to be written to."""
-        return Table(self.spark, self.path(name), schema, partition_by)
+        return Table(self.spark, self.path(name), schema, partition_by, rebalance)
 
     def quarantine(self, name: str, schema: StructType) -> Quarantine:
         """A table of input that was set aside. It is never made queryable by name."""
-        return Quarantine(self.spark, self.path(f"quarantine/{name}"), schema)
+        # Bad rows are rare, so without rebalancing every task would write a tiny file.
+        return Quarantine(self.spark, self.path(f"quarantine/{name}"), schema, rebalance=True)
 
     def set_aside(self, name: str, rows: DataFrame, label: str | None = None) -> None:
         self.quarantine(name, rows.schema).append(rows, label)

@@ -11,6 +11,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +39,20 @@ class Commit(NamedTuple):
         return cls(int(name[1]), name[2], folder)
 
 
+@dataclass(frozen=True)
 class Table:
     """A table at ``path``, which is empty until its first write.
 
     A write with a ``label`` is skipped if that label was committed before, which makes it safe to replay
-    a streaming batch.
+    a streaming batch. ``rebalance`` spends a shuffle to give each folder few files, and to split a very
+    large folder among tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = partition_by
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: tuple[str, ...] = ()
+    rebalance: bool = False
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The table as it is now, or only some of its commits. Later writes do not change the result."""
@@ -98,11 +101,9 @@ class Table:
         return commit
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
-        if self.partition_by:
-            # Rebalancing gives each folder few files, and splits a very large folder among tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
+        if self.rebalance or commit.kind == "compact":
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(commit.folder)
 
 
@@ -110,8 +111,7 @@ class Quarantine(Table):
     """A table for bad input, which is neither a reason to fail nor to be lost. Each write warns of its rows."""
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
-        # Bad rows are rare, so without rebalancing every task would write a tiny file.
-        super()._write(rows.hint("rebalance"), commit)
+        super()._write(rows, commit)
         if count := self.read([commit]).count():
             logger.warning("%d rows set aside in %s", count, commit.folder)
 
@@ -123,6 +123,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+@dataclass(frozen=True)
 class StateTable:
     """A table with one row per key, which ``combine`` makes out of any number of rows for that key.
 
@@ -131,17 +132,10 @@ class StateTable:
     ``max_pending`` such writes have gathered and are folded in together.
     """
 
-    def __init__(
-        self,
-        table: Table,
-        combine: Callable[[DataFrame], DataFrame],
-        rewrite_below_bytes: int = 1 << 30,
-        max_pending: int = 24,
-    ):
-        self.table = table
-        self.combine = combine
-        self.rewrite_below_bytes = rewrite_below_bytes
-        self.max_pending = max_pending
+    table: Table
+    combine: Callable[[DataFrame], DataFrame]
+    rewrite_below_bytes: int = 1 << 30
+    max_pending: int = 24
 
     def read(self) -> DataFrame:
         commits = self.table.live_commits()

@@ -16,6 +16,8 @@ from tallylake.streaming.runner import CATCH_UP, Pace
 
 # A rating belongs to a turn if they are at most this far apart.
 REACH_SECONDS = 7 * 86_400
+# A year of daily sketches is about 6 MB, whatever the size of the log.
+_DAY_STATE_PARTITIONS = 4
 
 
 def stream_daily_adoption(
@@ -25,12 +27,10 @@ def stream_daily_adoption(
 
     There is no watermark, so a row counts however late it comes. The state is one small sketch per day.
     """
-    output = Lake(spark, lake_dir).output(target)
-    # Spark keeps a state store per shuffle partition, and a cluster has far more of those than there are days.
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", min(spark.sparkContext.defaultParallelism, 32))
+    lake = Lake(spark, lake_dir)
+    output = lake.output(target)
     days = (
-        runner.table_stream(Lake(session, lake_dir), "chat_logs", pace)
+        runner.table_stream(lake, "chat_logs", pace)
         .groupBy(event_day().alias("day"))
         .agg(
             F.count("*").alias("turns"),
@@ -41,7 +41,7 @@ def stream_daily_adoption(
     table = output.store("adoption_by_day", days.schema)
     # A replayed batch is written again, not skipped, because computing it is what saves the state.
     writer = days.writeStream.outputMode("complete").foreachBatch(lambda figures, _: table.replace(figures))
-    runner.run(writer, output, "daily_adoption", pace)
+    runner.run(writer, output, "daily_adoption", pace, state_partitions=_DAY_STATE_PARTITIONS)
     return table.read()
 
 
@@ -56,7 +56,7 @@ def stream_rated_turns(
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
     arrivals = _arrivals(*[runner.table_stream(lake, log, pace) for log in ("chat_logs", "feedback_logs")])
-    seen = output.store("rated_turns_seen", arrivals.schema, partition_by="week")
+    seen = output.store("rated_turns_seen", arrivals.schema, "week")
 
     def arrived_in(commits: list[Commit]) -> DataFrame:
         return seen.read(commits).withColumn("position", F.expr(FILE_POSITION))

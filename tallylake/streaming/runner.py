@@ -1,9 +1,10 @@
 """Open a lake's tables and deliveries as streams, and run a stream with saved progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallylake.schemas.tables import TABLE_SCHEMAS
@@ -71,10 +72,15 @@ def trail_file_stream(lake: Lake, pace: Pace) -> DataFrame:
     return read_bodies(lake, _reader(lake, pace).option("ignoreCorruptFiles", True), folder)
 
 
-def run(writer: DataStreamWriter, output: Lake, job: str, pace: Pace) -> None:
-    """Run a stream until it has caught up or is stopped, keeping its progress in the output lake."""
+def run(writer: DataStreamWriter, output: Lake, job: str, pace: Pace, state_partitions: int | None = None) -> None:
+    """Run a stream until it has caught up or is stopped, keeping its progress in the output lake.
+
+    Spark saves a state store per shuffle partition with every batch. ``state_partitions`` gives a stream with
+    little state fewer of them than the session has.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{output.root}/progress/{job}").trigger(**trigger).start()
+    with _shuffle_partitions(output.spark, state_partitions) if state_partitions else nullcontext():
+        query = writer.option("checkpointLocation", f"{output.root}/progress/{job}").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -92,6 +98,18 @@ def labelled_batches(rows: DataFrame, handle: Callable[[DataFrame, str], object]
     return rows.writeStream.foreachBatch(with_label)
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are changed for that moment only."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _reader(lake: Lake, pace: Pace) -> DataStreamReader:
     """By default a stream ignores a file that is a week older than the newest; here none is too old."""
     return lake.spark.readStream.option("maxBytesPerTrigger", pace.max_bytes).option("maxFileAge", "36500d")

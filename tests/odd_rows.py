@@ -226,6 +226,7 @@ def _sent_log_record(chance: random.Random, log: LogSchema) -> dict:
 def _damaged(chance: random.Random, text: str) -> str:
     cut = text[: chance.randrange(len(text))]
     damage = [cut, text[:-1], f"[{text}]", f"{text} x", text + text, f"{text},{text}", json.dumps(text)]
+    damage += [text.replace("true", "tre"), text.replace("null", "nul")]
     return chance.choice([*[text] * 25, f"  {text}\t", "{}", "", " ", "null", *damage])
 
 

@@ -2,8 +2,10 @@
 
 import math
 import random
+from collections import defaultdict
 from datetime import date, timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -16,10 +18,14 @@ from tallylake.models.forecast import agent_hours_forecast
 from tallylake.reports.adoption import daily_adoption
 from tallylake.streaming.chat import stream_daily_adoption
 from tests.odd_rows import odd_tables
-from tests.support import duck, logged, millis, rows_of, stored_call, values_of
+from tests.support import logged, rows_of, stored_call, values_of
 
-MILLIS = "if(event_timestamp > 1e11, event_timestamp, event_timestamp * 1000)"
-DAY = f"make_timestamp({MILLIS} * 1000)::DATE"
+
+def read_log(lake_dir: str, name: str) -> pd.DataFrame:
+    rows = pd.read_parquet(f"{lake_dir}/{name}.parquet")
+    epoch = rows.event_timestamp
+    time = pd.to_datetime(epoch.where(epoch > 10**11, epoch * 1000), unit="ms", utc=True)
+    return rows.assign(time=time, day=time.dt.date)
 
 
 @pytest.fixture(params=["sample_lake", "odd_lake", "empty_lake"])
@@ -32,13 +38,14 @@ def estimate_of(count: int):
 
 
 def test_monthly_estimates_are_near_the_exact_counts(spark, any_lake):
-    exact = duck(any_lake).sql(
-        f"""SELECT date_trunc('month', {DAY})::DATE, agent_id, count(*),
-                count(DISTINCT coalesce(nullif(string_split(user_arn, '/')[-1], ''), user_arn, 'unknown')),
-                count(DISTINCT conversation_id)
-            FROM chat_logs GROUP BY ALL"""
-    )
-    expected = {row[:2]: (row[2], estimate_of(row[3]), estimate_of(row[4])) for row in exact.fetchall()}
+    groups = defaultdict(list)
+    for turn in read_log(any_lake, "chat_logs").astype(object).replace({np.nan: None}).itertuples():
+        name = "unknown" if turn.user_arn is None else turn.user_arn.split("/")[-1] or turn.user_arn
+        groups[turn.day.replace(day=1), turn.agent_id].append((name, turn.conversation_id))
+    expected = {
+        key: (len(turns), *[estimate_of(len(set(values) - {None})) for values in zip(*turns, strict=True)])
+        for key, turns in groups.items()
+    }
     assert {row[:2]: row[2:] for row in rows_of(approx_active_users(spark, any_lake))} == expected
 
 
@@ -62,8 +69,8 @@ def test_lag_estimates_are_within_a_percent_of_their_rank(spark, any_lake, empty
     estimates = rows_of(approx_delivery_lag(spark, any_lake))
     assert len(estimates) == (0 if any_lake == empty_lake else 7)
     for table, records, median, p95, greatest in estimates:
-        exact = duck(any_lake).sql(f"SELECT (epoch_us(delivered_at) - {MILLIS} * 1000) / 1e6 FROM {table} ORDER BY 1")
-        lags = [lag for (lag,) in exact.fetchall()]
+        rows = read_log(any_lake, table)
+        lags = sorted(lag / timedelta(seconds=1) for lag in rows.delivered_at - rows.time)
         assert (records, greatest) == (len(lags), lags[-1])
         for share, estimate in ((0.5, median), (0.95, p95)):
             assert lags[int((share - 0.01) * records) - 1] <= estimate <= lags[math.ceil((share + 0.01) * records)]
@@ -76,19 +83,18 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
 
 def test_the_answer_model_beats_going_by_citations_on_held_out_ratings(spark, samples):
     lake = str(samples / "sf0.1")
-    rated = duck(lake).sql(
-        f"""SELECT system_message_id, bool_or(coalesce(cited_resource, '') IN ('', '[]')), bool_or(disliked)
-            FROM chat_logs JOIN (
-                SELECT system_message_id, feedback_type = 'Not Useful' AS disliked
-                FROM feedback_logs WHERE feedback_type IN ('Useful', 'Not Useful')
-            ) USING (system_message_id)
-            GROUP BY ALL HAVING min({MILLIS}) >= {millis("2025-12-22")}"""
-    )
-    held_out = pd.DataFrame(rated.fetchall(), columns=["answer", "uncited", "disliked"])
-    scores = held_out.answer.map(dict(rows_of(unhelpful_answer_model(spark, lake))))
-    assert scores.between(0, 1).all()
-    assert area_under_curve(scores, held_out.disliked) >= area_under_curve(held_out.uncited, held_out.disliked) + 0.03
-    assert scores.mean() == pytest.approx(held_out.disliked.mean(), abs=0.04)
+    turns, ratings = read_log(lake, "chat_logs"), read_log(lake, "feedback_logs")
+    verdicts = ratings[ratings.feedback_type.isin(["Useful", "Not Useful"])]
+    disliked = (verdicts.feedback_type == "Not Useful").groupby(verdicts.system_message_id).any()
+    uncited = turns.cited_resource.fillna("").isin(["", "[]"]).groupby(turns.system_message_id).any()
+    first_turns = turns.groupby("system_message_id").time.min()
+
+    scores = pd.Series(dict(rows_of(unhelpful_answer_model(spark, lake))))
+    assert set(scores.index) == set(first_turns[first_turns >= "2025-12-22"].index)
+    held_out = scores.index.intersection(disliked.index)
+    labels = disliked[held_out]
+    assert area_under_curve(scores[held_out], labels) >= area_under_curve(uncited[held_out], labels) + 0.03
+    assert scores[held_out].mean() == pytest.approx(labels.mean(), abs=0.04)
 
 
 def test_ratings_of_recent_answers_do_not_move_their_scores(spark, make_lake):
@@ -120,8 +126,7 @@ def test_ratings_that_all_agree_give_a_valid_probability(spark, make_lake):
 @pytest.mark.parametrize(("scale", "allowed_error"), [("sf0.01", 1.1), ("sf0.1", 0.65)])
 def test_the_forecast_against_the_daily_mean_on_the_held_out_week(spark, samples, scale, allowed_error):
     lake, history = str(samples / scale), defaults.FORECAST_HISTORY
-    days = duck(lake).sql(f"SELECT reporting_service, {DAY}, sum(usage_hours) FROM agent_hours_logs GROUP BY ALL")
-    actual = {(service, day): hours or 0 for service, day, hours in days.fetchall() if service is not None}
+    actual = read_log(lake, "agent_hours_logs").groupby(["reporting_service", "day"]).usage_hours.sum().to_dict()
     past = pd.Series({key: hours for key, hours in actual.items() if history.first <= key[1] <= history.last})
     means = past.groupby(level=0).sum() / history.days
 

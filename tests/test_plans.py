@@ -7,12 +7,12 @@ import pytest
 from tallylake.datasets.chat import chat_activity_dataset, chat_activity_latest_rating
 from tallylake.jobs.audit_filter import audit_backfill
 from tallylake.plans.adhoc import NAMED_QUERIES
-from tallylake.plans.metrics import metric_by_synonym
+from tallylake.plans.metrics import MetricRequest, metric_by_synonym
 from tallylake.reports.adoption import daily_adoption, top_users
 from tallylake.reports.api import api_reads
 from tallylake.sources.bus_files import bus_envelope_read
 from tallylake.sources.lake import Lake
-from tests.support import plan_of
+from tests.support import plan_of, values_of
 
 
 @pytest.fixture(autouse=True)
@@ -49,6 +49,13 @@ def test_a_metric_pushes_down_its_period_and_filter(spark, odd_lake):
     assert "GreaterThanOrEqual(event_timestamp" in pushed and "EqualTo(reporting_service,RESEARCH)" in pushed
 
 
+@pytest.mark.parametrize(("by", "reads_ratings"), [("outcome", False), ("rating", True)])
+def test_a_metric_joins_the_ratings_only_if_it_needs_them(spark, odd_lake, by, reads_ratings):
+    figures = metric_by_synonym(spark, odd_lake, MetricRequest("chat_activity_latest_rating", ["questions"], [by]))
+    assert any("feedback_logs" in path for path in figures.inputFiles()) == reads_ratings
+    assert sum(values_of(figures, "turns")) == Lake(spark, odd_lake).table("chat_logs").count()
+
+
 @pytest.mark.parametrize("dataset", [chat_activity_dataset, chat_activity_latest_rating])
 def test_filters_pass_through_a_sliced_join(spark, odd_lake, dataset):
     one_agent = dataset(spark, odd_lake).where("agent_id = 'SYSTEM'")

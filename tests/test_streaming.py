@@ -111,11 +111,13 @@ def test_streams_chain_from_files_to_figures_across_a_compaction(spark, make_lak
         assert values_of(stream_daily_adoption(spark, lake.root, lake.root), "turns") == [number + 1]
 
 
-def test_a_table_that_was_reloaded_cannot_be_streamed(spark, odd_lake, target):
+def test_streams_refuse_a_table_that_was_reloaded(spark, odd_lake, target):
     for _ in range(2):
         log_delivery_load(spark, odd_lake, target, log_types=["chat_logs"])
     with pytest.raises(ValueError, match="see its rows twice"):
         stream_daily_adoption(spark, target)
+    with pytest.raises(ValueError, match="would load again"):
+        stream_log_ingest(spark, odd_lake, target)
 
 
 def test_the_audit_stream_reads_trail_files_as_they_land(spark, make_lake, tmp_path):
