@@ -45,6 +45,7 @@ _REGION = option("--region", help="the region whose trail folders are read")
     option("--delivery-dir", metavar="DIR", help="the folder in which log files land"),
     option("--trail-dir", metavar="DIR", help="the folder in which trail files land"),
     option("--trail-prefix", help="the key prefix before the trail's standard layout"),
+    option("--copies-within-days", type=int, help="how far apart the times of a call's copies can be"),
 )
 def init(spark: SparkSession, args: Namespace) -> str:
     """Store the settings of a new lake."""

@@ -14,6 +14,7 @@ from tallylake.operators.frames import union_all
 from tallylake.operators.latest import first_copy
 from tallylake.periods import Period
 from tallylake.sources import files
+from tallylake.sources.audit_table import AuditTable
 from tallylake.sources.lake import Lake
 from tallylake.sources.trail import trail_records
 
@@ -24,7 +25,7 @@ def audit_merge(spark: SparkSession, lake_dir: str, target: str | None = None) -
     A stored call keeps its values, and a new one takes those of its first delivery.
     """
     lake = Lake(spark, lake_dir)
-    merged = _separate_output(lake, target).audit_table()
+    merged = _separate_table(lake, target)
     merged.insert_missing(without_copies(lake.table("api_events")))
     stored = merged.read()
 
@@ -41,14 +42,14 @@ def audit_compaction(
 ) -> DataFrame:
     """Rewrite the audit table, or a period of it, without copies; return each day's rows before and after."""
     lake = Lake(spark, lake_dir)
-    output = _separate_output(lake, target)
+    compacted = _separate_table(lake, target)
     stored = lake.table("api_events", period)
-    output.audit_table().insert_missing(without_copies(stored))
+    compacted.insert_missing(without_copies(stored), compacted.read(period=period))
 
     both = union_all(
         [
             stored.selectExpr("event_time", "false as compacted"),
-            output.table("api_events", period).selectExpr("event_time", "true as compacted"),
+            compacted.read(period=period).selectExpr("event_time", "true as compacted"),
         ]
     )
     return both.groupBy(utc_day("event_time").alias("event_date")).agg(
@@ -59,8 +60,8 @@ def audit_compaction(
     )
 
 
-def _separate_output(lake: Lake, target: str | None) -> Lake:
+def _separate_table(lake: Lake, target: str | None) -> AuditTable:
     output = lake.output(target)
     if files.is_within(lake.spark, output.path("api_events"), lake.path("api_events")):
         raise ValueError("The audit table cannot be rewritten into itself: give another target.")
-    return output
+    return output.audit_table()

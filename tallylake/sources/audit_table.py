@@ -4,28 +4,36 @@ import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tallylake.functions.times import utc_day
+from tallylake.periods import Period
 from tallylake.schemas.api import AUDIT_COLUMNS, AUDIT_ROW
 from tallylake.sources import files
 
+_STORED_ROW = StructType([*AUDIT_ROW, StructField("event_date", DateType())])
+
 
 class AuditTable:
     """The audit table at ``path``, opened for writing. It has one writer at a time.
 
-    A folder that holds anything but Parquet is refused.
+    A folder that holds anything but Parquet in day folders is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         files.require_format(spark, path, ".parquet")
+        if files.glob(spark, path, "[!_.]*.parquet"):
+            raise ValueError(f"{path} is not kept by day, so nothing can be added: compact it to a new target first.")
         self.spark = spark
         self.path = path
 
-    def read(self, run: str | None = None) -> DataFrame:
-        """The stored rows, copies included; or only those that one ``run`` appended."""
-        reader = self.spark.read.schema(AUDIT_ROW).option("pathGlobFilter", f"{run or ''}*")
+    def read(self, run: str | None = None, period: Period | None = None) -> DataFrame:
+        """The stored rows, copies included; or only those that one ``run`` appended, or those of a ``period``."""
+        reader = self.spark.read.schema(_STORED_ROW).option("pathGlobFilter", f"{run or ''}*")
         stored = reader.parquet(self.path) if files.exists(self.spark, self.path) else reader.parquet()
-        return stored.selectExpr(*AUDIT_COLUMNS)
+        if period:
+            stored = stored.where(stored["event_date"].between(period.first, period.last))
+        return stored.drop("event_date")
 
     def append(self, calls: DataFrame) -> str:
         """Store the calls in few files per day, and return the name of the run, with which those files start.

@@ -5,10 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.functions.times import utc_day
 from tallylake.operators.audit_rows import CALL_SUMMARY, calls_in_trail, defect, workspace_envelopes
 from tallylake.operators.frames import persisted
 from tallylake.operators.joins import possible_partners
 from tallylake.operators.latest import first_copy
+from tallylake.periods import Period
 from tallylake.sources import files
 from tallylake.sources.bus_files import BUS_FOLDER, in_source_spelling, read_envelopes
 from tallylake.sources.lake import Lake
@@ -30,7 +32,8 @@ def stream_audit_filter(
 
     A record is late by its own delivery time, not by a watermark, whose verdict would depend on where the
     batches are cut. Late and invalid records go to the quarantine table ``invalid_calls``. The audit
-    table itself remembers which calls were seen, so there is no state that could disagree with it.
+    table itself remembers which calls were seen, so there is no state that could disagree with it. Each
+    batch reads its ids: all of them, or with the setting ``copies_within_days`` only a few days'.
     """
     lake = Lake(spark, lake_dir)
     lake.settings.require_trail()
@@ -45,7 +48,8 @@ def stream_audit_filter(
     def store_calls(batch: DataFrame, label: str) -> None:
         with persisted(batch):
             in_time = batch.where("reason is null")
-            stored = possible_partners(audit_table.read(), in_time, "event_id")
+            in_reach = audit_table.read(period=_days_around(in_time, lake.settings.copies_within_days))
+            stored = possible_partners(in_reach, in_time, "event_id")
             audit_table.insert_missing(first_copy(in_time, "event_id", by="delivered_at"), stored)
             output.set_aside("invalid_calls", batch.where("reason is not null"), label)
 
@@ -87,3 +91,11 @@ def stream_bus_delivery(
         "detail.errorcode as error_code",
         "detail.readonly as read_only",
     )
+
+
+def _days_around(calls: DataFrame, reach_days: int | None) -> Period | None:
+    """The days on which an earlier copy of one of the calls can be stored; None is any day."""
+    if reach_days is None:
+        return None
+    first, last = calls.agg(F.min(utc_day("event_time")), F.max(utc_day("event_time"))).first()
+    return Period(first - timedelta(days=reach_days), last + timedelta(days=reach_days)) if first else None

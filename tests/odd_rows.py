@@ -29,6 +29,7 @@ _LOG_TIMES = [
         "2026-01-12 00:00:01",
     )
 ]
+_EXTREME_EPOCHS = [1, 10**11, 10**11 + 1, 10**13 - 1]
 _IDS = ["a", "A", "b", "", "é", "😀", "￮", None]
 _ARNS = ["arn/role/ann", "arn/other/ann", "arn/role/Ann", "arn/role/", "plain", "", "system", "x/unknown", "x/Ñ", None]
 _BROKEN_JSON = [None, "", "[]", "[ ]", "null", "[", '"text"', "7"]
@@ -102,8 +103,8 @@ _IDENTITIES = [
 
 
 @cache
-def odd_tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     return {
         **{name: _log_rows(chance, log) for name, log in LOG_SCHEMAS.items()},
         "trail_records": _trail_records(chance),
@@ -125,7 +126,7 @@ def _log_row(chance: random.Random, log: LogSchema) -> dict:
     return {
         **{field.column: _value(chance, field) for field in log.fields if field.kind is not Kind.EPOCH},
         "resource_arn": "account/1",
-        "event_timestamp": chance.choice([instant, instant, instant // 1000]),
+        "event_timestamp": chance.choice([instant] * 40 + [instant // 1000] * 20 + _EXTREME_EPOCHS),
         "delivered_at": datetime.fromtimestamp(instant // 1000, UTC) + timedelta(days=chance.choice([0, 0, 30])),
     }
 

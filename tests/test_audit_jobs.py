@@ -1,13 +1,13 @@
 """The scheduled filter, the backfill, the merge and the compaction."""
 
 import shutil
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallylake import Lake, Settings
+from tallylake import Lake, Period, Settings
 from tallylake.health.trail import trail_scan_preview, trail_service_mix
 from tallylake.jobs.audit_filter import (
     Schedule,
@@ -32,6 +32,7 @@ from tests.support import (
     trail_body,
     trail_record,
     values_of,
+    write_rows,
 )
 
 
@@ -146,6 +147,12 @@ def test_a_target_with_another_format_is_refused(spark, odd_lake, target, job):
         job(spark, odd_lake, target)
 
 
+def test_a_target_that_is_not_kept_by_day_is_refused(spark, odd_lake, target):
+    write_rows(Path(target, "api_events.parquet/old.parquet"), "api_events", [stored_call("a")])
+    with pytest.raises(ValueError, match="not kept by day"):
+        audit_hourly_run(spark, odd_lake, target)
+
+
 def test_a_long_lookback_reaches_older_folders(spark, make_lake):
     lake = make_lake(trail_records=[trail_record("a", "2026-01-06T01:00:00Z", "2026-01-06 01:03")])
     every_third_day = Schedule(interval=timedelta(days=3), lookback=timedelta(days=6))
@@ -219,6 +226,12 @@ def test_compaction_leaves_one_file_per_day_and_nothing_more_to_remove(spark, st
     assert rows_of(audit_compaction(spark, target), "rows_before", "rows_after") == [(1, 1)] * 2
 
 
+def test_compaction_can_go_a_period_at_a_time(spark, stalled, target):
+    for last, ids in ((date(2025, 12, 1), ["a"]), (date(2025, 12, 2), ["a", "b"])):
+        assert audit_compaction(spark, stalled.root, target, Period.ending(last, 2)).count() == len(ids)
+        assert stored_ids(spark, target) == ids
+
+
 @pytest.mark.parametrize("job", [audit_compaction, audit_merge])
 def test_the_audit_table_is_never_rewritten_into_itself(spark, stalled, job):
     with pytest.raises(ValueError, match="into itself"):

@@ -95,3 +95,9 @@ def test_a_mistyped_part_of_a_record_spoils_nothing_around_it(spark):
 def test_a_key_that_comes_twice_takes_its_last_value(spark):
     texts = frame(spark, "text string", [('[{"id": "a", "id": "b"}]',)])
     assert rows_of(texts.select(json_text.objects("text", "struct<id string>")["id"])) == [(["b"],)]
+
+
+def test_a_very_long_value_full_of_escapes_is_masked(spark):
+    cut_off = json.dumps({"note": ['a"\n' * 200_000] * 3})[:-5]
+    masked = frame(spark, "text string", [(cut_off,)]).select(json_text.mask_values("text", ["note"]))
+    assert rows_of(masked) == [('{"note": "(withheld)"',)]

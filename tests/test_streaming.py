@@ -27,6 +27,7 @@ from tests.support import (
     log_line,
     rows_of,
     trail_body,
+    trail_record,
     values_of,
     write_rows,
 )
@@ -138,6 +139,17 @@ def test_the_audit_stream_reads_trail_files_as_they_land(spark, make_lake, tmp_p
     assert values_of(broken, "right(object_key, 9)") == ["3.json.gz"]
 
 
+@pytest.mark.parametrize(("reach", "ids"), [(None, ["far", "near"]), (1, ["far", "far", "near"])])
+def test_an_id_is_remembered_for_ever_unless_the_lake_bounds_its_copies(spark, make_lake, reach, ids):
+    lake = make_lake(Settings(copies_within_days=reach))
+    deliveries = [{"far": 1, "near": 10}, {}, {"far": 11, "near": 11}]
+    for number, days in enumerate(deliveries):
+        records = [trail_record(i, f"2026-01-{day:02}T00:00:00Z", f"2026-01-{day:02}") for i, day in days.items()]
+        write_rows(Path(lake.path("trail_records"), f"{number}.parquet"), "trail_records", records)
+        stored = stream_audit_filter(spark, lake.root, lake.root)
+    assert values_of(stored, "event_id") == ids
+
+
 def test_landed_envelopes_look_like_delivered_ones(spark, make_lake, tmp_path, target):
     call = {"sourceIPAddress": "192.0.2.1", "readOnly": False, "userIdentity": {"userName": "ann"}}
     envelope = {"id": "1", "detail-type": "API Call via Trail", "source": "cloud.workspace", "detail": call}
