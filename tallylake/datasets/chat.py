@@ -125,6 +125,7 @@ _FIELDS = (
     measure("turns", "Chat Turns", "1 in every row.", "questions, messages, volume, interactions, chats"),
     time_dimension("The time of the turn, not of its rating.", "when, date, time, timestamp"),
 )
+_DISTINCT_COUNTS = (("Active Users", "user_name"), ("Conversations", "conversation_id"))
 
 CHAT_ACTIVITY = Dataset(
     name="chat_activity",
@@ -132,6 +133,7 @@ CHAT_ACTIVITY = Dataset(
     tables=("chat_logs", "feedback_logs"),
     build=partial(_rated_turns, with_every_rating),
     fields=_FIELDS,
+    distinct_counts=_DISTINCT_COUNTS,
 )
 
 CHAT_ACTIVITY_LATEST_RATING = Dataset(
@@ -140,6 +142,7 @@ CHAT_ACTIVITY_LATEST_RATING = Dataset(
     tables=("chat_logs", "feedback_logs"),
     build=partial(_rated_turns, with_latest_rating),
     fields=_FIELDS,
+    distinct_counts=_DISTINCT_COUNTS,
     shortcut=Dataset(
         name="chat_turns",
         description="Every chat turn, without its rating.",

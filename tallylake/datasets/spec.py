@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallylake.periods import Period
 from tallylake.sources.lake import Lake
@@ -41,6 +42,10 @@ class Field:
     aggregation: str | None = None
     hidden: bool = False
 
+    @property
+    def metadata(self) -> dict[str, str]:
+        return {"comment": self.description}
+
     @property
     def is_identifier(self) -> bool:
         return self.name.endswith(("_id", "_arn"))
@@ -70,7 +75,9 @@ def time_dimension(description: str, synonyms: str) -> Field:
 class Dataset:
     """A view over ``tables``. ``build`` makes its rows from a lake, for one period or for all time.
 
-    ``shortcut`` is a dataset with the same rows but only some of the columns, and so cheaper to compute.
+    Attributes:
+        distinct_counts: (friendly name, column) for each measure that counts a dimension's values.
+        shortcut: a dataset with the same rows but only some of the columns, and so cheaper to compute.
     """
 
     name: str
@@ -79,6 +86,7 @@ class Dataset:
     build: Callable[[Lake, Period | None], DataFrame]
     fields: tuple[Field, ...]
     date_column: str = "event_time"
+    distinct_counts: tuple[tuple[str, str], ...] = ()
     shortcut: Dataset | None = None
 
     def __post_init__(self) -> None:
@@ -112,6 +120,7 @@ class Dataset:
                 role = field.aggregation or "dimension"
                 synonyms = f" Also: {', '.join(field.synonyms)}." if field.synonyms else ""
                 lines.append(f"  {field.label} ({field.name}, {role}): {field.description}{synonyms}")
+        lines += [f"  {label}: the distinct count of {self.labels[column]}." for label, column in self.distinct_counts]
         return "\n".join(lines)
 
     def tables_in(self, lake: Lake) -> list[str]:
@@ -143,11 +152,14 @@ class Dataset:
     def publish(self, lake: Lake, period: Period | None = None) -> DataFrame:
         """Open the dataset and make it queryable by name."""
         rows = self.open(lake, period)
-        rows.createOrReplaceTempView(self.name)
+        self._commented(rows).createOrReplaceTempView(self.name)
         return rows
 
     def with_labels(self, rows: DataFrame) -> DataFrame:
-        """The rows under their friendly column names, with each description as the column's comment."""
-        return rows.select(
-            *[F.col(f.name).alias(f.label, metadata={"comment": f.description}) for f in self.fields]
-        )
+        """The rows under their friendly column names."""
+        return self._commented(rows).toDF(*self.labels.values())
+
+    def _commented(self, rows: DataFrame) -> DataFrame:
+        """Attach the descriptions, which DESCRIBE and catalogues show as the columns' comments."""
+        described = [StructField(f.name, rows.schema[f.name].dataType, metadata=f.metadata) for f in self.fields]
+        return rows.to(StructType(described))

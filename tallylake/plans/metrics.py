@@ -26,9 +26,16 @@ class Measure:
 
 
 class Aggregate(NamedTuple):
+    """A measure as it is computed: its ``name`` and ``label`` in the result, and the ``column`` that it reads."""
+
     name: str
     label: str
-    value: Column
+    column: str
+    aggregation: str
+
+    @property
+    def value(self) -> Column:
+        return AGGREGATIONS[self.aggregation](self.column).alias(self.name)
 
 
 @dataclass(frozen=True)
@@ -60,11 +67,6 @@ class MetricRequest:
         if self.grain not in (*GRAINS, None):
             raise ValueError(f"Unknown grain {self.grain!r}. Available: {', '.join(GRAINS)}.")
 
-    @property
-    def terms(self) -> list[str]:
-        measured = [measure if isinstance(measure, str) else measure.term for measure in self.measures]
-        return [*measured, *self.by, *self.where, *self.unless]
-
 
 RESEARCH_COST_BY_PLAN = MetricRequest(
     dataset="agent_hours",
@@ -85,32 +87,33 @@ def metric_by_synonym(
 def metric(lake: Lake, request: MetricRequest) -> DataFrame:
     """The requested figures with the days they cover, ``range_start`` to ``range_end``, in every row."""
     dataset = dataset_named(request.dataset)
-    measures = {figure.name: figure.value for figure in (aggregate(dataset, m) for m in request.measures)}
+    measures = list(dict.fromkeys(aggregate(dataset, measure) for measure in request.measures))
     keys = list(dict.fromkeys(_dimension(dataset, term).name for term in request.by))
     conditions = [_has_value(dataset, term, values) for term, values in request.where.items()]
     conditions += [~_has_value(dataset, term, values) for term, values in request.unless.items()]
 
-    rows = dataset.open(lake, request.period, needed={resolve(dataset, term).name for term in request.terms})
+    filtered = [resolve(dataset, term).name for term in (*request.where, *request.unless)]
+    rows = dataset.open(lake, request.period, needed={*keys, *filtered, *[measure.column for measure in measures]})
     for condition in conditions:
         rows = rows.where(condition)
     if grain := request.grain:
         day = utc_day(dataset.date_column)
         rows = rows.withColumn(grain, day if grain == "day" else F.trunc(day, grain))
         keys.insert(0, grain)
-    figures = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in measures.items()])
+    figures = rows.groupBy(*keys).agg(*[measure.value for measure in measures])
     if request.top:
-        figures = figures.orderBy(F.desc_nulls_last(next(iter(measures))), *keys).limit(request.top)
+        figures = figures.orderBy(F.desc_nulls_last(measures[0].name), *keys).limit(request.top)
     return figures.withColumns(_range_used(lake, dataset, request.period))
 
 
 def resolve(dataset: Dataset, term: str) -> Field:
     """The one column that a term means. Case is ignored, and a name goes before a synonym."""
-    wanted = " ".join(term.lower().split())
+    wanted = _folded(term)
     matches = [f for f in dataset.fields if wanted in (f.name, f.label.lower())]
     matches = matches or [f for f in dataset.fields if wanted in f.synonyms]
     if not matches:
-        offered = ", ".join(f.label for f in dataset.fields if not f.hidden)
-        raise ValueError(f"Unknown term {term!r} for {dataset.name}. Available: {offered}.")
+        offered = [f.label for f in dataset.fields if not f.hidden] + [label for label, _ in dataset.distinct_counts]
+        raise ValueError(f"Unknown term {term!r} for {dataset.name}. Available: {', '.join(offered)}.")
     if len(matches) > 1:
         raise ValueError(f"The term {term!r} is ambiguous: {' or '.join(f.label for f in matches)}.")
     if matches[0].hidden:
@@ -121,6 +124,9 @@ def resolve(dataset: Dataset, term: str) -> Field:
 def aggregate(dataset: Dataset, measure: str | Measure) -> Aggregate:
     """How a measure is computed and named. Sums and averages of what is no quantity are refused."""
     measure = Measure(measure) if isinstance(measure, str) else measure
+    for label, counted in dataset.distinct_counts:
+        if _folded(measure.term) == label.lower():
+            measure = Measure(counted, measure.aggregation or "distinct_count")
     column = resolve(dataset, measure.term)
     aggregation = measure.aggregation or column.aggregation
     if aggregation not in AGGREGATIONS:
@@ -128,11 +134,20 @@ def aggregate(dataset: Dataset, measure: str | Measure) -> Aggregate:
     if aggregation in ("sum", "average") and (column.is_identifier or not column.is_measure):
         kind = "an identifier" if column.is_identifier else "no quantity"
         raise ValueError(f"{column.label} is {kind}: it can be counted, but has no {aggregation}.")
+    return Aggregate(*_result_names(dataset, column, aggregation), column.name, aggregation)
+
 
-    value = AGGREGATIONS[aggregation](column.name)
+def _result_names(dataset: Dataset, column: Field, aggregation: str) -> tuple[str, str]:
     if aggregation == column.aggregation:
-        return Aggregate(column.name, column.label, value)
-    return Aggregate(f"{aggregation}_{column.name}", f"{column.label} ({aggregation.replace('_', ' ')})", value)
+        return column.name, column.label
+    for label, counted in dataset.distinct_counts:
+        if (counted, "distinct_count") == (column.name, aggregation):
+            return label.lower().replace(" ", "_"), label
+    return f"{aggregation}_{column.name}", f"{column.label} ({aggregation.replace('_', ' ')})"
+
+
+def _folded(term: str) -> str:
+    return " ".join(term.lower().split())
 
 
 def _range_used(lake: Lake, dataset: Dataset, period: Period | None) -> dict[str, Column]:

@@ -82,6 +82,11 @@ def test_sql_sees_every_dataset_but_neither_the_raw_trail_nor_user_content(spark
             spark.sql(hidden)
 
 
+def test_a_view_describes_its_columns(spark, odd_lake):
+    comments = dict(rows_of(adhoc_sql(spark, odd_lake, "DESCRIBE agent_hours"), "col_name", "comment"))
+    assert comments["overage_hours"] == "The only hours that cost money."
+
+
 def test_views_of_another_lake_are_dropped(spark, odd_lake, make_lake):
     register_views(Lake(spark, odd_lake))
     assert register_views(make_lake(agent_hours_logs=[])) == ["agent_hours_logs", "agent_hours"]

@@ -24,7 +24,7 @@ from tests.support import logged, rows_of, stored_call, values_of
 def read_log(lake_dir: str, name: str) -> pd.DataFrame:
     rows = pd.read_parquet(f"{lake_dir}/{name}.parquet")
     epoch = rows.event_timestamp
-    time = pd.to_datetime(epoch.where(epoch > 10**11, epoch * 1000), unit="ms", utc=True)
+    time = epoch.where(epoch > 10**11, epoch * 1000).astype("datetime64[ms]").dt.tz_localize("UTC")
     return rows.assign(time=time, day=time.dt.date)
 
 

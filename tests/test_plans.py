@@ -62,9 +62,11 @@ def test_filters_pass_through_a_sliced_join(spark, odd_lake, dataset):
     assert "EqualTo(agent_id,SYSTEM)" in scan_details(one_agent, "PushedFilters")
 
 
-def test_a_line_is_parsed_once_however_many_fields_are_used(spark, odd_lake):
-    envelopes = bus_envelope_read(spark, odd_lake).where("event_name is not null and issuer is not null")
-    assert plan_of(envelopes).count("from_json") == 1
+def test_one_step_parses_a_line_however_many_fields_and_filters_use_it(spark, odd_lake):
+    unfiltered = bus_envelope_read(spark, odd_lake)
+    envelopes = unfiltered.where("event_name is not null and issuer is not null")
+    [parsing] = [step for step in plan_of(envelopes).splitlines() if "from_json" in step]
+    assert parsing.count("from_json") == plan_of(unfiltered.select("id")).count("from_json")
     assert "StringStartsWith(object_key,bus_events/)" in scan_details(envelopes, "PushedFilters")
 
 

@@ -56,6 +56,13 @@ def test_every_aggregation_and_the_range_of_all_data(lake):
     assert rows_of(figures) == [(1206.0, 402.0, 1.0, 1200.0, 3, 2, date(2025, 12, 1), date(2025, 12, 9))]
 
 
+def test_active_users_and_conversations_are_distinct_counts(make_lake):
+    turns = [logged(user_arn="x/ann", conversation_id=conversation) for conversation in "aab"]
+    request = MetricRequest("chat_activity", ["active users", "Conversations", "questions"], grain=None)
+    figures = metric(make_lake(chat_logs=turns, feedback_logs=[]), request)
+    assert rows_of(figures, "active_users", "conversations", "turns") == [(1, 2, 3)]
+
+
 def test_weeks_start_on_monday(lake):
     figures = metric(lake, MetricRequest("agent_hours", ["hours"], grain="week"))
     assert dict(rows_of(figures, "week", "usage_hours")) == {date(2025, 12, 1): 6.0, date(2025, 12, 8): 1200.0}
@@ -96,8 +103,8 @@ def test_time_phrases(phrase, first, last):
     ("question", "reading"),
     [
         ("How many chat errors last week?", "Failed Answers"),
-        ("How many active users did we have?", "User (distinct count)"),
-        ("How many conversations were there per role?", "Conversation ID (distinct count) by User Role"),
+        ("How many active users did we have?", "Active Users"),
+        ("How many conversations were there per role?", "Conversations by User Role"),
         ("Are people satisfied?", "Chat Turns by Feedback"),
         ("Which agents get the most thumbs down?", "Rated Not Useful by Agent"),
         ("Why were answers unhelpful?", "Rated Not Useful by Feedback Reason"),
