@@ -14,6 +14,7 @@ from tallylake.jobs.audit_filter import BACKFILL_DAYS
 from tallylake.periods import Period
 from tallylake.plans import adhoc, metrics, questions
 from tallylake.sources.lake import Lake
+from tallylake.sources.trail import trail_file_read
 
 
 def queries(spark: None, args: Namespace) -> str:
@@ -102,4 +103,10 @@ def preview_trail(spark: SparkSession, args: Namespace) -> DataFrame:
     return folders.orderBy("folder_date")
 
 
-COMMANDS = (Command(queries, ()), query, sql, metric, ask, datasets, verify, check_sources, preview_trail)
+@command()
+def read_trail(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the trail's records of all accounts and services, and warn of broken files."""
+    return trail_file_read(spark, args.lake)
+
+
+COMMANDS = (Command(queries, ()), query, sql, metric, ask, datasets, verify, check_sources, preview_trail, read_trail)

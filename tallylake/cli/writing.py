@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.cli.options import AS_OF, PERIOD, command, hours, instant, names, option, period_of
-from tallylake.jobs import adoption_sketches, audit_filter, audit_upkeep, extracts, log_load, state_tables, trail_unpack
+from tallylake.jobs import adoption_sketches, audit_filter, audit_upkeep, extracts, log_load, state_tables
 from tallylake.operators.frames import count_by
 from tallylake.settings import AUDIT_TABLES, Settings
 from tallylake.sources.lake import Lake
@@ -113,12 +113,6 @@ def compact_audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return audit_upkeep.audit_compaction(spark, args.lake, args.target, period_of(args)).orderBy("event_date")
 
 
-@command(_OTHER_TARGET)
-def unpack_trail(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the trail's records of all accounts and services as a table. Keep it from the lake's readers."""
-    return _tally(trail_unpack.trail_file_read(spark, args.lake, args.target), "account", "region")
-
-
 @command(option("table", choices=REFRESHES), _TARGET)
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the datasets' extracts, or the daily sketches of active users."""
@@ -164,7 +158,6 @@ COMMANDS = (
     backfill,
     merge_audit,
     compact_audit,
-    unpack_trail,
     refresh,
     upsert,
     stream,

@@ -6,7 +6,7 @@ A trail holds the calls of every service, so it is only ever read and never made
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -50,10 +50,43 @@ class TrailFiles:
     listing: DataFrame
     bodies: DataFrame
 
-    def broken(self, parsed: DataFrame) -> DataFrame:
-        """The keys of the files that have no records array in the result of ``parse_bodies``."""
-        readable = parsed.where("is_whole").select("object_key")
-        return self.listing.select("object_key").join(readable, "object_key", "left_anti")
+    def broken(self, parsed: DataFrame | None = None) -> DataFrame:
+        """The keys of the files that have no records array.
+
+        Without the result of ``parse_bodies`` to go by, this makes a pass of its own that decodes no field.
+        """
+        if parsed is None:
+            readable = self.bodies.where(json_text.objects("body", "struct<>", under="Records").isNotNull())
+        else:
+            readable = parsed.where("is_whole")
+        return self.listing.select("object_key").join(readable.select("object_key"), "object_key", "left_anti")
+
+
+def trail_file_read(spark: SparkSession, lake_dir: str, target: str | None = None) -> DataFrame:
+    """The main fields of every account's, region's and service's records, for a look beyond the workspace.
+
+    Digest files are skipped. Nothing is stored but the names of broken files, in the quarantine table
+    ``broken_trail_files`` of ``target``.
+    """
+    lake = Lake(spark, lake_dir)
+    trail = trail_files(lake)
+    lake.output(target).set_aside("broken_trail_files", trail.broken())
+    return unwrap(parse_bodies(trail.bodies.withColumn("folder_date", folder_date()))).selectExpr(
+        "object_key",
+        "position",
+        "account",
+        "region",
+        "folder_date",
+        "eventid",
+        "eventtime",
+        "eventsource",
+        "eventname",
+        "errorcode",
+        "useridentity.type as identity_type",
+        "useridentity.sessioncontext.sessionissuer.username as issuer",
+        "get(resources, 0).arn as first_resource_arn",
+        "readonly",
+    )
 
 
 def trail_files(lake: Lake, first_day: date | None = None) -> TrailFiles:

@@ -17,9 +17,9 @@ from tallylake.jobs.audit_filter import (
     trail_files_to_audit,
 )
 from tallylake.jobs.audit_upkeep import audit_compaction, audit_merge
-from tallylake.jobs.trail_unpack import trail_file_read
 from tallylake.schemas.api import AUDIT_COLUMNS
 from tallylake.sources.audit_table import AuditTable
+from tallylake.sources.trail import trail_file_read
 from tests.support import (
     OWN_TRAIL,
     SERVICE,

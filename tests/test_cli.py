@@ -46,7 +46,7 @@ def test_a_lake_from_setup_to_questions(run, tmp_path):
     run("check-sources", lake)
     assert "|2026-01-11|2|1|" in run("compact-audit", lake, "--target", tmp_path / "compact")
     assert "|stored|1|" in run("merge-audit", lake, "--target", tmp_path / "compact")
-    assert "|us-east-1|1|" in run("unpack-trail", lake, "--target", tmp_path / "unpacked")
+    assert "|us-east-1|2026-01-11|a|" in run("read-trail", lake)
     assert "|agent_hours|2|9|" in run("refresh", lake, "extracts")
 
     assert "|ann|5.0|" in run("query", lake, "overage-by-user")
