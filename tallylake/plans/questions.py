@@ -1,13 +1,15 @@
 """Answer free-text questions by finding the semantic layer's vocabulary in them.
 
 There is no grammar and no language model: a question goes to the dataset whose names, synonyms and values
-it mentions most, and becomes a metric request. Words that match nothing are ignored, so every answer
-states how its question was read and which days it covers.
+it mentions most, and becomes a metric request. Words that match nothing are ignored, unless they negate
+something. So every answer states how its question was read and which days it covers.
 """
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ STANDING_QUESTIONS = (
 # Words before a dimension that ask to group by it, and words that ask to count its values.
 _GROUPING_CUES = {"by", "per", "each", "which", "what", "top"}
 _COUNTING_CUES = {"many", "active", "distinct", "unique", "different"}
+_AGGREGATION_CUES = {"average", "minimum", "maximum"}
+_NEGATIONS = {("not",), ("never",), ("without",), ("except",), ("excluding",)}
 
 
 def natural_language_answer(
@@ -63,40 +67,55 @@ def natural_language_answer(
 def interpret(question: str, today: date) -> list[MetricRequest]:
     """The metric requests that a question stands for: one, or one per subject for an overview."""
     period, rest = split_period(question, today)
-    readings = [(subject, *_read(subject, words(rest))) for subject in SUBJECTS]
-    highest = max(score for _, _, score in readings)
-    best = [(subject, meaning) for subject, meaning, score in readings if score == highest]
+    readings = [_read(subject, words(rest)) for subject in SUBJECTS]
+    best = [reading for reading in readings if reading.score == max(other.score for other in readings)]
 
+    if any(reading.has_stray_negation for reading in best):
+        raise ValueError(f"Cannot tell what {question!r} excludes. Put a value right after the negation.")
     if "overview" in words(rest):
-        return [_request(subject, Meaning(subject.headline), period, rest) for subject, _ in best]
+        return [_request(reading.subject, Meaning(reading.subject.headline), period, rest) for reading in best]
     if len(best) > 1:
-        choices = ", ".join(subject.dataset.name for subject, _ in best)
+        choices = ", ".join(reading.subject.dataset.name for reading in best)
         raise ValueError(f"Cannot tell what {question!r} is about. It could be: {choices}.")
-    return [_request(*best[0], period, rest)]
+    return [_request(best[0].subject, best[0].meaning, period, rest)]
 
 
-def _read(subject: Subject, text: Phrase) -> tuple[Meaning, int]:
-    """What the words mean for one subject, and a score for how much of them that explains."""
-    meaning, score, grouping = Meaning(), 0, False
+class _Reading(NamedTuple):
+    """What a question means for one subject. ``score`` is how much of the question that explains."""
+
+    subject: Subject
+    meaning: Meaning
+    score: int
+    has_stray_negation: bool
+
+
+def _read(subject: Subject, text: Phrase) -> _Reading:
     phrases = _longest_phrases(subject, text)
+    negations = sum(phrase in _NEGATIONS for phrase in phrases)
+    meaning, score, grouping = Meaning(), 0, False
     for before, phrase, after in zip([("",), *phrases], phrases, [*phrases[1:], ("",)], strict=False):
-        dimension = subject.dimensions.get(phrase)
+        dimension, found = subject.dimensions.get(phrase), Meaning()
         grouping = grouping or before[-1] in _GROUPING_CUES or phrase in (("who",), ("why",))
         if dimension and after[0].startswith('"'):
-            meaning += Meaning(where=((dimension, after[0][1:-1]),))
+            found = Meaning(where=((dimension, after[0][1:-1]),))
         elif dimension and grouping:
-            meaning += Meaning(by=(dimension,))
+            found = Meaning(by=(dimension,))
         elif phrase in subject.meanings:
-            meaning += subject.meanings[phrase]
-            score += len(phrase) if subject.meanings[phrase].measures else 0
+            found = subject.meanings[phrase]
+            # A measure tells more about the subject than a dimension or a value does.
+            score += len(phrase) if found.measures else 0
         elif dimension and before[-1] in _COUNTING_CUES:
-            counted = Measure(dimension, "distinct_count")
-            meaning += Meaning((counted,))
-            score += counted in subject.headline
-        if dimension or phrase in subject.meanings:
-            score += len(phrase)
+            found = Meaning((Measure(dimension, "distinct_count"),))
+            # Of the datasets that know users, chat is the one that defines who is active.
+            score += found.measures[0] in subject.headline
+        if before[-1] in _AGGREGATION_CUES and all(isinstance(name, str) for name in found.measures):
+            found = replace(found, measures=tuple(Measure(name, before[-1]) for name in found.measures))
+        if before in _NEGATIONS and found.where:
+            found, negations = Meaning(unless=found.where), negations - 1
+        meaning += found
+        score += len(phrase) if dimension or phrase in subject.meanings else 0
         grouping = grouping and (dimension is not None or phrase == ("and",))
-    return meaning, score
+    return _Reading(subject, meaning, score, negations > 0)
 
 
 def _longest_phrases(subject: Subject, text: Phrase) -> list[Phrase]:

@@ -40,6 +40,8 @@ def split_period(question: str, today: date) -> tuple[Period | None, str]:
         r"this week": lambda: Period(monday, today),
         r"last month": lambda: Period.month(last_month.year, last_month.month),
         r"this month": lambda: Period(today.replace(day=1), today),
+        r"last year": lambda: Period(date(today.year - 1, 1, 1), date(today.year - 1, 12, 31)),
+        r"this year": lambda: Period(date(today.year, 1, 1), today),
         r"yesterday": lambda: Period.ending(today - timedelta(days=1), 1),
         r"today": lambda: Period(today, today),
         rf"(?:in|for|during) ({'|'.join(_MONTHS)})(?: (\d{{4}}))?": month,

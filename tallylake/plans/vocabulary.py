@@ -25,7 +25,7 @@ Phrase = tuple[str, ...]
 
 def words(text: str) -> Phrase:
     """Lower-case words without a plural s. Text in double quotes stays one word, as it is written."""
-    found = re.findall(r'"[^"]*"|[A-Za-z]+', text)
+    found = re.findall(r'"[^"]*"|[A-Za-z]+', text.replace("n't ", " not "))
     return tuple(word if word[0] == '"' else re.sub(r"(?<=ss)es$|(?<!s)s$", "", word.lower()) for word in found)
 
 
@@ -92,6 +92,11 @@ _SYNC_FAILURES = Meaning(
 _CHANGES = Meaning(("api_calls",), unless=(("operation_kind", "Read"),))
 _FAILED_CALLS = Meaning(("failed_calls",), unless=(("error_code", NO_ERROR),))
 
+
+def _calls_of_kind(kind: str) -> Meaning:
+    return Meaning(where=(("operation_kind", kind),))
+
+
 SUBJECTS = (
     Subject(
         CHAT_ACTIVITY_LATEST_RATING,
@@ -100,7 +105,9 @@ SUBJECTS = (
             "satisfaction": _SATISFACTION,
             "satisfied": _SATISFACTION,
             "adoption": Meaning(("turns", ACTIVE_USERS)),
+            "quality": Meaning(("succeeded", "failed", "rated_useful", "rated_not_useful")),
             "answers failed": Meaning(("failed",)),
+            "chat errors": Meaning(("failed",)),
             "failed": Meaning(("failed",)),
             "not useful": Meaning(("rated_not_useful",)),
             "not rated": Meaning(where=(("feedback_type", "Not rated"),)),
@@ -120,6 +127,8 @@ SUBJECTS = (
             "not searchable": Meaning(("documents_unavailable",)),
             "failed to sync": _SYNC_FAILURES,
             "fail to sync": _SYNC_FAILURES,
+            "sync errors": _SYNC_FAILURES,
+            "sync failures": _SYNC_FAILURES,
         },
     ),
     Subject(
@@ -128,7 +137,10 @@ SUBJECTS = (
         idioms={
             "changes": _CHANGES,
             "changed": _CHANGES,
-            "reads": Meaning(("api_calls",), where=(("operation_kind", "Read"),)),
+            "reads": _calls_of_kind("Read"),
+            "created": _calls_of_kind("Create"),
+            "updated": _calls_of_kind("Update"),
+            "deleted": _calls_of_kind("Delete"),
             "denied": _FAILED_CALLS,
             "failed": _FAILED_CALLS,
         },

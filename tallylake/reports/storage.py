@@ -10,6 +10,7 @@ from tallylake.functions.labels import last_piece
 from tallylake.functions.times import utc_day
 from tallylake.functions.usage import has_entries, megabytes
 from tallylake.operators.daily import running_totals
+from tallylake.operators.joins import lookup
 from tallylake.operators.latest import greatest_per_key
 from tallylake.periods import Period
 from tallylake.sources.lake import Lake
@@ -69,13 +70,10 @@ def source_citations(spark: SparkSession, lake_dir: str, period: Period | None =
         .groupBy("source_id")
         .agg(F.count("*").alias("citing_turns"), F.count_distinct("user_arn").alias("citing_users"))
     )
-    sources = _current_sources(lake).dropna(subset="source_arn")
-    return (
-        sources.select("source_arn", "bytes_consumed", last_piece("source_arn").alias("source_id"))
-        .join(citations, "source_id", "left")
-        .fillna(0, ["citing_turns", "citing_users"])
-        .drop("source_id")
-    )
+    sources = _current_sources(lake).dropna(subset="source_arn").withColumn("source_id", last_piece("source_arn"))
+    counts = ["citing_turns", "citing_users"]
+    cited = lookup(sources, citations, "source_id", salt="source_arn")
+    return cited.select("source_arn", "bytes_consumed", *counts).fillna(0, counts)
 
 
 def _current_sources(lake: Lake) -> DataFrame:

@@ -66,10 +66,10 @@ def envelope_stream(lake: Lake, pace: Pace) -> DataFrame:
 def trail_file_stream(lake: Lake, pace: Pace) -> DataFrame:
     """The files of the configured account and region as they land in the lake's ``trail_dir``.
 
-    A file that cannot be unzipped is passed over. A backfill, which lists the folders, reports it.
+    A file that cannot be read stops the stream. No later batch would come back to it, and the fault may pass.
     """
     folder = f"{lake.settings.trail_dir}/{region_folder(lake.settings)}"
-    return read_bodies(lake, _reader(lake, pace).option("ignoreCorruptFiles", True), folder)
+    return read_bodies(lake, _reader(lake, pace), folder)
 
 
 def run(writer: DataStreamWriter, output: Lake, job: str, pace: Pace, state_partitions: int | None = None) -> None:

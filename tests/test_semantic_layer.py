@@ -89,6 +89,7 @@ def test_the_size_of_the_whole_index_is_never_summed(make_lake):
         ("last month", "2025-12-01", "2025-12-31"),
         ("in November", "2025-11-01", "2025-11-30"),
         ("during February 2024", "2024-02-01", "2024-02-29"),
+        ("last year", "2025-01-01", "2025-12-31"),
         ("in 2025", "2025-01-01", "2025-12-31"),
         ("since 2025-12-24", "2025-12-24", "2026-01-07"),
         ("from 2025-12-01 to 2025-12-03", "2025-12-01", "2025-12-03"),
@@ -121,12 +122,17 @@ def test_time_phrases(phrase, first, last):
             " where Document Status is FAILED or SKIPPED",
         ),
         ("Who changed something yesterday?", "API Calls by Actor unless Operation Kind is Read"),
+        ("Average hours per user", "Agent Hours (average) by User"),
+        ("Which callers deleted something?", "API Calls by Actor where Operation Kind is Delete"),
+        ("How many documents were deleted?", "Documents where Document Status is DELETED"),
+        ("Hours per user, excluding research", "Agent Hours by User unless Surface is RESEARCH"),
+        ('Calls without reads, except actor "bot"', "API Calls unless Operation Kind is Read unless Actor is bot"),
         ("Which callers were denied?", "Failed Calls by Actor unless Error Code is None"),
     ],
 )
 def test_how_questions_are_read(question, reading):
     [request] = interpret(question, TODAY)
-    assert reading_of(request).endswith(reading)
+    assert reading_of(request) == f"{request.dataset}: {reading}"
 
 
 def test_a_question_on_something_else_is_refused():
@@ -134,6 +140,12 @@ def test_a_question_on_something_else_is_refused():
         interpret("Will it rain tomorrow?", TODAY)
 
 
+@pytest.mark.parametrize("question", ["Which calls were not denied?", "Which calls weren't denied?"])
+def test_a_negation_is_never_ignored(question):
+    with pytest.raises(ValueError, match="excludes"):
+        interpret(question, TODAY)
+
+
 def test_an_answer_states_its_range(spark, lake):
     answers = natural_language_answer(spark, lake.root, ["Top 1 user by cost last month"], at("2026-01-07"))
     assert values_of(answers, "answer") == [

@@ -129,10 +129,14 @@ def test_the_audit_stream_reads_trail_files_as_they_land(spark, make_lake, tmp_p
     stream_audit_filter(spark, lake.root, lake.root)
     later = trail_body(first, ("in time", "2026-01-11T09:00:00Z"), ("late", "2026-01-11T08:59:59Z"))
     deliver(day / "2.json.gz", later, delivered="2026-01-11 12:00")
+    # Deliberately corrupted files, made up for the test.
     deliver(day / "3.json.gz", later[:-1])
     (day / "4.json.gz").write_text("not gzip")
+    with pytest.raises(StreamingQueryException, match="4.json.gz"):
+        stream_audit_filter(spark, lake.root, lake.root)
+    deliver(day / "4.json.gz", trail_body(("mended", "2026-01-11T12:00:00Z")), delivered="2026-01-11 12:03")
 
-    assert values_of(stream_audit_filter(spark, lake.root, lake.root), "event_id") == ["first", "in time"]
+    assert values_of(stream_audit_filter(spark, lake.root, lake.root), "event_id") == ["first", "in time", "mended"]
     set_aside = spark.read.parquet(lake.path("quarantine/invalid_calls"))
     assert dict(rows_of(set_aside, "event_id", "reason")) == {"undated": "invalid time", "late": "late"}
     broken = spark.read.parquet(lake.path("quarantine/broken_trail_files"))
