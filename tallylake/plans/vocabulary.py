@@ -84,6 +84,8 @@ ACTIVE_USERS = Measure("user_name", "distinct_count")
 # Unrated answers are shown beside the rated ones, never counted as dislikes.
 _SATISFACTION = Meaning(("turns",), by=("feedback_type",))
 _OVERAGE = Meaning(("overage_hours",))
+_SEARCHABLE = Meaning(("documents_available",))
+_NOT_SEARCHABLE = Meaning(("documents_unavailable",))
 _SYNC_FAILURES = Meaning(
     ("documents",),
     by=("error_type", "error_mitigation"),
@@ -123,8 +125,10 @@ SUBJECTS = (
         KB_SYNC,
         headline=("documents", "documents_unavailable"),
         idioms={
-            "searchable": Meaning(("documents_available",)),
-            "not searchable": Meaning(("documents_unavailable",)),
+            "searchable": _SEARCHABLE,
+            "documents are searchable": _SEARCHABLE,
+            "not searchable": _NOT_SEARCHABLE,
+            "documents are not searchable": _NOT_SEARCHABLE,
             "failed to sync": _SYNC_FAILURES,
             "fail to sync": _SYNC_FAILURES,
             "sync errors": _SYNC_FAILURES,
