@@ -29,7 +29,10 @@ def with_every_rating(turns: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def with_latest_rating(turns: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each turn once, with the newest rating of its answer."""
+    """Each turn once, with the newest rating of its answer.
+
+    Ratings at the same instant are settled by the greater type and reason, so that the result is repeatable.
+    """
     timed = ratings.withColumn("rated_at", event_millis())
     latest = greatest_per_key(timed, [ANSWER], ["rated_at", "feedback_type", "feedback_reason"])
     return lookup(turns, latest.drop("rated_at"), ANSWER)

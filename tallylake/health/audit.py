@@ -42,7 +42,10 @@ def audit_write_amplification(spark: SparkSession, lake_dir: str, period: Period
 
 
 def audit_gap_check(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Per day, the workspace's calls in the trail that never reached the audit table."""
+    """Per day, the workspace's calls in the trail that never reached the audit table.
+
+    A day with missing calls needs a backfill that reaches back to its ``first_missing_time``.
+    """
     lake = Lake(spark, lake_dir)
     sightings = union_all(
         [
@@ -63,7 +66,10 @@ def audit_gap_check(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def bus_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Per day, the share of the workspace's calls that the event bus sees. It misses every read."""
+    """Per day, the share of the workspace's calls that the event bus sees. It misses every read.
+
+    The two sources give a call unrelated ids, so their daily counts are compared, not the calls themselves.
+    """
     lake = Lake(spark, lake_dir)
     in_trail = valid_calls_in_trail(trail_records(lake), lake.settings)
     on_bus = calls_on_bus(lake.table("bus_events"), lake.settings).where(

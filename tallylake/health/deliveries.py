@@ -16,7 +16,11 @@ _LAG_ACCURACY = 1_000
 
 
 def delivery_volume(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Files, lines and bytes delivered per folder and day, with the files that yield no row."""
+    """Files, lines and bytes delivered per folder and day, with the files that yield no row.
+
+    Files without rows mean that delivery works but their content cannot be read, which needs another remedy
+    than no files at all.
+    """
     lines = delivered_lines(Lake(spark, lake_dir))
     per_file = lines.groupBy(folder().alias("folder"), utc_day("delivered_at").alias("day"), "object_key").agg(
         F.count("*").alias("lines"),

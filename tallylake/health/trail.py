@@ -63,7 +63,10 @@ def trail_service_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def trail_delivery_lag(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Exact median, 95th percentile and maximum of the time from a call to its delivery, per region."""
+    """Exact median, 95th percentile and maximum of the time from a call to its delivery, per region.
+
+    ``over_budget`` counts the records that took longer than the hour which the lookback allows for delivery.
+    """
     records = trail_records(Lake(spark, lake_dir))
     lags = records.withColumn("lag", F.unix_micros("delivered_at") - F.unix_micros(iso_instant("eventtime")))
     counts = materialise(value_counts(lags, "region", "lag"))

@@ -87,7 +87,11 @@ def audit_schedule_restart(
     run_times: Sequence[datetime] = defaults.OUTAGE_DRILL_RUNS,
     schedule: Schedule = HOURLY,
 ) -> DataFrame:
-    """Make a series of runs, with whatever gaps and repeats it has, and count the copies of each call."""
+    """Make a series of runs, with whatever gaps and repeats it has, and count the copies of each call.
+
+    This makes up for runs that were missed, or shows that the lookback heals a gap: the default series misses
+    two hours and then makes one run twice.
+    """
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
     for run_at in run_times:
@@ -104,7 +108,10 @@ def audit_backfill(
     as_of: datetime = defaults.AS_OF,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Append all calls in the day folders of the last ``days`` and return them. A dry run writes nothing."""
+    """Append all calls in the day folders of the last ``days`` and return them. A dry run writes nothing.
+
+    Calls are shaped as by a scheduled run. Repeating a backfill adds only copies, which readers drop.
+    """
     lake = Lake(spark, lake_dir)
     first_day = backfill_start(days, as_of)
     return _copy_trail(lake, None if dry_run else lake.output(target), first_day)

@@ -34,7 +34,10 @@ def unusual_api_activity(
 
 
 def score_days(calls: DataFrame) -> DataFrame:
-    """Every caller's days and signals, each scored against that caller's earlier days only."""
+    """Every caller's days and signals, each scored against that caller's earlier days only.
+
+    A caller's first day has nothing to be compared with, so it has no ``expected`` and no surprise.
+    """
     # The windows see one row per day and key, however many calls a caller makes.
     earlier = Window.partitionBy("actor", "signal").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     usual_rate = (F.sum("precedents").over(earlier) + 0.5) / (F.sum("calls").over(earlier) + 1)

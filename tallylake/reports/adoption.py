@@ -27,14 +27,20 @@ def daily_adoption(spark: SparkSession, lake_dir: str, period: Period | None = N
 
 
 def top_users(spark: SparkSession, lake_dir: str, period: Period | None = None, top: int = 25) -> DataFrame:
-    """The busiest chat users, with their role."""
+    """The busiest chat users, with their role.
+
+    The name is the ARN's last piece as it is, so null and empty ones show up here instead of as 'unknown'.
+    """
     turns = Lake(spark, lake_dir).table("chat_logs", period)
     name = last_piece("user_arn").alias("user_name")
     return most_frequent(turns, name, "user_type", name="turns").limit(top)
 
 
 def sheet_adoption(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
-    """Turns, active users, conversations, and use of flows and attachments per day and role."""
+    """Turns, active users, conversations, and use of flows and attachments per day and role.
+
+    Users are told apart by name. A conversation that spans midnight counts on both days.
+    """
     turns = Lake(spark, lake_dir).table("chat_logs", period)
     return turns.groupBy(event_day().alias("day"), "user_type").agg(
         F.count("*").alias("turns"),

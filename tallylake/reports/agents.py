@@ -46,7 +46,10 @@ def agent_current_state(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def agent_permission_changes(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
-    """Who granted or revoked which right on a chat agent, for whom and when."""
+    """Who granted or revoked which right on a chat agent, for whom and when.
+
+    One row per change, principal and action. A list that is cut off gives no rows rather than some of them.
+    """
     changes = Lake(spark, lake_dir).table("agent_metadata_logs", period)
     directed = changes.select(
         "agent_id",

@@ -16,7 +16,10 @@ from tallylake.sources.trail import trail_records
 
 
 def api_changes(spark: SparkSession, lake_dir: str, period: Period | None = None, top: int = 50) -> DataFrame:
-    """The most frequent calls that changed something, by operation, caller and error."""
+    """The most frequent calls that changed something, by operation, caller and error.
+
+    A change is any call that is not named like a read, whatever its read-only flag says.
+    """
     calls = audit_calls(Lake(spark, lake_dir), period, where=~named_like_read("event_name"))
     operation = F.col("event_name").alias("operation")
     error_code = first_filled("error_code", otherwise=NO_ERROR).alias("error_code")
@@ -54,7 +57,10 @@ def read_change_mix(spark: SparkSession, lake_dir: str, period: Period | None =
 
 
 def asset_access(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Who looked at or changed which asset. It reads the raw trail, as only that names the resources."""
+    """Who looked at or changed which asset. It reads the raw trail, as only that names the resources.
+
+    A call counts as it was first delivered, and once for each asset however often it lists it.
+    """
     lake = Lake(spark, lake_dir)
     deliveries = valid_calls_in_trail(trail_records(lake), lake.settings, "resources", "delivered_at")
     facts = deliveries.withColumn("failed", call_failed()).selectExpr(

@@ -20,7 +20,10 @@ def agent_hours_by_surface(spark: SparkSession, lake_dir: str, period: Period |
 
 
 def sheet_agent_hour_cost(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
-    """Included and billable agent hours, and their users, per day, surface and subscription."""
+    """Included and billable agent hours, and their users, per day, surface and subscription.
+
+    Hours of an unknown usage group count in ``usage_hours`` only, so the two parts may add up to less.
+    """
     records = agent_hours(Lake(spark, lake_dir).table("agent_hours_logs", period))
     groups = records.groupBy(event_day().alias("day"), "reporting_service", "subscription_type")
     return groups.agg(*_hour_totals(), F.count_distinct("user_name").alias("users"))

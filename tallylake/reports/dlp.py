@@ -10,7 +10,10 @@ from tallylake.sources.lake import Lake
 
 
 def dlp_decisions(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
-    """Data-loss-prevention events by type and action, with the bytes and the people affected."""
+    """Data-loss-prevention events by type and action, with the bytes and the people affected.
+
+    The service itself logs as the user 'system', which is not counted. File names are never read.
+    """
     events = Lake(spark, lake_dir).table("dlp_logs", period)
     return events.groupBy("event_type", "policy_action").agg(
         F.count("*").alias("events"),

@@ -57,7 +57,11 @@ def health_overview(spark: SparkSession, lake_dir: str, period: Period = default
 
 
 def metric_catalogue(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The standard business metrics over all data, as far as the lake is set to collect their tables."""
+    """The standard business metrics over all data, as far as the lake is set to collect their tables.
+
+    One row per ``metric``. The rating figures are those of the ``chat_activity`` dataset, in which every rating
+    of an answer counts. Storage is the current one, and each API call counts once.
+    """
     lake = Lake(spark, lake_dir)
     needs = {
         _chat_metrics: {"chat_logs"},

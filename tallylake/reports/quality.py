@@ -20,14 +20,20 @@ def chat_errors(spark: SparkSession, lake_dir: str, period: Period | None = None
 
 
 def feedback_breakdown(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
-    """Ratings by type and by the reason that the user chose."""
+    """Ratings by type and by the reason that the user chose.
+
+    Every rating counts, also a second one of the same answer or one of an answer that was not logged.
+    """
     ratings = Lake(spark, lake_dir).table("feedback_logs", period)
     reason = first_filled("feedback_reason", otherwise="(none given)").alias("feedback_reason")
     return most_frequent(ratings, "feedback_type", reason, name="ratings")
 
 
 def sheet_answer_quality(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
-    """Outcomes, citations and newest ratings per day and grounding scope."""
+    """Outcomes, citations and newest ratings per day and grounding scope.
+
+    A rating counts on the day of its turn. ``satisfaction`` leaves out ``unrated`` turns, shown beside it.
+    """
     lake = Lake(spark, lake_dir)
     turns = lake.table("chat_logs", period).withColumn("cited", usage.has_entries("cited_resource"))
     rated = with_latest_rating(turns, lake.table("feedback_logs"))
@@ -43,7 +49,10 @@ def sheet_answer_quality(spark: SparkSession, lake_dir: str, period: Period | No
 
 
 def agent_scorecard(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
-    """Chat agents compared by use, failures and satisfaction, under their current names."""
+    """Chat agents compared by use, failures and satisfaction, under their current names.
+
+    An answer counts with its newest rating. An agent that has not changed since logging began has no name.
+    """
     lake = Lake(spark, lake_dir)
     turns = lake.table("chat_logs", period).dropna(subset="agent_id")
     scores = (
@@ -63,7 +72,10 @@ def agent_scorecard(spark: SparkSession, lake_dir: str, period: Period | None =
 
 
 def conversation_summary(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each conversation's length, duration, failures and dislikes, and whether it ended on a failure."""
+    """Each conversation's length, duration, failures and dislikes, and whether it ended on a failure.
+
+    A turn is disliked if it was ever rated not useful. Of turns at the last instant, one failure is enough.
+    """
     lake = Lake(spark, lake_dir)
     turns = with_dislikes(lake.table("chat_logs").dropna(subset="conversation_id"), lake.table("feedback_logs"))
     started_at, ended_at = F.min(event_time()), F.max(event_time())

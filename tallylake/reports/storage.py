@@ -60,7 +60,10 @@ def index_storage_history(
 
 
 def source_citations(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
-    """Each source's current size beside how often answers cite it, to find those that nobody uses."""
+    """Each source's current size beside how often answers cite it, to find those that nobody uses.
+
+    Answers cite a source by the last piece of its ARN. A turn counts once for each source that it names.
+    """
     lake = Lake(spark, lake_dir)
     cited_ids = json_text.objects("cited_resource", "struct<id string>")["id"]
     citations = (

@@ -13,7 +13,10 @@ from tallylake.sources.lake import Lake
 
 
 def kb_failures(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
-    """Documents that did not index, counted by knowledge base and cause, with the suggested fix."""
+    """Documents that did not index, counted by knowledge base and cause, with the suggested fix.
+
+    Outcomes are counted, so a document that fails in three runs counts three times.
+    """
     outcomes = Lake(spark, lake_dir).table("kb_file_sync_logs", period)
     return most_frequent(
         outcomes.where("sync_result != 'AVAILABLE'"),

@@ -1,4 +1,4 @@
-"""Helpers to build small lakes and delivered files, and to compare results."""
+"""Helpers to build small lakes and delivered files, and to compare results. All their rows are made up."""
 
 import gzip
 import json

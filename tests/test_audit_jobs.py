@@ -38,7 +38,7 @@ from tests.support import (
 
 @pytest.fixture
 def trail(tmp_path) -> Path:
-    """Gzip files under a key prefix. Most days have no folder, and some files are corrupted on purpose."""
+    """Made-up gzip files under a key prefix. Most days have no folder, and some files are corrupted on purpose."""
     root = tmp_path / "trail/org/main"
     foreign = {"eventID": "foreign", "eventTime": "2026-01-11T22:00:00Z", "eventSource": "keys.cloud.example"}
     recent = trail_body(("recent", "2026-01-11T22:00:00Z"), ("undated", "soon"), foreign)
@@ -105,7 +105,7 @@ def test_a_period_without_any_folder_is_no_error(spark, lake, target):
     assert audit_backfill(spark, lake.root, target, as_of=at("2027-01-01")).count() == 0
 
 
-def test_unpacking_takes_every_account_but_no_digest(spark, lake, target):
+def test_reading_the_whole_trail_takes_every_account_but_no_digest(spark, lake, target):
     records = trail_file_read(spark, lake.root, target)
     assert bag(records, "account") == {("000011112222",): 6, ("9",): 1}
     assert rows_of(records.where("eventid = 'foreign'"), "position", "string(folder_date)") == [(3, "2026-01-11")]

@@ -1,4 +1,4 @@
-"""The command line, from an empty folder to answers."""
+"""The command line, from an empty folder to answers. The delivered lines are made up for the tests."""
 
 import json
 from pathlib import Path

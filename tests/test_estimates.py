@@ -10,10 +10,11 @@ import pandas as pd
 import pytest
 
 from tallylake import defaults
+from tallylake.datasets.api_audit import audit_calls
 from tallylake.health.deliveries import approx_delivery_lag
 from tallylake.jobs.adoption_sketches import approx_active_users, daily_summaries, roll_up
 from tallylake.models.answer_quality import unhelpful_answer_model
-from tallylake.models.api_anomalies import unusual_api_activity
+from tallylake.models.api_anomalies import score_days, unusual_api_activity
 from tallylake.models.forecast import agent_hours_forecast
 from tallylake.reports.adoption import daily_adoption
 from tallylake.streaming.chat import stream_daily_adoption
@@ -158,6 +159,40 @@ def test_models_give_valid_values_for_any_data(spark, any_lake, model, valid):
     assert all(values_of(model(spark, any_lake), valid))
 
 
+def scored_by_hand(calls: list[dict], signal: str, column: str | None) -> dict[tuple, tuple]:
+    """Score each caller's days by going through all of that caller's earlier calls."""
+    known = [call for call in calls if column is None or call[column] not in (None, "unknown")]
+    scores = {}
+    for actor, day in {(call["actor"], call["event_time"].date()) for call in known}:
+        own = [(call["event_time"].date(), call[column or "error_code"]) for call in known if call["actor"] == actor]
+        past, today = [value for on, value in own if on < day], [value for on, value in own if on == day]
+        if column:
+            observed, precedents = sum(value not in past for value in today), len(set(past))
+        else:
+            observed, precedents = len(today) - today.count("None"), len(past) - past.count("None")
+        if not past:
+            scores[actor, day, signal] = (len(today), observed, None, 0, 0)
+            continue
+        expected = len(today) * (precedents + 0.5) / (len(past) + 1)
+        outcomes = [(observed, expected), (len(today) - observed, len(today) - expected)]
+        surprise = sum(seen * math.log(seen / due) for seen, due in outcomes if seen) if observed > expected else 0
+        history_days = len({on for on, _ in own if on < day})
+        scores[actor, day, signal] = pytest.approx((len(today), observed, expected, surprise, history_days))
+    return scores
+
+
+def test_anomaly_scores_equal_those_worked_out_call_by_call(make_lake):
+    addresses = ["10.0.0.1", "10.0.0.2", "unknown", ""]
+    stored = [{**call, "source_ip": addresses[int(call["event_id"][-2:]) % 4]} for call in odd_tables()["api_events"]]
+    calls = list({call["event_id"]: call for call in stored}.values())
+    expected = (
+        scored_by_hand(calls, "denied_calls", None)
+        | scored_by_hand(calls, "new_operations", "event_name")
+        | scored_by_hand(calls, "new_addresses", "source_ip")
+    )
+    assert {row[:3]: row[3:] for row in rows_of(score_days(audit_calls(make_lake(api_events=stored))))} == expected
+
+
 def test_callers_are_compared_with_their_own_history(spark, make_lake):
     chance, calls = random.Random(11), []
 

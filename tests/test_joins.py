@@ -61,6 +61,13 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, configure, hot_key):
         assert max(sizes) < sum(sizes) / 8
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_task_that_is_run_again_would_salt_alike(spark):
+    rows = materialise(spark.range(10))
+    for joined in (joins.lookup(rows, spark.range(5), "id"), joins.match(rows, rows, "id")):
+        assert joined._jdf.queryExecution().optimizedPlan().deterministic()
+
+
 def test_a_small_side_is_simply_broadcast(spark):
     rows = materialise(spark.range(10))
     plan = plan_of(joins.lookup(rows, spark.range(5), "id"))

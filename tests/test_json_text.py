@@ -1,4 +1,4 @@
-"""Strict JSON reading against Python's parser, on random values and on text that is corrupted on purpose."""
+"""Strict JSON reading against Python's parser, on random and corrupted text that is made up for the test."""
 
 import json
 import random

@@ -1,4 +1,4 @@
-"""Streams give the batch result however their input is cut, and whenever they are stopped."""
+"""Streams give the batch result however their input is cut, and whenever they are stopped. All input is made up."""
 
 import gzip
 import json
