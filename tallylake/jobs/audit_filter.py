@@ -11,10 +11,11 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import defaults
@@ -59,6 +60,13 @@ class Schedule:
 HOURLY = Schedule()
 
 
+class _Window(NamedTuple):
+    """A scheduled run takes the calls that were made since ``start`` and delivered by ``end``."""
+
+    start: datetime
+    end: datetime
+
+
 def backfill_start(days: int, as_of: datetime) -> date:
     """The oldest day folder that a backfill of so many days reads."""
     if not days > 0:
@@ -135,9 +143,7 @@ def trail_files_to_audit(
 def scheduled_run(lake: Lake, output: Lake, run_at: datetime, schedule: Schedule) -> DataFrame:
     """Make the run of ``run_at``, retrying if it fails."""
     run_at = as_utc(run_at)
-    # A record without a valid time goes by its delivery, so that only a few runs set it aside.
-    in_lookback = F.coalesce("event_time", "delivered_at") >= run_at - schedule.lookback
-    window = in_lookback & (F.col("delivered_at") <= run_at)
+    window = _Window(run_at - schedule.lookback, run_at)
     return _with_retries(partial(_copy_trail, lake, output, schedule.first_folder_day(run_at), window))
 
 
@@ -151,7 +157,7 @@ def _with_retries(run: Callable[[], DataFrame]) -> DataFrame:
     return run()
 
 
-def _copy_trail(lake: Lake, output: Lake | None, first_day: date, window: Column | None = None) -> DataFrame:
+def _copy_trail(lake: Lake, output: Lake | None, first_day: date, window: _Window | None = None) -> DataFrame:
     """Copy the calls of the day folders since ``first_day``, or those in a ``window``. No output means a dry run."""
     lake.settings.require_trail()
     if lake.settings.trail_dir:
@@ -162,17 +168,24 @@ def _copy_trail(lake: Lake, output: Lake | None, first_day: date, window: Column
         return _store(calls, output)
 
 
-def _copy_files(lake: Lake, output: Lake | None, first_day: date, window: Column | None = None) -> DataFrame:
+def _copy_files(lake: Lake, output: Lake | None, first_day: date, window: _Window | None = None) -> DataFrame:
     trail = trail_files(lake, first_day)
+    if window:
+        # A file that landed before the window cannot hold a call that was made in it.
+        trail = trail.landed_between(window.start, window.end)
     with persisted(parse_bodies(trail.bodies, lake.settings.service)) as parsed:
         if output:
             output.set_aside("broken_trail_files", trail.broken(parsed))
         return _store(_calls(lake, unwrap(parsed), window), output)
 
 
-def _calls(lake: Lake, records: DataFrame, window: Column | None) -> DataFrame:
+def _calls(lake: Lake, records: DataFrame, window: _Window | None) -> DataFrame:
     calls = calls_in_trail(records, lake.settings, "eventtime", "delivered_at")
-    return calls if window is None else calls.where(window)
+    if window is None:
+        return calls
+    # A record without a valid time goes by its delivery, so that only a few runs set it aside.
+    made_at = F.coalesce("event_time", "delivered_at")
+    return calls.where((made_at >= window.start) & (F.col("delivered_at") <= window.end))
 
 
 def _store(calls: DataFrame, output: Lake | None) -> DataFrame:

@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialise(_pointing_down(links))
     while not _only_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)))
+        for step in (_large_star, _small_star):
+            edges = materialise(step(edges))
     return edges.withColumnRenamed("neighbour", "component")
 
 

@@ -3,8 +3,10 @@
 A trail holds the calls of every service, so it is only ever read and never made queryable by name.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +42,21 @@ def in_folders_since(first_day: date) -> Column:
 
 @dataclass(frozen=True)
 class TrailFiles:
-    """Some files of a trail. Both frames have each file's key, account, region, year, month and day.
+    """Some files of a trail. Both frames have each file's key, account, region, year, month, day and delivery.
 
     Attributes:
         listing: every file with its stored size in ``bytes``.
-        bodies: every file that could be unzipped, with its ``body`` and ``delivered_at``.
+        bodies: every file that could be unzipped, with its ``body``.
     """
 
     listing: DataFrame
     bodies: DataFrame
 
+    def landed_between(self, first: datetime, last: datetime) -> TrailFiles:
+        """Only the files that were delivered in that time. The others are not even opened."""
+        landed = F.col("delivered_at").between(first, last)
+        return TrailFiles(self.listing.where(landed), self.bodies.where(landed))
+
     def broken(self, parsed: DataFrame | None = None) -> DataFrame:
         """The keys of the files that have no records array.
 
@@ -159,7 +166,9 @@ def _from_folders(lake: Lake, first_day: date | None) -> TrailFiles:
     folders = [folder for folder in present if folder[-len(since) :] >= since]
 
     listing = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True).select(
-        files.object_key(spark, root).alias("object_key"), F.expr("length as bytes")
+        files.object_key(spark, root).alias("object_key"),
+        F.expr("length as bytes"),
+        F.expr("modificationTime as delivered_at"),
     )
     bodies = read_bodies(lake, spark.read.option("ignoreCorruptFiles", True), folders)
     return TrailFiles(_with_key_pieces(listing, lake.settings), bodies)
@@ -174,7 +183,6 @@ def _from_archive(lake: Lake, first_day: date | None) -> TrailFiles:
     else:
         wanted = _key_piece(lake.settings, 3) == _REGION_FOLDER.split("/")[2]
     archived = lake.table("trail_files").where(wanted)
-    return TrailFiles(
-        listing=_with_key_pieces(archived.selectExpr("object_key", "octet_length(body) as bytes"), lake.settings),
-        bodies=_with_key_pieces(spread(archived, "object_key"), lake.settings),
-    )
+    listing = archived.selectExpr("object_key", "octet_length(body) as bytes", "delivered_at")
+    bodies = spread(archived, "object_key")
+    return TrailFiles(_with_key_pieces(listing, lake.settings), _with_key_pieces(bodies, lake.settings))

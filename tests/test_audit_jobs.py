@@ -19,7 +19,7 @@ from tallylake.jobs.audit_filter import (
 from tallylake.jobs.audit_upkeep import audit_compaction, audit_merge
 from tallylake.schemas.api import AUDIT_COLUMNS
 from tallylake.sources.audit_table import AuditTable
-from tallylake.sources.trail import trail_file_read
+from tallylake.sources.trail import trail_file_read, trail_files
 from tests.support import (
     OWN_TRAIL,
     SERVICE,
@@ -80,6 +80,16 @@ def test_a_run_stores_only_the_delivered_calls_of_its_lookback(spark, lake, targ
     assert rows_of(invalid, "event_id", "eventtime", "reason") == [("undated", "soon", "invalid time")]
 
 
+def test_a_run_opens_only_the_files_that_landed_in_its_lookback(spark, lake, trail, target):
+    day = trail / "org/main" / OWN_TRAIL / "2026/01/11"
+    deliver(day / "before.json.gz", "{", delivered="2026-01-11 20:59:59")
+    deliver(day / "within.json.gz", "{", delivered="2026-01-11 21:00:00")
+    audit_hourly_run(spark, lake.root, target)
+    assert broken_files(spark, target) == ["within"]
+    nothing_landed = trail_files(lake).landed_between(at("2020-01-01"), at("2020-01-02"))
+    assert nothing_landed.bodies.rdd.getNumPartitions() == 0
+
+
 def test_a_run_can_keep_another_service(spark, lake):
     assert values_of(audit_hourly_run(spark, lake.root, service="keys.cloud.example"), "event_id") == ["foreign"]
 
