@@ -18,18 +18,22 @@ def without_copies(stored: DataFrame) -> DataFrame:
 
 
 def audit_calls(lake: Lake, period: Period | None = None, where: Column | None = None) -> DataFrame:
-    """The calls of the lake's audit source. ``period`` and ``where`` apply before anything is shuffled."""
+    """The calls of the lake's audit source as audit rows, and whether each ``failed``.
+
+    ``period`` and ``where`` apply before anything is shuffled.
+    """
     wanted = F.lit(True) if where is None else where
     if lake.settings.audit_source == "trail":
-        return without_copies(lake.table("api_events", period).where(wanted))
+        return without_copies(lake.table("api_events", period).where(wanted)).withColumn("failed", call_failed())
     if lake.settings.audit_source == "bus":
-        return calls_on_bus(lake.table("bus_events", period), lake.settings).where(wanted)
+        failed = F.expr("coalesce(detail.errorcode, '') != '' as failed")
+        return calls_on_bus(lake.table("bus_events", period), lake.settings, failed).where(wanted)
     raise ValueError("This lake has no audit source, so it knows no API calls.")
 
 
 def api_audit(calls: DataFrame) -> DataFrame:
-    """Add the dataset's counters to audit rows."""
-    failed = flag(call_failed())
+    """Add the dataset's counters to ``audit_calls``."""
+    failed = flag(F.col("failed"))
     return calls.withColumns({"successful_calls": 1 - failed, "failed_calls": failed, "api_calls": F.lit(1)})
 
 

@@ -1,3 +1,3 @@
-SELECT * EXCLUDE (resources, folder_date, delivered_at)
+SELECT * EXCLUDE (errorcode, resources, folder_date, delivered_at)
 FROM trail_calls
 WHERE folder_date >= DATE '2025-12-13'

@@ -52,7 +52,7 @@ def workspace_envelopes(envelopes: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def calls_on_bus(envelopes: DataFrame, settings: Settings) -> DataFrame:
+def calls_on_bus(envelopes: DataFrame, settings: Settings, *carried: Column) -> DataFrame:
     """The workspace's calls among bus envelopes, as audit rows. The bus never carries a read."""
     columns = _audit_columns(
         call="detail.",
@@ -61,7 +61,7 @@ def calls_on_bus(envelopes: DataFrame, settings: Settings) -> DataFrame:
         is_read_only=F.lit("No"),
         aws_region=F.col("region"),
     )
-    return workspace_envelopes(envelopes, settings).select(*columns)
+    return workspace_envelopes(envelopes, settings).select(*columns, *carried)
 
 
 def _audit_columns(call: str, **source_specific: Column) -> list[Column]:

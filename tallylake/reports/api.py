@@ -62,9 +62,9 @@ def asset_access(spark: SparkSession, lake_dir: str) -> DataFrame:
     A call counts as it was first delivered, and once for each asset however often it lists it.
     """
     lake = Lake(spark, lake_dir)
-    deliveries = valid_calls_in_trail(trail_records(lake), lake.settings, "resources", "delivered_at")
-    facts = deliveries.withColumn("failed", call_failed()).selectExpr(
-        "*", "resources.arn as assets", "is_read_only = 'Yes' as is_read"
+    deliveries = valid_calls_in_trail(trail_records(lake), lake.settings, "errorcode", "resources", "delivered_at")
+    facts = deliveries.selectExpr(
+        "*", "resources.arn as assets", "is_read_only = 'Yes' as is_read", "errorcode != '' as failed"
     )
     calls = first_copy(facts, "event_id", by="delivered_at")
     accesses = calls.withColumn("asset_arn", F.explode(F.array_distinct("assets"))).dropna(subset="asset_arn")

@@ -9,7 +9,7 @@ SELECT
     actor,
     count(DISTINCT event_id) FILTER (is_read_only = 'Yes') AS read_calls,
     count(DISTINCT event_id) FILTER (is_read_only = 'No') AS change_calls,
-    count(DISTINCT event_id) FILTER (error_code <> 'None') AS failed_calls,
+    count(DISTINCT event_id) FILTER (errorcode <> '') AS failed_calls,
     max(event_time) AS last_access
 FROM accesses
 WHERE asset_arn IS NOT NULL

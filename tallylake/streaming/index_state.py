@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.datasets.index_storage import newest_reports, size_reports
+from tallylake.datasets.index_storage import size_reports
 from tallylake.functions.times import whole_seconds
+from tallylake.operators.latest import greatest_per_key
 from tallylake.sources.lake import Lake
 from tallylake.sources.table import StateTable
 from tallylake.streaming import runner
 from tallylake.streaming.runner import CATCH_UP, Pace
 
+# The columns that the table keeps of a report. Those after the time settle ties, in this order.
+_KEPT = ("reported_at", "bytes_consumed", "document_count", "source_name")
+
 
 def stream_index_state(
     spark: SparkSession, lake_dir: str, target: str | None = None, pace: Pace = CATCH_UP
@@ -16,8 +20,12 @@ def stream_index_state(
     """Upsert size reports into the ``index_sources`` table, where a late one never replaces a newer one."""
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
-    reports = size_reports(runner.table_stream(lake, "index_usage_logs", pace))
-    sources = StateTable(output.store("index_sources", reports.schema), newest_reports)
+    reports = size_reports(runner.table_stream(lake, "index_usage_logs", pace)).select("source_arn", *_KEPT)
+    sources = StateTable(output.store("index_sources", reports.schema), _newest_per_source)
     runner.run(runner.labelled_batches(reports, sources.upsert), output, "index_state", pace)
     current = sources.read().withColumn("event_time", whole_seconds("reported_at"))
     return current.select("source_arn", "source_name", "bytes_consumed", "document_count", "event_time")
+
+
+def _newest_per_source(reports: DataFrame) -> DataFrame:
+    return greatest_per_key(reports, ["source_arn"], _KEPT)

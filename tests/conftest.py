@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallylake import Lake, Settings
-from tests.odd_rows import odd_tables
+from tests.odd_rows import odd_tables, tied_tables
 from tests.support import write_lake
 
 
@@ -65,6 +65,11 @@ def odd_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_lake(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def tied_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_lake(tmp_path_factory.mktemp("tied"), tied_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_lake(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables(), []))

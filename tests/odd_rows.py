@@ -45,10 +45,10 @@ _POOLS = {
     "user_arn": _ARNS,
     "system_message_id": [*[f"answer-{number}" for number in range(60)], *["hot"] * 15, "", None, None],
     "agent_id": [*[f"agent-{number}" for number in range(40)], *_IDS],
-    "flow_id": ["-", "", "flow", None],
-    "feedback_reason": ["Too wordy", "", " ", None],
+    "flow_id": ["-", "", "flow", "Not a flow", None],
+    "feedback_reason": ["Too wordy", "None", "(none given)", "", " ", None],
     "source_arn": ["kb/a", "space/a", "kb/b", "kb/", "c", *[f"kb/{number}" for number in range(20)], None],
-    "error_type": ["TIMEOUT", "timeout", "DENIED", "", " ", None],
+    "error_type": ["TIMEOUT", "timeout", "DENIED", "None", "(none)", "", " ", None],
     "cited_resource": [
         '[{"id":"a"},{"id":"a"},{"id":"b"}]',
         '[{"type":"KB"},"a",null,{"id":"c"}]',
@@ -115,9 +115,32 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def tied_tables() -> dict[str, list[dict]]:
+    """The odd tables with logs in which each key has many rows at one instant, so that every tie-break decides."""
+    chance = random.Random(9)
+    keys = ("system_message_id", "conversation_id", "agent_id", "source_arn", "document_id", "sync_id")
+    second = _LOG_TIMES[4] // 1000
+
+    def value(field: LogField) -> object:
+        if field.column in keys:
+            return f"key-{chance.randrange(60)}"
+        if field.kind is Kind.EPOCH:
+            return chance.choice([second, second * 1000] * 20 + [second * 1000 + 1])
+        if field.kind is Kind.INTEGER:
+            return chance.choice([0, 0, 0, None])
+        return _value(chance, field) if field.values or field.kind is not Kind.TEXT else chance.choice(["a", "", None])
+
+    def row(log: LogSchema) -> dict:
+        delivered_at = at(chance.choice(["2025-12-01", "2026-01-01"]))
+        return {**{field.column: value(field) for field in log.fields}, "delivered_at": delivered_at}
+
+    return odd_tables() | {name: [row(log) for _ in range(1_200)] for name, log in LOG_SCHEMAS.items()}
+
+
 def _value(chance: random.Random, field: LogField) -> object:
     if field.values:
-        return chance.choice([*field.values * 3, field.values[0].swapcase(), f"{field.values[1]} ", "", None])
+        near_misses = [field.values[0].swapcase(), f"{field.values[1]} "]
+        return chance.choice([*field.values * 3, *near_misses, "Not rated", "", None])
     return chance.choice(_POOLS.get(field.column) or _KIND_POOLS[field.kind])
 
 
@@ -146,7 +169,7 @@ def _call(chance: random.Random) -> dict:
         "eventName": chance.choice(_OPERATIONS),
         "userIdentity": chance.choice(_IDENTITIES),
         **{key: chance.choice(["x", "", None]) for key in ("awsRegion", "sourceIPAddress", "userAgent")},
-        **{key: chance.choice(["Denied", "", None]) for key in ("errorCode", "errorMessage")},
+        **{key: chance.choice(["Denied", "None", "", None]) for key in ("errorCode", "errorMessage")},
         "readOnly": chance.choice(["true", "TRUE", "false", "", None]),
         "resources": chance.choice([None, [], [{"ARN": "a"}, {"ARN": "a"}, {"ARN": "b"}], [{}, {"ARN": ""}]]),
     }
