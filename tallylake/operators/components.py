@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup
-from tallylake.scratch import materialise
+from tallylake.scratch import Store, materialise
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = materialise) -> DataFrame:
     """(node, component) for two columns of linked nodes, a component being named by its least node.
 
     That least node has no row of its own, and neither has a node that is linked only to itself.
+    ``store`` writes the table of each pass.
     """
-    edges = materialise(_pointing_down(links))
-    while not _only_stars(edges):
-        for step in (_large_star, _small_star):
-            edges = materialise(step(edges))
-    return edges.withColumnRenamed("neighbour", "component")
+    edges = store(_pointing_down(links))
+    while True:
+        nodes = _neighbourhoods(edges.selectExpr("stack(2, node, neighbour, neighbour, node) as (node, neighbour)"))
+        # Only stars are left once each node that points to another has no further edge.
+        if nodes.where("least < node and count > 1").isEmpty():
+            return edges.withColumnRenamed("neighbour", "component")
+        edges = store(_small_star(_large_star(edges, nodes)))
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:
@@ -30,24 +33,21 @@ def _pointing_down(links: DataFrame) -> DataFrame:
     return ends.selectExpr("greatest(a, b) as node", "least(a, b) as neighbour").distinct()
 
 
-def _with_least_neighbour(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    return lookup(rows, edges.groupBy("node").agg(F.min("neighbour").alias("least")), "node", salt="neighbour")
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("count"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_least_neighbour(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    return lookup(edges, nodes, "node", "inner", salt="neighbour", counts=nodes)
+
+
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours to the least node that it knows, which may be itself."""
     upward = edges.selectExpr("neighbour as node", "node as neighbour")
-    return _pointing_down(_with_least_neighbour(upward, edges).selectExpr("neighbour", "coalesce(least, node)"))
+    return _pointing_down(_with_least_neighbour(upward, nodes).selectExpr("neighbour", "least(least, node)"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps only its least neighbour, and hands it its other lesser neighbours."""
-    moved = _with_least_neighbour(edges, edges).selectExpr("if(neighbour = least, node, neighbour)", "least")
-    return _pointing_down(moved)
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether each node that points to another has no further edge."""
-    ends = edges.selectExpr("stack(2, node, true, neighbour, false) as (member, points)")
-    degrees = ends.groupBy("member").agg(F.count("*").alias("degree"), F.max("points").alias("points"))
-    return degrees.where("points and degree > 1").isEmpty()
+    placed = _with_least_neighbour(edges, _neighbourhoods(edges))
+    return _pointing_down(placed.selectExpr("if(neighbour = least, node, neighbour)", "least"))

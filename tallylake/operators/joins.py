@@ -21,6 +21,8 @@ FILE_POSITION = "struct(_metadata.file_path, _metadata.row_index)"
 # A slice holds 1 / SLICES of the rows, so at most SLICES keys can overfill one. That bounds the broadcasts.
 SLICES = 4_096
 MIN_SLICE_ROWS = 1_000
+# Where exact counts are at hand, finer slices cost nothing to find.
+COUNTED_SLICE_ROWS = 64
 # A power of two, and so many that an ordinary bucket is far from filling a slice.
 _BUCKETS = 4 * SLICES
 
@@ -28,13 +30,24 @@ _BUCKETS = 4 * SLICES
 MAX_BROADCAST_HASHES = 4_000_000
 
 
-def lookup(rows: DataFrame, values: DataFrame, key: str, how: str = "left", salt: str = FILE_POSITION) -> DataFrame:
-    """Join ``rows`` to ``values``, which has at most one row per key. ``how`` is left or inner."""
+def lookup(
+    rows: DataFrame,
+    values: DataFrame,
+    key: str,
+    how: str = "left",
+    salt: str = FILE_POSITION,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to ``values``, which has few rows per key. ``how`` is left or inner.
+
+    A caller that has already counted the rows of each key passes (key, count) as ``counts``, which spares the
+    search for hot keys.
+    """
     _check_join_type(how)
     salted = _salted(rows, salt)
     if fits_broadcast(values):
         return rows.join(values, key, how)
-    hot = _hot_keys(key, _slices=rows)
+    hot = _hot_keys(key, _slices=rows) if counts is None else _most_frequent_keys(counts, key)
     sliced = salted.join(hot, key, "left").withColumn("_slice", _own_slice(key, "_slices"))
     copied = _with_key(values, key).join(hot, key, "left").withColumn("_slice", _every_slice("_slices"))
     return sliced.join(copied, [key, "_slice"], how).drop("_salt", "_slice", "_slices")
@@ -118,6 +131,13 @@ def _hot_keys(key: str, **sides: DataFrame) -> DataFrame:
     return F.broadcast(counts.where(f"{' + '.join(sides)} > _slice_rows").selectExpr(key, *slices))
 
 
+def _most_frequent_keys(counts: DataFrame, key: str) -> DataFrame:
+    """The SLICES most frequent keys with their slices. Any other key has at most 1 / SLICES of the rows."""
+    frequent = counts.where(f"count > {COUNTED_SLICE_ROWS}").orderBy(F.desc("count"), key).limit(SLICES)
+    slices = f"int(least(ceil(count / {COUNTED_SLICE_ROWS}), {SLICES})) as _slices"
+    return F.broadcast(frequent.selectExpr(key, slices))
+
+
 def _own_slice(key: str, slices: str) -> Column:
     """The slice that a row's salt picks. Rows without a key match nothing and are simply spread."""
     return F.expr(f"int(pmod(_salt, if({key} is null, {SLICES}, coalesce({slices}, 1))))")

@@ -1,25 +1,57 @@
 """Working folders that every executor can reach and that outlive any of them."""
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+Store = Callable[[DataFrame], DataFrame]
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir``. Only a local session may go without that setting."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = _folder_of_local_session()
     return f"{shared.rstrip('/')}/tallylake-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to a working folder. The planner then knows their true size."""
+    return _written(rows, new_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialise`` for the steps of one job. Its tables are removed when the block ends."""
+    folder, numbers = new_folder(spark), itertools.count()
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """The shuffles that led to a written table are never read again, so Spark is told to free their disk."""
     spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.parquet(folder)
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@cache
+def _folder_of_local_session() -> str:
+    return tempfile.mkdtemp(prefix="tallylake-")
