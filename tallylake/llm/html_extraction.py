@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import documents
 from tallylake.llm.html_tokens import tokenise
-from tallylake.llm.main_text import main_blocks
-from tallylake.llm.wrappers import Term, infer_wrapper
+from tallylake.llm.main_text import main_blocks, site_wrapper
+from tallylake.llm.wrappers import Term
 from tallylake.operators.joins import lookup
 from tallylake.scratch import materialise
 
@@ -63,7 +63,7 @@ def _wrapper_of_host(sample: pa.Table) -> pa.Table:
         if not any(_chars(blocks - other) < _MIN_NEW_SHARE * _chars(blocks) for other in articles):
             pages.append(page)
             articles.append(blocks)
-    wrapper = infer_wrapper(pages)
+    wrapper = site_wrapper(pages)
     return pa.table({"host": sample["host"][:1], "wrapper": [wrapper.to_json()], "expression": [wrapper.expression()]})
 
 

@@ -51,14 +51,15 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names that tell the topic or the state of an element, not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_]\S+")
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
 
 
 @dataclass(slots=True)
 class Token:
     """An element with its ``children``, or a block of ``text``.
 
-    ``names`` are the words of its class, id and role. ``plain`` and ``linked`` count the characters within it
-    that are outside and inside links.
+    ``names`` are the words of its class, id and role, and each whole class after a dot. ``plain`` and ``linked``
+    count the characters within it that are outside and inside links.
     """
 
     tag: str
@@ -93,7 +94,8 @@ def _described(attributes: str) -> tuple[frozenset[str], bool]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     labels = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(labels)), hidden
+    classes = _SERIAL_NUMBER.sub("", _DESCRIPTIVE_NAME.sub("", values.get("class", ""))).split()
+    return frozenset([*map(str.lower, _NAME_WORD.findall(labels)), *(f".{name}" for name in classes)]), hidden
 
 
 class _Builder:

@@ -2,18 +2,21 @@
 
 The wrapper tells the template from the data: its literals go, and so do slots that hold links on page after
 page. Adverts and comments are data too, and are told by how pages mark them or by lying outside the region in
-which most of the remaining text is.
+which the site's pages have most of their remaining text.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from tallylake.llm.html_tokens import HEADINGS, PROSE, TEXT, Token
-from tallylake.llm.wrappers import Term, aligned
+from tallylake.llm.wrappers import Term, aligned, infer_wrapper
 
 # A slot is a menu if links are more than this share of its text.
 _MENU_LINK_SHARE = 0.7
-# The article lies in one child of an element if that has this share of the text; with the headline, the lesser.
-_REGION_SHARE, _HEADED_REGION_SHARE = 0.7, 0.25
+# The article lies in one child of an element if that has this share of the text: on a page by itself, on the
+# site's pages in the mean, or together with the headline.
+_PAGE_SHARE, _SITE_SHARE, _HEADED_SHARE = 0.7, 0.5, 0.25
 
 
 @dataclass(slots=True)
@@ -26,13 +29,31 @@ class _Content:
     tags: set[str]
     parts: list["_Content"]
 
+    @property
+    def usual_weight(self) -> int:
+        """The site's mean for this slot, so that a long comment does not outweigh a short article."""
+        return self.term.weight if self.term and self.term.weight else self.weight
+
+    def walk(self) -> Iterator["_Content"]:
+        yield self
+        for part in self.parts:
+            yield from part.walk()
+
     def blocks(self) -> list[str]:
-        return [self.token.text] if self.token.tag == TEXT else [text for part in self.parts for text in part.blocks()]
+        return [content.token.text for content in self.walk() if content.token.tag == TEXT]
 
-    def headlines(self) -> list[str]:
-        if self.token.tag == "h1":
-            return self.blocks()
-        return [text for part in self.parts if "h1" in part.tags for text in part.headlines()]
+
+def site_wrapper(pages: list[Token]) -> Term:
+    """The wrapper of some pages of one site, with the usual weight of each term that several of them fill."""
+    wrapper, fillings = infer_wrapper(pages), defaultdict(list)
+    for page in pages:
+        if root := _content(page, wrapper, page.plain, frozenset()):
+            for content in root.walk():
+                fillings[id(content.term)].append(content)
+    for contents in fillings.values():
+        if contents[0].term and len(contents) > 1:
+            contents[0].term.weight = sum(content.weight for content in contents) // len(contents)
+    return wrapper
 
 
 def main_blocks(page: Token, wrapper: Term | None) -> list[str]:
@@ -40,11 +61,21 @@ def main_blocks(page: Token, wrapper: Term | None) -> list[str]:
     region = _content(page, wrapper, page.plain, frozenset())
     if region is None:
         return []
-    headlines: list[str] = []
+    opening: list[str] = []
     while (index := _part_with_article(region)) is not None:
-        headlines += [text for part in region.parts[:index] for text in part.headlines()]
+        opening = _opening(region.parts[:index]) or opening
         region = region.parts[index]
-    return ([] if "h1" in region.tags else headlines[-1:]) + region.blocks()
+    return ([] if "h1" in region.tags else opening) + region.blocks()
+
+
+def _opening(before: list[_Content]) -> list[str]:
+    """Of the parts before an article's body: the last headline and, if that stands right among them, the lead."""
+    for index in reversed(range(len(before))):
+        if before[index].token.tag == "h1":
+            return [text for part in before[index:] for text in part.blocks()]
+        if "h1" in before[index].tags:
+            return [content for content in before[index].walk() if content.token.tag == "h1"][-1].blocks()
+    return []
 
 
 def _content(token: Token, term: Term | None, page_plain: int, within: frozenset[str]) -> _Content | None:
@@ -93,23 +124,29 @@ def _part_with_article(region: _Content) -> int | None:
     boxes = [part for part in region.parts if part.token.tag != TEXT and part.token.tag not in PROSE]
     marked = [part for part in boxes if part.tags & {"article", "main"}]
     headed = [part for part in marked or boxes if "h1" in part.tags and len(part.blocks()) > 1]
-    chosen = max(headed or marked or boxes, key=lambda part: part.weight, default=None)
-    if chosen is None:
+    if not boxes:
         return None
+    chosen, total = _heaviest(headed or marked or boxes), sum(part.usual_weight for part in region.parts)
     if not (marked and headed):
-        if chosen.weight < _HEADED_REGION_SHARE * region.weight:
-            chosen, marked, headed = max(boxes, key=lambda part: part.weight), [], []
+        if chosen.usual_weight < _HEADED_SHARE * total:
+            chosen, marked, headed = _heaviest(boxes), [], []
         others = [part for part in region.parts if part is not chosen]
         if any(part.token.tag in PROSE - {"h1", "ul", "ol"} or _same_slot(part, chosen) for part in others):
             return None
-        if not marked and not (headed and "p" in chosen.tags) and chosen.weight < _REGION_SHARE * region.weight:
+        enough = _SITE_SHARE if chosen.term and chosen.term.weight else _PAGE_SHARE
+        if not marked and not (headed and "p" in chosen.tags) and chosen.usual_weight <= enough * total:
             return None
     return next(index for index, part in enumerate(region.parts) if part is chosen)
 
 
+def _heaviest(parts: list[_Content]) -> _Content:
+    return max(parts, key=lambda part: part.usual_weight)
+
+
 def _same_slot(first: _Content, second: _Content) -> bool:
     """Whether two parts are turns of one repeated group, such as the sections of an article."""
     if first.term is not None and first.term is second.term:
         return True
     alike = first.token.tag == second.token.tag and first.token.names == second.token.names
-    return alike and (first.token.tag in ("article", "section") or bool(first.token.names))
+    hold_prose = all(any(part.token.tag in PROSE for part in side.parts) for side in (first, second))
+    return alike and (first.token.tag in ("article", "section") or (bool(first.token.names) and hold_prose))

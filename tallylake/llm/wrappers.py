@@ -6,6 +6,7 @@ that only one side has becomes optional. The expression never holds alternatives
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
 import xxhash
@@ -14,8 +15,8 @@ from tallylake.llm.html_tokens import PROSE, TEXT, Token
 
 # A text is a literal once so many pages agree on it. A repeated slot has many texts, and so agrees more easily.
 _LITERAL_PAGES, _LITERAL_PAGES_IF_REPEATED = 3, 8
-# How alike, from 0 to 1, a token must be to a term that lies behind the last match, or beyond a required one.
-_LIKENESS_TO_REPEAT, _LIKENESS_TO_SKIP = 0.75, 0.3
+# How alike, from 0 to 1, a token must be to a term behind the last match, and to one ahead of it.
+_LIKENESS_TO_REPEAT, _LIKENESS_TO_GO_ON = 0.8, 0.25
 # How many terms around the last match are searched, which bounds the length of a group.
 _HORIZON = 64
 
@@ -26,7 +27,8 @@ class Term:
 
     ``span`` is the length of the repeated group that ends with this term, if one does, and ``repeated`` says
     that it lies within some group, at any level. ``constants`` are the hashes of the texts that it had on all
-    of its ``pages``. ``plain`` and ``linked`` add up its characters.
+    of its ``pages``. ``plain`` and ``linked`` add up its characters, and ``weight`` is how many of them are
+    usually left once the template and the furniture are gone.
     """
 
     tag: str
@@ -38,6 +40,7 @@ class Term:
     pages: int = 0
     plain: int = 0
     linked: int = 0
+    weight: int = 0
     constants: list[int] = field(default_factory=list)
     terms: list["Term"] = field(default_factory=list)
 
@@ -119,12 +122,14 @@ def _best_place(terms: list[Term], last: int, tokens: list[Token], index: int) -
         if term.tag != token.tag or term.furniture != token.furniture:
             continue
         likeness = len(traits.intersection(term.traits)) / len(traits.union(term.traits))
+        classes, known_classes = _classes(traits), _classes(term.traits)
         if token.tag == TEXT or token.tag in PROSE:
-            fits = True
+            fits = classes == known_classes
         elif place > last:
-            fits = likeness >= _LIKENESS_TO_SKIP
+            fits = bool(classes & known_classes) if classes and known_classes else likeness >= _LIKENESS_TO_GO_ON
         else:
-            fits = likeness >= _LIKENESS_TO_REPEAT and _is_square(terms, place, last, tokens, index)
+            alike = classes == known_classes and likeness >= _LIKENESS_TO_REPEAT
+            fits = alike and _is_square(terms, place, last, tokens, index)
         if fits and likeness > best_likeness:
             best, best_likeness = place, likeness
     return best
@@ -142,10 +147,17 @@ def _is_square(terms: list[Term], first: int, last: int, tokens: list[Token], in
 
 
 def _traits(token: Token) -> set[str]:
-    """What an element looks like: its tag and names, the tags within it, and whether it is mostly links."""
-    inner = {">prose" if child.tag in PROSE and child.tag != "h1" else f">{child.tag}" for child in token.children}
-    names = {f".{name}" for name in token.names}
-    return {token.tag, "links" if token.linked > token.plain else "words", *names, *inner}
+    """What an element looks like: its tag and names, what lies two levels within, and whether it is mostly links."""
+    inner = {f">{_kind(child)}>{_kind(below)}" for child in token.children for below in child.children or [child]}
+    return {token.tag, "#links" if token.linked > token.plain else "#words", *token.names, *inner}
+
+
+def _kind(token: Token) -> str:
+    return "prose" if token.tag in PROSE and token.tag != "h1" else token.tag
+
+
+def _classes(traits: Iterable[str]) -> set[str]:
+    return {trait for trait in traits if trait[0] == "."}
 
 
 def _groups(terms: list[Term]) -> list[tuple[int, int]]:
