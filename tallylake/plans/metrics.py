@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake import defaults
@@ -47,7 +47,7 @@ class MetricRequest:
         unless: drops the rows in which any term has such a value.
         period: the days to cover; None is all data.
         grain: one row per day, week or month; None is one for the whole period.
-        top: keeps only so many rows, those that lead in the first measure.
+        top: keeps only so many rows for each day, week or month: those that lead in the first measure.
     """
 
     dataset: str
@@ -102,7 +102,7 @@ def metric(lake: Lake, request: MetricRequest) -> DataFrame:
         keys.insert(0, grain)
     figures = rows.groupBy(*keys).agg(*[measure.value for measure in measures])
     if request.top:
-        figures = figures.orderBy(F.desc_nulls_last(measures[0].name), *keys).limit(request.top)
+        figures = _leading(figures, [F.desc_nulls_last(measures[0].name), *keys], request.top, grain)
     return figures.withColumns(_range_used(lake, dataset, request.period))
 
 
@@ -137,6 +137,13 @@ def aggregate(dataset: Dataset, measure: str | Measure) -> Aggregate:
     return Aggregate(*_result_names(dataset, column, aggregation), column.name, aggregation)
 
 
+def _leading(figures: DataFrame, order: list[Column | str], top: int, grain: str | None) -> DataFrame:
+    if grain is None:
+        return figures.orderBy(*order).limit(top)
+    rank = F.row_number().over(Window.partitionBy(grain).orderBy(*order))
+    return figures.withColumn("_rank", rank).where(F.col("_rank") <= top).drop("_rank")
+
+
 def _result_names(dataset: Dataset, column: Field, aggregation: str) -> tuple[str, str]:
     if aggregation == column.aggregation:
         return column.name, column.label

@@ -1,8 +1,9 @@
 """Answer free-text questions by finding the semantic layer's vocabulary in them.
 
 There is no grammar and no language model: a question goes to the dataset whose names, synonyms and values
-it mentions most, and becomes a metric request. Words that match nothing are ignored, unless they negate
-something. So every answer states how its question was read and which days it covers.
+it mentions most, and becomes a metric request. Every word must be put to use or be a mere filler. A
+question with any other, such as a name, a date or a negation, is refused rather than answered as if it were a
+simpler one. Every answer states how its question was read and which days it covers.
 """
 
 import re
@@ -19,8 +20,8 @@ from tallylake.datasets.registry import dataset_named
 from tallylake.operators.frames import union_all
 from tallylake.periods import Period, as_utc
 from tallylake.plans.metrics import Measure, MetricRequest, aggregate, metric
-from tallylake.plans.time_phrases import grain_of, split_period
-from tallylake.plans.vocabulary import SUBJECTS, Meaning, Phrase, Subject, words
+from tallylake.plans.time_phrases import split_grain, split_period
+from tallylake.plans.vocabulary import ACTIVE_USERS, FILLERS, OPERATION_NAME, SUBJECTS, Meaning, Phrase, Subject, words
 from tallylake.sources.lake import Lake
 
 STANDING_QUESTIONS = (
@@ -36,7 +37,9 @@ STANDING_QUESTIONS = (
 _GROUPING_CUES = {"by", "per", "each", "which", "what", "top"}
 _COUNTING_CUES = {"many", "active", "distinct", "unique", "different"}
 _AGGREGATION_CUES = {"average", "minimum", "maximum"}
-_NEGATIONS = {("not",), ("never",), ("without",), ("except",), ("excluding",)}
+_NEGATIONS = {("no",), ("not",), ("never",), ("without",), ("except",), ("excluding",)}
+_TOP = re.compile(r"\btop (\d+)\b", re.IGNORECASE)
+_OVERVIEW = re.compile(r"\b(system )?health overview\b", re.IGNORECASE)
 
 
 def natural_language_answer(
@@ -67,55 +70,88 @@ def natural_language_answer(
 def interpret(question: str, today: date) -> list[MetricRequest]:
     """The metric requests that a question stands for: one, or one per subject for an overview."""
     period, rest = split_period(question, today)
-    readings = [_read(subject, words(rest)) for subject in SUBJECTS]
-    best = [reading for reading in readings if reading.score == max(other.score for other in readings)]
+    grain, rest = split_grain(rest)
+    top = int(found[1]) if (found := _TOP.search(rest)) else None
+    text = words(_OVERVIEW.sub("overview", _TOP.sub("top", rest, count=1)))
+    readings = [_read(subject, text) for subject in SUBJECTS]
+    best = [reading for reading in readings if reading.rank == max(other.rank for other in readings)]
 
-    if any(reading.has_stray_negation for reading in best):
+    if any(phrase in _NEGATIONS for phrase in best[0].unused):
         raise ValueError(f"Cannot tell what {question!r} excludes. Put a value right after the negation.")
-    if "overview" in words(rest):
-        return [_request(reading.subject, Meaning(reading.subject.headline), period, rest) for reading in best]
-    if len(best) > 1:
+    if best[0].unused:
+        unused = ", ".join(repr(" ".join(phrase)) for phrase in best[0].unused)
+        raise ValueError(f'Cannot tell what to do with {unused} in {question!r}. Write a name as in: user "ann".')
+    if "overview" in text:
+        best = [reading._replace(meaning=Meaning(reading.subject.headline) + reading.meaning) for reading in best]
+    elif len(best) > 1:
         choices = ", ".join(reading.subject.dataset.name for reading in best)
         raise ValueError(f"Cannot tell what {question!r} is about. It could be: {choices}.")
-    return [_request(best[0].subject, best[0].meaning, period, rest)]
+    elif best[0].subject.is_current_state and (grain or period not in (None, Period(today, today))):
+        raise ValueError(f"Cannot tell the answer to {question!r}: {best[0].subject.dataset.name} has no history.")
+    return [_request(reading.subject, reading.meaning, period, grain, top) for reading in best]
 
 
 class _Reading(NamedTuple):
-    """What a question means for one subject. ``score`` is how much of the question that explains."""
+    """What a question means for one subject: how much of it that explains, and the phrases that it leaves unused."""
 
     subject: Subject
     meaning: Meaning
     score: int
-    has_stray_negation: bool
+    unused: list[Phrase]
+
+    @property
+    def rank(self) -> tuple[bool, int]:
+        return not self.unused, self.score
 
 
 def _read(subject: Subject, text: Phrase) -> _Reading:
     phrases = _longest_phrases(subject, text)
-    negations = sum(phrase in _NEGATIONS for phrase in phrases)
-    meaning, score, grouping = Meaning(), 0, False
-    for before, phrase, after in zip([("",), *phrases], phrases, [*phrases[1:], ("",)], strict=False):
-        dimension, found = subject.dimensions.get(phrase), Meaning()
+    meaning, score, grouping, used, open_measures = Meaning(), 0, False, set(), ()
+    for place, (before, phrase, after) in enumerate(zip([("",), *phrases], phrases, [*phrases[1:], ("",)])):
+        dimension = subject.dimensions.get(phrase)
         grouping = grouping or before[-1] in _GROUPING_CUES or phrase in (("who",), ("why",))
-        if dimension and after[0].startswith('"'):
-            found = Meaning(where=((dimension, after[0][1:-1]),))
-        elif dimension and grouping:
-            found = Meaning(by=(dimension,))
-        elif phrase in subject.meanings:
-            found = subject.meanings[phrase]
+        found, neighbours = _meaning_of(subject, before, phrase, after, grouping)
+        if found.measures and open_measures and found.measures != open_measures:
+            # Unless "and" parts them, a second measure narrows the first. Only a count of rows can be narrowed.
+            if open_measures == (subject.row_count,):
+                meaning = replace(meaning, measures=meaning.measures[:-1])
+            elif found.measures == (subject.row_count,):
+                found = replace(found, measures=open_measures)
+            else:
+                found = Meaning()
+        if found != Meaning():
+            used |= {place + offset for offset in (0, *neighbours)}
             # A measure tells more about the subject than a dimension or a value does.
-            score += len(phrase) if found.measures else 0
-        elif dimension and before[-1] in _COUNTING_CUES:
-            found = Meaning((Measure(dimension, "distinct_count"),))
+            score += len(phrase) * (2 if found.measures else 1)
             # Of the datasets that know users, chat is the one that defines who is active.
-            score += found.measures[0] in subject.headline
-        if before[-1] in _AGGREGATION_CUES and all(isinstance(name, str) for name in found.measures):
-            found = replace(found, measures=tuple(Measure(name, before[-1]) for name in found.measures))
-        if before in _NEGATIONS and found.where:
-            found, negations = Meaning(unless=found.where), negations - 1
+            score += ACTIVE_USERS in found.measures and ACTIVE_USERS in subject.headline
         meaning += found
-        score += len(phrase) if dimension or phrase in subject.meanings else 0
+        open_measures = () if phrase == ("and",) else found.measures or open_measures
         grouping = grouping and (dimension is not None or phrase == ("and",))
-    return _Reading(subject, meaning, score, negations > 0)
+    unused = [phrase for place, phrase in enumerate(phrases) if place not in used and phrase not in FILLERS]
+    return _Reading(subject, meaning, score, [p for p in unused if subject.dimensions.get(p) not in meaning.by])
+
+
+def _meaning_of(
+    subject: Subject, before: Phrase, phrase: Phrase, after: Phrase, grouping: bool
+) -> tuple[Meaning, list[int]]:
+    """What a phrase means between its neighbours, and which of them (-1, 1) that uses up."""
+    dimension, found, neighbours = subject.dimensions.get(phrase), subject.meanings.get(phrase, Meaning()), []
+    if dimension and after[0].startswith('"'):
+        found, neighbours = Meaning(where=((dimension, after[0][1:-1]),)), [1]
+    elif dimension and grouping:
+        found = Meaning(by=(dimension,))
+    elif dimension and before[-1] in _COUNTING_CUES and phrase not in subject.meanings:
+        found, neighbours = Meaning((Measure(dimension, "distinct_count"),)), [-1]
+    elif subject.named_by_spelling and re.fullmatch(OPERATION_NAME, phrase[0]):
+        found = Meaning(where=((subject.named_by_spelling, phrase[0]),))
+
+    is_quantity = found.measures and all(isinstance(m, str) and m != subject.row_count for m in found.measures)
+    if before[-1] in _AGGREGATION_CUES and is_quantity:
+        return replace(found, measures=tuple(Measure(name, before[-1]) for name in found.measures)), [-1]
+    if before in _NEGATIONS and found.where:
+        return Meaning(unless=found.where), [-1, *neighbours]
+    return found, neighbours
 
 
 def _longest_phrases(subject: Subject, text: Phrase) -> list[Phrase]:
@@ -128,11 +164,12 @@ def _longest_phrases(subject: Subject, text: Phrase) -> list[Phrase]:
     return phrases
 
 
-def _request(subject: Subject, meaning: Meaning, period: Period | None, question: str) -> MetricRequest:
+def _request(
+    subject: Subject, meaning: Meaning, period: Period | None, grain: str | None, top: int | None
+) -> MetricRequest:
     def by_column(pairs: tuple[tuple[str, str], ...]) -> dict[str, list[str]]:
         return {column: sorted({value for other, value in pairs if other == column}) for column, _ in pairs}
 
-    top = re.search(r"\btop (\d+)\b", question, re.IGNORECASE)
     return MetricRequest(
         dataset=subject.dataset.name,
         measures=list(dict.fromkeys(meaning.measures or subject.headline[:1])),
@@ -140,8 +177,8 @@ def _request(subject: Subject, meaning: Meaning, period: Period | None, question
         where=by_column(meaning.where),
         unless=by_column(meaning.unless),
         period=None if subject.is_current_state else period,
-        grain=None if subject.is_current_state else grain_of(question),
-        top=int(top[1]) if top else None,
+        grain=None if subject.is_current_state else grain,
+        top=top,
     )
 
 

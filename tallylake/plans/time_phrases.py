@@ -9,46 +9,56 @@ _MONTHS = "january february march april may june july august september october n
 _DAYS_IN = {"day": 1, "week": 7, "month": 30}
 _ADVERBS = {"day": "daily", "week": "weekly", "month": "monthly"}
 _DATE = r"\d{4}-\d\d-\d\d"
+_MONTH = "|".join([*_MONTHS, *[month[:3] for month in _MONTHS]])
+_SPAN = rf"({_DATE}|\d{{4}}|(?:{_MONTH})(?: \d{{4}})?)"
+_DAY = timedelta(days=1)
+# No log row can be older.
+_EPOCH = date(1970, 1, 1)
 
 
-def grain_of(question: str) -> str | None:
-    """The grain that words such as "per day" or "monthly" ask for, if any."""
+def split_grain(question: str) -> tuple[str | None, str]:
+    """The grain that words such as "per day" or "monthly" ask for, if any, and the question without them."""
     for grain, adverb in _ADVERBS.items():
-        if re.search(rf"\b((per|by|each) {grain}|{adverb})\b", question, re.IGNORECASE):
-            return grain
-    return None
+        rest, found = re.subn(rf"\b(?:(per|by|each|and) {grain}|{adverb})\b", r"\1", question, count=1, flags=re.I)
+        if found:
+            return grain, rest
+    return None, question
 
 
 def split_period(question: str, today: date) -> tuple[Period | None, str]:
     """The period that the question names, if any, and the question without those words."""
     monday = today - timedelta(days=today.weekday())
-    last_month = today.replace(day=1) - timedelta(days=1)
+    last_month = today.replace(day=1) - _DAY
 
-    def month(name: str, year: str | None = None) -> Period:
-        number = _MONTHS.index(name) + 1
+    def span(text: str) -> Period:
+        """The days of a date, a month or a year. A month without a year is the latest of that name."""
+        if re.fullmatch(_DATE, text):
+            return Period.ending(date.fromisoformat(text), 1)
+        if text.isdigit():
+            return Period(date(int(text), 1, 1), date(int(text), 12, 31))
+        name, _, year = text.partition(" ")
+        number = [month[:3] for month in _MONTHS].index(name[:3]) + 1
         return Period.month(int(year) if year else today.year - (number > today.month), number)
 
-    def days(first: str, last: str | None = None) -> Period:
-        return Period(date.fromisoformat(first), date.fromisoformat(last or first))
-
     phrases = {
-        rf"(?:from|between) ({_DATE}) (?:to|and) ({_DATE})": days,
-        rf"since ({_DATE})": lambda first: days(first, today.isoformat()),
-        rf"on ({_DATE})": days,
+        rf"(?:from|between) {_SPAN} (?:to|and) {_SPAN}": lambda first, last: Period(span(first).first, span(last).last),
+        rf"since {_SPAN}": lambda first: Period(span(first).first, today),
+        rf"after {_SPAN}": lambda edge: Period(span(edge).last + _DAY, today),
+        rf"before {_SPAN}": lambda edge: Period(_EPOCH, span(edge).first - _DAY),
+        rf"(?:on|in|for|during) {_SPAN}": span,
         r"(?:last|past) (\d+) (day|week|month)s?": lambda n, unit: Period.ending(today, int(n) * _DAYS_IN[unit]),
-        r"last week": lambda: Period.ending(monday - timedelta(days=1), 7),
+        r"(?:the last|past) (day|week|month)": lambda unit: Period.ending(today, _DAYS_IN[unit]),
+        r"last week": lambda: Period.ending(monday - _DAY, 7),
         r"this week": lambda: Period(monday, today),
         r"last month": lambda: Period.month(last_month.year, last_month.month),
         r"this month": lambda: Period(today.replace(day=1), today),
-        r"last year": lambda: Period(date(today.year - 1, 1, 1), date(today.year - 1, 12, 31)),
+        r"last year": lambda: span(str(today.year - 1)),
         r"this year": lambda: Period(date(today.year, 1, 1), today),
-        r"yesterday": lambda: Period.ending(today - timedelta(days=1), 1),
+        r"yesterday": lambda: Period.ending(today - _DAY, 1),
         r"today": lambda: Period(today, today),
-        rf"(?:in|for|during) ({'|'.join(_MONTHS)})(?: (\d{{4}}))?": month,
-        r"(?:in|for|during) (\d{4})(?!-)": lambda year: days(f"{year}-01-01", f"{year}-12-31"),
     }
     for phrase, period_of in phrases.items():
-        if found := re.search(rf"\b{phrase}\b", question, re.IGNORECASE):
+        if found := re.search(rf"\b{phrase}(?![\w-])", question, re.IGNORECASE):
             rest = question[: found.start()] + question[found.end() :]
-            return period_of(*[part.lower() for part in found.groups() if part]), rest
+            return period_of(*[part.lower() for part in found.groups()]), rest
     return None, question

@@ -22,11 +22,35 @@ from tallylake.schemas.logs import LOG_SCHEMAS
 
 Phrase = tuple[str, ...]
 
+# API operations are spelled like DeleteDashboard.
+OPERATION_NAME = r"(?:[A-Z][a-z]{2,})(?:[A-Z]+[a-z]+)+"
+
 
 def words(text: str) -> Phrase:
-    """Lower-case words without a plural s. Text in double quotes stays one word, as it is written."""
-    found = re.findall(r'"[^"]*"|[A-Za-z]+', text.replace("n't ", " not "))
-    return tuple(word if word[0] == '"' else re.sub(r"(?<=ss)es$|(?<!s)s$", "", word.lower()) for word in found)
+    """Lower-case words without articles or a plural s; a comma is "and". Names stay as they are written.
+
+    A name is text in double quotes, or a word that is spelled like an operation.
+    """
+    found = re.findall(r'"[^"]*"|[^\W_]+|[,%<>=]', text.replace("n't ", " not ").replace("'s ", " "))
+    return tuple(_stem(word) for word in found if word.lower() not in ("a", "an", "the", "any"))
+
+
+def _stem(word: str) -> str:
+    if word[0] == '"' or re.fullmatch(OPERATION_NAME, word):
+        return word
+    return "and" if word == "," else re.sub(r"(?<=ss)es$|(?<!s)s$", "", word.lower())
+
+
+# The words that a question may have without their changing its answer.
+FILLERS = {
+    (word,)
+    for word in words(
+        "all altogether and are ask asked at be been by can consume consumed count current currently did do does each "
+        "for from get give got had has have how in is it list made make many me most much now number of on our "
+        "overall overview people per please show something sum take tell that there to top total us use used using "
+        "was we were what which with"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -50,12 +74,18 @@ class Subject:
 
     Attributes:
         headline: the measures of an overview. The first is used if a question names none.
+        row_count: the measure that is 1 in every row. It has no average, and other measures narrow it.
+        named_by_spelling: the column whose values are spelled like operations.
+        misleading: synonyms that in a question far more often mean something else.
         is_current_state: the dataset says how things are now, so a period or a grain does not apply.
     """
 
     dataset: Dataset
     headline: tuple[str | Measure, ...]
     idioms: dict[str, Meaning] = field(default_factory=dict)
+    row_count: str | None = None
+    named_by_spelling: str | None = None
+    misleading: tuple[str, ...] = ()
     is_current_state: bool = False
 
     @cached_property
@@ -76,7 +106,8 @@ class Subject:
 
     def _column_phrases(self) -> list[tuple[Phrase, Field]]:
         offered = [f for f in self.dataset.fields if not f.hidden and f.name != self.dataset.date_column]
-        return [(words(text), column) for column in offered for text in (column.name, column.label, *column.synonyms)]
+        named = [(text, column) for column in offered for text in (column.name, column.label, *column.synonyms)]
+        return [(words(text), column) for text, column in named if text not in self.misleading]
 
 
 ACTIVE_USERS = Measure("user_name", "distinct_count")
@@ -95,8 +126,9 @@ _CHANGES = Meaning(("api_calls",), unless=(("operation_kind", "Read"),))
 _FAILED_CALLS = Meaning(("failed_calls",), unless=(("error_code", NO_ERROR),))
 
 
-def _calls_of_kind(kind: str) -> Meaning:
-    return Meaning(where=(("operation_kind", kind),))
+def _value(column: str, value: str, phrases: str) -> dict[str, Meaning]:
+    """The idioms, parted by commas, that pick the rows with one value of a column."""
+    return dict.fromkeys(phrases.split(","), Meaning(where=((column, value),)))
 
 
 SUBJECTS = (
@@ -112,8 +144,15 @@ SUBJECTS = (
             "chat errors": Meaning(("failed",)),
             "failed": Meaning(("failed",)),
             "not useful": Meaning(("rated_not_useful",)),
-            "not rated": Meaning(where=(("feedback_type", "Not rated"),)),
+            "answers": Meaning(("turns",)),
+            **_value("feedback_type", "Not rated", "not rated, unrated"),
+            **_value("status_code", "request_blocked", "blocked"),
+            **_value("status_code", "no_answer_found", "no answer, unanswered"),
+            **_value("had_attachment", "Yes", "attachment, had attachment, file upload"),
+            **_value("answer_cited_sources", "Yes", "cited, cited sources, answers cited sources, cite sources"),
+            **_value("answer_cited_sources", "Yes", "citation, grounded"),
         },
+        row_count="turns",
     ),
     Subject(
         AGENT_HOURS,
@@ -134,6 +173,7 @@ SUBJECTS = (
             "sync errors": _SYNC_FAILURES,
             "sync failures": _SYNC_FAILURES,
         },
+        row_count="documents",
     ),
     Subject(
         API_AUDIT,
@@ -141,12 +181,17 @@ SUBJECTS = (
         idioms={
             "changes": _CHANGES,
             "changed": _CHANGES,
-            "reads": _calls_of_kind("Read"),
-            "created": _calls_of_kind("Create"),
-            "updated": _calls_of_kind("Update"),
-            "deleted": _calls_of_kind("Delete"),
             "denied": _FAILED_CALLS,
             "failed": _FAILED_CALLS,
+            **_value("operation_kind", "Read", "reads"),
+            **_value("operation_kind", "Create", "created"),
+            **_value("operation_kind", "Update", "updated"),
+            **_value("operation_kind", "Delete", "deleted"),
+            **_value("is_read_only", "Yes", "read only, readonly"),
+            **_value("error_code", NO_ERROR, "no errors, without errors, succeeded"),
         },
+        row_count="api_calls",
+        named_by_spelling="event_name",
+        misleading=("agent",),
     ),
 )

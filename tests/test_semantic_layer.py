@@ -10,7 +10,7 @@ from tallylake.plans.metrics import Measure, MetricRequest, metric, resolve
 from tallylake.plans.questions import STANDING_QUESTIONS, interpret, natural_language_answer, reading_of
 from tallylake.plans.time_phrases import split_period
 from tallylake.reports.cost import overage_by_user
-from tests.support import at, logged, rows_of, values_of
+from tests.support import at, logged, rows_of, stored_call, values_of
 
 TODAY = date(2026, 1, 7)
 
@@ -90,6 +90,12 @@ def test_the_size_of_the_whole_index_is_never_summed(make_lake):
         ("in November", "2025-11-01", "2025-11-30"),
         ("during February 2024", "2024-02-01", "2024-02-29"),
         ("last year", "2025-01-01", "2025-12-31"),
+        ("in the past week", "2026-01-01", "2026-01-07"),
+        ("in Dec 2025", "2025-12-01", "2025-12-31"),
+        ("since December", "2025-12-01", "2026-01-07"),
+        ("after 2026-01-02", "2026-01-03", "2026-01-07"),
+        ("before 2025-12-01", "1970-01-01", "2025-11-30"),
+        ("between November and December", "2025-11-01", "2025-12-31"),
         ("in 2025", "2025-01-01", "2025-12-31"),
         ("since 2025-12-24", "2025-12-24", "2026-01-07"),
         ("from 2025-12-01 to 2025-12-03", "2025-12-01", "2025-12-03"),
@@ -135,9 +141,68 @@ def test_how_questions_are_read(question, reading):
     assert reading_of(request) == f"{request.dataset}: {reading}"
 
 
-def test_a_question_on_something_else_is_refused():
+@pytest.mark.parametrize(
+    "question",
+    [
+        "Will it rain tomorrow?",
+        "Average questions per role",
+        "How many questions did alice ask?",
+        "How many agents were created last week?",
+        "How many questions last Tuesday?",
+        "How many questions on 12/01/2025?",
+        "How many questions had a role?",
+        "Which users had the fewest questions?",
+        "How many conversations had failures?",
+        "How much storage was used in November?",
+    ],
+)
+def test_a_question_that_is_not_understood_in_full_is_refused(question):
     with pytest.raises(ValueError, match="Cannot tell"):
-        interpret("Will it rain tomorrow?", TODAY)
+        interpret(question, TODAY)
+
+
+def test_questions_that_filter_get_the_filtered_figure_and_their_range(spark, make_lake):
+    lake = make_lake(
+        chat_logs=[
+            logged("2025-11-30", status_code="request_blocked", file_attachment='[{"type":"pdf"}]'),
+            logged("2025-12-01", status_code="no_answer_found", file_attachment="[]", cited_resource='[{"id":"a"}]'),
+            *[logged("2025-12-31", status_code="success", cited_resource='[{"id":"a"}]')] * 2,
+            *[logged("2026-01-01", status_code="success", file_attachment='[{"type":"csv"}]')] * 4,
+        ],
+        feedback_logs=[],
+        api_events=[
+            *[stored_call("read")] * 3,
+            stored_call("denied read", error_code="AccessDenied"),
+            stored_call("deletion", event_name="DeleteDashboard", is_read_only="No"),
+            stored_call("other deletion", event_name="DeleteAgent", is_read_only="No"),
+        ],
+    )
+    all_turns, all_calls = ("2025-11-30", "2026-01-01"), ("2025-12-01", "2025-12-01")
+    expected = [
+        ("How many questions had an attachment?", 5, *all_turns),
+        ("How many questions had no attachment?", 3, *all_turns),
+        ("How many questions were blocked?", 1, *all_turns),
+        ("How many questions failed?", 2, *all_turns),
+        ("How many answers cited sources?", 3, *all_turns),
+        ("How many read only calls were there?", 2, *all_calls),
+        ("How many calls had no errors?", 3, *all_calls),
+        ("How many DeleteDashboard calls?", 1, *all_calls),
+        ("How many questions in the past week?", 4, "2026-01-01", "2026-01-07"),
+        ("How many questions in Dec 2025?", 3, "2025-12-01", "2025-12-31"),
+        ("How many questions since December?", 7, "2025-12-01", "2026-01-07"),
+        ("How many questions before 2025-12-01?", 1, "1970-01-01", "2025-11-30"),
+    ]
+    answers = natural_language_answer(spark, lake.root, [row[0] for row in expected], at("2026-01-07 12:00"))
+    assert rows_of(answers, "question", "value", "string(range_start)", "string(range_end)") == expected
+
+
+def test_a_health_overview_asks_every_subject():
+    assert len(interpret("Give me a system health overview for the last 7 days.", TODAY)) == 5
+
+
+def test_a_top_list_has_rows_for_each_period_of_its_grain(lake):
+    figures = metric(lake, MetricRequest("agent_hours", ["hours"], by=["surface"], grain="week", top=1))
+    assert sorted(rows_of(figures, "day(week)", "reporting_service")) == [(1, None), (8, "FLOW")]
 
 
 @pytest.mark.parametrize("question", ["Which calls were not denied?", "Which calls weren't denied?"])
