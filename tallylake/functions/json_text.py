@@ -20,13 +20,17 @@ def parse(text: str, sql_type: str, result: str = "parsed") -> Column:
     the value, which it knows as ``parsed``.
 
     ``from_json`` stops after the first value, reads on past a fault and takes an object for an array of one.
-    So the text is set in a frame, which must be read to its end without a fault.
+    So the text is set in a frame, which must be read to its end without a fault. The frame is a map of exactly
+    two keys that hold a hash of the text, so a text can neither add to the frame nor imitate it.
     """
-    framed = f"""concat('{{"items":[', {text}, ',null],"closed":true}}')"""
-    frame = f"from_json({framed}, 'items array<{sql_type}>, closed boolean, fault string', {_OPTIONS})"
-    whole = "f.closed and f.fault is null and size(f.items) = 2 and f.items[0] is not null and f.items[1] is null"
-    # Arrays of one element give names to the frame and the value, so that the text is parsed only once.
-    values = f"transform(filter(array({frame}), f -> {whole}), f -> f.items[0])"
+    framed = f"""concat('{{"frame":{{"<', seal, '":[', {text}, '],">', seal, '":[]}},"closed":true}}')"""
+    frame = f"from_json({framed}, 'frame map<string, array<{sql_type}>>, closed boolean, fault string', {_OPTIONS})"
+    sealed = "f.closed and f.fault is null and map_keys(f.frame) = array('<' || seal, '>' || seal)"
+    # Arrays of one element give names to the seal, the frame and the value, so that each is computed only once.
+    seal = f"array(string(xxhash64({text})))"
+    frames = f"transform({seal}, seal -> filter(array({frame}), f -> {sealed}))[0]"
+    items = f"transform({frames}, f -> map_values(f.frame)[0])"
+    values = f"transform(filter({items}, items -> size(items) = 1 and items[0] is not null), items -> items[0])"
     return F.expr(f"get(transform({values}, parsed -> {result}), 0)")
 
 

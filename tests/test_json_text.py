@@ -56,6 +56,12 @@ def test_objects_and_arrays_are_recognised_as_by_a_strict_parser(spark):
         assert (is_object, length) == (isinstance(value, dict), len(value) if isinstance(value, list) else None), text
 
 
+def test_a_text_cannot_close_or_imitate_the_frame_around_it(spark):
+    endings = [',null],"x":[1', '],"x":[{}', ']},"frame":{"<":[{}', '],">":[]},"closed":true}', ",{}"]
+    texts = frame(spark, "text string", [('{"id":"a"}' + ending,) for ending in endings])
+    assert rows_of(texts.select(json_text.is_object("text"))) == [(False,)] * len(endings)
+
+
 def test_any_value_comes_back_as_compact_text_and_spoils_no_other(spark):
     chance = random.Random(2)
     values = [(random_value(chance), random_value(chance)) for _ in range(5_000)]
