@@ -62,14 +62,28 @@ def agent_permission_changes(spark: SparkSession, lake_dir: str, period: Period
 
 
 def agent_access_rights(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Who holds which right on each existing chat agent, by the newest readable state of its permissions."""
+    """Who holds which right on each existing chat agent now, and when that was last stated.
+
+    These are the rights in the newest readable state of its permissions, with all later grants and revocations
+    applied in order. Of a grant and a revocation at one instant, the revocation is the last.
+    """
+    changes = _agent_changes(Lake(spark, lake_dir))
     is_readable = _permission_entries("permissions_state").isNotNull()
-    state = F.max(F.when(is_readable, F.struct("changed_at", "permissions_state"))).alias("state")
-    agents = greatest_per_key(_agent_changes(Lake(spark, lake_dir)), ["agent_id"], ["changed_at", "deleted"], state)
-    existing = agents.where("not deleted").select(
-        "agent_id", whole_seconds("state.changed_at").alias("stated_at"), "state.permissions_state"
+    state = F.max(F.when(is_readable, F.struct("changed_at", F.col("permissions_state").alias("list")))).alias("state")
+    agents = greatest_per_key(changes, ["agent_id"], ["changed_at", "deleted"], state)
+    existing = agents.where("not deleted").select("agent_id", "state")
+    later = lookup(changes, existing, "agent_id", "inner").where("state is null or changed_at > state.changed_at")
+    directed = "stack(2, false, permissions_granted, true, permissions_revoked) as (revoked, list)"
+    lists = union_all(
+        [
+            existing.selectExpr("agent_id", "state.*", "false as revoked"),
+            later.selectExpr("agent_id", "changed_at", directed),
+        ]
     )
-    return _one_row_per_right(existing, "permissions_state").distinct()
+    mentions = _one_row_per_right(lists, "list")
+    rights = greatest_per_key(mentions, ["agent_id", "principal", "action"], ["changed_at", "revoked"])
+    stated_at = whole_seconds("changed_at").alias("stated_at")
+    return rights.where("not revoked").select("agent_id", stated_at, "principal", "action")
 
 
 def agent_space_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
