@@ -5,7 +5,16 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.cli.options import AS_OF, PERIOD, command, hours, instant, names, option, period_of
-from tallylake.jobs import adoption_sketches, audit_filter, audit_upkeep, extracts, log_load, state_tables
+from tallylake.jobs import (
+    adoption_sketches,
+    agent_versions,
+    audit_filter,
+    audit_upkeep,
+    extracts,
+    log_load,
+    purge,
+    state_tables,
+)
 from tallylake.operators.frames import count_by
 from tallylake.settings import AUDIT_TABLES, Settings
 from tallylake.sources.lake import Lake
@@ -20,7 +29,11 @@ STREAMS = {
     "rated-turns": chat.stream_rated_turns,
     "index": index_state.stream_index_state,
 }
-REFRESHES = {"extracts": extracts.dataset_extract_refresh, "sketches": adoption_sketches.approx_active_users}
+REFRESHES = {
+    "extracts": extracts.dataset_extract_refresh,
+    "sketches": adoption_sketches.approx_active_users,
+    "versions": agent_versions.agent_version_history,
+}
 UPSERTS = {
     "answers": (state_tables.chat_activity_upsert, "merge_action"),
     "documents": (state_tables.kb_document_state, "searchable"),
@@ -45,7 +58,7 @@ _REGION = option("--region", help="the region whose trail folders are read")
     option("--delivery-dir", metavar="DIR", help="the folder in which log files land"),
     option("--trail-dir", metavar="DIR", help="the folder in which trail files land"),
     option("--trail-prefix", help="the key prefix before the trail's standard layout"),
-    option("--copies-within-days", type=int, help="how far apart the times of a call's copies can be"),
+    option("--state-buckets", type=int, help="into how many parts a state table is hashed"),
 )
 def init(spark: SparkSession, args: Namespace) -> str:
     """Store the settings of a new lake."""
@@ -102,9 +115,15 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @command(_OTHER_TARGET)
+def purge_content(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the logs without the content that users wrote, keeping every row and all other values."""
+    return purge.sensitive_content_purge(spark, args.lake, args.target).orderBy("table_name", "day")
+
+
+@command(_OTHER_TARGET, *PERIOD)
 def merge_audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write an audit table that has each stored call and each call of the trail exactly once."""
-    return _tally(audit_upkeep.audit_merge(spark, args.lake, args.target), "origin")
+    return _tally(audit_upkeep.audit_merge(spark, args.lake, args.target, period_of(args)), "origin")
 
 
 @command(_OTHER_TARGET, *PERIOD)
@@ -115,7 +134,7 @@ def compact_audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command(option("table", choices=REFRESHES), _TARGET)
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rebuild the datasets' extracts, or the daily sketches of active users."""
+    """Rebuild the datasets' extracts, the daily sketches of active users, or the agents' history of versions."""
     return REFRESHES[args.table](spark, args.lake, _target(args))
 
 
@@ -156,6 +175,7 @@ COMMANDS = (
     compact_logs,
     audit_run,
     backfill,
+    purge_content,
     merge_audit,
     compact_audit,
     refresh,

@@ -13,6 +13,7 @@ AS_OF = REPORTING_PERIOD.end
 
 OVERVIEW_WEEK = Period(date(2025, 12, 1), date(2025, 12, 7))
 BILLING_MONTH = Period.month(2025, 12)
+TRAIL_CHECK_PERIOD = Period(date(2025, 12, 20), date(2026, 1, 9))
 FORECAST_HISTORY = Period(date(2025, 11, 10), date(2026, 1, 4))
 
 # Deliveries before this instant make the first build of an incrementally kept table.

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.times import utc_day
+from tallylake.functions.times import during, utc_day
 from tallylake.health.verdict import Verdict
-from tallylake.operators.audit_rows import calls_on_bus, storable, valid_calls_in_trail
+from tallylake.operators.audit_rows import calls_on_bus, storable
 from tallylake.operators.frames import count_by, union_all
 from tallylake.periods import Period
 from tallylake.sources.lake import Lake
-from tallylake.sources.trail import trail_records
+from tallylake.sources.trail import trail_calls
 
 
 def audit_single_source_check(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -41,15 +41,16 @@ def audit_write_amplification(spark: SparkSession, lake_dir: str, period: Period
     )
 
 
-def audit_gap_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+def audit_gap_check(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
     """Per day, the workspace's calls in the trail that never reached the audit table.
 
     A day with missing calls needs a backfill that reaches back to its ``first_missing_time``.
+    ``period`` narrows the check to the calls that were delivered on those days.
     """
     lake = Lake(spark, lake_dir)
     sightings = union_all(
         [
-            valid_calls_in_trail(trail_records(lake), lake.settings).select("event_id", "event_time"),
+            trail_calls(lake, period=period).select("event_id", "event_time"),
             lake.table("api_events").selectExpr("event_id", "true as stored"),
         ]
     )
@@ -65,16 +66,18 @@ def audit_gap_check(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
-def bus_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
+def bus_coverage(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
     """Per day, the share of the workspace's calls that the event bus sees. It misses every read.
 
     The two sources give a call unrelated ids, so their daily counts are compared, not the calls themselves.
+    ``period`` narrows both to what was delivered on those days.
     """
     lake = Lake(spark, lake_dir)
-    in_trail = valid_calls_in_trail(trail_records(lake), lake.settings)
-    on_bus = calls_on_bus(lake.table("bus_events"), lake.settings).where(
-        storable() & (F.col("aws_region") == lake.settings.region)
-    )
+    in_trail = trail_calls(lake, period=period)
+    envelopes = lake.table("bus_events")
+    if period:
+        envelopes = envelopes.where(during(F.col("delivered_at"), period))
+    on_bus = calls_on_bus(envelopes, lake.settings).where(storable() & (F.col("aws_region") == lake.settings.region))
     rows = union_all([in_trail.withColumn("on_bus", F.lit(False)), on_bus.withColumn("on_bus", F.lit(True))])
     calls = rows.groupBy(utc_day("event_time").alias("day"), "on_bus", "event_id").agg(
         F.expr("bool_or(is_read_only = 'Yes') as is_read")

@@ -1,24 +1,34 @@
-"""What the raw trail holds and how late it arrives: the facts that size a backfill and the lookback."""
+"""What the raw trail holds and how late it arrives: the facts that size a backfill and the lookback.
+
+A ``period`` picks the trail's day folders, which go by the date of delivery. None is all of them.
+"""
 
 import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake import defaults
 from tallylake.functions.times import iso_instant
 from tallylake.functions.usage import total
 from tallylake.jobs.audit_filter import BACKFILL_DAYS, backfill_start
-from tallylake.operators.audit_rows import valid_calls_in_trail
 from tallylake.operators.daily import daily_totals
 from tallylake.operators.frames import with_share
 from tallylake.operators.quantiles import exact_quantiles, value_counts
 from tallylake.periods import Period, as_utc
 from tallylake.scratch import materialise
 from tallylake.sources.lake import Lake
-from tallylake.sources.trail import folder_date, region_folder, trail_files, trail_records
+from tallylake.sources.trail import (
+    folder_date,
+    parse_bodies,
+    read_once,
+    region_folder,
+    trail_calls,
+    trail_files,
+    trail_records,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +50,7 @@ def trail_scan_preview(
     lake = Lake(spark, lake_dir).override(trail_prefix=prefix, account=account, region=region)
     period = Period(backfill_start(days, as_of), as_utc(as_of).date())
     parent = region_folder(lake.settings)
-    listing = trail_files(lake, period.first).listing
+    listing = trail_files(lake, period).listing
     if listing.isEmpty():
         logger.warning("No trail files since %s under %s: check prefix, account, region.", period.first, parent)
 
@@ -53,22 +63,61 @@ def trail_scan_preview(
     )
 
 
-def trail_service_mix(spark: SparkSession, lake_dir: str) -> DataFrame:
+def trail_period_check(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """``trail_file_check`` for the three weeks of the routine check."""
+    return trail_file_check(spark, lake_dir, defaults.TRAIL_CHECK_PERIOD)
+
+
+def trail_file_check(
+    spark: SparkSession,
+    lake_dir: str,
+    period: Period | None = None,
+    account: str | None = None,
+    region: str | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Per day folder: files, broken files, records, and the workspace's records, calls, invalid times and late ones.
+
+    A day without files has a row of zeros. The names of broken files are logged, and go to the quarantine
+    ``broken_trail_files`` of ``target``.
+    """
+    lake = Lake(spark, lake_dir).override(account=account, region=region)
+    bodies = trail_files(lake, period).bodies.withColumn("folder_date", folder_date())
+    needed = ["folder_date", "eventsource", "eventid", "eventtime", "delivered_at"]
+    rows = read_once(parse_bodies(bodies), needed, lake.output(target))
+
+    is_own = F.col("eventsource") == lake.settings.service
+    counts = {
+        "files": F.expr("count_if(coalesce(position, 1) = 1)"),
+        "broken_files": F.count_if(~F.col("is_whole")),
+        "records": F.count("position"),
+        "workspace_records": F.count_if(is_own),
+        "workspace_events": F.count_distinct(F.when(is_own, F.col("eventid"))),
+        "invalid_times": F.count_if(is_own & _lag_micros().isNull()),
+        "late_records": F.count_if(is_own & (_lag_micros() > LAG_BUDGET_SECONDS * _MICROS_PER_SECOND)),
+    }
+    days = rows.groupBy(F.col("folder_date").alias("day")).agg(*[count.alias(name) for name, count in counts.items()])
+    first, last = (period.first, period.last) if period else days.agg(F.min("day"), F.max("day")).first()
+    padded = daily_totals(days, Period(first, last), list(counts)) if first else days
+    return padded.withColumnRenamed("day", "folder_date")
+
+
+def trail_service_mix(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
     """Which services fill the raw trail, and the share of each."""
-    records = trail_records(Lake(spark, lake_dir))
+    records = trail_records(Lake(spark, lake_dir), ["eventsource", "eventid"], period)
     services = records.groupBy("eventsource").agg(
         F.count("*").alias("records"), F.count_distinct("eventid").alias("events")
     )
-    return with_share(services, "records")
+    return with_share(materialise(services), "records")
 
 
-def trail_delivery_lag(spark: SparkSession, lake_dir: str) -> DataFrame:
+def trail_delivery_lag(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
     """Exact median, 95th percentile and maximum of the time from a call to its delivery, per region.
 
     ``over_budget`` counts the records that took longer than the hour which the lookback allows for delivery.
     """
-    records = trail_records(Lake(spark, lake_dir))
-    lags = records.withColumn("lag", F.unix_micros("delivered_at") - F.unix_micros(iso_instant("eventtime")))
+    records = trail_records(Lake(spark, lake_dir), ["region", "eventtime", "delivered_at"], period)
+    lags = records.withColumn("lag", _lag_micros())
     counts = materialise(value_counts(lags, "region", "lag"))
     over_budget = F.col("value") > LAG_BUDGET_SECONDS * _MICROS_PER_SECOND
     totals = counts.groupBy("region").agg(
@@ -84,14 +133,15 @@ def trail_delivery_lag(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
-def lookback_loss(spark: SparkSession, lake_dir: str, lookback_hours: Sequence[int] = (2, 3, 6)) -> DataFrame:
+def lookback_loss(
+    spark: SparkSession, lake_dir: str, lookback_hours: Sequence[int] = (2, 3, 6), period: Period | None = None
+) -> DataFrame:
     """For each lookback, the calls that hourly runs would lose for good and the rows they would store.
 
     No run is replayed. A record is stored by every run from the first after its delivery to the last
     whose lookback reaches its time, and the number of those runs is a subtraction.
     """
-    lake = Lake(spark, lake_dir)
-    records = valid_calls_in_trail(trail_records(lake), lake.settings, "delivered_at")
+    records = trail_calls(Lake(spark, lake_dir), "delivered_at", period=period)
     first_run = f"(unix_micros(delivered_at) + {_MICROS_PER_HOUR - 1}) div {_MICROS_PER_HOUR}"
     timed = records.withColumn("hours_late", F.expr(f"{first_run} - unix_micros(event_time) div {_MICROS_PER_HOUR}"))
     copies = {hours: f"copies_{hours}" for hours in sorted(map(int, lookback_hours))}
@@ -108,3 +158,8 @@ def lookback_loss(spark: SparkSession, lake_dir: str, lookback_hours: Sequence[i
         for hours, column in copies.items()
     ]
     return events.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _lag_micros() -> Column:
+    """From a call to the delivery of its record; null if its time is invalid."""
+    return F.unix_micros("delivered_at") - F.unix_micros(iso_instant("eventtime"))

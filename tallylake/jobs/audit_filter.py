@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from tallylake import defaults
 from tallylake.datasets.api_audit import without_copies
-from tallylake.operators.audit_rows import CALL_SUMMARY, calls_in_trail, defect, storable
+from tallylake.functions.times import utc_day
+from tallylake.operators.audit_rows import CALL_FIELDS, CALL_SUMMARY, calls_in_trail, defect, storable
 from tallylake.operators.frames import persisted
-from tallylake.periods import as_utc
+from tallylake.periods import Period, as_utc
 from tallylake.schemas.api import AUDIT_COLUMNS
 from tallylake.sources.lake import Lake
-from tallylake.sources.trail import in_folders_since, parse_bodies, trail_files, unwrap
+from tallylake.sources.trail import in_day_folders, parse_bodies, read_once, trail_files
 
 logger = logging.getLogger(__name__)
 
@@ -116,7 +117,7 @@ def audit_backfill(
     as_of: datetime = defaults.AS_OF,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Append all calls in the day folders of the last ``days`` and return them. A dry run writes nothing.
+    """Append all calls in the day folders of the last ``days`` and return them. A dry run stores nothing.
 
     Calls are shaped as by a scheduled run. Repeating a backfill adds only copies, which readers drop.
     """
@@ -162,21 +163,20 @@ def _copy_trail(lake: Lake, output: Lake | None, first_day: date, window: _Windo
     lake.settings.require_trail()
     if lake.settings.trail_dir:
         return _copy_files(lake, output, first_day, window)
-    calls = _calls(lake, lake.table("trail_records").where(in_folders_since(first_day)), window)
+    calls = _calls(lake, lake.table("trail_records").where(in_day_folders(Period.since(first_day))), window)
     # A window's few rows are worth caching for the two writes. Whole days are cheaper to read again.
     with nullcontext() if window is None else persisted(calls):
         return _store(calls, output)
 
 
 def _copy_files(lake: Lake, output: Lake | None, first_day: date, window: _Window | None = None) -> DataFrame:
-    trail = trail_files(lake, first_day)
+    bodies = trail_files(lake, Period.since(first_day)).bodies
     if window:
-        # A file that landed before the window cannot hold a call that was made in it.
-        trail = trail.landed_between(window.start, window.end)
-    with persisted(parse_bodies(trail.bodies, lake.settings.service)) as parsed:
-        if output:
-            output.set_aside("broken_trail_files", trail.broken(parsed))
-        return _store(_calls(lake, unwrap(parsed), window), output)
+        # There is no lower bound on delivery: where clocks differ, a call can be dated after its file landed.
+        bodies = bodies.where(F.col("delivered_at") <= window.end)
+    parsed = parse_bodies(bodies, lake.settings.service)
+    records = read_once(parsed, [*CALL_FIELDS, "delivered_at"], output or lake.output(None))
+    return _store(_calls(lake, records, window), output)
 
 
 def _calls(lake: Lake, records: DataFrame, window: _Window | None) -> DataFrame:
@@ -194,6 +194,9 @@ def _store(calls: DataFrame, output: Lake | None) -> DataFrame:
     if output is None:
         return valid
     table = output.audit_table()
+    days = {day for (day,) in calls.select(F.when(storable(), utc_day("event_time"))).distinct().collect()}
     # The append comes last, so that a run which fails earlier is retried without storing more copies.
-    output.set_aside("invalid_calls", calls.where(~storable()).withColumn("reason", defect()))
-    return table.read(run=table.append(valid))
+    if None in days:
+        output.set_aside("invalid_calls", calls.where(~storable()).withColumn("reason", defect()))
+    days = sorted(days - {None})
+    return table.read(run=table.append(valid, days), days=days)

@@ -9,27 +9,29 @@ from pyspark.sql import functions as F
 
 from tallylake.datasets.api_audit import without_copies
 from tallylake.functions.times import utc_day
-from tallylake.operators.audit_rows import valid_calls_in_trail
 from tallylake.operators.frames import union_all
 from tallylake.operators.latest import first_copy
 from tallylake.periods import Period
 from tallylake.sources import files
 from tallylake.sources.audit_table import AuditTable
 from tallylake.sources.lake import Lake
-from tallylake.sources.trail import trail_records
+from tallylake.sources.trail import trail_calls
 
 
-def audit_merge(spark: SparkSession, lake_dir: str, target: str | None = None) -> DataFrame:
+def audit_merge(
+    spark: SparkSession, lake_dir: str, target: str | None = None, period: Period | None = None
+) -> DataFrame:
     """Bring a stalled audit table up to date from the trail, and return it with each call's ``origin``.
 
-    A stored call keeps its values, and a new one takes those of its first delivery.
+    A stored call keeps its values, and a new one takes those of its first delivery. ``period`` picks the
+    trail's day folders.
     """
     lake = Lake(spark, lake_dir)
     merged = _separate_table(lake, target)
     merged.insert_missing(without_copies(lake.table("api_events")))
     stored = merged.read()
 
-    deliveries = valid_calls_in_trail(trail_records(lake), lake.settings, "delivered_at")
+    deliveries = trail_calls(lake, "delivered_at", period=period, target=target)
     run = merged.insert_missing(first_copy(deliveries, "event_id", by="delivered_at"), stored)
     return union_all(
         calls.selectExpr("event_id", "event_time", "event_name", "actor", "error_code", f"'{origin}' as origin")

@@ -1,8 +1,8 @@
 """Load delivered JSON-lines files into typed tables."""
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +16,18 @@ from tallylake.operators.sizing import spread
 from tallylake.schemas.api import struct
 from tallylake.schemas.logs import CHAT, FEEDBACK, LogSchema
 from tallylake.schemas.tables import TABLE_SCHEMAS
+from tallylake.sources import files
 from tallylake.sources.bus_files import BUS_FOLDER, parse_envelopes, split_envelopes
-from tallylake.sources.deliveries import delivered_lines
+from tallylake.sources.deliveries import delivered_lines, in_folders
 from tallylake.sources.lake import Lake
 from tallylake.sources.log_files import classify_lines, read_log
-from tallylake.sources.table import Table
+from tallylake.sources.table import Batch, Table
 
 _LINE_ID = ("line_id", LongType())
 _PROVENANCE = struct(_LINE_ID, "object_key", ("event_date", DateType()))
 _BAD_LINE = struct(_LINE_ID, "object_key", "log_table", "outcome", "line", ("delivered_at", TimestampType()))
+# The folder in which Spark puts the rows whose day is null.
+_NO_DAY = "event_date=__HIVE_DEFAULT_PARTITION__"
 
 
 class LogLoader:
@@ -42,18 +45,21 @@ class LogLoader:
         schema = StructType([*log.table_schema(self.output.settings.include_sensitive), *_PROVENANCE])
         return self.output.store(log.name, schema, "event_date", rebalance=True)
 
-    def replace(self, lines: DataFrame) -> None:
-        """Make the lines the whole content of their logs, so that loading them again doubles nothing."""
+    def replace(self, lines_of: Callable[[LogSchema], DataFrame]) -> None:
+        """Make each log's lines its whole content, so that loading them again doubles nothing."""
         of_other_logs = self.quarantine.read().where(~self._of_own_logs())
-        with self._parsed(lines) as parsed:
-            self.quarantine.replace(union_all([_bad_lines(parsed), of_other_logs]))
-            self._fill_tables(parsed, Table.replace)
-
-    def append(self, lines: DataFrame, label: str) -> None:
-        """Add the lines to each table that has not yet taken the batch with this label."""
-        with self._parsed(spread(lines, "line_id")) as parsed:
-            self.quarantine.append(_bad_lines(parsed), label)
-            self._fill_tables(parsed, partial(Table.append, label=label))
+        staged = self._stage(self.logs, lines_of)
+        self.quarantine.replace(union_all([*starmap(self._bad_lines, staged), of_other_logs]))
+        self._publish(staged, "replace")
+
+    def append(self, lines: DataFrame, batch: Batch) -> None:
+        """Add a streaming batch to each table that has not taken it yet. The quarantine takes it first."""
+        if behind := [log for log in self.logs if not self.table(log).head().has(batch)]:
+            # A batch is of bounded size and mixes the logs, so its files are fetched once for all of them.
+            with persisted(spread(lines, "line_id")) as fetched:
+                staged = self._stage(behind, lambda log: fetched.where(in_folders([log.name])))
+            self.quarantine.append(union_all(starmap(self._bad_lines, staged)), batch)
+            self._publish(staged, "append", batch)
 
     def outcomes(self) -> DataFrame:
         """What became of every line, read back from the tables and the quarantine."""
@@ -77,26 +83,34 @@ class LogLoader:
     def _of_own_logs(self) -> Column:
         return F.col("log_table").isin(*self.output.settings.log_types)
 
-    def _parsed(self, lines: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Lines are parsed once. The quarantine's write fills the cache, which the tables' writes then share."""
-        return persisted(classify_lines(lines, self.logs, self.output.settings.include_sensitive))
+    def _stage(self, logs: list[LogSchema], lines_of: Callable[[LogSchema], DataFrame]) -> list[tuple[LogSchema, int]]:
+        """Parse and write each log's lines in one pass. Bad lines have no day, and so land in a folder of their own."""
+
+        def stage(log: LogSchema) -> tuple[LogSchema, int]:
+            rows = classify_lines(lines_of(log), log, self.output.settings.include_sensitive)
+            day = F.when(F.col("outcome").isNull(), event_day())
+            return log, self.table(log).stage(rows.withColumn("event_date", day))
 
-    def _fill_tables(self, parsed: DataFrame, write: Callable[[Table, DataFrame], object]) -> None:
-        def fill(log: LogSchema) -> None:
-            loaded = parsed.where(f"outcome = 'loaded' and log_table = '{log.name}'")
-            rows = loaded.selectExpr(f"{log.name}.*", "delivered_at", "line_id", "object_key")
-            write(self.table(log), rows.withColumn("event_date", event_day()))
+        return run_together(self.output.spark, [partial(stage, log) for log in logs])
 
-        run_together(self.output.spark, [partial(fill, log) for log in self.logs])
+    def _dayless(self, log: LogSchema, folder: int) -> list[str]:
+        return files.glob(self.output.spark, self.table(log).folder_path(folder), _NO_DAY)
 
+    def _bad_lines(self, log: LogSchema, folder: int) -> DataFrame:
+        rows = self.output.spark.read.schema(_BAD_LINE).parquet(*self._dayless(log, folder))
+        return rows.withColumn("log_table", F.lit(log.name))
 
-def _bad_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("outcome != 'loaded'").selectExpr(*_BAD_LINE.names)
+    def _publish(self, staged: list[tuple[LogSchema, int]], kind: str, batch: Batch | None = None) -> None:
+        """Once the quarantine has the bad lines, the copy that this load has just staged is removed."""
+        for log, folder in staged:
+            for bad_lines in self._dayless(log, folder):
+                files.remove_own_folder(self.output.spark, bad_lines)
+            self.table(log).publish(folder, kind, batch)
 
 
 def _load_deliveries(lake: Lake, target: str | None) -> LogLoader:
     loader = LogLoader(lake.output(target))
-    loader.replace(delivered_lines(lake, lake.settings.log_types))
+    loader.replace(lambda log: delivered_lines(lake, [log.name]))
     return loader
 
 

@@ -4,7 +4,7 @@ Their rows are combined by minimum and maximum only. The result therefore equals
 in whatever order deliveries come and however often one is merged.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,6 @@ from tallylake.operators.frames import union_all
 from tallylake.operators.latest import greatest_per_key
 from tallylake.periods import as_utc
 from tallylake.sources.lake import Lake
-from tallylake.sources.table import StateTable
 
 _DOCUMENT = ("knowledge_base_id", "document_id")
 _NEWEST_OUTCOME = ("synced_at", "sync_result", "document_status", "error_type")
@@ -41,7 +40,7 @@ def chat_activity_upsert(
         ANSWER, event_millis().alias("rated_at"), "feedback_type", "delivered_at"
     )
     facts = union_all([turns, ratings]).dropna(subset=ANSWER)
-    before, after = _merge(lake.output(target), "answers", facts, _combine_answers, delivered_since)
+    before, after = _merge(lake.output(target), "answers", facts, [ANSWER], _combine_answers, delivered_since)
 
     def shown(answers: DataFrame) -> DataFrame:
         logged = answers.where("event_time is not null")
@@ -70,7 +69,7 @@ def kb_document_state(
         .withColumn("last_available_at", F.when(document_available(), event_time()))
         .select(*_DOCUMENT, *_NEWEST_OUTCOME, "last_available_at", "delivered_at")
     )
-    _, documents = _merge(lake.output(target), "kb_documents", outcomes, _combine_documents, delivered_since)
+    _, documents = _merge(lake.output(target), "kb_documents", outcomes, _DOCUMENT, _combine_documents, delivered_since)
     return documents.select(
         *_DOCUMENT,
         "document_status",
@@ -93,7 +92,12 @@ def _combine_documents(outcomes: DataFrame) -> DataFrame:
 
 
 def _merge(
-    output: Lake, name: str, facts: DataFrame, combine: Callable[[DataFrame], DataFrame], since: datetime
+    output: Lake,
+    name: str,
+    facts: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    since: datetime,
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert the facts delivered from ``since`` on, and return the table before and after.
 
@@ -101,8 +105,8 @@ def _merge(
     """
     is_new = F.col("delivered_at") >= as_utc(since)
     new_facts = facts.where(is_new).drop("delivered_at")
-    state = StateTable(output.store(name, new_facts.schema), combine)
-    if not state.table.live_commits():
+    state = output.state(name, new_facts.schema, keys, combine)
+    if not state.is_built():
         state.upsert(facts.where(~is_new).drop("delivered_at"))
     before = state.read()
     state.upsert(new_facts)

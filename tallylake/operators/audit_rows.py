@@ -12,6 +12,12 @@ from tallylake.settings import Settings
 # The audit columns that say who did what, when, and with what result.
 CALL_SUMMARY = ("event_id", "event_time", "event_name", "actor", "error_code", "is_read_only", "operation_kind")
 
+# The fields of a trail record that go into an audit row.
+CALL_FIELDS = tuple(
+    "eventid eventtime eventsource eventname useridentity sourceipaddress useragent errorcode errormessage readonly "
+    "awsregion region".split()
+)
+
 
 def storable() -> Column:
     """Whether a call can go into the audit table, which is kept by time and read by id."""
@@ -23,21 +29,25 @@ def defect() -> Column:
     return F.expr("case when event_time is null then 'invalid time' when event_id is null then 'no id' end")
 
 
-def calls_in_trail(records: DataFrame, settings: Settings, *carried: str) -> DataFrame:
-    """The workspace's calls among trail records, as audit rows with the ``carried`` columns beside them.
+def is_workspace_record(settings: Settings) -> Column:
+    """Every path from the trail into the audit table leads through this filter."""
+    return (F.col("eventsource") == settings.service) & (F.col("region") == settings.region)
 
-    Every path into the audit table leads through this filter. ``event_time`` is null where the record's
-    time is invalid.
-    """
-    own = records.where((F.col("eventsource") == settings.service) & (F.col("region") == settings.region))
-    columns = _audit_columns(
+
+def trail_call_columns() -> list[Column]:
+    """A trail record as an audit row. ``event_time`` is null where the record's time is invalid."""
+    return _audit_columns(
         call="",
         event_id=F.col("eventid"),
         event_time=iso_instant("eventtime"),
         is_read_only=yes_no(F.expr("lower(readonly) = 'true'")),
         aws_region=F.col("awsregion"),
     )
-    return own.select(*columns, *carried)
+
+
+def calls_in_trail(records: DataFrame, settings: Settings, *carried: str) -> DataFrame:
+    """The workspace's calls among trail records, as audit rows with the ``carried`` columns beside them."""
+    return records.where(is_workspace_record(settings)).select(*trail_call_columns(), *carried)
 
 
 def valid_calls_in_trail(records: DataFrame, settings: Settings, *carried: str) -> DataFrame:

@@ -22,6 +22,11 @@ class Period:
     def ending(cls, last: date, days: int) -> Period:
         return cls(last - timedelta(days=days - 1), last)
 
+    @classmethod
+    def since(cls, first: date) -> Period:
+        """That day and every later one."""
+        return cls(first, date.max - timedelta(days=1))
+
     @classmethod
     def month(cls, year: int, month: int) -> Period:
         return cls(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))

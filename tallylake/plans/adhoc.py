@@ -61,6 +61,7 @@ NAMED_QUERIES: dict[str, Callable[..., DataFrame]] = {
         agents.agent_space_groups,
         dlp.dlp_decisions,
         dlp.dlp_setting_changes,
+        dlp.dlp_uninspected_files,
         answer_quality.unhelpful_answer_model,
         forecast.agent_hours_forecast,
         api_anomalies.unusual_api_activity,
@@ -79,6 +80,7 @@ NAMED_QUERIES: dict[str, Callable[..., DataFrame]] = {
         audit.audit_write_amplification,
         audit.audit_gap_check,
         audit.bus_coverage,
+        trail.trail_file_check,
         trail.trail_service_mix,
         trail.trail_delivery_lag,
         trail.lookback_loss,

@@ -7,12 +7,11 @@ from tallylake.datasets.api_audit import audit_calls
 from tallylake.functions.calls import NO_ERROR, call_failed, named_like_read
 from tallylake.functions.labels import first_filled
 from tallylake.functions.times import utc_day
-from tallylake.operators.audit_rows import valid_calls_in_trail
 from tallylake.operators.frames import count_by, most_frequent, with_share
 from tallylake.operators.latest import first_copy
 from tallylake.periods import Period
 from tallylake.sources.lake import Lake
-from tallylake.sources.trail import trail_records
+from tallylake.sources.trail import trail_calls
 
 
 def api_changes(spark: SparkSession, lake_dir: str, period: Period | None = None, top: int = 50) -> DataFrame:
@@ -56,13 +55,13 @@ def read_change_mix(spark: SparkSession, lake_dir: str, period: Period | None =
     return with_share(count_by(calls, "is_read_only", "operation_kind", name="calls"), "calls")
 
 
-def asset_access(spark: SparkSession, lake_dir: str) -> DataFrame:
+def asset_access(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
     """Who looked at or changed which asset. It reads the raw trail, as only that names the resources.
 
     A call counts as it was first delivered, and once for each asset however often it lists it.
+    ``period`` picks the trail's day folders.
     """
-    lake = Lake(spark, lake_dir)
-    deliveries = valid_calls_in_trail(trail_records(lake), lake.settings, "errorcode", "resources", "delivered_at")
+    deliveries = trail_calls(Lake(spark, lake_dir), "errorcode", "resources", "delivered_at", period=period)
     facts = deliveries.selectExpr(
         "*", "resources.arn as assets", "is_read_only = 'Yes' as is_read", "errorcode != '' as failed"
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import json_text
-from tallylake.functions.times import event_time
+from tallylake.functions.times import event_millis, event_time, whole_seconds
+from tallylake.operators.as_of import as_of_join
 from tallylake.periods import Period
 from tallylake.sources.lake import Lake
 
@@ -33,3 +34,30 @@ def dlp_setting_changes(spark: SparkSession, lake_dir: str, period: Period | Non
         F.explode(json_text.members("changes", "struct<old string, new string>")).alias("field", "change"),
     )
     return fields.selectExpr("*", "change.old as old_value", "change.new as new_value").drop("change")
+
+
+def dlp_uninspected_files(spark: SparkSession, lake_dir: str, period: Period | None = None) -> DataFrame:
+    """Each file that could not be inspected, with the setting then in force, to find those let through unchecked.
+
+    That setting is the newest change at or before the failure, even from before ``period``; of changes at one
+    instant a deletion is the last. Its columns are null if there is none. File names are never read.
+    """
+    lake = Lake(spark, lake_dir)
+    shown = ["user_arn", "dlp_setting_id", "failure_type", "policy_action", "file_size"]
+    failures = lake.table("dlp_logs", period).where("event_type = 'DLP_INSPECTION_FAILED'")
+    changes = (
+        lake.table("dlp_logs")
+        .where("event_type in ('DLP_SETTING_CREATED', 'DLP_SETTING_UPDATED', 'DLP_SETTING_DELETED')")
+        .withColumns({"millis": event_millis(), "deleted": F.col("event_type") == "DLP_SETTING_DELETED"})
+        .select("dlp_setting_id", "millis", "deleted", "event_type", "status", "provider_outage_mode")
+    )
+    timed = failures.select("request_id", event_millis().alias("millis"), *shown)
+    return as_of_join(timed, changes, "dlp_setting_id", "millis").select(
+        "request_id",
+        whole_seconds("millis").alias("event_time"),
+        *shown,
+        F.col("in_force.event_type").alias("setting_event"),
+        F.col("in_force.status").alias("setting_status"),
+        "in_force.provider_outage_mode",
+        whole_seconds("in_force.millis").alias("setting_time"),
+    )

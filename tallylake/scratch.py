@@ -9,9 +9,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.operators.frames import configured
+from tallylake.sources import files
+
 Store = Callable[[DataFrame], DataFrame]
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -36,19 +39,14 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     try:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
     finally:
-        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+        files.remove_own_folder(spark, folder)
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     """The shuffles that led to a written table are never read again, so Spark is told to free their disk."""
     spark = rows.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with configured(spark, _DROP_SHUFFLE_FILES):
         rows.write.parquet(folder)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -25,8 +25,8 @@ class Settings:
         trail_dir: the folder in which trail files land; if unset, the ``trail_files`` and
             ``trail_records`` tables are read.
         trail_prefix: the key prefix that the trail puts before its standard layout.
-        copies_within_days: how far apart the times of two records with one id can be. If set, the audit
-            stream looks for a call's id only in the day folders within that reach, not in the whole table.
+        state_buckets: into how many parts a new state table is hashed. An upsert rewrites the parts that it
+            touches, so choose about one for each GB that the table will hold.
     """
 
     log_types: tuple[str, ...] = LOG_TYPES
@@ -40,7 +40,7 @@ class Settings:
     delivery_dir: str | None = None
     trail_dir: str | None = None
     trail_prefix: str = ""
-    copies_within_days: int | None = None
+    state_buckets: int = 8
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "log_types", tuple(log.name for log in log_schemas(self.log_types)))
@@ -50,8 +50,8 @@ class Settings:
             )
         if not isinstance(self.include_sensitive, bool):
             raise ValueError(f"include_sensitive must be true or false, not {self.include_sensitive!r}.")
-        if self.copies_within_days is not None and self.copies_within_days < 0:
-            raise ValueError(f"copies_within_days cannot be negative: {self.copies_within_days}.")
+        if self.state_buckets < 1:
+            raise ValueError(f"state_buckets must be positive, not {self.state_buckets}.")
         if not self.tables:
             raise ValueError("These settings collect nothing: choose a log type or an audit source.")
 

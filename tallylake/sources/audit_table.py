@@ -2,56 +2,67 @@
 
 import secrets
 import uuid
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructType, TimestampType
 
 from tallylake.functions.times import utc_day
+from tallylake.operators.latest import first_copy
 from tallylake.periods import Period
 from tallylake.schemas.api import AUDIT_COLUMNS, AUDIT_ROW
 from tallylake.sources import files
+from tallylake.sources.table import Batch
 
-_STORED_ROW = StructType([*AUDIT_ROW, StructField("event_date", DateType())])
+# Only the rows that a stream stored have a time of delivery.
+_STORED_ROW = StructType([*AUDIT_ROW]).add("delivered_at", TimestampType()).add("event_date", DateType())
 
 
 class AuditTable:
     """The audit table at ``path``, opened for writing. It has one writer at a time.
 
-    A folder that holds anything but Parquet in day folders is refused.
+    A folder that holds anything but Parquet in day folders is refused. Where a method takes ``days``, it lists
+    only those days' folders, so its cost does not grow with the table's history. None is all days.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        files.require_format(spark, path, ".parquet")
+        if files.is_file(spark, path):
+            raise ValueError(f"{path} is a single file; nothing can be added to it.")
         if files.glob(spark, path, "[!_.]*.parquet"):
             raise ValueError(f"{path} is not kept by day, so nothing can be added: compact it to a new target first.")
+        if foreign := [entry for entry in files.glob(spark, path, "[!_.]*") if "/event_date=" not in entry]:
+            raise ValueError(f"{path} may hold only .parquet files in day folders, but holds {foreign[0]}.")
         self.spark = spark
         self.path = path
 
-    def read(self, run: str | None = None, period: Period | None = None) -> DataFrame:
+    def read(
+        self, run: str | None = None, period: Period | None = None, days: Sequence[date] | None = None
+    ) -> DataFrame:
         """The stored rows, copies included; or only those that one ``run`` appended, or those of a ``period``."""
-        reader = self.spark.read.schema(_STORED_ROW).option("pathGlobFilter", f"{run or ''}*")
-        stored = reader.parquet(self.path) if files.exists(self.spark, self.path) else reader.parquet()
+        stored = self._stored(run, days)
         if period:
             stored = stored.where(stored["event_date"].between(period.first, period.last))
-        return stored.drop("event_date")
+        return stored.select(*AUDIT_COLUMNS)
 
-    def append(self, calls: DataFrame) -> str:
-        """Store the calls in few files per day, and return the name of the run, with which those files start.
+    def first_deliveries(self) -> DataFrame:
+        """Each call once, as it was first delivered."""
+        return first_copy(self._stored(), "event_id", by="delivered_at").select(*AUDIT_COLUMNS)
 
-        A very busy day is split among several tasks.
-        """
+    def append(self, calls: DataFrame, days: Sequence[date] | None = None) -> str:
+        """Store the calls, which are of those ``days``. Return the name of the run, with which its files start."""
         run = f"run-{uuid.uuid4().hex}"
-        by_day = calls.selectExpr(*AUDIT_COLUMNS).withColumn("event_date", utc_day("event_time"))
-        (
-            by_day.hint("rebalance", "event_date")
-            .write.partitionBy("event_date")
-            .option("mapreduce.output.basename", run)
-            # Without a staging folder of its own, this write would also publish what a killed one left.
-            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            .parquet(self.path, mode="append", compression="snappy")
-        )
+        self._write(calls.select(*AUDIT_COLUMNS), run, days)
         return run
 
+    def append_batch(self, calls: DataFrame, batch: Batch) -> None:
+        """Store a stream's calls, given once each. A replay adds only those that its first attempt did not."""
+        run = f"batch-{batch.stream}-{batch.number:09d}"
+        if days := [day for (day,) in calls.select(utc_day("event_time")).distinct().collect()]:
+            if (begun := self._stored(run, days)).inputFiles():
+                calls = calls.join(begun.select("event_id"), "event_id", "left_anti")
+            self._write(calls.select(*AUDIT_COLUMNS, "delivered_at"), run, days)
+
     def insert_missing(self, calls: DataFrame, stored: DataFrame | None = None) -> str:
         """Append those of the calls, given once each, whose id is not stored yet; return the name of the run.
 
@@ -62,3 +73,27 @@ class AuditTable:
         if files.exists(self.spark, self.path):
             calls = calls.join(known.distinct(), "event_id", "left_anti")
         return self.append(calls)
+
+    def _folders(self, days: Sequence[date] | None) -> list[str]:
+        if not files.exists(self.spark, self.path):
+            return []
+        wanted = [self.path] if days is None else [f"{self.path}/event_date={day}" for day in days]
+        return [folder for folder in wanted if files.exists(self.spark, folder)]
+
+    def _stored(self, run: str | None = None, days: Sequence[date] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(_STORED_ROW).option("pathGlobFilter", f"{run or ''}*")
+        folders = self._folders(days)
+        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
+
+    def _write(self, calls: DataFrame, run: str, days: Sequence[date] | None) -> None:
+        """Each day gets few files, and a very busy one is split among several tasks."""
+        files.require_format(self.spark, self._folders(days), ".parquet")
+        (
+            calls.withColumn("event_date", utc_day("event_time"))
+            .hint("rebalance", "event_date")
+            .write.partitionBy("event_date")
+            .option("mapreduce.output.basename", run)
+            # Without a staging folder of its own, this write would also publish what a killed one left.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+            .parquet(self.path, mode="append", compression="snappy")
+        )

@@ -15,6 +15,8 @@ from tallylake.operators.sizing import spread
 from tallylake.sources import files
 from tallylake.sources.lake import Lake
 
+_LINE_BREAK = r"\r\n?|\n"
+
 
 class Parsed(NamedTuple):
     """What a reader made of its lines, and the lines that it could make nothing of."""
@@ -52,11 +54,13 @@ def lines_of_files(
 ) -> DataFrame:
     """Read plain or compressed files at any depth, whatever the layout of their subfolders.
 
-    Lines in a file have no number, so ``line_id`` is a hash of the file's name and the line's text.
+    ``line_id`` is a hash of the file's name and the line's number, so equal lines differ in it and a retried task
+    gives the same. To be numbered a file is read whole; delivery services keep theirs to a few MB.
     """
-    lines = reader.option("recursiveFileLookup", True).text(paths)
-    return lines.select(
+    texts = reader.text(paths, wholetext=True, recursiveFileLookup=True).select(
         files.object_key(spark, root).alias("object_key"),
-        F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
-    ).selectExpr("xxhash64(object_key, line) as line_id", "*")
+        F.regexp_replace("value", rf"\A\uFEFF|({_LINE_BREAK})\z", "").alias("content"),
+    )
+    lines = texts.select("*", F.posexplode(F.split("content", _LINE_BREAK)).alias("number", "line"))
+    return lines.selectExpr("xxhash64(object_key, number) as line_id", "object_key", "line", "delivered_at")

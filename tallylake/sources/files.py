@@ -1,13 +1,15 @@
 """File system access through Hadoop, so that every path may be local, on HDFS or in an object store."""
 
 import re
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,11 +40,6 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _open(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _open(spark, path)
@@ -54,26 +51,41 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file that must not exist yet."""
+    """Write a small file that must not exist yet. It appears whole, since it is written under a hidden name."""
     file_system, location = _open(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"{path} exists already.")
-    stream = file_system.create(location, False)
+    _, draft = _open(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"{path} could not be created.")
 
 
-def require_format(spark: SparkSession, folder: str, suffix: str) -> None:
-    """Refuse a folder with a data file of another kind: one such file makes a whole table unreadable."""
-    if not exists(spark, folder):
-        return
-    if is_file(spark, folder):
-        raise ValueError(f"{folder} is a single file; nothing can be added to it.")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    if foreign := listing.select("path").where(~F.col("path").endswith(suffix)).first():
-        raise ValueError(f"{folder} may hold only {suffix} files, but holds {foreign.path}.")
+def create_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _open(spark, path)
+    file_system.mkdirs(location)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself in this run. No other may be passed."""
+    file_system, location = _open(spark, path)
+    if not file_system.delete(location, True) and file_system.exists(location):
+        raise OSError(f"{path} could not be removed.")
+
+
+def require_format(spark: SparkSession, folders: Iterable[str], suffix: str) -> None:
+    """Refuse folders with a data file of another kind: one such file makes a whole table unreadable."""
+    present = [folder for folder in folders if exists(spark, folder)]
+    if single := next((folder for folder in present if is_file(spark, folder)), None):
+        raise ValueError(f"{single} is a single file; nothing can be added to it.")
+    if present:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+        if foreign := listing.select("path").where(~F.col("path").endswith(suffix)).first():
+            raise ValueError(f"The table may hold only {suffix} files, but holds {foreign.path}.")
 
 
 def object_key(spark: SparkSession, root: str) -> Column:

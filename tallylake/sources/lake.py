@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +17,7 @@ from tallylake.schemas.tables import TABLE_SCHEMAS
 from tallylake.settings import Settings
 from tallylake.sources import files
 from tallylake.sources.audit_table import AuditTable
-from tallylake.sources.table import Quarantine, Table, read_parquet
+from tallylake.sources.table import Batch, Quarantine, StateTable, Table, read_parquet
 
 
 class Lake:
@@ -101,13 +103,19 @@ class Lake:
         """A table of this lake, to be written to."""
         return Table(self.spark, self.path(name), schema, partition_by, rebalance)
 
+    def state(
+        self, name: str, schema: StructType, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> StateTable:
+        """A table of this lake with one row per key, to be upserted into."""
+        return StateTable(self.store(name, schema), keys, combine, self.settings.state_buckets)
+
     def quarantine(self, name: str, schema: StructType) -> Quarantine:
         """A table of input that was set aside. It is never made queryable by name."""
         # Bad rows are rare, so without rebalancing every task would write a tiny file.
         return Quarantine(self.spark, self.path(f"quarantine/{name}"), schema, rebalance=True)
 
-    def set_aside(self, name: str, rows: DataFrame, label: str | None = None) -> None:
-        self.quarantine(name, rows.schema).append(rows, label)
+    def set_aside(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
+        self.quarantine(name, rows.schema).append(rows, batch)
 
     def audit_table(self) -> AuditTable:
         return AuditTable(self.spark, self.path("api_events"))

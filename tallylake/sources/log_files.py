@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions import json_text
-from tallylake.schemas.logs import ACCOUNT_KEYS, CHAT, TYPE_KEYS, Kind, LogField, LogSchema
+from tallylake.schemas.logs import ACCOUNT_KEYS, CHAT, LOG_SCHEMAS, TYPE_KEYS, Kind, LogField, LogSchema
 from tallylake.sources.deliveries import Parsed, delivered_lines, folder
 from tallylake.sources.lake import Lake
 
@@ -31,7 +31,7 @@ def read_log(lines: DataFrame, log: LogSchema, include_sensitive: bool = False)
     return Parsed(
         rows=parsed.where("record is not null").select("line_id", "record.*"),
         skipped=parsed.where("record is null").select(
-            "line_id", "object_key", _shown_line([log], include_sensitive).alias("line")
+            "line_id", "object_key", _shown_line(include_sensitive).alias("line")
         ),
     )
 
@@ -46,29 +46,24 @@ def chat_log_read(spark: SparkSession, lake_dir: str) -> DataFrame:
     return rows
 
 
-def classify_lines(lines: DataFrame, logs: Sequence[LogSchema], include_sensitive: bool) -> DataFrame:
-    """Parse the lines of several logs in one pass, each with its own log's schema, and decide their ``outcome``.
+def classify_lines(lines: DataFrame, log: LogSchema, include_sensitive: bool) -> DataFrame:
+    """One row for each of a log's lines, with its typed fields and where it came from.
 
-    A line is ``malformed`` unless it is one JSON object, and ``incomplete`` unless it says where and when
-    it happened. Its typed fields are in the struct column that is named after its log. Only a line that is
-    not ``loaded`` keeps its text.
+    A line is ``malformed`` unless it is one JSON object, and ``incomplete`` unless it says where and when it
+    happened. Only such a line has an ``outcome`` and keeps its text.
     """
-    records = {
-        log.name: F.when(
-            F.expr(f"log_table = '{log.name}'"), _record(log.visible_fields(include_sensitive), _ATTRIBUTION_KEYS)
-        )
-        for log in logs
-    }
-    is_object = " or ".join(f"{name} is not null" for name in records)
-    is_complete = " or ".join(
-        f"{name}.resource_arn is not null and {name}.event_timestamp is not null" for name in records
+    record = json_text.once(_record(log.visible_fields(include_sensitive), _ATTRIBUTION_KEYS))
+    outcome = F.expr(
+        "case when record is null then 'malformed'"
+        " when record.resource_arn is null or record.event_timestamp is null then 'incomplete' end"
     )
-    outcome = f"case when {is_complete} then 'loaded' when {is_object} then 'incomplete' else 'malformed' end"
-    return (
-        lines.withColumn("log_table", folder())
-        .withColumns(records)
-        .withColumn("outcome", F.expr(outcome))
-        .withColumn("line", F.when(F.expr("outcome != 'loaded'"), _shown_line(logs, include_sensitive)))
+    return lines.withColumn("record", record).select(
+        "record.*",
+        "delivered_at",
+        "line_id",
+        "object_key",
+        outcome.alias("outcome"),
+        F.when(outcome.isNotNull(), _shown_line(include_sensitive)).alias("line"),
     )
 
 
@@ -98,7 +93,7 @@ def _first_string(field: LogField) -> str:
     return f"coalesce({', '.join(strings)})"
 
 
-def _shown_line(logs: Sequence[LogSchema], include_sensitive: bool) -> Column:
-    """A bad line as it may be kept: without the opt-in, the values of sensitive keys are blanked out."""
-    withheld = [] if include_sensitive else [column for log in logs for column in log.sensitive_columns]
-    return json_text.mask_values("line", withheld) if withheld else F.col("line")
+def _shown_line(include_sensitive: bool) -> Column:
+    """A bad line as it may be kept: without the opt-in, the values of any log's sensitive keys are blanked out."""
+    withheld = [column for log in LOG_SCHEMAS.values() for column in log.sensitive_columns]
+    return F.col("line") if include_sensitive else json_text.mask_values("line", withheld)

@@ -1,51 +1,71 @@
 """Parquet tables whose writes take effect whole or not at all.
 
-Each write goes to a new subfolder and counts once Spark has left its ``_SUCCESS`` marker there. So a job
-that stops midway changes nothing, a reader is never pulled out from under, and nothing is ever deleted.
-A table has one writer at a time.
+Each write goes to a new numbered folder, and counts once a small entry in ``_log`` names it. So a job that
+stops midway changes nothing, a reader is never pulled out from under, and no stored row is ever deleted. The
+newest entry describes the whole table, so neither a write nor a read goes through its history. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-import re
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.sources import files
 
 logger = logging.getLogger(__name__)
 
-_COMMIT_FOLDER = re.compile(r"/commit=(\d+)-(append|replace|compact)-[^/]+$")
 
-# The commits that bring new rows. A compaction only rewrites those that a stream has already seen.
-NEW_ROWS_GLOB = "commit=*-{append,replace}-*"
+class Batch(NamedTuple):
+    """A streaming batch. It is the same if the batch is replayed."""
 
-
-class Commit(NamedTuple):
+    stream: str
     number: int
-    kind: str
-    folder: str
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A log entry: a write of some ``kind`` to a ``folder``, and the table after it.
+
+    The table's rows are in the folders from ``base`` on, less the ``abandoned`` ones of failed writes. Those of
+    a state table are instead in the folder that ``buckets`` names for each bucket, 0 standing for none.
+    ``batches`` has each stream's last batch.
+    """
+
+    version: int = 0
+    kind: str = "append"
+    folder: int = 0
+    base: int = 1
+    abandoned: Sequence[int] = ()
+    buckets: Sequence[int] = ()
+    batches: dict[str, int] = field(default_factory=dict)
+    was_replaced: bool = False
 
     @classmethod
-    def at(cls, folder: str) -> Commit:
-        if not (name := _COMMIT_FOLDER.search(folder)):
-            raise ValueError(f"{folder} was not written as part of this table.")
-        return cls(int(name[1]), name[2], folder)
+    def from_json(cls, text: str) -> Commit:
+        return cls(**json.loads(text))
+
+    @property
+    def live_folders(self) -> list[int]:
+        return sorted(set(self.buckets or range(self.base, self.folder + 1)) - {0, *self.abandoned})
+
+    def has(self, batch: Batch | None) -> bool:
+        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``, which is empty until its first write.
 
-    A write with a ``label`` is skipped if that label was committed before, which makes it safe to replay
-    a streaming batch. ``rebalance`` spends a shuffle to give each folder few files, and to split a very
-    large folder among tasks.
+    A write for a ``batch`` that the table already has is skipped, which makes it safe to replay one.
+    ``rebalance`` spends a shuffle to give each folder few files, and to split a very large folder among tasks.
     """
 
     spark: SparkSession
@@ -54,102 +74,132 @@ class Table:
     partition_by: tuple[str, ...] = ()
     rebalance: bool = False
 
-    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The table as it is now, or only some of its commits. Later writes do not change the result."""
-        folders = [commit.folder for commit in (self.live_commits() if commits is None else commits)]
-        reader = self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.path).parquet(*folders).drop("commit") if folders else reader.parquet()
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/_log"
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Commit:
-        return self._commit(rows, "append", label)
+    def folder_path(self, folder: int) -> str:
+        return f"{self.path}/commit={folder:09d}"
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> Commit:
-        return self._commit(rows, "replace", label)
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.log_path)
 
-    def compact(self) -> None:
-        """Rewrite the small commits that a stream leaves as a single one."""
-        if len(commits := self.live_commits()) > 1:
-            self._commit(self.read(commits), "compact", None)
+    def head(self) -> Commit:
+        """The newest entry. Versions have no gaps, so it is found by doubling and halving instead of listing."""
+        version, step = 0, 1
+        while files.exists(self.spark, self._entry_path(version + step)):
+            version, step = version + step, step * 2
+        while step := step // 2:
+            version += step * files.exists(self.spark, self._entry_path(version + step))
+        return Commit.from_json(files.read_text(self.spark, self._entry_path(version))) if version else Commit()
+
+    def read(self, folders: Iterable[int] | None = None) -> DataFrame:
+        """The table as it is now, or only some of its folders. Later writes do not change the result."""
+        paths = [self.folder_path(folder) for folder in (self.head().live_folders if folders is None else folders)]
+        reader = self.spark.read.schema(self.schema)
+        return reader.option("basePath", self.path).parquet(*paths).drop("commit") if paths else reader.parquet()
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        if not self.head().has(batch):
+            self.publish(self.stage(rows), "append", batch)
 
-    def commits(self, label: str = "*") -> list[Commit]:
-        """The writes that were completed, oldest first."""
-        markers = files.glob(self.spark, self.path, f"commit=*-{label}/_SUCCESS")
-        return [Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+    def replace(self, rows: DataFrame) -> None:
+        self.publish(self.stage(rows), "replace")
 
-    def live_commits(self) -> list[Commit]:
-        """The last write of the whole table and the appends after it."""
-        commits = self.commits()
-        start = max((commit.number for commit in commits if commit.kind != "append"), default=0)
-        return [commit for commit in commits if commit.number >= start]
+    def compact(self) -> None:
+        """Rewrite the small folders that a stream leaves as a single one."""
+        if len(folders := self.head().live_folders) > 1:
+            self.publish(replace(self, rebalance=True).stage(self.read(folders)), "compact")
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs, and that an operator may remove."""
-        start = min((commit.number for commit in self.live_commits()), default=0)
-        return [attempt.folder for attempt in self._attempts() if attempt.number < start]
-
-    def _attempts(self) -> list[Commit]:
-        return [Commit.at(folder) for folder in files.glob(self.spark, self.path, "[!_.]*")]
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> Commit:
-        if label and (earlier := self.commits(label)):
-            return earlier[0]
-        if files.is_file(self.spark, self.path):
-            raise ValueError(f"{self.path} is a single file; nothing can be added to it.")
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
-        commit = Commit(number, kind, f"{self.path}/commit={number:09d}-{kind}-{label or uuid.uuid4().hex}")
-        self._write(rows, commit)
-        return commit
-
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        if self.rebalance or commit.kind == "compact":
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.partitionBy(*self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(commit.folder)
+        """Folders that no new reader needs. An operator may remove them once every stream has caught up."""
+        head = self.head()
+        present = {int(path.rpartition("=")[2]): path for path in files.glob(self.spark, self.path, "commit=*")}
+        return [present[folder] for folder in sorted(set(present) - set(head.live_folders)) if folder < head.folder]
+
+    def stage(self, rows: DataFrame) -> int:
+        """Write the rows to the next free folder, where no reader sees them yet, and return its number."""
+        if not self.exists():
+            if files.is_file(self.spark, self.path):
+                raise ValueError(f"{self.path} is a single file; nothing can be added to it.")
+            if foreign := files.glob(self.spark, self.path, "[!_.]*"):
+                raise ValueError(f"{foreign[0]} was not written as part of this table.")
+            files.create_folder(self.spark, self.log_path)
+        folder = self.head().folder + 1
+        while files.exists(self.spark, self.folder_path(folder)):
+            folder += 1
+        balanced = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+        balanced.write.partitionBy(*self.partition_by).parquet(self.folder_path(folder))
+        return folder
+
+    def publish(self, folder: int, kind: str, batch: Batch | None = None, buckets: Sequence[int] = ()) -> None:
+        """Make a staged folder count: beside the table's rows if ``kind`` is append, else in their place."""
+        head, adds = self.head(), kind == "append"
+        commit = Commit(
+            version=head.version + 1,
+            kind=kind,
+            folder=folder,
+            base=head.base if adds else folder,
+            abandoned=[*head.abandoned, *range(head.folder + 1, folder)] if adds else (),
+            buckets=buckets,
+            batches=head.batches | dict([batch] if batch else []),
+            was_replaced=head.was_replaced or kind == "replace",
+        )
+        files.create_text(self.spark, self._entry_path(commit.version), json.dumps(asdict(commit)))
+
+    def _entry_path(self, version: int) -> str:
+        return f"{self.log_path}/{version:09d}.json"
 
 
 class Quarantine(Table):
     """A table for bad input, which is neither a reason to fail nor to be lost. Each write warns of its rows."""
 
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        super()._write(rows, commit)
-        if count := self.read([commit]).count():
-            logger.warning("%d rows set aside in %s", count, commit.folder)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        if not rows.isEmpty():
+            super().append(rows, batch)
+
+    def stage(self, rows: DataFrame) -> int:
+        folder = super().stage(rows)
+        if count := self.read([folder]).count():
+            logger.warning("%d rows set aside in %s", count, self.folder_path(folder))
+        return folder
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a ``Table``, or plain Parquet that something else wrote. An absent path is an error."""
-    if files.glob(spark, path, "commit=*"):
-        return Table(spark, path, schema).read()
-    return spark.read.schema(schema).parquet(path)
+    table = Table(spark, path, schema)
+    return table.read() if table.exists() else spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
 class StateTable:
-    """A table with one row per key, which ``combine`` makes out of any number of rows for that key.
+    """A table that stores one row per key, which ``combine`` makes out of any number of rows for that key.
 
-    A small table is rewritten on each upsert. For a large one that would cost far more than the batch,
-    so only the batch's own keys are written and readers combine them with the rest, until
-    ``max_pending`` such writes have gathered and are folded in together.
+    Keys are hashed into buckets, and an upsert rewrites just those that its rows fall into. The first upsert
+    fixes the number of ``buckets``.
     """
 
     table: Table
+    keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
-    rewrite_below_bytes: int = 1 << 30
-    max_pending: int = 24
-
-    def read(self) -> DataFrame:
-        commits = self.table.live_commits()
-        rows = self.table.read(commits)
-        return self.combine(rows) if len(commits) > 1 else rows
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        commits = self.table.live_commits()
-        if not commits:
-            self.table.replace(self.combine(rows), label)
-        elif len(commits) <= self.max_pending and self._is_large(commits[0]):
-            self.table.append(self.combine(rows), label)
-        else:
-            self.table.replace(self.combine(self.table.read(commits).unionByName(rows)), label)
-
-    def _is_large(self, commit: Commit) -> bool:
-        return files.size_in_bytes(self.table.spark, commit.folder) >= self.rewrite_below_bytes
+    buckets: int
+
+    def is_built(self) -> bool:
+        return bool(self.table.head().buckets)
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        holders = self.table.head().buckets
+        filled = [bucket for bucket in (range(len(holders)) if buckets is None else buckets) if holders[bucket]]
+        paths = [f"{self.table.folder_path(holders[bucket])}/bucket={bucket}" for bucket in filled]
+        return self.table.spark.read.schema(self.table.schema).parquet(*paths)
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        if (head := self.table.head()).has(batch):
+            return
+        holders = head.buckets or [0] * self.buckets
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(len(holders))).alias("bucket")
+        touched = {row.bucket for row in rows.select(bucket).distinct().collect()}
+        merged = self.combine(rows.unionByName(self.read(touched)) if head.buckets else rows)
+        folder = replace(self.table, partition_by=("bucket",), rebalance=True).stage(merged.select("*", bucket))
+        holders = [folder if number in touched else holder for number, holder in enumerate(holders)]
+        self.table.publish(folder, "upsert", batch, holders)

@@ -1,29 +1,49 @@
 """The raw API trail: gzip files of ``{"Records": [...]}``, in one folder per account, region and day.
 
-A trail holds the calls of every service, so it is only ever read and never made queryable by name.
+A trail holds the calls of every service, so it is only ever read and never made queryable by name. A file is
+fetched as bytes and unzipped afterwards. So a fault of the storage fails the task, which Spark retries, while
+a damaged file becomes a row that says so. Every reader reports those.
 """
 
 from __future__ import annotations
 
+import gzip
+import logging
+import zlib
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallylake.functions import json_text
+from tallylake.operators.audit_rows import CALL_FIELDS, valid_calls_in_trail
 from tallylake.operators.sizing import spread
+from tallylake.periods import Period
 from tallylake.schemas.api import TRAIL_RECORD, TRAIL_RECORD_JSON, sql_type
+from tallylake.scratch import materialise
 from tallylake.settings import Settings
 from tallylake.sources import files
 from tallylake.sources.lake import Lake
+from tallylake.sources.table import Batch
+
+logger = logging.getLogger(__name__)
+
+# As an account or a region, this stands for all of them.
+ANY = "*"
 
 # The trail's standard layout. Digest files have another third piece, and so never match it.
 _REGION_FOLDER = "AWSLogs/{account}/CloudTrail/{region}/"
 _DAY_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 _KEY_PIECES = {"account": 2, "region": 4, "year": 5, "month": 6, "day": 7}
 
+_STORED_FILE = "path string, modificationTime timestamp, length long, content binary"
+# The log names so many broken files. The quarantine has them all.
+_NAMED_IN_LOG = 100
+
 
 def region_folder(settings: Settings) -> str:
     """The key under which the day folders of the configured account and region lie."""
@@ -34,10 +54,16 @@ def folder_date() -> Column:
     return F.expr("try_cast(concat(year, '-', month, '-', day) as date)")
 
 
-def in_folders_since(first_day: date) -> Column:
-    """Whether a record's folder is of that day or later, in a form that prunes partitions and row groups."""
-    year, month, day = first_day.isoformat().split("-")
-    return F.expr(f"year > '{year}' or year = '{year}' and (month > '{month}' or month = '{month}' and day >= '{day}')")
+def in_day_folders(period: Period) -> Column:
+    """Whether a record's folder is of one of those days, in a form that prunes partitions and row groups."""
+
+    def beyond(edge: date, sign: str) -> Column:
+        year, month, day = (f"'{piece}'" for piece in edge.isoformat().split("-"))
+        return F.expr(
+            f"year {sign} {year} or year = {year} and (month {sign} {month} or month = {month} and day {sign}= {day})"
+        )
+
+    return beyond(period.first, ">") & beyond(period.last, "<")
 
 
 @dataclass(frozen=True)
@@ -45,42 +71,24 @@ class TrailFiles:
     """Some files of a trail. Both frames have each file's key, account, region, year, month, day and delivery.
 
     Attributes:
-        listing: every file with its stored size in ``bytes``.
-        bodies: every file that could be unzipped, with its ``body``.
+        listing: every file with its stored size in ``bytes``. No file is opened for it.
+        bodies: every file with its ``body``, which is null if it cannot be unzipped.
     """
 
     listing: DataFrame
     bodies: DataFrame
 
-    def landed_between(self, first: datetime, last: datetime) -> TrailFiles:
-        """Only the files that were delivered in that time. The others are not even opened."""
-        landed = F.col("delivered_at").between(first, last)
-        return TrailFiles(self.listing.where(landed), self.bodies.where(landed))
 
-    def broken(self, parsed: DataFrame | None = None) -> DataFrame:
-        """The keys of the files that have no records array.
-
-        Without the result of ``parse_bodies`` to go by, this makes a pass of its own that decodes no field.
-        """
-        if parsed is None:
-            readable = self.bodies.where(json_text.objects("body", "struct<>", under="Records").isNotNull())
-        else:
-            readable = parsed.where("is_whole")
-        return self.listing.select("object_key").join(readable.select("object_key"), "object_key", "left_anti")
-
-
-def trail_file_read(spark: SparkSession, lake_dir: str, target: str | None = None) -> DataFrame:
+def trail_file_read(
+    spark: SparkSession, lake_dir: str, target: str | None = None, period: Period | None = None
+) -> DataFrame:
     """The main fields of every account's, region's and service's records, for a look beyond the workspace.
 
-    Digest files are skipped. Nothing is stored but the names of broken files, in the quarantine table
-    ``broken_trail_files`` of ``target``.
+    Digest files are skipped. The names of broken files go to the quarantine ``broken_trail_files`` of ``target``.
     """
-    lake = Lake(spark, lake_dir)
-    trail = trail_files(lake)
-    lake.output(target).set_aside("broken_trail_files", trail.broken())
-    return unwrap(parse_bodies(trail.bodies.withColumn("folder_date", folder_date()))).selectExpr(
-        "object_key",
-        "position",
+    lake = Lake(spark, lake_dir).override(account=ANY, region=ANY)
+    bodies = trail_files(lake, period).bodies.withColumn("folder_date", folder_date())
+    shown = [
         "account",
         "region",
         "folder_date",
@@ -93,36 +101,61 @@ def trail_file_read(spark: SparkSession, lake_dir: str, target: str | None = Non
         "useridentity.sessioncontext.sessionissuer.username as issuer",
         "get(resources, 0).arn as first_resource_arn",
         "readonly",
-    )
+    ]
+    return only_records(read_once(parse_bodies(bodies), shown, lake.output(target)))
 
 
-def trail_files(lake: Lake, first_day: date | None = None) -> TrailFiles:
-    """The files in the lake's ``trail_dir``, or else in their archive, the ``trail_files`` table.
+def trail_files(lake: Lake, period: Period | None = None) -> TrailFiles:
+    """The files of the configured account and region, in the day folders of ``period`` or in all.
 
-    With ``first_day``, only the configured account's and region's folders from that day on are read.
-    Without it, those of all accounts, regions and days are.
+    They come from the lake's ``trail_dir``, or else from their archive, the ``trail_files`` table.
     """
     location = lake.settings.trail_dir or lake.path("trail_files")
     if not files.exists(lake.spark, location):
         raise FileNotFoundError(f"The trail cannot be read: {location} does not exist.")
-    return (_from_folders if lake.settings.trail_dir else _from_archive)(lake, first_day)
+    return (_from_folders if lake.settings.trail_dir else _from_archive)(lake, period)
+
 
+def trail_records(
+    lake: Lake, columns: Sequence[str], period: Period | None = None, target: str | None = None, own: bool = False
+) -> DataFrame:
+    """Some columns of the account's records, from the lake's ``trail_dir`` or else its ``trail_records`` table.
 
-def trail_records(lake: Lake) -> DataFrame:
-    """All records of the configured account, from the lake's ``trail_dir`` or else its ``trail_records`` table."""
+    ``period`` picks day folders. With ``own``, records of other regions and services may be left out. The names
+    of broken files are logged, and go to the quarantine ``broken_trail_files`` of ``target``.
+    """
     if lake.settings.trail_dir is None:
-        return lake.table("trail_records")
-    return unwrap(parse_bodies(trail_files(lake).bodies.where(F.col("account") == lake.settings.account)))
+        records = lake.table("trail_records")
+        return (records.where(in_day_folders(period)) if period else records).select(*columns)
+    bodies = trail_files(lake if own else lake.override(region=ANY), period).bodies
+    parsed = parse_bodies(bodies, lake.settings.service if own else None)
+    return only_records(read_once(parsed, columns, lake.output(target))).select(*columns)
+
+
+def trail_calls(lake: Lake, *carried: str, period: Period | None = None, target: str | None = None) -> DataFrame:
+    """Each delivery of one of the workspace's valid calls, as an audit row with the ``carried`` record columns."""
+    records = trail_records(lake, list(dict.fromkeys([*CALL_FIELDS, *carried])), period, target, own=True)
+    return valid_calls_in_trail(records, lake.settings, *carried)
+
+
+def read_once(parsed: DataFrame, columns: Sequence[str], output: Lake) -> DataFrame:
+    """Keep some columns of ``unwrap`` in a working table, so that records and broken files come of one pass."""
+    rows = materialise(unwrap(parsed).selectExpr("object_key", "is_whole", "position", *columns))
+    report_broken_files(rows, output)
+    return rows
+
+
+def report_broken_files(rows: DataFrame, output: Lake, batch: Batch | None = None) -> None:
+    broken = rows.where("not is_whole").select("object_key")
+    if names := [row.object_key for row in broken.orderBy("object_key").limit(_NAMED_IN_LOG).collect()]:
+        logger.warning("Broken trail files, whose records are left out: %s", ", ".join(names))
+        output.set_aside("broken_trail_files", broken, batch)
 
 
 def read_bodies(lake: Lake, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """One row for each file below the paths, which lie in the lake's ``trail_dir``."""
-    texts = reader.text(paths, wholetext=True, recursiveFileLookup=True).select(
-        files.object_key(lake.spark, lake.settings.trail_dir).alias("object_key"),
-        F.expr("value as body"),
-        F.expr("_metadata.file_modification_time as delivered_at"),
-    )
-    return _with_key_pieces(texts, lake.settings)
+    stored = _stored_files(lake, reader, paths)
+    return stored.withColumn("body", _unzipped("content", F.col("object_key").endswith(".gz"))).drop("content", "bytes")
 
 
 def parse_bodies(bodies: DataFrame, service: str | None = None) -> DataFrame:
@@ -138,12 +171,41 @@ def parse_bodies(bodies: DataFrame, service: str | None = None) -> DataFrame:
 
 
 def unwrap(parsed: DataFrame) -> DataFrame:
-    """One row per record of the parsed files, with its file's columns and its ``position`` from 1."""
-    file_columns = [column for column in parsed.columns if column not in ("records", "is_whole")]
-    records = parsed.selectExpr(*file_columns, "posexplode(records) as (offset, record)")
+    """One row per record, with its file's columns and its ``position`` from 1. A file without any has one of nulls."""
+    file_columns = [column for column in parsed.columns if column != "records"]
+    records = parsed.selectExpr(*file_columns, "posexplode_outer(records) as (offset, record)")
     return records.selectExpr("record.*", *file_columns, "offset + 1 as position")
 
 
+def only_records(unwrapped: DataFrame) -> DataFrame:
+    return unwrapped.where("position is not null").drop("is_whole")
+
+
+def _unzipped(content: str, is_zipped: Column) -> Column:
+    """Spark SQL has no function that unzips. These are nested, so that they travel to the executors by value."""
+
+    def text_of(data: bytes, zipped: bool) -> str | None:
+        try:
+            return (gzip.decompress(data) if zipped else data).decode(errors="replace")
+        except (gzip.BadGzipFile, EOFError, zlib.error):
+            return None
+
+    def texts_of(contents: pa.Array, zipped: pa.Array) -> pa.Array:
+        return pa.array(map(text_of, contents.to_pylist(), zipped.to_pylist()), pa.string())
+
+    return F.arrow_udf(texts_of, "string")(content, is_zipped)
+
+
+def _stored_files(lake: Lake, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    stored = reader.load(paths, format="binaryFile", schema=_STORED_FILE, recursiveFileLookup=True).select(
+        files.object_key(lake.spark, lake.settings.trail_dir).alias("object_key"),
+        F.expr("length as bytes"),
+        F.expr("modificationTime as delivered_at"),
+        "content",
+    )
+    return _with_key_pieces(stored, lake.settings)
+
+
 def _prefix(settings: Settings) -> str:
     prefix = settings.trail_prefix.strip("/")
     return f"{prefix}/" if prefix else ""
@@ -157,32 +219,34 @@ def _with_key_pieces(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.withColumns({name: _key_piece(settings, number) for name, number in _KEY_PIECES.items()})
 
 
-def _from_folders(lake: Lake, first_day: date | None) -> TrailFiles:
-    """Spark finds no partitions in folders that are not named key=value, so the days are picked here."""
-    spark, root = lake.spark, lake.settings.trail_dir
-    scope = lake.settings if first_day else lake.settings.override(account="*", region="*")
-    since = f"{first_day:%Y/%m/%d}" if first_day else "0000/00/00"
-    present = files.glob(spark, root, region_folder(scope) + _DAY_FOLDER_GLOB)
-    folders = [folder for folder in present if folder[-len(since) :] >= since]
-
-    listing = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True).select(
-        files.object_key(spark, root).alias("object_key"),
-        F.expr("length as bytes"),
-        F.expr("modificationTime as delivered_at"),
-    )
-    bodies = read_bodies(lake, spark.read.option("ignoreCorruptFiles", True), folders)
-    return TrailFiles(_with_key_pieces(listing, lake.settings), bodies)
+def _day_folder(day: date) -> str:
+    return day.isoformat().replace("-", "/")
 
 
-def _from_archive(lake: Lake, first_day: date | None) -> TrailFiles:
-    key = F.col("object_key")
-    if first_day:
-        folder = region_folder(lake.settings)
-        in_day_folder = F.substring(key, len(folder) + 1, len("yyyy/mm/dd/")).rlike(r"\d{4}/\d\d/\d\d/")
-        wanted = key.startswith(folder) & (key >= f"{folder}{first_day:%Y/%m/%d}") & in_day_folder
+def _from_folders(lake: Lake, period: Period | None) -> TrailFiles:
+    """Spark finds no partitions in folders that are not named key=value, so the days are picked here."""
+    folders = files.glob(lake.spark, lake.settings.trail_dir, region_folder(lake.settings) + _DAY_FOLDER_GLOB)
+    if period:
+        first, last = _day_folder(period.first), _day_folder(period.last)
+        folders = [folder for folder in folders if first <= folder[-len(first) :] <= last]
+    listing = _stored_files(lake, lake.spark.read, folders).drop("content")
+    return TrailFiles(listing, read_bodies(lake, lake.spark.read, folders))
+
+
+def _from_archive(lake: Lake, period: Period | None) -> TrailFiles:
+    settings, key = lake.settings, F.col("object_key")
+    archived = _with_key_pieces(lake.table("trail_files"), settings)
+    if ANY in (settings.account, settings.region):
+        conditions = [_key_piece(settings, 3) == _REGION_FOLDER.split("/")[2]]
+        scope = {"account": settings.account, "region": settings.region}
+        conditions += [F.col(name) == wanted for name, wanted in scope.items() if wanted != ANY]
+        conditions += [in_day_folders(period)] if period else []
     else:
-        wanted = _key_piece(lake.settings, 3) == _REGION_FOLDER.split("/")[2]
-    archived = lake.table("trail_files").where(wanted)
-    listing = archived.selectExpr("object_key", "octet_length(body) as bytes", "delivered_at")
-    bodies = spread(archived, "object_key")
-    return TrailFiles(_with_key_pieces(listing, lake.settings), _with_key_pieces(bodies, lake.settings))
+        # The days of one folder are a range of keys, by which Parquet skips row groups.
+        folder = region_folder(settings)
+        conditions = [key.startswith(folder), F.substring(key, len(folder) + 1, 11).rlike(r"\d{4}/\d\d/\d\d/")]
+        if period:
+            conditions += [key >= folder + _day_folder(period.first), key < f"{folder}{_day_folder(period.last)}0"]
+    for condition in conditions:
+        archived = archived.where(condition)
+    return TrailFiles(archived.withColumn("bytes", F.octet_length("body")).drop("body"), spread(archived, "object_key"))

@@ -5,21 +5,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.times import utc_day
-from tallylake.operators.audit_rows import CALL_SUMMARY, calls_in_trail, defect, workspace_envelopes
+from tallylake.operators import audit_rows
 from tallylake.operators.frames import persisted
-from tallylake.operators.joins import possible_partners
-from tallylake.operators.latest import first_copy
-from tallylake.periods import Period
 from tallylake.sources import files
 from tallylake.sources.bus_files import BUS_FOLDER, in_source_spelling, read_envelopes
 from tallylake.sources.lake import Lake
-from tallylake.sources.trail import parse_bodies, unwrap
+from tallylake.sources.table import Batch
+from tallylake.sources.trail import parse_bodies, report_broken_files, unwrap
 from tallylake.streaming import runner
 from tallylake.streaming.runner import CATCH_UP, Pace
 
 MAX_DELAY = timedelta(hours=3)
 
+# The state has an entry per call, so it lies on the executors' disks, and a batch saves only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_audit_filter(
     spark: SparkSession,
@@ -30,40 +35,29 @@ def stream_audit_filter(
 ) -> DataFrame:
     """Store each of the workspace's calls once as the trail delivers it, and return the stored calls.
 
-    A record is late by its own delivery time, not by a watermark, whose verdict would depend on where the
-    batches are cut. Late and invalid records go to the quarantine table ``invalid_calls``. The audit
-    table itself remembers which calls were seen, so there is no state that could disagree with it. Each
-    batch reads its ids: all of them, or with the setting ``copies_within_days`` only a few days'.
+    Spark's keyed state holds the first delivery of each id, so no batch reads the table's history. A later
+    delivery is dropped. Should an earlier one turn up afterwards, it is appended and supersedes the stored one.
+    So neither the order of the files nor the size of the batches changes the result.
+
+    For the same reason a record is late by its own delivery time and not by a watermark. Late and invalid
+    records go to the quarantine ``invalid_calls``, and the names of broken files to ``broken_trail_files``.
     """
     lake = Lake(spark, lake_dir)
     lake.settings.require_trail()
     output = lake.output(target)
     audit_table = output.audit_table()
 
-    def screened(records: DataFrame) -> DataFrame:
-        late = F.when(F.col("delivered_at") - F.col("event_time") > F.lit(max_delay), "late")
-        calls = calls_in_trail(records, lake.settings, "eventtime", "delivered_at")
-        return calls.withColumn("reason", F.coalesce(defect(), late))
+    def store(news: DataFrame, batch: Batch) -> None:
+        with persisted(news):
+            audit_table.append_batch(news.where("reason is null"), batch)
+            rejected = news.where("reason is not null and is_whole").drop("is_whole")
+            output.set_aside("invalid_calls", rejected, batch)
+            if lake.settings.trail_dir:
+                report_broken_files(news, output, batch)
 
-    def store_calls(batch: DataFrame, label: str) -> None:
-        with persisted(batch):
-            in_time = batch.where("reason is null")
-            in_reach = audit_table.read(period=_days_around(in_time, lake.settings.copies_within_days))
-            stored = possible_partners(in_reach, in_time, "event_id")
-            audit_table.insert_missing(first_copy(in_time, "event_id", by="delivered_at"), stored)
-            output.set_aside("invalid_calls", batch.where("reason is not null"), label)
-
-    def store_files(batch: DataFrame, label: str) -> None:
-        with persisted(parse_bodies(batch, lake.settings.service)) as parsed:
-            store_calls(screened(unwrap(parsed)), label)
-            output.set_aside("broken_trail_files", parsed.where("not is_whole").select("object_key"), label)
-
-    if lake.settings.trail_dir:
-        writer = runner.labelled_batches(runner.trail_file_stream(lake, pace), store_files)
-    else:
-        writer = runner.labelled_batches(screened(runner.table_stream(lake, "trail_records", pace)), store_calls)
-    runner.run(writer, output, "audit_filter", pace)
-    return audit_table.read().select(*CALL_SUMMARY)
+    news = _first_deliveries(_screened_records(lake, pace, max_delay))
+    runner.run(runner.in_batches(news, store).outputMode("update"), output, "audit_filter", pace, _STATE_ON_DISK)
+    return audit_table.first_deliveries().select(*audit_rows.CALL_SUMMARY)
 
 
 def stream_bus_delivery(
@@ -77,9 +71,9 @@ def stream_bus_delivery(
         raise ValueError(f"JSON files in {folder} would make the Parquet audit table unreadable.")
     if lake.settings.delivery_dir and files.is_within(spark, folder, f"{lake.settings.delivery_dir}/{BUS_FOLDER}"):
         raise ValueError(f"The stream would read the files that it writes to {folder}: give another target.")
-    files.require_format(spark, folder, ".json.gz")
+    files.require_format(spark, [folder], ".json.gz")
 
-    envelopes = workspace_envelopes(runner.envelope_stream(lake, pace), lake.settings)
+    envelopes = audit_rows.workspace_envelopes(runner.envelope_stream(lake, pace), lake.settings)
     writer = in_source_spelling(envelopes).writeStream.format("json").options(path=folder, compression="gzip")
     runner.run(writer, output, "bus_delivery", pace)
     landed, _ = read_envelopes(spark.read.text(folder).toDF("line"))
@@ -93,9 +87,28 @@ def stream_bus_delivery(
     )
 
 
-def _days_around(calls: DataFrame, reach_days: int | None) -> Period | None:
-    """The days on which an earlier copy of one of the calls can be stored; None is any day."""
-    if reach_days is None:
-        return None
-    first, last = calls.agg(F.min(utc_day("event_time")), F.max(utc_day("event_time"))).first()
-    return Period(first - timedelta(days=reach_days), last + timedelta(days=reach_days)) if first else None
+def _screened_records(lake: Lake, pace: Pace, max_delay: timedelta) -> DataFrame:
+    """The workspace's calls and the broken files, each with the ``reason``, if any, not to store it."""
+    if lake.settings.trail_dir:
+        records = unwrap(parse_bodies(runner.trail_file_stream(lake, pace), lake.settings.service))
+    else:
+        unfiled = {"object_key": F.lit(None).cast("string"), "is_whole": F.lit(True)}
+        records = runner.table_stream(lake, "trail_records", pace).withColumns(unfiled)
+    wanted = records.where(audit_rows.is_workspace_record(lake.settings) | ~F.col("is_whole"))
+    calls = wanted.select(*audit_rows.trail_call_columns(), "eventtime", "delivered_at", "object_key", "is_whole")
+    delay = F.unix_micros("delivered_at") - F.unix_micros("event_time")
+    late = F.when(delay > max_delay // timedelta(microseconds=1), "late")
+    return calls.withColumn("reason", F.coalesce(audit_rows.defect(), late))
+
+
+def _first_deliveries(calls: DataFrame) -> DataFrame:
+    """In each batch, the calls whose earliest delivery so far is in that batch, and each rejected record once.
+
+    A stream's current time is that of its batch, also when the batch is replayed.
+    """
+    rejection = F.expr("if(reason is null, null, xxhash64(reason, delivered_at, eventtime, object_key))")
+    stamped = calls.withColumns({"call": F.struct("*"), "seen_at": F.current_timestamp()})
+    ids = stamped.groupBy("event_id", rejection.alias("rejection")).agg(
+        F.min(F.struct("delivered_at", "seen_at", "call")).alias("first"), F.max("seen_at").alias("last_seen_at")
+    )
+    return ids.where("first.seen_at = last_seen_at").select("first.call.*")

@@ -7,17 +7,23 @@ from tallylake.datasets.chat import ANSWER
 from tallylake.functions.sketches import distinct_sketch
 from tallylake.functions.times import event_day, event_time
 from tallylake.functions.usage import turn_failed
-from tallylake.operators.frames import union_all
+from tallylake.operators.frames import persisted, union_all
 from tallylake.operators.joins import FILE_POSITION, match, possible_partners
 from tallylake.sources.lake import Lake
-from tallylake.sources.table import Commit
+from tallylake.sources.table import Batch, Table
 from tallylake.streaming import runner
 from tallylake.streaming.runner import CATCH_UP, Pace
 
 # A rating belongs to a turn if they are at most this far apart.
 REACH_SECONDS = 7 * 86_400
-# A year of daily sketches is about 6 MB, whatever the size of the log.
-_DAY_STATE_PARTITIONS = 4
+# Each batch opens the table of arrivals, so its folders are merged once they are this many.
+MAX_ARRIVAL_FOLDERS = 288
+
+_DAY_FIGURES = "day date, turns long, failures long, user_sketch binary, users long"
+_ARRIVALS = {
+    "chat_logs": lambda turns: _arrivals(turns, True, "agent_id", "status_code"),
+    "feedback_logs": lambda ratings: _arrivals(ratings, False, "feedback_type", "feedback_reason"),
+}
 
 
 def stream_daily_adoption(
@@ -25,24 +31,32 @@ def stream_daily_adoption(
 ) -> DataFrame:
     """Keep turns, failures and estimated distinct users per day in the ``adoption_by_day`` table.
 
-    There is no watermark, so a row counts however late it comes. The state is one small sketch per day.
+    There is no watermark, so a row counts however late it comes. The table is all the state there is: two
+    counts and one small sketch per day, to which each batch adds its own.
     """
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
-    days = (
-        runner.table_stream(lake, "chat_logs", pace)
-        .groupBy(event_day().alias("day"))
-        .agg(
+    table = output.store("adoption_by_day", _DAY_FIGURES)
+
+    def add_turns(turns: DataFrame, batch: Batch) -> None:
+        if table.head().has(batch):
+            return
+        own = turns.groupBy("day").agg(
             F.count("*").alias("turns"),
-            F.count_if(turn_failed()).alias("failures"),
-            F.hll_sketch_estimate(distinct_sketch(F.col("user_arn"))).alias("users"),
+            F.count_if("failed").alias("failures"),
+            distinct_sketch(F.col("user_arn")).alias("user_sketch"),
         )
-    )
-    table = output.store("adoption_by_day", days.schema)
-    # A replayed batch is written again, not skipped, because computing it is what saves the state.
-    writer = days.writeStream.outputMode("complete").foreachBatch(lambda figures, _: table.replace(figures))
-    runner.run(writer, output, "daily_adoption", pace, state_partitions=_DAY_STATE_PARTITIONS)
-    return table.read()
+        days = union_all([own, table.read()]).groupBy("day")
+        sums = days.agg(
+            F.sum("turns").alias("turns"),
+            F.sum("failures").alias("failures"),
+            F.hll_union_agg("user_sketch").alias("user_sketch"),
+        )
+        table.publish(table.stage(sums.withColumn("users", F.hll_sketch_estimate("user_sketch"))), "replace", batch)
+
+    turns = {"chat_logs": lambda rows: rows.select(event_day().alias("day"), turn_failed().alias("failed"), "user_arn")}
+    runner.follow(lake, turns, add_turns, output, "daily_adoption", pace)
+    return table.read().drop("user_sketch")
 
 
 def stream_rated_turns(
@@ -55,38 +69,39 @@ def stream_rated_turns(
     """
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
-    arrivals = _arrivals(*[runner.table_stream(lake, log, pace) for log in ("chat_logs", "feedback_logs")])
-    seen = output.store("rated_turns_seen", arrivals.schema, "week")
-
-    def arrived_in(commits: list[Commit]) -> DataFrame:
-        return seen.read(commits).withColumn("position", F.expr(FILE_POSITION))
-
-    feed = output.store("rated_turns", _pairs(arrived_in([]), arrived_in([])).schema)
-
-    def match_batch(batch: DataFrame, label: str) -> None:
-        own = seen.append(batch, label)
-        new = arrived_in([own])
-        if before := [commit for commit in seen.live_commits() if commit.number < own.number]:
-            earlier = possible_partners(_in_reach_of(new, arrived_in(before)), new, ANSWER)
-            feed.append(union_all([_pairs(new, union_all([earlier, new])), _pairs(earlier, new)]), label)
-        else:
-            feed.append(_pairs(new, new), label)
-
-    runner.run(runner.labelled_batches(arrivals, match_batch), output, "rated_turns", pace)
+    seen = output.store("rated_turns_seen", runner.schema_after(lake, _ARRIVALS), "week")
+    feed = output.store("rated_turns", _pairs(seen.read([]), seen.read([])).schema)
+
+    def match_batch(new: DataFrame, batch: Batch) -> None:
+        # The feed goes first, so a replayed batch that still has to be matched is not yet among those seen.
+        with persisted(new):
+            feed.append(_new_pairs(new, seen), batch)
+            seen.append(new, batch)
+        if len(seen.head().live_folders) >= MAX_ARRIVAL_FOLDERS:
+            seen.compact()
+
+    runner.follow(lake, _ARRIVALS, match_batch, output, "rated_turns", pace)
     return feed.read()
 
 
-def _arrivals(turns: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Both logs as one stream, with only the columns that the feed shows."""
-    shared = [ANSWER, event_time().alias("event_time")]
-    both = union_all(
-        [
-            turns.select(*shared, F.lit(True).alias("is_turn"), "agent_id", "status_code"),
-            ratings.select(*shared, F.lit(False).alias("is_turn"), "feedback_type", "feedback_reason"),
-        ]
+def _arrivals(rows: DataFrame, is_turn: bool, *shown: str) -> DataFrame:
+    """The rows of either log with only the columns that the feed shows, and a ``position`` to salt by."""
+    timed = rows.select(
+        ANSWER,
+        event_time().alias("event_time"),
+        F.lit(is_turn).alias("is_turn"),
+        F.expr(f"xxhash64({FILE_POSITION}) as position"),
+        *shown,
     )
-    week = F.expr(f"int(unix_seconds(event_time) div {REACH_SECONDS})")
-    return both.dropna(subset=ANSWER).withColumn("week", week)
+    return timed.dropna(subset=ANSWER).withColumn("week", F.expr(f"int(unix_seconds(event_time) div {REACH_SECONDS})"))
+
+
+def _new_pairs(new: DataFrame, seen: Table) -> DataFrame:
+    """The pairs of which at least one side has just arrived."""
+    if not seen.head().version:
+        return _pairs(new, new)
+    earlier = possible_partners(_in_reach_of(new, seen.read()), new, ANSWER)
+    return union_all([_pairs(new, union_all([earlier, new])), _pairs(earlier, new)])
 
 
 def _in_reach_of(batch: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from tallylake.datasets.index_storage import size_reports
 from tallylake.functions.times import whole_seconds
 from tallylake.operators.latest import greatest_per_key
 from tallylake.sources.lake import Lake
-from tallylake.sources.table import StateTable
 from tallylake.streaming import runner
 from tallylake.streaming.runner import CATCH_UP, Pace
 
@@ -20,9 +19,9 @@ def stream_index_state(
     """Upsert size reports into the ``index_sources`` table, where a late one never replaces a newer one."""
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
-    reports = size_reports(runner.table_stream(lake, "index_usage_logs", pace)).select("source_arn", *_KEPT)
-    sources = StateTable(output.store("index_sources", reports.schema), _newest_per_source)
-    runner.run(runner.labelled_batches(reports, sources.upsert), output, "index_state", pace)
+    reports = {"index_usage_logs": lambda rows: size_reports(rows).select("source_arn", *_KEPT)}
+    sources = output.state("index_sources", runner.schema_after(lake, reports), ["source_arn"], _newest_per_source)
+    runner.follow(lake, reports, sources.upsert, output, "index_state", pace)
     current = sources.read().withColumn("event_time", whole_seconds("reported_at"))
     return current.select("source_arn", "source_name", "bytes_consumed", "document_count", "event_time")
 

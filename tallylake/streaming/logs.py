@@ -20,8 +20,8 @@ def stream_log_ingest(
     lake = Lake(spark, lake_dir)
     loader = LogLoader(lake.output(target))
     for log in loader.logs:
-        if any(commit.kind == "replace" for commit in loader.table(log).commits()):
+        if loader.table(log).head().was_replaced:
             raise ValueError(f"{log.name} was filled by a batch load, whose files this stream would load again.")
     lines = runner.line_stream(lake, lake.settings.log_types, pace)
-    runner.run(runner.labelled_batches(lines, loader.append), loader.output, "log_ingest", pace)
+    runner.run(runner.in_batches(lines, loader.append), loader.output, "log_ingest", pace)
     return count_by(loader.outcomes(), "log_table", F.col("event_date").alias("day"), name="lines")

@@ -1,48 +1,86 @@
 """Open a lake's tables and deliveries as streams, and run a stream with saved progress."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import StructType
 
+from tallylake.operators.frames import configured, union_all
 from tallylake.schemas.tables import TABLE_SCHEMAS
 from tallylake.sources import files
 from tallylake.sources.bus_files import BUS_FOLDER, read_envelopes
 from tallylake.sources.deliveries import in_folders, lines_of_files
 from tallylake.sources.lake import Lake
-from tallylake.sources.table import NEW_ROWS_GLOB
+from tallylake.sources.table import Batch, Commit, Table
 from tallylake.sources.trail import read_bodies, region_folder
 
+Shape = Callable[[DataFrame], DataFrame]
+Handler = Callable[[DataFrame, Batch], object]
+
+# By default a stream ignores a file that is a week older than the newest; here none is too old.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is cut into batches.
+    """How a stream is cut into batches. It never changes a result.
 
     Attributes:
         every: look for new files at this interval, such as "5 minutes", until stopped. If None, work
             off the files that are there and return.
         max_bytes: the input of one batch, so that a long backlog is taken in steps.
+        max_commits: the same for a table that this library loads, which is taken a whole write at a time.
     """
 
     every: str | None = None
     max_bytes: int = 64 << 30
+    max_commits: int = 256
 
 
 CATCH_UP = Pace()
 
 
+def follow(
+    lake: Lake, shapes: Mapping[str, Shape], handle: Handler, output: Lake, job: str, pace: Pace = CATCH_UP
+) -> None:
+    """Stream the named tables, each through its shape, and hand over their rows batch by batch.
+
+    Plain Parquet is streamed by its files. A ``Table`` is streamed by its log, so that only completed writes
+    are seen. A new stream begins with the rows that such a table has now, compacted or not.
+    """
+    stored = {name: table for name in shapes if (table := lake.store(name, TABLE_SCHEMAS[name])).exists()}
+    bases = {name: _first_folder(table, f"{_progress(output, job)}/{name}.base") for name, table in stored.items()}
+    plain = [shape(table_stream(lake, name, pace)) for name, shape in shapes.items() if name not in stored]
+    logs = [_log_stream(table, pace).withColumn("_table", F.lit(name)) for name, table in stored.items()]
+
+    def with_committed_rows(arrived: DataFrame, batch: Batch) -> None:
+        rows = [arrived.where("_entry is null").drop("_table", "_entry")] if plain else []
+        entries = arrived.select("_table", "_entry").dropna().collect()
+        for name, table in stored.items():
+            commits = [Commit.from_json(entry) for source, entry in entries if source == name]
+            rows.append(shapes[name](table.read(_folders_with_new_rows(name, commits, bases[name]))))
+        handle(union_all(rows), batch)
+
+    run(in_batches(union_all([*plain, *logs]), with_committed_rows if logs else handle), output, job, pace)
+
+
+def schema_after(lake: Lake, shapes: Mapping[str, Shape]) -> StructType:
+    """The columns of the batches that ``follow`` hands over."""
+    empty = {name: lake.spark.read.schema(TABLE_SCHEMAS[name]).parquet() for name in shapes}
+    return union_all(shape(empty[name]) for name, shape in shapes.items()).schema
+
+
 def table_stream(lake: Lake, name: str, pace: Pace) -> DataFrame:
-    """The rows of a table that only grows, in the order in which its files landed."""
+    """The rows of a plain Parquet table that only grows, in the order in which its files landed."""
     schema, path = TABLE_SCHEMAS[name], lake.path(name)
     if files.is_file(lake.spark, path):
         # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
         path = f"{lake.root}/{{{name}}}.parquet"
-    elif commits := lake.store(name, schema).commits():
-        if any(commit.kind == "replace" for commit in commits[1:]):
-            raise ValueError(f"{name} was replaced by a later load, so a stream would see its rows twice.")
-        path = f"{path}/{NEW_ROWS_GLOB}"
+    elif lake.store(name, schema).exists():
+        raise ValueError(f"{name} is replaced by each load, so a stream would see its rows twice. Stream its files.")
     # Only the trail may keep declared columns in its folder names; other folders are just looked through.
     reader = _reader(lake, pace).schema(schema).option("recursiveFileLookup", name != "trail_records")
     return reader.parquet(path).selectExpr(*schema.names)
@@ -64,52 +102,57 @@ def envelope_stream(lake: Lake, pace: Pace) -> DataFrame:
 
 
 def trail_file_stream(lake: Lake, pace: Pace) -> DataFrame:
-    """The files of the configured account and region as they land in the lake's ``trail_dir``.
-
-    A file that cannot be read stops the stream. No later batch would come back to it, and the fault may pass.
-    """
-    folder = f"{lake.settings.trail_dir}/{region_folder(lake.settings)}"
-    return read_bodies(lake, _reader(lake, pace), folder)
+    """The files of the configured account and region as they land in the lake's ``trail_dir``."""
+    return read_bodies(lake, _reader(lake, pace), f"{lake.settings.trail_dir}/{region_folder(lake.settings)}")
 
 
-def run(writer: DataStreamWriter, output: Lake, job: str, pace: Pace, state_partitions: int | None = None) -> None:
+def run(writer: DataStreamWriter, output: Lake, job: str, pace: Pace, settings: dict | None = None) -> None:
     """Run a stream until it has caught up or is stopped, keeping its progress in the output lake.
 
-    Spark saves a state store per shuffle partition with every batch. ``state_partitions`` gives a stream with
-    little state fewer of them than the session has.
+    A stream copies the session's settings as it starts, so its own ``settings`` hold for that moment only.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _shuffle_partitions(output.spark, state_partitions) if state_partitions else nullcontext():
-        query = writer.option("checkpointLocation", f"{output.root}/progress/{job}").trigger(**trigger).start()
+    with configured(output.spark, settings or {}):
+        query = writer.option("checkpointLocation", _progress(output, job)).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def labelled_batches(rows: DataFrame, handle: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """A writer that hands each batch over with a label, which is the same if the batch is replayed."""
+def in_batches(rows: DataFrame, handle: Handler) -> DataStreamWriter:
+    """A writer that hands over each batch's rows together with its identity."""
 
-    def with_label(batch: DataFrame, batch_id: int) -> None:
+    def identified(batch: DataFrame, number: int) -> None:
         # Batch numbers start again with new progress; the query's id tells such a run from a replay.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}.{batch_id}")
+        handle(batch, Batch(batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-    return rows.writeStream.foreachBatch(with_label)
+    return rows.writeStream.foreachBatch(identified)
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they are changed for that moment only."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def _progress(output: Lake, job: str) -> str:
+    return f"{output.root}/progress/{job}"
+
+
+def _first_folder(table: Table, note: str) -> int:
+    """The folder at which the table's rows began when the stream first started."""
+    if not files.exists(table.spark, note):
+        files.create_text(table.spark, note, str(table.head().base))
+    return int(files.read_text(table.spark, note))
+
+
+def _folders_with_new_rows(name: str, commits: list[Commit], base: int) -> list[int]:
+    """A compaction after the stream's start only rewrites rows that the stream gets anyway."""
+    if any(commit.kind == "replace" and commit.folder > base and commit.version > 1 for commit in commits):
+        raise ValueError(f"{name} was replaced by a later load, so this stream would see its rows twice.")
+    later = [commit.folder for commit in commits if commit.folder > base and commit.kind != "compact"]
+    return [commit.folder for commit in commits if commit.folder == base] + later
+
+
+def _log_stream(table: Table, pace: Pace) -> DataFrame:
+    reader = table.spark.readStream.options(maxFilesPerTrigger=pace.max_commits, maxFileAge=_ANY_AGE)
+    return reader.text(table.log_path).toDF("_entry")
 
 
 def _reader(lake: Lake, pace: Pace) -> DataStreamReader:
-    """By default a stream ignores a file that is a week older than the newest; here none is too old."""
-    return lake.spark.readStream.option("maxBytesPerTrigger", pace.max_bytes).option("maxFileAge", "36500d")
+    return lake.spark.readStream.options(maxBytesPerTrigger=pace.max_bytes, maxFileAge=_ANY_AGE)

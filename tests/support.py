@@ -116,7 +116,7 @@ def values_of(result: DataFrame, column: str) -> list:
 
 
 def data_files(folder: str | Path) -> list[Path]:
-    return sorted(path for path in Path(folder).rglob("[!._]*") if path.is_file())
+    return sorted(path for path in Path(folder).rglob("[!._]*") if path.is_file() and path.parent.name != "_log")
 
 
 def duck(lake_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,5 +1,6 @@
 """The scheduled filter, the backfill, the merge and the compaction."""
 
+import re
 import shutil
 from datetime import date, timedelta
 from pathlib import Path
@@ -8,7 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallylake import Lake, Period, Settings
-from tallylake.health.trail import trail_scan_preview, trail_service_mix
+from tallylake.health.audit import audit_gap_check, bus_coverage
+from tallylake.health.trail import (
+    lookback_loss,
+    trail_delivery_lag,
+    trail_file_check,
+    trail_scan_preview,
+    trail_service_mix,
+)
 from tallylake.jobs.audit_filter import (
     Schedule,
     audit_backfill,
@@ -17,6 +25,7 @@ from tallylake.jobs.audit_filter import (
     trail_files_to_audit,
 )
 from tallylake.jobs.audit_upkeep import audit_compaction, audit_merge
+from tallylake.reports.api import asset_access
 from tallylake.schemas.api import AUDIT_COLUMNS
 from tallylake.sources.audit_table import AuditTable
 from tallylake.sources.trail import trail_file_read, trail_files
@@ -80,14 +89,49 @@ def test_a_run_stores_only_the_delivered_calls_of_its_lookback(spark, lake, targ
     assert rows_of(invalid, "event_id", "eventtime", "reason") == [("undated", "soon", "invalid time")]
 
 
-def test_a_run_opens_only_the_files_that_landed_in_its_lookback(spark, lake, trail, target):
+def test_a_run_stores_a_call_that_is_dated_after_its_file_landed(spark, lake, trail):
+    early = trail / "org/main" / OWN_TRAIL / "2026/01/11/early.json.gz"
+    deliver(early, trail_body(("skewed", "2026-01-11T21:00:30Z")), delivered="2026-01-11 20:59:50")
+    assert values_of(audit_hourly_run(spark, lake.root), "event_id") == ["recent", "skewed"]
+
+
+def test_a_run_lists_only_its_own_days_and_leaves_no_empty_quarantine(spark, make_lake, target):
+    lake = make_lake(trail_records=[trail_record("a", "2026-01-11T23:00:00Z", "2026-01-11 23:03")])
+    deliver(Path(target, "api_events.parquet/event_date=2020-01-01/stray.json"), "{}")
+    assert values_of(audit_hourly_run(spark, lake.root, target), "event_id") == ["a"]
+    assert not Path(target, "quarantine").exists()
+    deliver(Path(target, "api_events.parquet/event_date=2026-01-11/stray.json"), "{}")
+    with pytest.raises(ValueError, match="only .parquet files"):
+        audit_hourly_run(spark, lake.root, target)
+
+
+@pytest.mark.parametrize(
+    "reader",
+    [audit_merge, audit_gap_check, bus_coverage, asset_access, trail_service_mix, trail_delivery_lag, lookback_loss],
+)
+def test_every_reader_names_the_broken_files_of_its_period(spark, make_lake, lake, caplog, reader):
+    root = make_lake(lake.settings, api_events=[], bus_events=[]).root
+    reader(spark, root, period=Period(date(2025, 12, 13), date(2026, 1, 11))).collect()
+    assert re.findall(r"([\w-]+)\.json\.gz", caplog.text) == ["cut", "half-a-gzip", "no-gzip"]
+
+
+def test_a_fault_of_the_storage_fails_a_reader(spark, lake, trail):
+    bodies = trail_files(lake).bodies
+    (trail / "org/main" / OWN_TRAIL / "2026/01/11/recent.json.gz").unlink()
+    with pytest.raises(Exception, match="recent.json.gz"):
+        bodies.collect()
+
+
+def test_the_file_check_counts_each_day_of_its_period_or_of_the_whole_trail(spark, lake, trail, target):
     day = trail / "org/main" / OWN_TRAIL / "2026/01/11"
-    deliver(day / "before.json.gz", "{", delivered="2026-01-11 20:59:59")
-    deliver(day / "within.json.gz", "{", delivered="2026-01-11 21:00:00")
-    audit_hourly_run(spark, lake.root, target)
-    assert broken_files(spark, target) == ["within"]
-    nothing_landed = trail_files(lake).landed_between(at("2020-01-01"), at("2020-01-02"))
-    assert nothing_landed.bodies.rdd.getNumPartitions() == 0
+    deliver(day / "empty.json.gz", trail_body())
+    again = trail_body(("recent", "2026-01-11T22:00:00Z"), ("in time", "2026-01-11T22:00:01Z"))
+    deliver(day / "again.json.gz", again, delivered="2026-01-11 23:00:01")
+    days = sorted(rows_of(trail_file_check(spark, lake.root, Period(date(2026, 1, 10), date(2026, 1, 11)))))
+    assert days == [(date(2026, 1, 10), 0, 0, 0, 0, 0, 0, 0), (date(2026, 1, 11), 3, 0, 5, 4, 3, 1, 1)]
+    all_days = rows_of(trail_file_check(spark, lake.root, target=target))
+    assert len(all_days) == 32 and {*days, (date(2025, 12, 20), 3, 3, 0, 0, 0, 0, 0)} <= set(all_days)
+    assert broken_files(spark, target) == ["cut", "half-a-gzip", "no-gzip", "old-and-cut"]
 
 
 def test_a_run_can_keep_another_service(spark, lake):
@@ -181,10 +225,10 @@ def storage_faults(monkeypatch) -> list[Exception]:
     """Errors that the next appends to an audit table raise, one each."""
     faults, append = [], AuditTable.append
 
-    def faulty_append(table, calls):
+    def faulty_append(table, calls, days):
         if faults:
             raise faults.pop()
-        return append(table, calls)
+        return append(table, calls, days)
 
     monkeypatch.setattr(AuditTable, "append", faulty_append)
     return faults

@@ -49,6 +49,15 @@ def test_lookup_equals_a_nested_loop(spark, how):
     assert bag(joined) == nested_loop(rows, values, how)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookup_by_known_counts_equals_a_nested_loop(spark, how):
+    rows, values = keyed_rows(1, found=500, absent=500), list(dict(keyed_rows(2, found=1)).items())
+    stored = materialise(frame(spark, "k string, a int", rows))
+    joined = joins.lookup(stored, frame(spark, "k string, b int", values), "k", how, counts=stored.groupBy("k").count())
+    assert bag(joined) == nested_loop(rows, values, how)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("hot_key", ["1", "null"])
 def test_identical_rows_of_a_hot_key_are_spread(spark, configure, hot_key):

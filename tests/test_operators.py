@@ -1,6 +1,7 @@
 """The other building blocks against brute force."""
 
 import random
+from collections import Counter
 from datetime import date
 
 import numpy as np
@@ -8,12 +9,13 @@ import pytest
 
 from tallylake import Period
 from tallylake.operators import sizing
+from tallylake.operators.as_of import as_of_join
 from tallylake.operators.components import connected_components
 from tallylake.operators.daily import running_totals
 from tallylake.operators.latest import first_copy, greatest_per_key
 from tallylake.operators.quantiles import exact_quantiles, value_counts
 from tallylake.scratch import materialise
-from tests.support import frame, plan_of, rows_of
+from tests.support import bag, frame, plan_of, rows_of
 
 
 def flood_fill(links: list[tuple[int, int]]) -> dict[int, int]:
@@ -24,6 +26,21 @@ def flood_fill(links: list[tuple[int, int]]) -> dict[int, int]:
     return {node: component for node, component in least.items() if node != component}
 
 
+@pytest.mark.parametrize("slice_length", [1, 7, 1000])
+def test_an_as_of_join_equals_a_search_of_all_changes(spark, slice_length):
+    chance = random.Random(4)
+    rows = [(chance.choice(["a", "b", "c", None]), chance.randrange(100)) for _ in range(300)]
+    changes = [(chance.choice(["a", "b", None]), chance.randrange(20, 60), chance.randrange(3)) for _ in range(40)]
+    joined = as_of_join(
+        frame(spark, "k string, t long", rows), frame(spark, "k string, t long, v int", changes), "k", "t", slice_length
+    )
+
+    def in_force(key: str | None, time: int) -> tuple:
+        return max([(t, v) for k, t, v in changes if key and k == key and t <= time], default=(None, None))
+
+    assert bag(joined, "k", "t", "in_force.t", "in_force.v") == Counter((*row, *in_force(*row)) for row in rows)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chance = random.Random(3)
     chain = chance.sample(range(300), 300)

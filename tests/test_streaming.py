@@ -3,15 +3,17 @@
 import gzip
 import json
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallylake import Settings
+from tallylake import Lake, Settings
 from tallylake.jobs.log_load import compact_logs, log_delivery_load
 from tallylake.reports.adoption import daily_adoption
-from tallylake.sources.table import Table
+from tallylake.schemas.tables import TABLE_SCHEMAS
+from tallylake.sources.table import Batch, Table
 from tallylake.streaming.api_calls import stream_audit_filter, stream_bus_delivery
 from tallylake.streaming.chat import stream_daily_adoption, stream_rated_turns
 from tallylake.streaming.index_state import stream_index_state
@@ -21,6 +23,7 @@ from tests.odd_rows import odd_tables
 from tests.support import (
     OWN_TRAIL,
     assert_matches_statement,
+    at,
     bag,
     data_files,
     deliver,
@@ -45,9 +48,9 @@ INPUTS = {
 
 
 def land(root: Path, job, part: int) -> None:
-    """Deliver one of the parts of the odd tables that a job reads."""
+    """Deliver one of the parts of the odd tables that a job reads. The parts are in no order of delivery."""
     for table in INPUTS[job]:
-        rows = sorted(odd_tables()[table], key=lambda row: row["delivered_at"])
+        rows = odd_tables()[table]
         path = root / f"{table}.parquet/{part}.parquet"
         write_rows(path, table, rows[part * len(rows) // PARTS : (part + 1) * len(rows) // PARTS])
         os.utime(path, (1_800_000_000 + part,) * 2)
@@ -83,14 +86,17 @@ def test_a_restarted_stream_takes_up_only_new_files(spark, odd_lake, tmp_path, t
         (stream_index_state, "index_sources"),
     ],
 )
+@pytest.mark.parametrize("published", [True, False])
 def test_a_stop_within_a_batch_neither_loses_nor_repeats(
-    spark, odd_lake, tmp_path, target, monkeypatch, job, last_table_written
+    spark, odd_lake, tmp_path, target, monkeypatch, job, last_table_written, published
 ):
-    write = Table._write
+    publish = Table.publish
 
-    def write_and_stop(table, rows, commit):
-        write(table, rows, commit)
-        if table.path.endswith(f"/{last_table_written}.parquet"):
+    def stop_at_table(table, *commit):
+        is_last = table.path.endswith(f"/{last_table_written}.parquet")
+        if published or not is_last:
+            publish(table, *commit)
+        if is_last:
             raise OSError("stopped")
 
     land(tmp_path, job, 0)
@@ -98,9 +104,13 @@ def test_a_stop_within_a_batch_neither_loses_nor_repeats(
     for part in range(1, PARTS):
         land(tmp_path, job, part)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Table, "_write", write_and_stop)
+        patch.setattr(Table, "publish", stop_at_table)
         job(spark, str(tmp_path), target)
-    assert_equals_batch(spark, job, job(spark, str(tmp_path), target), odd_lake)
+    result = job(spark, str(tmp_path), target)
+    assert_equals_batch(spark, job, result, odd_lake)
+    if job is stream_audit_filter:
+        deliveries = bag(spark.read.parquet(f"{target}/api_events.parquet"), "event_id", "delivered_at")
+        assert set(deliveries.values()) == {1}
 
 
 def test_streams_chain_from_files_to_figures_across_a_compaction(spark, make_lake, tmp_path):
@@ -112,11 +122,48 @@ def test_streams_chain_from_files_to_figures_across_a_compaction(spark, make_lak
         assert values_of(stream_daily_adoption(spark, lake.root, lake.root), "turns") == [number + 1]
 
 
-def test_streams_refuse_a_table_that_was_reloaded(spark, odd_lake, target):
-    for _ in range(2):
-        log_delivery_load(spark, odd_lake, target, log_types=["chat_logs"])
-    with pytest.raises(ValueError, match="see its rows twice"):
-        stream_daily_adoption(spark, target)
+def load_part(lake: Lake, job, part: int) -> list[Table]:
+    """Append a part of each input as the loader would if it were killed once, after writing the files."""
+    tables = [lake.store(name, TABLE_SCHEMAS[name]) for name in INPUTS[job]]
+    land(Path(lake.root, "landed"), job, part)
+    for name, table in zip(INPUTS[job], tables):
+        rows = lake.spark.read.schema(table.schema).parquet(f"{lake.root}/landed/{name}.parquet/{part}.parquet")
+        table.stage(rows)
+        table.append(rows, Batch("loader", part))
+    return tables
+
+
+@pytest.mark.parametrize("job", [stream_daily_adoption, stream_rated_turns, stream_index_state])
+@pytest.mark.parametrize("started_before", [True, False])
+def test_a_stream_sees_exactly_the_rows_of_a_loaded_table(spark, odd_lake, tmp_path, target, job, started_before):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    load_part(lake, job, 0)
+    tables = load_part(lake, job, 1)
+    if started_before:
+        job(spark, lake.root, target)
+    for table in tables:
+        table.compact()
+        for folder in table.superseded_folders():
+            shutil.rmtree(folder.removeprefix("file:"))
+    load_part(lake, job, 2)
+    assert_equals_batch(spark, job, job(spark, lake.root, target, Pace(max_commits=3)), odd_lake)
+
+
+def test_the_feed_is_whole_while_its_arrivals_are_being_merged(spark, odd_lake, tmp_path, target, monkeypatch):
+    monkeypatch.setattr("tallylake.streaming.chat.MAX_ARRIVAL_FOLDERS", 2)
+    for part in range(PARTS):
+        land(tmp_path, stream_rated_turns, part)
+    feed = stream_rated_turns(spark, str(tmp_path), target, FILE_BY_FILE)
+    assert_equals_batch(spark, stream_rated_turns, feed, odd_lake)
+
+
+def test_a_running_stream_refuses_a_table_that_was_reloaded(spark, odd_lake, target):
+    log_delivery_load(spark, odd_lake, target, log_types=["chat_logs"])
+    turns = bag(stream_daily_adoption(spark, target, target))
+    log_delivery_load(spark, odd_lake, target, log_types=["chat_logs"])
+    with pytest.raises(StreamingQueryException, match="see its rows twice"):
+        stream_daily_adoption(spark, target, target)
+    assert bag(stream_daily_adoption(spark, target)) == turns
     with pytest.raises(ValueError, match="would load again"):
         stream_log_ingest(spark, odd_lake, target)
 
@@ -132,26 +179,27 @@ def test_the_audit_stream_reads_trail_files_as_they_land(spark, make_lake, tmp_p
     # Deliberately corrupted files, made up for the test.
     deliver(day / "3.json.gz", later[:-1])
     (day / "4.json.gz").write_text("not gzip")
-    with pytest.raises(StreamingQueryException, match="4.json.gz"):
-        stream_audit_filter(spark, lake.root, lake.root)
-    deliver(day / "4.json.gz", trail_body(("mended", "2026-01-11T12:00:00Z")), delivered="2026-01-11 12:03")
 
-    assert values_of(stream_audit_filter(spark, lake.root, lake.root), "event_id") == ["first", "in time", "mended"]
+    assert values_of(stream_audit_filter(spark, lake.root, lake.root), "event_id") == ["first", "in time"]
+    assert lake.table("api_events").count() == 2
     set_aside = spark.read.parquet(lake.path("quarantine/invalid_calls"))
     assert dict(rows_of(set_aside, "event_id", "reason")) == {"undated": "invalid time", "late": "late"}
     broken = spark.read.parquet(lake.path("quarantine/broken_trail_files"))
-    assert values_of(broken, "right(object_key, 9)") == ["3.json.gz"]
-
-
-@pytest.mark.parametrize(("reach", "ids"), [(None, ["far", "near"]), (1, ["far", "far", "near"])])
-def test_an_id_is_remembered_for_ever_unless_the_lake_bounds_its_copies(spark, make_lake, reach, ids):
-    lake = make_lake(Settings(copies_within_days=reach))
-    deliveries = [{"far": 1, "near": 10}, {}, {"far": 11, "near": 11}]
-    for number, days in enumerate(deliveries):
-        records = [trail_record(i, f"2026-01-{day:02}T00:00:00Z", f"2026-01-{day:02}") for i, day in days.items()]
-        write_rows(Path(lake.path("trail_records"), f"{number}.parquet"), "trail_records", records)
-        stored = stream_audit_filter(spark, lake.root, lake.root)
-    assert values_of(stored, "event_id") == ids
+    assert values_of(broken, "right(object_key, 9)") == ["3.json.gz", "4.json.gz"]
+
+
+@pytest.mark.parametrize("pace", [Pace(), FILE_BY_FILE])
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_the_first_delivery_counts_in_whatever_order_files_are_found(spark, make_lake, order, pace):
+    lake = make_lake()
+    for landed, number in enumerate(order):
+        day = f"2026-01-{1 + 10 * number:02}"
+        path = Path(lake.path("trail_records"), f"{number}.parquet")
+        write_rows(path, "trail_records", [trail_record("a", f"{day}T00:00:00Z", day, eventname=f"Call{number}")] * 2)
+        os.utime(path, (1_800_000_000 + landed,) * 2)
+    stored = stream_audit_filter(spark, lake.root, lake.root, pace)
+    assert rows_of(stored, "event_name", "event_time") == [("Call0", at("2026-01-01"))]
+    assert lake.table("api_events").count() == 1 + (pace == FILE_BY_FILE and order[0] > 0)
 
 
 def test_landed_envelopes_look_like_delivered_ones(spark, make_lake, tmp_path, target):

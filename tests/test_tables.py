@@ -1,5 +1,7 @@
 """Stored tables: whole writes, replays, stops midway and working folders."""
 
+import json
+from dataclasses import asdict
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake import scratch
-from tallylake.sources.table import StateTable, Table
+from tallylake.sources import files
+from tallylake.sources.table import Batch, Commit, StateTable, Table
 from tests.support import data_files, deliver, rows_of, values_of
 
 
@@ -27,28 +30,45 @@ def test_a_replacement_leaves_earlier_readers_their_rows(spark, table):
 
 
 def test_a_replayed_batch_is_skipped_even_after_compaction(spark, table):
-    table.append(spark.range(1), "query.1")
-    table.append(spark.range(1, 2), "query.11")
+    table.append(spark.range(1), Batch("query", 1))
+    table.append(spark.range(1, 2), Batch("query", 11))
     table.compact()
-    table.append(spark.range(1), "query.1")
+    table.append(spark.range(1), Batch("query", 1))
     assert values_of(table.read(), "id") == [0, 1]
-    assert len(table.live_commits()) == 1
+    assert len(table.head().live_folders) == 1
+    table.append(spark.range(2, 3), Batch("another query", 1))
+    assert values_of(table.read(), "id") == [0, 1, 2]
 
 
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table):
     table.replace(spark.range(1))
     with pytest.raises(Exception, match="lost"):
-        table.replace(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) as id"), "batch")
+        table.replace(spark.range(9).selectExpr("if(id = 8, raise_error('lost'), id) as id"))
     assert values_of(table.read(), "id") == [0]
-    table.replace(spark.range(2), "batch")
+    table.replace(spark.range(2))
     assert values_of(table.read(), "id") == [0, 1]
 
 
-def test_files_without_a_marker_do_not_count(spark, table):
+def test_files_that_were_never_published_do_not_count(spark, table):
+    for number in range(3):
+        table.stage(spark.range(7, 9))
+        assert values_of(table.read(), "id") == list(range(number))
+        table.append(spark.range(number, number + 1))
+    assert values_of(table.read(), "id") == [0, 1, 2]
+    assert len(table.superseded_folders()) == 3
+
+
+def test_an_append_does_not_go_through_the_history(spark, table, monkeypatch):
     table.append(spark.range(1))
-    unmarked = spark.range(7, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.path}/commit=000000002-replace-stopped")
-    assert values_of(table.read(), "id") == [0]
+    for version in range(2, 10_001):
+        entry = json.dumps(asdict(Commit(version, folder=version)))
+        Path(table.log_path, f"{version:09d}.json").write_text(entry)
+    looked_at, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda session, path: looked_at.append(path) or exists(session, path))
+    monkeypatch.setattr(files, "glob", lambda *arguments: pytest.fail("A folder was listed."))
+    table.append(spark.range(1), Batch("query", 0))
+    assert len(looked_at) < 100
+    assert table.head().version == 10_001
 
 
 def test_a_folder_with_other_content_is_refused_and_left_alone(spark, table):
@@ -58,21 +78,24 @@ def test_a_folder_with_other_content_is_refused_and_left_alone(spark, table):
     assert [path.name for path in data_files(table.path)] == ["notes.txt"]
 
 
-@pytest.mark.parametrize(("rewrite_below_bytes", "live_commits"), [(1 << 30, [1, 1, 1, 1]), (0, [1, 2, 3, 1])])
-def test_upserts_give_the_same_rows_whether_or_not_they_rewrite(spark, target, rewrite_below_bytes, live_commits):
-    batches = [spark.range(start, start + 2).withColumn("v", F.lit(v)) for start, v in enumerate([5, 9, 1, 3])]
-    state = StateTable(
-        Table(spark, target, batches[0].schema),
-        lambda rows: rows.groupBy("id").agg(F.max("v").alias("v")),
-        rewrite_below_bytes,
-        max_pending=2,
-    )
+def test_an_upsert_rewrites_only_its_buckets_and_stores_each_key_once(spark, target):
+    batches = [spark.range(end).withColumn("v", F.lit(v)) for end, v in [(100, 5), (1, 9), (0, 9), (3, 7), (120, 6)]]
+    table = Table(spark, target, batches[0].schema)
+    state = StateTable(table, ["id"], lambda rows: rows.groupBy("id").agg(F.max("v").alias("v")), buckets=8)
     expected = {}
-    for batch, commits in zip(batches, live_commits, strict=True):
+    for batch in batches:
         state.upsert(batch)
         expected |= {key: max(value, expected.get(key, 0)) for key, value in rows_of(batch)}
-        assert sorted(rows_of(state.read())) == sorted(expected.items())
-        assert len(state.table.live_commits()) == commits
+        assert sorted(rows_of(spark.read.parquet(*state.read().inputFiles()))) == sorted(expected.items())
+        assert len(list(Path(table.folder_path(table.head().folder)).glob("bucket=*"))) <= batch.count()
+    assert len(table.superseded_folders()) == 4
+
+
+def test_working_tables_go_when_their_job_ends(spark):
+    with scratch.working_tables(spark) as store:
+        [file] = store(spark.range(1, numPartitions=1)).inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
 
 
 def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
