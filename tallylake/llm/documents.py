@@ -29,7 +29,7 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     name = unused_name(docs, findings)
     added = [column for column in findings.columns if column not in KEY]
     packed = findings.select(F.struct(F.struct(*KEY).alias(name), *added).alias(name))
-    joined = docs.join(packed, identity() == F.col(name)[name], "left")
+    joined = docs.join(hashed(packed), identity() == F.col(name)[name], "left")
     return joined.withColumns({column: F.col(name)[column] for column in added}).drop(name)
 
 
@@ -37,7 +37,7 @@ def without(docs: DataFrame, unwanted: DataFrame, distinct: bool = False) -> Dat
     """The rows whose KEY is not among the ``unwanted``. With ``distinct``, only one row of each document."""
     name = unused_name(docs)
     keys = unwanted.select(F.struct(*KEY).alias(name))
-    rest = docs.withColumn(name, identity()).join(keys, name, "left_anti")
+    rest = docs.withColumn(name, identity()).join(hashed(keys), name, "left_anti")
     if distinct:
         copy = unused_name(rest)
         first = F.row_number().over(Window.partitionBy(name).orderBy(F.xxhash64(F.struct("*").cast("string"))))
@@ -45,6 +45,11 @@ def without(docs: DataFrame, unwanted: DataFrame, distinct: bool = False) -> Dat
     return rest.drop(name)
 
 
+def hashed(findings: DataFrame) -> DataFrame:
+    """Rows per document as the hashed side of a join. They grow with the corpus, and the texts are spared a sort."""
+    return findings.hint("shuffle_hash")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column."""
     name = unused_name(rows)

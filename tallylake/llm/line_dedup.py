@@ -136,7 +136,8 @@ def _tokens_at(wanted: DataFrame, texts: DataFrame, unit: str) -> DataFrame:
     def pick(contents: Column) -> Column:
         return F.transform("lines", lambda line: F.struct(line.alias("line"), F.get(contents, line).alias("content")))
 
-    picked = texts.join(wanted, list(documents.KEY)).select(*documents.KEY, F.inline(let(F.split("text", "\n"), pick)))
+    matched = texts.join(documents.hashed(wanted), list(documents.KEY))
+    picked = matched.select(*documents.KEY, F.inline(let(F.split("text", "\n"), pick)))
     place = F.struct(*documents.KEY, "line")
     return picked.select(place.alias("place"), _tokens(F.col("content"), unit).alias("tokens"))
 
