@@ -1,26 +1,18 @@
-"""Each document's set of word shingles, ordered by how many documents of the whole corpus have each shingle.
-
-Documents are dealt into blocks and shingles into buckets. A block asks each bucket about its distinct shingles,
-and the bucket adds up what all blocks hold and answers. A shingle that a third of the corpus has thus costs
-its bucket one entry per block, and no shingle travels with a document's id.
-
-Questions name a shingle by its bucket and 32 bits. Two that collide only look more frequent than they are,
-which leaves the order global and never makes a shared shingle look unique.
-"""
+"""Each document's set of word shingles, ordered by how many documents of the whole corpus have each shingle."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallylake.llm import arrays, documents
+from tallylake.llm.corpus_counts import apply_with_counts
 
 _SETS = "doc_id long, version int, size long, digest binary, shared array<long>, prefixes array<array<long>>"
-_HALF = np.uint64(32)
 
 
 @dataclass(frozen=True)
@@ -53,76 +45,25 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, block_bytes: int = 4 <
     """
     texts = documents.keyed_texts(docs)
     shares = documents.share_count(texts, block_bytes)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*documents.KEY), F.lit(shares))).groupBy("block")
-    questions = blocks.applyInArrow(
-        lambda block: _ask(block, similarity, shares), "bucket long, block long, keys binary, holders binary"
-    )
-    answers = questions.groupBy("bucket").applyInArrow(_answer, "bucket long, block long, holders binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answered: _ordered_sets(block, answered, similarity, shares), _SETS
-    )
-
+    extract, finish = partial(_sets, similarity.shingle_words), partial(_ordered_sets, similarity)
+    return apply_with_counts(texts, shares, extract, finish, _SETS)
 
-def _distinct_documents(block: pa.Table) -> pa.Table:
-    numbered = block.select(documents.KEY).append_column("row", pa.array(np.arange(len(block))))
-    return block.take(numbered.group_by(documents.KEY, use_threads=False).aggregate([("row", "min")])["row_min"])
 
-
-def _sets(texts: pa.ChunkedArray, shingle_words: int) -> list[np.ndarray]:
-    """The sorted, distinct shingle hashes of each text. A text of too few words is one shingle."""
+def _sets(shingle_words: int, texts: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sorted, distinct shingle hashes of the texts, end to end and by text. Too few words are one shingle."""
     words = arrays.Words(pc.ascii_lower(texts))
     begins = (words.room >= shingle_words) | (words.positions == 0)
     hashes, owners = words.gram_hashes(shingle_words)[0][begins], words.owners[begins]
     for own in np.split(hashes, np.searchsorted(owners, np.arange(1, len(texts)))):
         own.sort()
     firsts, _ = arrays.runs(hashes, owners)
-    return np.split(hashes[firsts], np.searchsorted(owners[firsts], np.arange(1, len(texts))))
-
-
-def _addresses(sets: list[np.ndarray], buckets: int) -> np.ndarray:
-    """Each shingle's bucket in the upper half of a word, and its key there in the lower."""
-    hashes = np.concatenate(sets)
-    return (hashes >> _HALF) % np.uint64(buckets) << _HALF | hashes.astype(np.uint32)
-
-
-def _ask(block: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
-    sets = _sets(_distinct_documents(block)["text"], similarity.shingle_words)
-    addresses, holders = np.unique(_addresses(sets, buckets), return_counts=True)
-    targets = (addresses >> _HALF).astype(np.int64)
-    firsts, sizes = arrays.runs(targets)
-    return pa.table(
-        {
-            "bucket": targets[firsts],
-            "block": np.full(len(firsts), block["block"][0].as_py()),
-            "keys": _packed(addresses, sizes),
-            "holders": _packed(holders, sizes),
-        }
-    )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """For each question, how many documents of all blocks hold each of its keys."""
-    (keys, sizes), (holders, _) = _unpacked(questions["keys"]), _unpacked(questions["holders"])
-    _, same = np.unique(keys, return_inverse=True)
-    totals = np.minimum(np.bincount(same, holders), np.iinfo(np.uint32).max)
-    return questions.select(["bucket", "block"]).append_column("holders", _packed(totals[same], sizes))
-
-
-def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.array(map(arrays.pack, np.split(values.astype(np.uint32), np.cumsum(sizes))[:-1]), pa.binary())
-
-
-def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    parts = arrays.unpack(column)
-    return np.frombuffer(b"".join(parts), np.uint32), np.array([len(part) // 4 for part in parts])
+    tokens = hashes[firsts]
+    return tokens, np.split(tokens, np.searchsorted(owners[firsts], np.arange(1, len(texts))))
 
 
-def _ordered_sets(block: pa.Table, answers: pa.Table, similarity: Similarity, buckets: int) -> pa.Table:
-    block = _distinct_documents(block)
-    sets = _sets(block["text"], similarity.shingle_words)
-    _, asked = np.unique(_addresses(sets, buckets), return_inverse=True)
+def _ordered_sets(similarity: Similarity, block: pa.Table, sets: list[np.ndarray], counts: np.ndarray) -> pa.Table:
     sizes = np.array([len(tokens) for tokens in sets])
-    frequencies = np.split(_unpacked(answers.sort_by("bucket")["holders"])[0][asked], np.cumsum(sizes)[:-1])
+    frequencies = np.split(counts, np.cumsum(sizes)[:-1])
     digests, shared, prefixes = zip(*(_ordered_set(*own, similarity) for own in zip(sets, frequencies)))
     return pa.table(
         {

@@ -5,15 +5,16 @@ minimisers, so they meet in one bucket. Neighbouring windows mostly share theirs
 travels as one string: about 3.4 words per window instead of 13. The bucket sorts its windows by their words.
 Hashes decide only where a window goes, never whether two are equal.
 
-Two things keep buckets even. A window that repeats within a chunk of input is settled there, so a passage that
-a third of the corpus shares is sent once per chunk. And the windows of a crowded minimiser, a stock phrase in
-ever new surroundings, are dealt out by their own hash.
+The minimisers of the whole corpus are counted first. A super-k-mer that alone has its minimiser meets no other,
+and stays home. The windows of a crowded one, such as a stock phrase in ever new surroundings, are dealt out by
+their own hash instead. And a window that repeats within its block is settled there, so a passage that a third
+of the corpus shares is sent once per block.
 """
 
 import re
-from collections.abc import Iterator
 from functools import partial
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +24,34 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import arrays, documents
 from tallylake.llm.arrays import Words
+from tallylake.llm.corpus_counts import apply_with_counts
 from tallylake.scratch import materialise
 
-# The list of crowded minimisers goes to every task. One that misses it has under 1 / 65,536 of all windows.
-MAX_CROWDED_MINIMISERS = 65_536
-_CROWDED_WINDOWS_PER_CHUNK = 64
+# A minimiser is crowded if more super-k-mers than this have it.
+MAX_SUPER_KMERS_PER_MINIMISER = 256
 
 _PARCEL = """bucket long, doc_ids array<long>, versions array<int>, starts array<int>, windows array<int>,
     settled array<boolean>, words binary"""
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 
+class _Windows(NamedTuple):
+    """The first word and the minimiser of each window of some texts, and how many windows each super-k-mer has."""
+
+    words: Words
+    starts: np.ndarray
+    minimisers: np.ndarray
+    run_sizes: np.ndarray
+
+
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, minimiser: int = 5, bucket_bytes: int = 2 << 20
+    docs: DataFrame, window: int = 13, minimiser: int = 5, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Cut each word that lies in a run of ``window`` words which a document with a smaller doc_id has too.
 
     Words are parted by ASCII white space and compared unchanged. Windows are judged on the input, not on what
     is left, and repeats within one document stay. ``minimiser`` is the length of the n-grams that choose a
-    bucket, and a bucket takes the windows of about ``bucket_bytes`` of text. Neither changes the result.
+    bucket, and there is a block and a bucket for each ``block_bytes`` of text. Neither changes the result.
 
     Returns every row, with ``text`` cut, ``n_words``, ``n_removed`` and ``removed_spans``, the half-open ranges
     of word positions that went. A word takes the white space after it along. A null text stays null and has no
@@ -50,15 +60,10 @@ def remove_repeated_passages(
     if not 1 <= minimiser <= window:
         raise ValueError("A minimiser has at least one word and is no longer than the window.")
     texts = documents.keyed_texts(docs).where("doc_id is not null")
-    send = partial(
-        _parcels,
-        window=window,
-        minimiser=minimiser,
-        crowded=_crowded_minimisers(texts, window, minimiser),
-        buckets=documents.share_count(texts, bucket_bytes),
-    )
+    shares = documents.share_count(texts, block_bytes)
+    extract, send = partial(_super_kmers, window, minimiser), partial(_parcels, window, shares)
     spans = (
-        texts.mapInArrow(send, _PARCEL)
+        apply_with_counts(texts, shares, extract, send, _PARCEL)
         .groupBy("bucket")
         .applyInArrow(lambda parcels: _repeated_spans(parcels, window), "doc_id long, version int, start int, end int")
         .groupBy(*documents.KEY)
@@ -71,62 +76,47 @@ def remove_repeated_passages(
     return documents.with_fields(marked, cut(F.col("text").cast("string"), "removed_spans"))
 
 
-def _minimisers(gram_hashes: np.ndarray, starts: np.ndarray, grams_per_window: int) -> np.ndarray:
-    least = gram_hashes.copy()
-    for offset in range(1, min(grams_per_window, len(least))):
-        np.minimum(least[:-offset], gram_hashes[offset:], out=least[:-offset])
-    return least[starts]
-
-
-def _crowded_minimisers(texts: DataFrame, window: int, minimiser: int) -> np.ndarray:
-    def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.chunks(batches):
-            words = Words(chunk["text"])
-            starts = np.flatnonzero(words.room >= window)
-            keys = _minimisers(*words.gram_hashes(minimiser), starts, window - minimiser + 1)
-            keys, windows = np.unique(keys, return_counts=True)
-            crowded = windows >= _CROWDED_WINDOWS_PER_CHUNK
-            yield pa.record_batch({"key": keys[crowded].view(np.int64), "windows": windows[crowded]})
-
-    totals = texts.select("text").mapInArrow(loads, "key long, windows long").groupBy("key").sum("windows")
-    worst = totals.orderBy(F.desc("sum(windows)"), "key").limit(MAX_CROWDED_MINIMISERS)
-    return np.array([row.key for row in worst.collect()], np.int64).view(np.uint64)
-
-
-def _parcels(
-    batches: Iterator[pa.RecordBatch], window: int, minimiser: int, crowded: np.ndarray, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """One row for each chunk and bucket, with the super-k-mers that go there. Settled runs go without words."""
-    for chunk in arrays.chunks(batches):
-        words, doc_ids = Words(chunk["text"]), chunk["doc_id"].to_numpy()
-        starts = np.flatnonzero(words.room >= window)
-        gram_hashes, window_hashes = words.gram_hashes(minimiser, window)
-        holders = doc_ids[words.owners[starts]]
-        settled = _seen_earlier(words.ids, starts, window_hashes[starts], holders, window)
-
-        keys = _minimisers(gram_hashes, starts, window - minimiser + 1)
-        keys = np.where(arrays.is_in(keys, crowded), window_hashes[starts], keys)
-        keys = np.where(settled, holders.view(np.uint64), keys)
-        firsts, windows = arrays.runs(keys, settled, words.owners[starts])
-        targets = (arrays.scramble(keys[firsts]) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(targets, kind="stable")
-        targets, windows, firsts = targets[order], windows[order], firsts[order]
-
-        first_words = starts[firsts]
-        lengths = np.where(settled[firsts], 0, windows + window - 1)
-        parcel_firsts, sizes = arrays.runs(targets)
-        strings = words.joined(arrays.ranges(first_words, lengths), np.add.reduceat(lengths, parcel_firsts))
-        yield pa.record_batch(
-            {
-                "bucket": targets[parcel_firsts],
-                "doc_ids": arrays.lists(holders[firsts], sizes),
-                "versions": arrays.lists(chunk["version"].to_numpy()[words.owners[first_words]], sizes),
-                "starts": arrays.lists(words.positions[first_words], sizes),
-                "windows": arrays.lists(windows.astype(np.int32), sizes),
-                "settled": arrays.lists(settled[firsts], sizes),
-                "words": pa.array(map(arrays.pack, arrays.utf8(strings)), pa.binary()),
-            }
-        )
+def _super_kmers(window: int, minimiser: int, texts: pa.ChunkedArray) -> tuple[np.ndarray, _Windows]:
+    """The minimiser of each super-k-mer of the texts, and their windows."""
+    words = Words(texts)
+    starts = np.flatnonzero(words.room >= window)
+    [grams] = words.gram_hashes(minimiser)
+    least = grams.copy()
+    for offset in range(1, min(window - minimiser + 1, len(least))):
+        np.minimum(least[:-offset], grams[offset:], out=least[:-offset])
+    minimisers = least[starts]
+    firsts, sizes = arrays.runs(minimisers, words.owners[starts])
+    return arrays.scramble(minimisers[firsts]), _Windows(words, starts, minimisers, sizes)
+
+
+def _parcels(window: int, buckets: int, block: pa.Table, windows: _Windows, counts: np.ndarray) -> pa.Table:
+    """One row for each bucket, with the block's super-k-mers that go there. Settled runs go without their words."""
+    words, peers = windows.words, np.repeat(counts, windows.run_sizes)
+    starts, minimisers, peers = (values[peers > 1] for values in (windows.starts, windows.minimisers, peers))
+    hashes, holders = words.gram_hashes(window)[0][starts], block["doc_id"].to_numpy()[words.owners[starts]]
+    settled = _seen_earlier(words.ids, starts, hashes, holders, window)
+
+    keys = np.select([settled, peers > MAX_SUPER_KMERS_PER_MINIMISER], [holders.view(np.uint64), hashes], minimisers)
+    firsts, sizes = arrays.runs(keys, settled, words.owners[starts], starts - np.arange(len(starts)))
+    targets = (arrays.scramble(keys[firsts]) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(targets, kind="stable")
+    targets, sizes, firsts = targets[order], sizes[order], firsts[order]
+
+    first_words = starts[firsts]
+    lengths = np.where(settled[firsts], 0, sizes + window - 1)
+    parcel_firsts, per_parcel = arrays.runs(targets)
+    strings = words.joined(arrays.ranges(first_words, lengths), np.add.reduceat(lengths, parcel_firsts))
+    return pa.table(
+        {
+            "bucket": targets[parcel_firsts],
+            "doc_ids": arrays.lists(holders[firsts], per_parcel),
+            "versions": arrays.lists(block["version"].to_numpy()[words.owners[first_words]], per_parcel),
+            "starts": arrays.lists(words.positions[first_words], per_parcel),
+            "windows": arrays.lists(sizes.astype(np.int32), per_parcel),
+            "settled": arrays.lists(settled[firsts], per_parcel),
+            "words": pa.array(map(arrays.pack, arrays.utf8(strings)), pa.binary()),
+        }
+    )
 
 
 def _seen_earlier(

@@ -5,7 +5,6 @@ import pyarrow as pa
 import pytest
 
 from tallylake.llm import substring_dedup
-from tallylake.llm.documents import keyed_texts
 from tallylake.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import (
     ODD_TEXTS,
@@ -40,7 +39,7 @@ def test_any_window_and_minimiser_give_the_exact_result(spark, window, minimiser
     texts = [altered(prose(number % 7, 120), number, number % 5) for number in range(60)]
     texts += [prose(number, number, vocabulary=2) for number in range(40)] + ODD_TEXTS * 2 + ["a " * 500] * 2
     rows = [(number * 7919 % 1009 - 500, text) for number, text in enumerate(texts)]
-    assert cleaned(spark, rows, window=window, minimiser=minimiser, bucket_bytes=2_000) == brute_force(rows, window)
+    assert cleaned(spark, rows, window=window, minimiser=minimiser, block_bytes=2_000) == brute_force(rows, window)
 
 
 def test_a_very_long_text_is_searched_to_its_end(spark):
@@ -52,9 +51,15 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
 def test_a_stock_phrase_in_many_surroundings_is_spread_and_still_exact(spark):
     phrase = prose("stock", 11)
     rows = [(number, f"{prose(number % 900, 8)} {phrase} {prose(-(number % 900), 8)}") for number in range(1_000)]
-    assert len(substring_dedup._crowded_minimisers(keyed_texts(corpus(spark, rows)), 13, 5)) > 0
     assert cleaned(spark, rows) == brute_force(rows, 13)
 
+    block = pa.table({"doc_id": range(1_000), "version": [0] * 1_000, "text": [text for _, text in rows]})
+    minimisers, windows = substring_dedup._super_kmers(13, 5, block["text"])
+    _, same, counts = np.unique(minimisers, return_inverse=True, return_counts=True)
+    parcels = substring_dedup._parcels(13, 20, block, windows, counts[same])
+    loads = [sum(sizes) for sizes in parcels["windows"].to_pylist()]
+    assert max(loads) < 1.5 * sum(loads) / 20
+
 
 def test_windows_with_equal_hashes_are_told_apart_by_their_words():
     words = substring_dedup.Words(pa.array(["a b", "a c", "a b"]))
