@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm import arrays, documents
@@ -53,9 +53,10 @@ def fit_languages(labelled: DataFrame, excerpts: int = 256, excerpt_chars: int =
         F.xxhash64(text).alias("draw"),
         F.substring(text, offset + 1, excerpt_chars).alias("excerpt"),
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    sample = drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= excerpts)
-    by_language = sample.groupBy("lang").agg(F.sort_array(F.collect_set("excerpt")).alias("excerpts"))
+    # The best draw of each stratum stands for it. That spreads a large language over tasks and folds copies.
+    strata = drawn.groupBy("lang", F.pmod("draw", F.lit(excerpts)))
+    winners = strata.agg(F.min(F.struct("draw", "excerpt"))["excerpt"].alias("excerpt"))
+    by_language = winners.groupBy("lang").agg(F.sort_array(F.collect_set("excerpt")).alias("excerpts"))
     rows = by_language.limit(MAX_LANGUAGES + 1).collect()
     if len(rows) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
