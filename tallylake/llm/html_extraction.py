@@ -10,11 +10,13 @@ from tallylake.llm import documents
 from tallylake.llm.html_tokens import tokenise
 from tallylake.llm.main_text import main_blocks, site_wrapper
 from tallylake.llm.wrappers import Term
-from tallylake.operators.joins import lookup
+from tallylake.operators.joins import SLICES, lookup
 from tallylake.scratch import materialise
 
 # A page is a copy of another if less than this share of its article is new.
 _MIN_NEW_SHARE = 0.5
+# A large host sends about this many times the sample into the shuffle.
+_OVERDRAW = 4
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
@@ -22,14 +24,19 @@ _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 def infer_wrappers(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
     """One row per host of (url, html): ``host``, its ``count`` of pages, its ``wrapper`` and that as an ``expression``.
 
-    A wrapper is fitted on at most ``sample_pages`` pages, drawn by a hash of their content. Each task passes on
-    only its own best, so a host of any size costs the same.
+    A wrapper is fitted on at most ``sample_pages`` pages: those with the least hash. Pages of a large host whose
+    hash is too great to be among them are left behind before the shuffle, so such a host costs no more.
     """
-    hosted = pages.select(_host().alias("host"), F.col("html").cast("string")).where("host is not null")
-    draw = F.row_number().over(Window.partitionBy("host").orderBy(F.col("html").isNull(), F.xxhash64("html")))
-    sample = hosted.withColumn("draw", draw).where(F.col("draw") <= sample_pages)
+    draw = F.pmod(F.xxhash64("url", "html"), F.lit(1 << 62)) / (1 << 62)
+    hosted = pages.select(_host().alias("host"), F.col("html").cast("string"), draw.alias("draw"))
+    counts = materialise(hosted.dropna(subset="host").groupBy("host").count())
+    largest = F.broadcast(counts.orderBy(F.desc("count"), "host").limit(SLICES))
+    has_chance = F.col("draw") * F.coalesce("count", F.lit(0)) < _OVERDRAW * sample_pages
+    rank = F.row_number().over(Window.partitionBy("host").orderBy("draw"))
+    ranked = hosted.dropna().join(largest, "host", "left").where(has_chance).withColumn("rank", rank)
+    sample = ranked.where(F.col("rank") <= sample_pages)
     wrappers = sample.groupBy("host").applyInArrow(_wrapper_of_host, "host string, wrapper string, expression string")
-    return wrappers.join(hosted.groupBy("host").count(), "host")
+    return counts.join(wrappers, "host", "left")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -57,7 +64,7 @@ def _host() -> Column:
 def _wrapper_of_host(sample: pa.Table) -> pa.Table:
     """Copies of one article would agree on all of its text, so only the first of them is learned from."""
     pages, articles = [], []
-    for source in sample.sort_by("draw")["html"].drop_null().to_pylist():
+    for source in sample.sort_by("draw")["html"].to_pylist():
         page = tokenise(source)
         blocks = set(main_blocks(page, None))
         if not any(_chars(blocks - other) < _MIN_NEW_SHARE * _chars(blocks) for other in articles):
