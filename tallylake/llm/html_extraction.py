@@ -28,7 +28,7 @@ def infer_wrappers(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
     hash is too great to be among them are left behind before the shuffle, so such a host costs no more.
     """
     draw = F.pmod(F.xxhash64("url", "html"), F.lit(1 << 62)) / (1 << 62)
-    hosted = pages.select(_host().alias("host"), F.col("html").cast("string"), draw.alias("draw"))
+    hosted = pages.select(_host().alias("host"), _source().alias("html"), draw.alias("draw"))
     counts = materialise(hosted.dropna(subset="host").groupBy("host").count())
     largest = F.broadcast(counts.orderBy(F.desc("count"), "host").limit(SLICES))
     has_chance = F.col("draw") * F.coalesce("count", F.lit(0)) < _OVERDRAW * sample_pages
@@ -53,10 +53,14 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     name = documents.unused_name(pages)
     extract = documents.text_function(_main_texts, "text string")
     unpacked = matched.select("page.*", F.col("wrapper").alias(name))
-    extracted = documents.with_fields(unpacked, extract(F.col("html").cast("string"), name)).drop(name)
+    extracted = documents.with_fields(unpacked, extract(_source(), name)).drop(name)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _source() -> Column:
+    return F.make_valid_utf8(F.col("html").cast("string"))
+
+
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit(""))
 

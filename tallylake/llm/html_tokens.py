@@ -29,11 +29,13 @@ _IMPLIED_ENDS = {
 
 # The tags, and the words in a class, id or role, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo recommended related replies share sharing sidebar signup "
-    "social sponsor sponsored subscribe widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+COMMENT_WORDS = frozenset("comment comments disqus replies responses".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    COMMENT_WORDS,
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer gdpr masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup recommended related share sharing sidebar "
+    "signup social subscribe widget".split(),
 )
 
 # Deeper elements still part blocks of text, but are not nested any further.
@@ -127,7 +129,8 @@ class _Builder:
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith("/"):
-            if tag in _CONTROLS or _described(attributes)[1]:
+            names, hidden = _described(attributes)
+            if tag in _CONTROLS or hidden or names & _ADVERT_WORDS:
                 self.muted, self.muted_depth = tag, 1
 
     def close(self, tag: str) -> None:

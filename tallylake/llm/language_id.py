@@ -45,7 +45,7 @@ def fit_languages(labelled: DataFrame, excerpts: int = 256, excerpt_chars: int =
     A language's reference is a sample: ``excerpt_chars`` characters from each of at most ``excerpts`` texts.
     Texts and excerpts are chosen by a hash of the text, so the model does not depend on the order of rows.
     """
-    text = F.col("text").cast("string")
+    text = F.make_valid_utf8(F.col("text").cast("string"))
     usable = labelled.where((F.col("lang") != UNDETERMINED) & text.rlike(r"\p{L}"))
     offset = F.pmod(F.hash(text), F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1)))
     drawn = usable.select(
@@ -79,7 +79,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     predict = documents.text_function(
         lambda texts: _predictions(texts, automata.value), "lang_pred string, score double, bits_per_byte double"
     )
-    text = F.col("text").cast("string")
+    text = F.make_valid_utf8(F.col("text").cast("string"))
     return documents.with_fields(docs, predict(F.when(text.rlike(r"\p{L}"), text)))
 
 

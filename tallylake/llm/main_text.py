@@ -5,11 +5,12 @@ page. Adverts and comments are data too, and are told by how pages mark them or
 which the site's pages have most of their remaining text.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from tallylake.llm.html_tokens import HEADINGS, PROSE, TEXT, Token
+from tallylake.llm.html_tokens import COMMENT_WORDS, HEADINGS, PROSE, TEXT, Token
 from tallylake.llm.wrappers import Term, aligned, infer_wrapper
 
 # A slot is a menu if links are more than this share of its text.
@@ -17,6 +18,11 @@ _MENU_LINK_SHARE = 0.7
 # The article lies in one child of an element if that has this share of the text: on a page by itself, on the
 # site's pages in the mean, or together with the headline.
 _PAGE_SHARE, _SITE_SHARE, _HEADED_SHARE = 0.7, 0.5, 0.25
+# The captions with which an otherwise unmarked box says what it is.
+_FURNITURE_CAPTION = re.compile(
+    r"(\d+ |reader |user )?(comments?|replies|responses)( \(\d+\))?:?|advertisement|sponsored|related (articles|posts)",
+    re.IGNORECASE,
+)
 
 
 @dataclass(slots=True)
@@ -96,7 +102,18 @@ def _is_furniture(token: Token, page_plain: int, within: frozenset[str]) -> bool
     if token.tag not in HEADINGS and (token.tag == "header" or "header" in token.names) and not token.furniture:
         own = within & {"article", "main"} or token.names & {"article", "content", "entry", "post", "story"}
         return not own and not (2 * token.plain > page_plain and _holds(token, {"article", "main"}))
-    return token.furniture and not (2 * token.plain > page_plain and _holds(token, {"h1", "main"}))
+    if not token.furniture and not (within and _is_captioned_as_furniture(token)):
+        return False
+    landmarks = {"h1", "main"} if token.names & COMMENT_WORDS or token.tag != "div" else {"h1", "main", "article"}
+    return not (2 * token.plain > page_plain and _holds(token, landmarks))
+
+
+def _is_captioned_as_furniture(box: Token) -> bool:
+    if box.tag not in ("div", "section"):
+        return False
+    first = box.children[0]
+    caption = first.children[0] if first.tag in HEADINGS - {"h1"} else first
+    return bool(_FURNITURE_CAPTION.fullmatch(caption.text)) and not _holds(box, {"h1", "main"})
 
 
 def _is_menu(token: Token, term: Term | None, within: frozenset[str]) -> bool:

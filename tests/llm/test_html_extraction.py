@@ -31,7 +31,8 @@ LAYOUTS = {
         <p>{other}</p></div></div>""",
     "table": """<table><tr><td colspan=2>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}
         <tr><td>Contact us</table>""",
-    "form": """<form id="page"><div>{menu}</div><div><h1>{title}</h1></div><div>{body}</div><div>{notice}</div></form>""",
+    "form": """<form id="page"><div>{menu}</div><div><h1>{title}</h1></div><div>{body}</div>
+        <div>{notice}</div></form>""",
     "flat": """<div>{menu}</div><h1>{title}</h1>{body}<div class="footer">{other}</div><div>{notice}</div>""",
 }
 
@@ -114,10 +115,12 @@ def test_copies_of_one_article_do_not_make_it_part_of_the_template(spark):
         ("<p>cut off<a href='", ["cut off"]),
         ("<p>kept<script>never closed<p>", ["kept"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
+        ("<p>a <span class='ad'>buy</span>b</p><div><h3>3 Comments</h3><p>a far longer remark</div>", ["a b"]),
+        ("<div class='sidebar-left'><article><p>the story</article></div>", ["the story"]),
         ("no markup", ["no markup"]),
         (f"<nav>{MENU}</nav><footer>x</footer>", []),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_odd_markup(source, blocks):
     assert main_blocks(tokenise(source), None) == blocks

@@ -18,7 +18,7 @@ def labelled(spark, rows: list[tuple]):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(invented(lang, number, 40), lang) for lang, count in zip(LANGUAGES, (30, 400, 90)) for number in range(count)]
+    rows = [(invented(lang, n, 40), lang) for lang, count in zip(LANGUAGES, (30, 400, 90)) for n in range(count)]
     return fit_languages(labelled(spark, [*rows, *rows[:5] * 200, (None, "xx"), ("123", "xx"), ("text", None)]))
 
 

@@ -63,7 +63,8 @@ def test_pairs_grow_with_the_labels_and_are_bounded(spark):
 @pytest.mark.parametrize("known", [[], [(1, 1)], [(7, 1), (8, 0)]])
 def test_without_a_usable_pair_all_texts_score_alike(spark, known):
     docs = corpus(spark, [(1, "a"), (2, None)])
-    assert values_of(rank_quality(docs, fit_quality(docs, preferences_from_labels(labels(spark, known)))), "score") == [0.5] * 2
+    untaught = fit_quality(docs, preferences_from_labels(labels(spark, known)))
+    assert values_of(rank_quality(docs, untaught), "score") == [0.5] * 2
 
 
 def test_strengths_are_recovered_from_noisy_preferences():
