@@ -1,7 +1,7 @@
 """A naive Bayes classifier over hashed words that gives each text a soft membership of the domains."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,12 +29,12 @@ class DomainModel:
     log_likelihoods: np.ndarray
 
 
-def fit_domains(labelled: DataFrame, domains: Sequence[str]) -> DomainModel:
-    """Count the words of all rows (text, domain) of the given domains. A domain without a word is left out."""
-    if len(domains) > MAX_DOMAINS:
+def fit_domains(labelled: DataFrame) -> DomainModel:
+    """Count the words of all rows (text, domain) that name a domain. A domain without a word is left out."""
+    rows = labelled.select(F.col("text").cast("string"), F.col("domain").cast("string")).dropna(subset="domain")
+    if rows.select("domain").distinct().count() > MAX_DOMAINS:
         raise ValueError(f"A model has at most {MAX_DOMAINS} domains.")
-    rows = labelled.select(F.col("text").cast("string"), F.col("domain").cast("string"))
-    counted = rows.where(F.col("domain").isin(*domains)).mapInArrow(_word_counts, "domain string, feature long, n long")
+    counted = rows.mapInArrow(_word_counts, "domain string, feature long, n long")
     totals = counted.groupBy("domain", "feature").agg(F.sum("n").alias("n")).toArrow()
     names = sorted(totals["domain"].unique().to_pylist())
     counts = np.zeros((len(names), FEATURES))

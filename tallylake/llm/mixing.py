@@ -58,18 +58,18 @@ def mixing_rates(
     """Add ``n_tokens``, ``membership`` (by domain), ``rate`` and ``copies`` to every row of (doc_id, text).
 
     ``labelled`` (text, domain) trains the classifier. The mix aims at ``epochs`` times the corpus's tokens,
-    shared out by ``weights``; a domain without labelled words is left out, and the others divide its weight.
-    Targets that ``max_rate`` puts out of reach are approached, not met.
+    shared out by ``weights``. A labelled domain that they lack has weight 0, and the weight of a domain without
+    labelled words goes to the others. Targets that ``max_rate`` puts out of reach are approached, not met.
 
     ``copies`` is the rate, rounded up or down by a hash of id, text and ``seed`` so that it is right on
-    average. Repeated rows each count and get the same result. A text that is null or has no word has rate 0,
-    and so has every text if no domain is left.
+    average. Repeated rows each count and get the same result. A text that is null or has no word has rate 0.
+    If no domain has any weight, there is nothing to mix by, and all other texts have the same rate.
     """
     if min(weights.values(), default=0) < 0 or epochs < 0 or max_rate <= 0:
         raise ValueError("Weights and epochs cannot be negative, and max_rate is positive.")
-    model = fit_domains(labelled, list(weights))
+    model = fit_domains(labelled)
     classified = with_memberships(docs, model)
-    mixture = fit_rates(classified, [weights[domain] for domain in model.domains], epochs, max_rate)
+    mixture = fit_rates(classified, [weights.get(domain, 0) for domain in model.domains], epochs, max_rate)
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
     return classified.withColumn(
         "rate", F.when(F.col("n_tokens") > 0, mixture.rate(F.col("membership"))).otherwise(0.0)
@@ -100,14 +100,15 @@ def fit_rates(
     as a share of all tokens.
     """
     zeros = (0.0,) * len(weights)
+    mixture = Mixture(float(min(epochs, max_rate)), float(max_rate), zeros, zeros)
     with working_tables(classified.sparkSession) as store:
         cells = store(classified.groupBy("membership").agg(F.sum("n_tokens").alias("tokens")))
         tokens = cells.agg(F.sum("tokens")).first()[0]
         if not tokens or not sum(weights):
-            return Mixture(0.0, max_rate, zeros, zeros)
+            return mixture
         wanted = epochs * tokens * np.array(weights) / sum(weights)
         gram = _gram_matrix(cells, len(weights)) + _RIDGE * tokens * np.eye(len(weights))
-        mixture = Mixture(float(min(epochs, max_rate)), float(max_rate), tuple(wanted.tolist()), zeros)
+        mixture = replace(mixture, wanted=tuple(wanted.tolist()))
         while True:
             before, expected = np.array(mixture.expected), _expected_tokens(cells, mixture)
             mixture = replace(mixture, expected=tuple(expected.tolist()))

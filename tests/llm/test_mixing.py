@@ -58,11 +58,16 @@ def test_odd_and_repeated_rows(spark, labelled):
     assert bag(rated.where("doc_id < 3"), "n_tokens", "rate", "copies") == {(0, 0.0, 0): 3}
     assert bag(rated.where("doc_id is null"), "rate", "copies") == {(4.0, 4): 2}
     assert rows_of(rated.where("doc_id = 20"), "n_tokens", "membership.de") == [(500_000, 1.0)]
-    assert values_of(rated.where("doc_id = 5"), "membership.de") == [0.5]
+    assert values_of(rated.where("doc_id = 5"), "membership.de") == [0.333]
     assert_clashing_columns_survive(rated)
 
 
 def test_empty_tables_and_no_domain(spark, labelled):
     assert mixing_rates(corpus(spark, []), labelled, {"en": 1}).count() == 0
     for known, weights in ((labelled.limit(0), {"en": 1}), (labelled, {}), (labelled, {"en": 0})):
-        assert rows_of(mixing_rates(corpus(spark, [(1, "a")]), known, weights), "rate", "copies") == [(0.0, 0)]
+        assert rows_of(mixing_rates(corpus(spark, [(1, "a")]), known, weights), "rate", "copies") == [(1.0, 1)]
+
+
+def test_a_domain_without_a_weight_is_left_out_of_the_mix(spark, labelled):
+    docs = corpus(spark, [(1, invented("en", "kept", 50)), (2, invented("fr", "dropped", 50))])
+    assert values_of(mixed_corpus(mixing_rates(docs, labelled, {"en": 1})), "doc_id") == [1, 1]
