@@ -9,15 +9,36 @@ Equal lines are folded first. A distinct line then emits its variants unless it
 edits leave one of k + 1 pieces of a line whole, so a line that shares no such piece has none.
 """
 
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.json_text import once
 from tallylake.llm import documents
-from tallylake.llm.documents import let, once
-from tallylake.operators.joins import lookup
+from tallylake.llm.expressions import let, running
+from tallylake.operators.joins import lookup, possible_partners
 from tallylake.scratch import Store, materialise, working_tables
 
-UNITS = ("word", "character")
+
+class _Unit(NamedTuple):
+    """What parts the tokens of a line, and SQL that counts them and that takes a stretch without splitting it."""
+
+    separator: str
+    size: str
+    stretch: str
+
+
+_UNITS = {
+    "word": _Unit(
+        " ",
+        "octet_length(content) - octet_length(replace(content, ' ')) + 1",
+        "substring_index(substring_index(content, ' ', {first} + {length}), ' ', -{length})",
+    ),
+    "character": _Unit("", "length(content)", "substring(content, {first} + 1, {length})"),
+}
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, unit: str = "word", min_tokens: int = 5) -> DataFrame:
@@ -54,11 +75,11 @@ def drop_repeated_lines(docs: DataFrame, **options: int | str) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, max_edits: int = 1, unit: str = "word", min_tokens: int = 5) -> DataFrame:
     """The lines that ``remove_repeated_lines`` cuts: (doc_id, version, line), an ``earlier`` one and the ``edits``."""
-    if unit not in UNITS or max_edits < 0 or min_tokens <= max_edits:
-        raise ValueError(f"The unit is one of {UNITS}, and 0 <= max_edits < min_tokens.")
+    if unit not in _UNITS or max_edits < 0 or min_tokens <= max_edits:
+        raise ValueError(f"The unit is {' or '.join(_UNITS)}, and 0 <= max_edits < min_tokens.")
     texts = documents.keyed_texts(docs).where("doc_id is not null")
     with working_tables(docs.sparkSession) as store:
-        lines = store(_fingerprints(texts, max_edits, unit, min_tokens))
+        lines = store(_fingerprints(texts, max_edits, _UNITS[unit], min_tokens))
         distinct = store(
             lines.groupBy("digest").agg(
                 F.min("place").alias("place"), F.count("*").alias("count"), F.first("pieces").alias("pieces")
@@ -66,7 +87,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, unit: str = "word", min_
         )
         repeats = _equal_lines(lines, distinct)
         if max_edits:
-            suspects = store(_tokens_at(store(_sharing_a_piece(distinct, store)), texts, unit))
+            suspects = store(_tokens_at(store(_sharing_a_piece(distinct, store)), texts, _UNITS[unit]))
             repeats = repeats.unionByName(_near_lines(suspects, max_edits, store))
         return materialise(repeats.select("place.*", "earlier", "edits"))
 
@@ -84,43 +105,49 @@ def _without_lines(removed: Column) -> Column:
     return F.when(removed.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
 
 
-def _tokens(line: Column, unit: str) -> Column:
-    words = F.array_remove(F.split(line, r"\s"), "")
-    return words if unit == "word" else F.split(F.array_join(words, " "), "")
+def _normalised(line: Column) -> Column:
+    """The line with single spaces between its words. Most lines are so already, and are spared the pattern."""
+    is_irregular = reduce(or_, (line.contains(odd) for odd in ("  ", *"\t\v\f\r")))
+    return F.trim(F.when(is_irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
-def _fingerprints(texts: DataFrame, max_edits: int, unit: str, min_tokens: int) -> DataFrame:
+def _fingerprints(texts: DataFrame, max_edits: int, unit: _Unit, min_tokens: int) -> DataFrame:
     """Each line that is not blank: its ``place``, a 128-bit ``digest`` and the hashes of its ``pieces``."""
-    lines = texts.select(*documents.KEY, F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    tokenised = lines.where(F.col("content").rlike(r"\S")).withColumn("tokens", _tokens(F.col("content"), unit))
-    return tokenised.select(
+    contents = F.transform(F.split("text", "\n"), _normalised)
+    lines = texts.select(*documents.KEY, F.posexplode(contents).alias("line", "content")).where("content != ''")
+    return lines.withColumn("size", F.expr(unit.size)).select(
         F.struct(*documents.KEY, "line").alias("place"),
-        F.unhex(F.md5(F.concat_ws(" ", "tokens"))).alias("digest"),
-        F.when(F.size("tokens") >= min_tokens, _piece_hashes(max_edits)).alias("pieces"),
+        F.unhex(F.md5("content")).alias("digest"),
+        F.when(F.col("size") >= min_tokens, _piece_hashes(max_edits, unit)).alias("pieces"),
     )
 
 
-def _piece_hashes(max_edits: int) -> Column:
-    """The pieces of ``tokens``, and every stretch of it that could be a whole piece of a longer neighbour.
+def _piece_hashes(max_edits: int, unit: _Unit) -> Column:
+    """The pieces of a line, and every stretch of it that could be a whole piece of a longer neighbour.
 
     Some piece i is whole with at most i edits before it and ``max_edits`` - i after it, which bounds its shift
     (Li et al., "Pass-Join", 2011).
     """
     hashes = []
     for extra in range(max_edits + 1):
-        length = f"(size(tokens) + {extra})"
+        length = f"(size + {extra})"
         for piece in range(max_edits + 1):
             first, end = (f"int({length} * {edge}L div {max_edits + 1})" for edge in (piece, piece + 1))
             after = max_edits - piece
             for shift in range(max(-piece, -extra - after), min(piece, after - extra) + 1):
-                stretch = f"slice(tokens, greatest({first} + {shift}, 0) + 1, {end} - {first})"
+                stretch = unit.stretch.format(first=f"{first} + {shift}", length=f"({end} - {first})")
                 hashes.append(F.expr(f"xxhash64({length}, {piece}, {stretch})"))
     return F.array_distinct(F.array(*hashes))
 
 
+def _holders(places: DataFrame, shared: DataFrame, key: str) -> DataFrame:
+    """Join places to the counted keys that are shared. Those are few, so most places need not be shuffled."""
+    return lookup(possible_partners(places, shared, key), shared, key, "inner", salt="place", counts=shared)
+
+
 def _equal_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     repeated = distinct.where("count > 1").selectExpr("digest", "place as earlier", "count")
-    paired = lookup(lines.select("digest", "place"), repeated, "digest", "inner", salt="place", counts=repeated)
+    paired = _holders(lines.select("digest", "place"), repeated, "digest")
     return paired.where("earlier < place").selectExpr("place", "earlier", "0 as edits")
 
 
@@ -128,18 +155,18 @@ def _sharing_a_piece(distinct: DataFrame, store: Store) -> DataFrame:
     """For each document, the numbers of its ``lines`` that may have a neighbour."""
     pieces = distinct.select("place", F.explode("pieces").alias("piece"))
     shared = store(pieces.groupBy("piece").count().where("count > 1"))
-    places = lookup(pieces, shared, "piece", "inner", salt="place", counts=shared).select("place.*")
+    places = _holders(pieces, shared, "piece").select("place.*")
     return places.groupBy(*documents.KEY).agg(F.collect_set("line").alias("lines"))
 
 
-def _tokens_at(wanted: DataFrame, texts: DataFrame, unit: str) -> DataFrame:
+def _tokens_at(wanted: DataFrame, texts: DataFrame, unit: _Unit) -> DataFrame:
     def pick(contents: Column) -> Column:
         return F.transform("lines", lambda line: F.struct(line.alias("line"), F.get(contents, line).alias("content")))
 
-    matched = texts.join(documents.hashed(wanted), list(documents.KEY))
+    matched = possible_partners(texts, wanted, "doc_id").join(documents.hashed(wanted), list(documents.KEY))
     picked = matched.select(*documents.KEY, F.inline(let(F.split("text", "\n"), pick)))
     place = F.struct(*documents.KEY, "line")
-    return picked.select(place.alias("place"), _tokens(F.col("content"), unit).alias("tokens"))
+    return picked.select(place.alias("place"), F.split(_normalised(F.col("content")), unit.separator).alias("tokens"))
 
 
 def _near_lines(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
@@ -148,8 +175,7 @@ def _near_lines(lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
     shared = store(
         variants.groupBy("variant").agg(F.min("place").alias("earlier"), F.count("*").alias("count")).where("count > 1")
     )
-    holders = lookup(variants, shared, "variant", "inner", salt="place", counts=shared)
-    pairs = store(holders.where("earlier < place").select("place", "earlier").distinct())
+    pairs = store(_holders(variants, shared, "variant").where("earlier < place").select("place", "earlier").distinct())
     others = lines.selectExpr("place as earlier", "tokens as other")
     counts = pairs.groupBy("earlier").count()
     both = lookup(pairs.join(lines, "place"), others, "earlier", "inner", salt="place", counts=counts)
@@ -163,8 +189,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
     ``running[d][i]`` combines the first i tokens, each hashed with the position that it has after d deletions.
     Two such values give the hash of the stretch between them.
     """
-    running = F.array(*(_running_hashes(deleted) for deleted in range(max_edits + 1)))
-    states = lines.select("place", F.size("tokens").alias("size"), running.alias("running")).withColumns(
+    hashes = F.array(*(_running_hashes(deleted) for deleted in range(max_edits + 1)))
+    states = lines.select("place", F.size("tokens").alias("size"), hashes.alias("running")).withColumns(
         {"variant": F.lit(0).cast("long"), "resume": F.lit(0), "deleted": F.lit(0)}
     )
     for _ in range(max_edits):
@@ -182,13 +208,8 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _running_hashes(deleted: int) -> Column:
-    """A running exclusive-or by doubling strides, since appending to an array would take quadratic time."""
-    return F.expr(f"""
-        aggregate(
-            transform(sequence(0, int(log2(size(tokens)))), power -> shiftleft(1, power)),
-            concat(array(0L), transform(tokens, (token, i) -> xxhash64(token, i - {deleted}))),
-            (sums, stride) -> transform(sums, (own, i) -> if(i < stride, own, own ^ sums[i - stride]))
-        )""")
+    placed = F.transform("tokens", lambda token, position: F.xxhash64(token, position - deleted))
+    return F.array_prepend(running(placed, lambda earlier, later: earlier.bitwiseXOR(later)), F.lit(0).cast("long"))
 
 
 def _with_edits(pairs: DataFrame, max_edits: int) -> DataFrame:
