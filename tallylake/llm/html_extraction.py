@@ -17,6 +17,8 @@ from tallylake.scratch import materialise
 _MIN_NEW_SHARE = 0.5
 # A large host sends about this many times the sample into the shuffle.
 _OVERDRAW = 4
+# A wrapper travels with each page of its host. Pages that need a larger one have no template in common.
+MAX_WRAPPER_BYTES = 256 << 10
 
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
@@ -25,7 +27,8 @@ def infer_wrappers(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
     """One row per host of (url, html): ``host``, its ``count`` of pages, its ``wrapper`` and that as an ``expression``.
 
     A wrapper is fitted on at most ``sample_pages`` pages: those with the least hash. Pages of a large host whose
-    hash is too great to be among them are left behind before the shuffle, so such a host costs no more.
+    hash is too great to be among them are left behind before the shuffle, so such a host costs no more. A host
+    whose pages are all null, or share no template, has a null wrapper.
     """
     draw = F.pmod(F.xxhash64("url", "html"), F.lit(1 << 62)) / (1 << 62)
     hosted = pages.select(_host().alias("host"), _source().alias("html"), draw.alias("draw"))
@@ -75,7 +78,8 @@ def _wrapper_of_host(sample: pa.Table) -> pa.Table:
             pages.append(page)
             articles.append(blocks)
     wrapper = site_wrapper(pages)
-    return pa.table({"host": sample["host"][:1], "wrapper": [wrapper.to_json()], "expression": [wrapper.expression()]})
+    found = pa.table({"host": sample["host"][:1], "wrapper": [wrapper.to_json()], "expression": [wrapper.expression()]})
+    return found if found["wrapper"].nbytes <= MAX_WRAPPER_BYTES else found[:0]
 
 
 def _chars(blocks: set[str]) -> int:

@@ -53,6 +53,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names that tell the topic or the state of an element, not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_]\S+")
+# No character has such a number, and Python refuses to read a very long one.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{64,};?")
 _SERIAL_NUMBER = re.compile(r"\d{3,}")
 
 
@@ -112,7 +114,7 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if raw and not self.muted:
-            self.pieces.append(text := html.unescape(raw))
+            self.pieces.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
             self.linked += len(text.strip()) if self.in_link else 0
             self.after_break = self.after_break and text.isspace()
 

@@ -18,6 +18,8 @@ _MENU_LINK_SHARE = 0.7
 # The article lies in one child of an element if that has this share of the text: on a page by itself, on the
 # site's pages in the mean, or together with the headline.
 _PAGE_SHARE, _SITE_SHARE, _HEADED_SHARE = 0.7, 0.5, 0.25
+# A box is a discussion if this share of it is remarks under a name of at most so many characters.
+_DISCUSSION_SHARE, _MAX_NAME_CHARS = 0.8, 40
 # The captions with which an otherwise unmarked box says what it is.
 _FURNITURE_CAPTION = re.compile(
     r"(\d+ |reader |user )?(comments?|replies|responses)( \(\d+\))?:?|advertisement|sponsored|related (articles|posts)",
@@ -37,8 +39,8 @@ class _Content:
 
     @property
     def usual_weight(self) -> int:
-        """The site's mean for this slot, so that a long comment does not outweigh a short article."""
-        return self.term.weight if self.term and self.term.weight else self.weight
+        """Halfway to the site's mean for this slot, so that a long comment does not outweigh a short article."""
+        return (self.term.weight + self.weight) // 2 if self.term and self.term.weight else self.weight
 
     def walk(self) -> Iterator["_Content"]:
         yield self
@@ -138,24 +140,39 @@ def _part_with_article(region: _Content) -> int | None:
     """The index of the one part that holds the whole article, or None if it spans several."""
     if region.token.tag == "article":
         return None
-    boxes = [part for part in region.parts if part.token.tag != TEXT and part.token.tag not in PROSE]
-    marked = [part for part in boxes if part.tags & {"article", "main"}]
-    headed = [part for part in marked or boxes if "h1" in part.tags and len(part.blocks()) > 1]
+    parts = [part for part in region.parts if not _is_discussion(part)] or region.parts
+    boxes = [part for part in parts if part.token.tag != TEXT and part.token.tag not in PROSE]
     if not boxes:
         return None
-    chosen, total = _heaviest(headed or marked or boxes), sum(part.usual_weight for part in region.parts)
+    marked = [part for part in boxes if part.tags & {"article", "main"}]
+    headed = [part for part in marked or boxes if "h1" in part.tags and len(part.blocks()) > 1]
+    chosen, total = _heaviest(headed or marked or boxes), sum(part.usual_weight for part in parts)
     if not (marked and headed):
         if chosen.usual_weight < _HEADED_SHARE * total:
             chosen, marked, headed = _heaviest(boxes), [], []
-        others = [part for part in region.parts if part is not chosen]
+        others = [part for part in parts if part is not chosen]
         if any(part.token.tag in PROSE - {"h1", "ul", "ol"} or _same_slot(part, chosen) for part in others):
             return None
         enough = _SITE_SHARE if chosen.term and chosen.term.weight else _PAGE_SHARE
-        if not marked and not (headed and "p" in chosen.tags) and chosen.usual_weight <= enough * total:
+        if not marked and not headed and chosen.usual_weight <= enough * total:
             return None
     return next(index for index, part in enumerate(region.parts) if part is chosen)
 
 
+def _is_discussion(box: _Content) -> bool:
+    """Whether most of a box without the headline is a run of remarks, each in a box that begins with a name."""
+
+    def is_remark(part: _Content) -> bool:
+        if part.token.tag not in ("div", "li") or len(part.parts) < 2:
+            return False
+        return part.parts[0].weight <= _MAX_NAME_CHARS and not part.tags & HEADINGS
+
+    if box.token.tag not in ("div", "section") or "h1" in box.tags:
+        return False
+    runs = ([part.weight for part in content.parts if is_remark(part)] for content in box.walk())
+    return any(len(run) > 1 and sum(run) > _DISCUSSION_SHARE * box.weight for run in runs)
+
+
 def _heaviest(parts: list[_Content]) -> _Content:
     return max(parts, key=lambda part: part.usual_weight)
 
@@ -164,6 +181,8 @@ def _same_slot(first: _Content, second: _Content) -> bool:
     """Whether two parts are turns of one repeated group, such as the sections of an article."""
     if first.term is not None and first.term is second.term:
         return True
-    alike = first.token.tag == second.token.tag and first.token.names == second.token.names
+    if (first.token.tag, first.token.names) != (second.token.tag, second.token.names):
+        return False
+    are_paragraphs = first.tags == second.tags == {"div", TEXT}
     hold_prose = all(any(part.token.tag in PROSE for part in side.parts) for side in (first, second))
-    return alike and (first.token.tag in ("article", "section") or (bool(first.token.names) and hold_prose))
+    return are_paragraphs or first.token.tag in ("article", "section") or (bool(first.token.names) and hold_prose)

@@ -117,10 +117,13 @@ def test_copies_of_one_article_do_not_make_it_part_of_the_template(spark):
         ("<div>" * 5_000 + "deep", ["deep"]),
         ("<p>a <span class='ad'>buy</span>b</p><div><h3>3 Comments</h3><p>a far longer remark</div>", ["a b"]),
         ("<div class='sidebar-left'><article><p>the story</article></div>", ["the story"]),
+        ("<div><p>short</p></div><div>" + "<div><b>ann</b><p>a far longer remark</p></div>" * 2, ["short"]),
+        ("<div>by far the longest paragraph</div><div>end</div>", ["by far the longest paragraph", "end"]),
+        (f"<p>&#{'9' * 5_000};", ["\ufffd"]),
         ("no markup", ["no markup"]),
         (f"<nav>{MENU}</nav><footer>x</footer>", []),
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_odd_markup(source, blocks):
     assert main_blocks(tokenise(source), None) == blocks
