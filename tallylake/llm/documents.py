@@ -82,13 +82,3 @@ def share_count(texts: DataFrame, share_bytes: int) -> int:
     """Into how many shares of about ``share_bytes`` the column ``text`` divides; enough to busy every core."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return max(math.ceil(total / share_bytes), 2 * texts.sparkSession.sparkContext.defaultParallelism)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once even if a lambda in the body uses it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def once(value: Column) -> Column:
-    """A costly value as a column that a later filter reads instead of computing it again."""
-    return F.explode(F.array(value))

@@ -14,21 +14,23 @@ import math
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.json_text import once
 from tallylake.llm import documents
-from tallylake.llm.documents import once
 from tallylake.llm.shingle_sets import Similarity, shingle_sets
 from tallylake.operators.components import connected_components
 from tallylake.operators.joins import lookup, match
-from tallylake.scratch import Store, materialise, working_tables
+from tallylake.scratch import materialise, working_tables
 
 # Leaders are tried again while the open pairs outnumber the open postings so many times, and still shrink.
 _PAIRS_PER_POSTING = 16
 _LEAST_PROGRESS = 0.9
 
 _WITHIN_BOUNDS = "size <= other.max_partner and other.size <= max_partner"
+# Of two postings within these bounds, that of the smaller set would admit a partner of its own size.
+_IS_EARLY = "size <= max_partner"
 
 
 def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -52,12 +54,12 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
         for attempt in itertools.count():
             components = linked(components, _leader_pairs(postings, attempt))
             postings = store(_open_postings(_relabelled(distinct, components, similarity)))
-            count, pairs = postings.selectExpr("count(*)", "sum(if(outsider, double(count), 0))").first()
+            count, pairs = postings.selectExpr("count(*)", "sum(double(meetings))").first()
             if not count or pairs <= _PAIRS_PER_POSTING * count or pairs > _LEAST_PROGRESS * pairs_before:
                 break
             pairs_before = pairs
         if count:
-            components = linked(components, _pairs_across_components(postings.where("outsider"), postings))
+            components = linked(components, _pairs_across_components(postings))
         labelled = sets.join(components, F.col("doc_id") == F.col("node"), "left")
         return materialise(
             labelled.selectExpr(*documents.KEY, "size as n_shingles", "coalesce(component, doc_id) as component_id")
@@ -74,7 +76,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         sets = store(shingle_sets(docs, similarity))
         distinct = store(_distinct_sets(sets))
         postings = store(_open_postings(_postings(distinct, similarity).withColumn("component", F.col("doc_id"))))
-        pairs = store(_pairs_across_components(postings.where("outsider"), postings))
+        pairs = store(_pairs_across_components(postings))
         copies = _copies(sets, distinct).withColumn("jaccard", F.lit(1.0))
         return materialise(_verified(pairs, distinct, similarity).unionByName(copies))
 
@@ -144,17 +146,24 @@ def _leader_pairs(postings: DataFrame, attempt: int) -> DataFrame:
 
 
 def _open_postings(postings: DataFrame) -> DataFrame:
-    """The postings that may still link two components, each with the ``count`` of its token.
+    """The postings that may still link two components, each with the number of ``meetings`` that it needs.
 
-    An ``outsider`` is not in the component that holds most of that token, so every open pair has one.
+    An ``outsider`` is not in the main component of its token, the one that holds most of it. Every open pair has
+    an outsider, and has an early posting. So an early outsider meets all holders of its token, and a late one only
+    the early holders in the main component.
     """
     tokens = (
         postings.groupBy("token", "component")
-        .agg(F.count("*").alias("held"), F.min("size").alias("least"), F.max("max_partner").alias("most"))
+        .agg(
+            F.count("*").alias("held"),
+            F.expr(f"count_if({_IS_EARLY}) as early"),
+            F.min("size").alias("least"),
+            F.max("max_partner").alias("most"),
+        )
         .groupBy("token")
         .agg(
             F.sum("held").alias("count"),
-            F.max(F.struct("held", "component")).alias("main"),
+            F.max(F.struct("held", "component", "early")).alias("main"),
             F.min("least").alias("least"),
             F.max("most").alias("most"),
         )
@@ -164,15 +173,21 @@ def _open_postings(postings: DataFrame) -> DataFrame:
         lookup(postings, tokens, "token", "inner", salt="doc_id", counts=tokens)
         .where("least <= max_partner and size <= most")
         .withColumn("outsider", F.expr("component != main.component"))
-        .drop("main", "least", "most")
+        .withColumn("meetings", F.expr(f"if(outsider, if({_IS_EARLY}, count, main.early), 0)"))
+        .drop("count", "main", "least", "most")
     )
 
 
-def _pairs_across_components(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    others = postings.selectExpr("token", "struct(doc_id, component, size, max_partner) as other", "doc_id as salt")
-    met = match(probes.withColumn("salt", F.col("doc_id")), others, "token", salt="salt")
+def _pairs_across_components(postings: DataFrame) -> DataFrame:
+    """All pairs of open postings that are within the bounds. A crowded token's meetings are dealt over a grid."""
+    salted = postings.withColumn("salt", F.col("doc_id"))
+    probes = salted.where("meetings > 0").withColumn("venue", F.expr(f"struct(token, {_IS_EARLY} as open_to_all)"))
+    others = salted.withColumn(
+        "open_to_all", F.expr(f"explode(if({_IS_EARLY} and not outsider, array(true, false), array(true)))")
+    ).selectExpr("struct(token, open_to_all) as venue", "struct(doc_id, component, size, max_partner) as other", "salt")
     return (
-        met.where(f"component != other.component and {_WITHIN_BOUNDS}")
+        match(probes, others, "venue", salt="salt")
+        .where(f"component != other.component and {_WITHIN_BOUNDS}")
         .selectExpr("greatest(doc_id, other.doc_id) as doc_id", "least(doc_id, other.doc_id) as other_id")
         .distinct()
     )
