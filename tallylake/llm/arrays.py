@@ -1,4 +1,4 @@
-"""Vectorised helpers for the inside of a task: bounded chunks of text, words, n-gram hashes and packed arrays."""
+"""Vectorised helpers for the inside of a task: bounded chunks of text, words and n-gram hashes."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 
 # Work on text takes some tens of times its size in memory, so a task takes its input in chunks of this size.
 CHUNK_BYTES = 2 << 20
@@ -67,11 +66,6 @@ def scramble(hashes: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """As ``np.isin``, but by a hash table instead of a sort."""
-    return pc.is_in(values, value_set=pa.array(wanted)).to_numpy(zero_copy_only=False)
-
-
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all ranges [start, start + length), end to end."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
@@ -120,12 +114,3 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
 def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of an array column, end to end."""
     return single(column).flatten().to_numpy(zero_copy_only=False)
-
-
-def pack(data: bytes | np.ndarray) -> bytes:
-    """Compress what is about to be shuffled. Spark's default codec does not code by entropy, and this does."""
-    return zstandard.compress(data, 1)
-
-
-def unpack(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    return [zstandard.decompress(packed) for packed in column.to_pylist()]

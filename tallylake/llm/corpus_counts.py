@@ -4,12 +4,17 @@ Documents are dealt into blocks and hashes into buckets. A block asks each bucke
 the bucket adds up what all blocks hold and answers. A hash that a third of the corpus has thus costs its bucket
 one entry per block, and no hash travels with a document's id.
 
-A question names a hash by its bucket and 32 bits. Two that collide are counted together, so a count is the same
+With very many buckets, a question would hold hardly more than one hash. Questions then go through relays, each
+of which merges those that it gets and asks on, so that a shuffled row stays worth its overhead at any size.
+
+A hash is known by its bucket and 32 further bits. Two that collide are counted together, so a count is the same
 in every block and never too low, and a count of one is exact.
 """
 
+import math
 from collections.abc import Callable
-from typing import TypeVar
+from functools import partial
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +25,22 @@ from tallylake.llm import arrays, documents
 
 T = TypeVar("T")
 
+# A block or a relay asks at most this many others. Blocks of 4 MB need one relay from 64 GB on, two from 1 PB.
+MAX_FAN_OUT = 16_384
+
+_QUESTION = "node long, asker long, addresses binary, counts binary"
+_ANSWER = "node long, asker long, counts binary"
 _HALF = np.uint64(32)
 
 
+class _Holdings(NamedTuple):
+    """The addresses that a node holds, how often each, and how it makes its output of their counts in the corpus."""
+
+    addresses: np.ndarray
+    weights: np.ndarray | None
+    reply: Callable[[np.ndarray], pa.Table]
+
+
 def apply_with_counts(
     texts: DataFrame,
     shares: int,
@@ -30,27 +48,54 @@ def apply_with_counts(
     finish: Callable[[pa.Table, T, np.ndarray], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """The rows that ``finish`` makes of each of ``shares`` blocks of keyed texts. Repeated rows count once.
+    """The rows that ``finish`` makes of each of about ``shares`` blocks of keyed texts. Repeated rows count once.
 
     ``extract`` maps a block's texts to their 64-bit hashes and whatever else it has worked out on the way.
     ``finish`` gets the block, that second result, and the corpus's count for each of the hashes.
     """
+    hops = max(math.ceil(math.log(shares, MAX_FAN_OUT)), 1)
+    fan_out = math.ceil(shares ** (1 / hops))
+    nodes = fan_out**hops
 
-    def ask(block: pa.Table) -> pa.Table:
-        hashes, _ = extract(_distinct_documents(block)["text"])
-        return _questions(block["block"][0].as_py(), _addresses(hashes, shares))
-
-    def hear(block: pa.Table, answers: pa.Table) -> pa.Table:
+    def of_block(block: pa.Table) -> _Holdings:
         block = _distinct_documents(block)
         hashes, extracted = extract(block["text"])
-        _, asked = np.unique(_addresses(hashes, shares), return_inverse=True)
-        counts, _ = _unpacked(answers.sort_by("bucket")["counts"])
-        return finish(block, extracted, counts[asked])
+        addresses = (hashes >> _HALF) % np.uint64(nodes) << _HALF | hashes.astype(np.uint32)
+        return _Holdings(addresses, None, partial(finish, block, extracted))
+
+    blocks = texts.withColumn("node", F.pmod(F.xxhash64(*documents.KEY), F.lit(nodes)))
+    return _replies(blocks, of_block, schema, fan_out, nodes, hops)
+
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*documents.KEY), F.lit(shares))).groupBy("block")
-    questions = blocks.applyInArrow(ask, "bucket long, block long, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_answers, "bucket long, block long, counts binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(hear, schema)
+def _replies(
+    rows: DataFrame, holdings_of: Callable[[pa.Table], _Holdings], schema: str, fan_out: int, nodes: int, hops: int
+) -> DataFrame:
+    """Each node's reply to its rows, once it has asked the buckets, which are ``hops`` shuffles away.
+
+    Each hop takes the leading digit off an address and shifts it into the number of the node, as in a de Bruijn
+    network. After the last hop that number is the bucket.
+    """
+    by_node = rows.groupBy("node")
+    if not hops:
+        return by_node.applyInArrow(lambda group: _reply_as_bucket(holdings_of(group)), schema)
+    digit_value, width = np.uint64(fan_out ** (hops - 1) << 32), np.uint64 if hops > 1 else np.uint32
+
+    def ask(group: pa.Table) -> pa.Table:
+        asker, (addresses, counts) = group["node"][0].as_py(), _totals(holdings_of(group))
+        digits, rests = np.divmod(addresses, digit_value)
+        firsts, sizes = arrays.runs(digits)
+        asked = (asker * fan_out + digits[firsts].astype(np.int64)) % nodes
+        columns = [asked, np.full(len(asked), asker), _packed(rests, width, sizes), _packed(counts, np.uint32, sizes)]
+        return pa.table(columns, ["node", "asker", "addresses", "counts"])
+
+    def hear(group: pa.Table, answers: pa.Table) -> pa.Table:
+        held = holdings_of(group)
+        counts, _ = _unpacked(answers.sort_by("node")["counts"], np.uint32)
+        return held.reply(counts[np.unique(held.addresses, return_inverse=True)[1]])
+
+    questions = by_node.applyInArrow(ask, _QUESTION)
+    answers = _replies(questions, partial(_of_questions, width), _ANSWER, fan_out, nodes, hops - 1)
+    return by_node.cogroup(answers.groupBy("asker")).applyInArrow(hear, schema)
 
 
 def _distinct_documents(block: pa.Table) -> pa.Table:
@@ -58,36 +103,36 @@ def _distinct_documents(block: pa.Table) -> pa.Table:
     return block.take(numbered.group_by(documents.KEY, use_threads=False).aggregate([("row", "min")])["row_min"])
 
 
-def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Each hash's bucket in the upper half of a word, and its key there in the lower."""
-    return (hashes >> _HALF) % np.uint64(buckets) << _HALF | hashes.astype(np.uint32)
+def _of_questions(width: type, questions: pa.Table) -> _Holdings:
+    addresses, sizes = _unpacked(questions["addresses"], width)
+
+    def answer(counts: np.ndarray) -> pa.Table:
+        return questions.select(["node", "asker"]).append_column("counts", _packed(counts, np.uint32, sizes))
+
+    return _Holdings(addresses, _unpacked(questions["counts"], np.uint32)[0], answer)
 
 
-def _questions(block: int, addresses: np.ndarray) -> pa.Table:
-    addresses, counts = np.unique(addresses, return_counts=True)
-    buckets = (addresses >> _HALF).astype(np.int64)
-    firsts, sizes = arrays.runs(buckets)
-    return pa.table(
-        {
-            "bucket": buckets[firsts],
-            "block": np.full(len(firsts), block),
-            "keys": _packed(addresses, sizes),
-            "counts": _packed(counts, sizes),
-        }
-    )
+def _totals(held: _Holdings) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct addresses in order, and their counts."""
+    if held.weights is None:
+        return np.unique(held.addresses, return_counts=True)
+    addresses, same = np.unique(held.addresses, return_inverse=True)
+    return addresses, np.bincount(same, held.weights)
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    (keys, sizes), (counts, _) = _unpacked(questions["keys"]), _unpacked(questions["counts"])
-    _, same = np.unique(keys, return_inverse=True)
-    totals = np.minimum(np.bincount(same, counts), np.iinfo(np.uint32).max)
-    return questions.select(["bucket", "block"]).append_column("counts", _packed(totals[same], sizes))
+def _reply_as_bucket(held: _Holdings) -> pa.Table:
+    _, same = np.unique(held.addresses, return_inverse=True)
+    return held.reply(np.bincount(same, held.weights)[same])
 
 
-def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.array(map(arrays.pack, np.split(values.astype(np.uint32), np.cumsum(sizes))[:-1]), pa.binary())
+def _packed(values: np.ndarray, width: type, sizes: np.ndarray) -> pa.Array:
+    """One binary value for each of ``sizes``, of that many numbers. They saturate at the width."""
+    numbers = np.minimum(values, np.iinfo(width).max).astype(width)
+    offsets = np.r_[0, np.cumsum(sizes) * numbers.itemsize].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
 
 
-def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    parts = arrays.unpack(column)
-    return np.frombuffer(b"".join(parts), np.uint32), np.array([len(part) // 4 for part in parts])
+def _unpacked(column: pa.ChunkedArray, width: type) -> tuple[np.ndarray, np.ndarray]:
+    parts = arrays.utf8(arrays.single(column))
+    numbers = np.frombuffer(b"".join(parts), width)
+    return numbers, np.fromiter(map(len, parts), np.int64, len(parts)) // numbers.itemsize

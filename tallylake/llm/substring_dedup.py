@@ -30,8 +30,8 @@ from tallylake.scratch import materialise
 # A minimiser is crowded if more super-k-mers than this have it.
 MAX_SUPER_KMERS_PER_MINIMISER = 256
 
-_PARCEL = """bucket long, doc_ids array<long>, versions array<int>, starts array<int>, windows array<int>,
-    settled array<boolean>, words binary"""
+_SUPER_KMER = "bucket long, doc_id long, version int, start int, windows int, words string"
+_SPAN = "doc_id long, version int, start int, end int"
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
 
@@ -61,11 +61,11 @@ def remove_repeated_passages(
         raise ValueError("A minimiser has at least one word and is no longer than the window.")
     texts = documents.keyed_texts(docs).where("doc_id is not null")
     shares = documents.share_count(texts, block_bytes)
-    extract, send = partial(_super_kmers, window, minimiser), partial(_parcels, window, shares)
+    extract, send = partial(_minimisers, window, minimiser), partial(_super_kmers, window, shares)
     spans = (
-        apply_with_counts(texts, shares, extract, send, _PARCEL)
+        apply_with_counts(texts, shares, extract, send, _SUPER_KMER)
         .groupBy("bucket")
-        .applyInArrow(lambda parcels: _repeated_spans(parcels, window), "doc_id long, version int, start int, end int")
+        .applyInArrow(lambda bucket: _repeated_spans(bucket, window), _SPAN)
         .groupBy(*documents.KEY)
         .agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
     )
@@ -76,7 +76,7 @@ def remove_repeated_passages(
     return documents.with_fields(marked, cut(F.col("text").cast("string"), "removed_spans"))
 
 
-def _super_kmers(window: int, minimiser: int, texts: pa.ChunkedArray) -> tuple[np.ndarray, _Windows]:
+def _minimisers(window: int, minimiser: int, texts: pa.ChunkedArray) -> tuple[np.ndarray, _Windows]:
     """The minimiser of each super-k-mer of the texts, and their windows."""
     words = Words(texts)
     starts = np.flatnonzero(words.room >= window)
@@ -89,8 +89,8 @@ def _super_kmers(window: int, minimiser: int, texts: pa.ChunkedArray) -> tuple[n
     return arrays.scramble(minimisers[firsts]), _Windows(words, starts, minimisers, sizes)
 
 
-def _parcels(window: int, buckets: int, block: pa.Table, windows: _Windows, counts: np.ndarray) -> pa.Table:
-    """One row for each bucket, with the block's super-k-mers that go there. Settled runs go without their words."""
+def _super_kmers(window: int, buckets: int, block: pa.Table, windows: _Windows, counts: np.ndarray) -> pa.Table:
+    """The super-k-mers of a block that may meet another, each with its bucket. Settled ones go without words."""
     words, peers = windows.words, np.repeat(counts, windows.run_sizes)
     starts, minimisers, peers = (values[peers > 1] for values in (windows.starts, windows.minimisers, peers))
     hashes, holders = words.gram_hashes(window)[0][starts], block["doc_id"].to_numpy()[words.owners[starts]]
@@ -98,23 +98,15 @@ def _parcels(window: int, buckets: int, block: pa.Table, windows: _Windows, coun
 
     keys = np.select([settled, peers > MAX_SUPER_KMERS_PER_MINIMISER], [holders.view(np.uint64), hashes], minimisers)
     firsts, sizes = arrays.runs(keys, settled, words.owners[starts], starts - np.arange(len(starts)))
-    targets = (arrays.scramble(keys[firsts]) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(targets, kind="stable")
-    targets, sizes, firsts = targets[order], sizes[order], firsts[order]
-
-    first_words = starts[firsts]
-    lengths = np.where(settled[firsts], 0, sizes + window - 1)
-    parcel_firsts, per_parcel = arrays.runs(targets)
-    strings = words.joined(arrays.ranges(first_words, lengths), np.add.reduceat(lengths, parcel_firsts))
+    first_words, lengths = starts[firsts], np.where(settled[firsts], 0, sizes + window - 1)
     return pa.table(
         {
-            "bucket": targets[parcel_firsts],
-            "doc_ids": arrays.lists(holders[firsts], per_parcel),
-            "versions": arrays.lists(block["version"].to_numpy()[words.owners[first_words]], per_parcel),
-            "starts": arrays.lists(words.positions[first_words], per_parcel),
-            "windows": arrays.lists(sizes.astype(np.int32), per_parcel),
-            "settled": arrays.lists(settled[firsts], per_parcel),
-            "words": pa.array(map(arrays.pack, arrays.utf8(strings)), pa.binary()),
+            "bucket": (arrays.scramble(keys[firsts]) % np.uint64(buckets)).astype(np.int64),
+            "doc_id": holders[firsts],
+            "version": block["version"].take(words.owners[first_words]),
+            "start": words.positions[first_words],
+            "windows": sizes.astype(np.int32),
+            "words": words.joined(arrays.ranges(first_words, lengths), lengths),
         }
     )
 
@@ -139,22 +131,18 @@ def _seen_earlier(
     return seen
 
 
-def _repeated_spans(parcels: pa.Table, window: int) -> pa.Table:
+def _repeated_spans(bucket: pa.Table, window: int) -> pa.Table:
     """The word ranges that the repeated windows of one bucket cover."""
-    doc_ids, versions, positions, windows, settled = (
-        arrays.flat(parcels[name]) for name in ("doc_ids", "versions", "starts", "windows", "settled")
-    )
-    words = Words(pa.array(arrays.unpack(parcels["words"]), pa.large_binary()).view(pa.large_string()))
-    sent = np.flatnonzero(~settled)
-    lengths = windows[sent] + window - 1
-    starts = arrays.ranges(np.cumsum(lengths) - lengths, windows[sent])
-    sources = np.repeat(sent, windows[sent])
+    doc_ids, versions, positions, windows = (bucket[name].to_numpy() for name in (*documents.KEY, "start", "windows"))
+    words = Words(bucket["words"])
+    starts, settled = np.flatnonzero(words.room >= window), words.counts == 0
+    sources = words.owners[starts]
     seen = _seen_earlier(words.ids, starts, words.gram_hashes(window)[0][starts], doc_ids[sources], window)
 
     firsts, sizes = arrays.runs(sources, seen)
     firsts, sizes = firsts[seen[firsts]], sizes[seen[firsts]]
     found = np.r_[sources[firsts], np.flatnonzero(settled)]
-    begins = np.r_[arrays.ranges(positions[sent], windows[sent])[firsts], positions[settled]].astype(np.int32)
+    begins = np.r_[positions[sources[firsts]] + words.positions[starts[firsts]], positions[settled]]
     ends = (begins + np.r_[sizes, windows[settled]] + window - 1).astype(np.int32)
     return pa.table({"doc_id": doc_ids[found], "version": versions[found], "start": begins, "end": ends})
 

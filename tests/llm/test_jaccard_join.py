@@ -4,9 +4,9 @@ from itertools import combinations
 
 import pytest
 
-from tallylake.llm import jaccard_join
+from tallylake.llm import corpus_counts, jaccard_join
 from tallylake.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
-from tallylake.llm.shingle_sets import Similarity
+from tallylake.llm.shingle_sets import Similarity, shingle_sets
 from tests.llm.support import (
     ODD_TEXTS,
     altered,
@@ -68,6 +68,21 @@ def test_the_pairs_are_all_links_between_different_sets_and_one_for_each_copy(sp
     assert sorted(rows_of(similar_pairs(corpus(spark, borderline_rows())))) == sorted(expected)
 
 
+def test_further_leaders_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_PAIRS_PER_POSTING", 0)
+    assert components(spark, borderline_rows()) == brute_force(borderline_rows(), Similarity())
+
+
+@pytest.mark.parametrize("fan_out", [2, 3])
+def test_counting_through_relays_changes_nothing(spark, monkeypatch, fan_out):
+    def ordered_sets() -> list[tuple]:
+        return sorted(rows_of(shingle_sets(corpus(spark, borderline_rows()), Similarity())))
+
+    direct = ordered_sets()
+    monkeypatch.setattr(corpus_counts, "MAX_FAN_OUT", fan_out)
+    assert ordered_sets() == direct
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(104)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:84]).upper()), (3, " ".join(words[21:]))]

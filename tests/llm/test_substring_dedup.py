@@ -54,11 +54,11 @@ def test_a_stock_phrase_in_many_surroundings_is_spread_and_still_exact(spark):
     assert cleaned(spark, rows) == brute_force(rows, 13)
 
     block = pa.table({"doc_id": range(1_000), "version": [0] * 1_000, "text": [text for _, text in rows]})
-    minimisers, windows = substring_dedup._super_kmers(13, 5, block["text"])
+    minimisers, windows = substring_dedup._minimisers(13, 5, block["text"])
     _, same, counts = np.unique(minimisers, return_inverse=True, return_counts=True)
-    parcels = substring_dedup._parcels(13, 20, block, windows, counts[same])
-    loads = [sum(sizes) for sizes in parcels["windows"].to_pylist()]
-    assert max(loads) < 1.5 * sum(loads) / 20
+    sent = substring_dedup._super_kmers(13, 20, block, windows, counts[same])
+    loads = np.bincount(sent["bucket"], sent["windows"])
+    assert loads.max() < 1.5 * loads.mean()
 
 
 def test_windows_with_equal_hashes_are_told_apart_by_their_words():
@@ -75,7 +75,8 @@ def test_the_layout_of_what_stays_is_kept_and_spans_are_merged(spark):
 def test_repeated_rows_and_ids_and_nulls(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "a b c"), (2, "x y z"), (None, "a b"), (3, None)]
     result = remove_repeated_passages(with_clashing_columns(corpus(spark, rows)), window=2, minimiser=1)
-    assert bag(result, "doc_id", "text") == {(1, "a b"): 2, (2, "c"): 1, (2, "x y z"): 1, (None, "a b"): 1, (3, None): 1}
+    expected = {(1, "a b"): 2, (2, "c"): 1, (2, "x y z"): 1, (None, "a b"): 1, (3, None): 1}
+    assert bag(result, "doc_id", "text") == expected
     assert_clashing_columns_survive(result)
 
 
