@@ -26,7 +26,7 @@ from tallylake.operators.frames import persisted
 from tallylake.periods import Period, as_utc
 from tallylake.schemas.api import AUDIT_COLUMNS
 from tallylake.sources.lake import Lake
-from tallylake.sources.trail import in_day_folders, parse_bodies, read_once, trail_files
+from tallylake.sources.trail import in_day_folders, parse_bodies, read_once, report_broken_files, trail_files, unwrap
 
 logger = logging.getLogger(__name__)
 
@@ -117,7 +117,7 @@ def audit_backfill(
     as_of: datetime = defaults.AS_OF,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Append all calls in the day folders of the last ``days`` and return them. A dry run stores nothing.
+    """Append all calls in the day folders of the last ``days`` and return them. A dry run writes nothing.
 
     Calls are shaped as by a scheduled run. Repeating a backfill adds only copies, which readers drop.
     """
@@ -175,7 +175,9 @@ def _copy_files(lake: Lake, output: Lake | None, first_day: date, window: _Windo
         # There is no lower bound on delivery: where clocks differ, a call can be dated after its file landed.
         bodies = bodies.where(F.col("delivered_at") <= window.end)
     parsed = parse_bodies(bodies, lake.settings.service)
-    records = read_once(parsed, [*CALL_FIELDS, "delivered_at"], output or lake.output(None))
+    if output is None:
+        report_broken_files(parsed, None)
+    records = read_once(parsed, [*CALL_FIELDS, "delivered_at"], output) if output else unwrap(parsed)
     return _store(_calls(lake, records, window), output)
 
 

@@ -13,7 +13,9 @@ periods AS (
 judged_turns AS (
     SELECT
         *,
-        system_message_id IN (SELECT system_message_id FROM feedback_logs WHERE feedback_type = 'Not Useful') AS disliked
+        system_message_id IN (
+            SELECT system_message_id FROM feedback_logs WHERE feedback_type = 'Not Useful'
+        ) AS disliked
     FROM chat_turns
 )
 SELECT

@@ -145,17 +145,26 @@ def read_once(parsed: DataFrame, columns: Sequence[str], output: Lake) -> DataFr
     return rows
 
 
-def report_broken_files(rows: DataFrame, output: Lake, batch: Batch | None = None) -> None:
+def report_broken_files(rows: DataFrame, output: Lake | None, batch: Batch | None = None) -> None:
+    """Log the keys of the rows that are not whole, and keep them in the quarantine of ``output`` if there is one."""
     broken = rows.where("not is_whole").select("object_key")
     if names := [row.object_key for row in broken.orderBy("object_key").limit(_NAMED_IN_LOG).collect()]:
         logger.warning("Broken trail files, whose records are left out: %s", ", ".join(names))
-        output.set_aside("broken_trail_files", broken, batch)
+        if output:
+            output.set_aside("broken_trail_files", broken, batch)
 
 
-def read_bodies(lake: Lake, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """One row for each file below the paths, which lie in the lake's ``trail_dir``."""
-    stored = _stored_files(lake, reader, paths)
-    return stored.withColumn("body", _unzipped("content", F.col("object_key").endswith(".gz"))).drop("content", "bytes")
+def open_files(lake: Lake, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> TrailFiles:
+    """The files below the paths, which lie in the lake's ``trail_dir``."""
+    stored = reader.load(paths, format="binaryFile", schema=_STORED_FILE, recursiveFileLookup=True).select(
+        files.object_key(lake.spark, lake.settings.trail_dir).alias("object_key"),
+        F.expr("length as bytes"),
+        F.expr("modificationTime as delivered_at"),
+        "content",
+    )
+    placed = _with_key_pieces(stored, lake.settings)
+    body = _unzipped("content", F.col("object_key").endswith(".gz"))
+    return TrailFiles(placed.drop("content"), placed.withColumn("body", body).drop("content", "bytes"))
 
 
 def parse_bodies(bodies: DataFrame, service: str | None = None) -> DataFrame:
@@ -196,16 +205,6 @@ def _unzipped(content: str, is_zipped: Column) -> Column:
     return F.arrow_udf(texts_of, "string")(content, is_zipped)
 
 
-def _stored_files(lake: Lake, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    stored = reader.load(paths, format="binaryFile", schema=_STORED_FILE, recursiveFileLookup=True).select(
-        files.object_key(lake.spark, lake.settings.trail_dir).alias("object_key"),
-        F.expr("length as bytes"),
-        F.expr("modificationTime as delivered_at"),
-        "content",
-    )
-    return _with_key_pieces(stored, lake.settings)
-
-
 def _prefix(settings: Settings) -> str:
     prefix = settings.trail_prefix.strip("/")
     return f"{prefix}/" if prefix else ""
@@ -229,8 +228,7 @@ def _from_folders(lake: Lake, period: Period | None) -> TrailFiles:
     if period:
         first, last = _day_folder(period.first), _day_folder(period.last)
         folders = [folder for folder in folders if first <= folder[-len(first) :] <= last]
-    listing = _stored_files(lake, lake.spark.read, folders).drop("content")
-    return TrailFiles(listing, read_bodies(lake, lake.spark.read, folders))
+    return open_files(lake, lake.spark.read, folders)
 
 
 def _from_archive(lake: Lake, period: Period | None) -> TrailFiles:

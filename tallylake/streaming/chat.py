@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallylake.datasets.chat import ANSWER
 from tallylake.functions.sketches import distinct_sketch
@@ -36,7 +37,7 @@ def stream_daily_adoption(
     """
     lake = Lake(spark, lake_dir)
     output = lake.output(target)
-    table = output.store("adoption_by_day", _DAY_FIGURES)
+    table = output.store("adoption_by_day", StructType.fromDDL(_DAY_FIGURES))
 
     def add_turns(turns: DataFrame, batch: Batch) -> None:
         if table.head().has(batch):

@@ -15,7 +15,7 @@ from tallylake.sources.bus_files import BUS_FOLDER, read_envelopes
 from tallylake.sources.deliveries import in_folders, lines_of_files
 from tallylake.sources.lake import Lake
 from tallylake.sources.table import Batch, Commit, Table
-from tallylake.sources.trail import read_bodies, region_folder
+from tallylake.sources.trail import open_files, region_folder
 
 Shape = Callable[[DataFrame], DataFrame]
 Handler = Callable[[DataFrame, Batch], object]
@@ -74,13 +74,15 @@ def schema_after(lake: Lake, shapes: Mapping[str, Shape]) -> StructType:
 
 
 def table_stream(lake: Lake, name: str, pace: Pace) -> DataFrame:
-    """The rows of a plain Parquet table that only grows, in the order in which its files landed."""
+    """The rows of a plain Parquet table that only grows, or of a single load, as its files landed."""
     schema, path = TABLE_SCHEMAS[name], lake.path(name)
     if files.is_file(lake.spark, path):
         # A stream takes a folder or a pattern, so a table that is one file is named by a pattern.
         path = f"{lake.root}/{{{name}}}.parquet"
-    elif lake.store(name, schema).exists():
-        raise ValueError(f"{name} is replaced by each load, so a stream would see its rows twice. Stream its files.")
+    elif (table := lake.store(name, schema)).exists():
+        if (load := table.head()).version != 1:
+            raise ValueError(f"{name} is not the result of a single load, so a stream could see its rows twice.")
+        path = table.folder_path(load.folder)
     # Only the trail may keep declared columns in its folder names; other folders are just looked through.
     reader = _reader(lake, pace).schema(schema).option("recursiveFileLookup", name != "trail_records")
     return reader.parquet(path).selectExpr(*schema.names)
@@ -103,7 +105,7 @@ def envelope_stream(lake: Lake, pace: Pace) -> DataFrame:
 
 def trail_file_stream(lake: Lake, pace: Pace) -> DataFrame:
     """The files of the configured account and region as they land in the lake's ``trail_dir``."""
-    return read_bodies(lake, _reader(lake, pace), f"{lake.settings.trail_dir}/{region_folder(lake.settings)}")
+    return open_files(lake, _reader(lake, pace), f"{lake.settings.trail_dir}/{region_folder(lake.settings)}").bodies
 
 
 def run(writer: DataStreamWriter, output: Lake, job: str, pace: Pace, settings: dict | None = None) -> None:

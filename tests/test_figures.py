@@ -13,6 +13,8 @@ from tests.support import at, bag, logged, millis, rows_of, stored_call, trail_r
 
 DAY, NEXT_DAY = date(2025, 12, 1), date(2025, 12, 2)
 NOON = at("2025-12-01 12:00")
+# The user, setting, failure type, action and file size of the failed inspections below.
+FAILURE = ("x/ann", "s", None, "WARN", 10)
 ONLY_CHAT = Settings(log_types=("chat_logs",), audit_source="none")
 
 
@@ -57,7 +59,8 @@ def test_rolling_active_users(spark, make_lake):
         *[logged("2025-12-01", user_arn=arn) for arn in ("x/ann", "y/ann", "x/Ann")],
         logged("2025-12-07", user_arn=None),
     ]
-    days = {str(row[0]): row[1:] for row in rows_of(adoption.rolling_active_users(spark, make_lake(chat_logs=turns).root))}
+    active = adoption.rolling_active_users(spark, make_lake(chat_logs=turns).root)
+    days = {str(row[0]): row[1:] for row in rows_of(active)}
     assert len(days) == 63
     assert [days[day] for day in ("2025-11-10", "2025-11-30", "2025-12-01", "2025-12-07", "2025-12-08")] == [
         (0, 0, 1, 0),
@@ -147,7 +150,7 @@ def test_reports_on_the_audit_table(expect, query, expected):
         *[stored_call("fine")] * 2,
         *[stored_call(name, error_code="Denied", error_message="no") for name in "aaab"],
         stored_call("nameless", event_name=None, error_code="Throttled"),
-        stored_call("miscased", event_name="getX", actor="ann", error_code="", is_read_only="No", operation_kind="Other"),
+        stored_call("odd", event_name="getX", actor="ann", error_code="", is_read_only="No", operation_kind="Other"),
     ]
     expect(query, expected, api_events=calls)
 
@@ -261,17 +264,17 @@ def test_reports_on_sources(expect, query, expected):
 def test_reports_on_sync_runs(expect, query, expected):
     outcomes = [("good", "AVAILABLE", ""), ("good", None, None)]
     outcomes += [("bad", "UNAVAILABLE", error) for error in ("TIMEOUT", "DENIED", "")]
-    rows = [logged(knowledge_base_id="kb", sync_id=run, sync_result=end, error_type=error) for run, end, error in outcomes]
+    rows = [logged(knowledge_base_id="kb", sync_id=run, sync_result=end, error_type=why) for run, end, why in outcomes]
     expect(query, expected, kb_file_sync_logs=rows)
 
 
 def test_agent_permission_changes(expect):
     change = {"agent_id": "bot", "request_id": "1", "user_arn": "x/ann"}
     granted = '[{"principal":"p","actions":["view","view"]},{"actions":["edit"]},{"principal":"q"}]'
-    shared = ("bot", "1", NOON, "ann")
+    by = ("bot", "1", NOON, "ann")
     expect(
         agents.agent_permission_changes,
-        [*[(*shared, "granted", "p", "view")] * 2, (*shared, "granted", None, "edit"), (*shared, "revoked", "r", "own")],
+        [*[(*by, "granted", "p", "view")] * 2, (*by, "granted", None, "edit"), (*by, "revoked", "r", "own")],
         agent_metadata_logs=[
             logged(permissions_granted=granted, permissions_revoked=rights("p:view")[:-1], **change),
             logged(permissions_revoked=rights("r:own"), **change),
@@ -331,13 +334,16 @@ def test_agent_versions_take_in_a_late_change(spark, make_lake, target):
                 ("DLP_SETTING_DELETED", None, 1, None, 0),
             ],
         ),
-        (dlp.dlp_setting_changes, [("s", None, NOON, None, "status", None, "ON"), ("s", None, NOON, None, "a", "1", "")]),
+        (
+            dlp.dlp_setting_changes,
+            [("s", None, NOON, None, "status", None, "ON"), ("s", None, NOON, None, "a", "1", "")],
+        ),
         (
             dlp.dlp_uninspected_files,
             [
-                (None, at("2025-12-01 11:59:59"), "x/ann", "s", None, "WARN", 10, None, None, None, None),
-                *[(None, NOON, "x/ann", "s", None, "WARN", 10, "DLP_SETTING_UPDATED", "ON", None, NOON)] * 2,
-                (None, at("2026-01-01"), "x/ann", "s", None, "WARN", 10, "DLP_SETTING_DELETED", None, None, at("2025-12-02")),
+                (None, at("2025-12-01 11:59:59"), *FAILURE, None, None, None, None),
+                *[(None, NOON, *FAILURE, "DLP_SETTING_UPDATED", "ON", None, NOON)] * 2,
+                (None, at("2026-01-01"), *FAILURE, "DLP_SETTING_DELETED", None, None, at("2025-12-02")),
             ],
         ),
     ],
@@ -365,4 +371,5 @@ def test_reports_on_data_loss_prevention(expect, query, expected):
 def test_checks_of_a_log(expect, query, expected):
     repeated = logged(status_code="Success ")
     turns = [repeated, repeated, repeated | {"delivered_at": at("2025-12-09")}]
-    expect(query, expected, ONLY_CHAT, chat_logs=[*turns, logged("2025-12-03", status_code="success"), logged("2025-12-07")])
+    turns += [logged("2025-12-03", status_code="success"), logged("2025-12-07")]
+    expect(query, expected, ONLY_CHAT, chat_logs=turns)

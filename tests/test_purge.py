@@ -18,7 +18,7 @@ ONLY_CHAT = Settings(log_types=("chat_logs",))
 def test_rows_with_content_and_their_bytes_are_counted(spark, make_lake):
     turns = [logged(user_message="é", system_text_message=" ")] * 2 + [logged(user_message=""), logged("2025-12-02")]
     days = sensitive_content_purge(spark, make_lake(ONLY_CHAT, chat_logs=turns).root)
-    assert sorted(rows_of(days)) == [("chat_logs", date(2025, 12, 1), 3, 2, 6), ("chat_logs", date(2025, 12, 2), 1, 0, 0)]
+    assert bag(days) == {("chat_logs", date(2025, 12, 1), 3, 2, 6): 1, ("chat_logs", date(2025, 12, 2), 1, 0, 0): 1}
 
 
 def test_all_other_values_stay_also_through_a_second_purge(spark, odd_lake, tmp_path):
