@@ -8,14 +8,18 @@ days, so an automation that always fails now and then, or a person who is always
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.datasets.api_audit import audit_calls
+from tallylake.datasets.api_audit import audit_calls, without_copies
 from tallylake.functions.calls import call_failed
 from tallylake.functions.times import utc_day
+from tallylake.schemas.api import AUDIT_ROW
 from tallylake.sources.lake import Lake
+from tallylake.sources.table import read_parquet
 
 MIN_HISTORY_DAYS = 5
 # The natural logarithm of a likelihood ratio: by chance, at most one day in e^8, about 3,000, gets there.
 MIN_SURPRISE = 8.0
+# A few calls from one new address are not independent events, however rare a new address is.
+MIN_CALLS = 5
 
 
 def unusual_api_activity(
@@ -28,9 +32,27 @@ def unusual_api_activity(
 
     Of the day's ``calls``, ``observed`` showed the ``signal`` where ``expected`` should have.
     """
-    scored = score_days(audit_calls(Lake(spark, lake_dir)))
-    unusual = scored.where((F.col("history_days") >= min_history_days) & (F.col("surprise") >= min_surprise))
-    return unusual.orderBy(F.desc("surprise"), "actor", "day", "signal")
+    return _unusual_days(audit_calls(Lake(spark, lake_dir)), min_surprise, min_history_days)
+
+
+def unusual_branch_api_activity(
+    spark: SparkSession,
+    lake_dir: str,
+    table: str = "branch_api_events",
+    min_surprise: float = MIN_SURPRISE,
+    min_history_days: int = MIN_HISTORY_DAYS,
+) -> DataFrame:
+    """As ``unusual_api_activity``, for the audit ``table`` of another deployment that is kept in this lake.
+
+    Its callers are compared with their history there only, even if this deployment has one of the same name.
+    """
+    stored = read_parquet(spark, Lake(spark, lake_dir).path(table), AUDIT_ROW)
+    return _unusual_days(without_copies(stored), min_surprise, min_history_days)
+
+
+def _unusual_days(calls: DataFrame, min_surprise: float, min_history_days: int) -> DataFrame:
+    judged = score_days(calls).where((F.col("history_days") >= min_history_days) & (F.col("observed") >= MIN_CALLS))
+    return judged.where(F.col("surprise") >= min_surprise).orderBy(F.desc("surprise"), "actor", "day", "signal")
 
 
 def score_days(calls: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tallylake.datasets.api_audit import audit_calls
 from tallylake.health.deliveries import approx_delivery_lag
 from tallylake.jobs.adoption_sketches import approx_active_users, daily_summaries, roll_up
 from tallylake.models.answer_quality import unhelpful_answer_model
-from tallylake.models.api_anomalies import score_days, unusual_api_activity
+from tallylake.models.api_anomalies import score_days, unusual_api_activity, unusual_branch_api_activity
 from tallylake.models.forecast import agent_hours_forecast
 from tallylake.reports.adoption import daily_adoption
 from tallylake.streaming.chat import stream_daily_adoption
@@ -217,9 +217,16 @@ def test_callers_are_compared_with_their_own_history(spark, make_lake):
     behave("always roaming", range(1, 16), address=None)
     behave("newcomer", range(15, 16), denied=1.0)
 
-    flagged = unusual_api_activity(spark, make_lake(api_events=calls).root)
+    lake = make_lake(api_events=calls)
+    flagged = unusual_api_activity(spark, lake.root)
+    assert rows_of(unusual_branch_api_activity(spark, lake.root, "api_events")) == rows_of(flagged)
     assert set(rows_of(flagged, "actor", "day(day)", "signal")) == {
         ("probing", 15, "denied_calls"),
         ("moved", 15, "new_addresses"),
         ("deleting", 15, "new_operations"),
     }
+
+
+def test_every_signal_is_raised_for_the_branch_but_seldom(spark, samples):
+    signals = values_of(unusual_branch_api_activity(spark, str(samples / "sf0.1")), "signal")
+    assert set(signals) == {"denied_calls", "new_addresses", "new_operations"} and len(signals) < 50
