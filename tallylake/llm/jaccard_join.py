@@ -21,11 +21,11 @@ from tallylake.functions.json_text import once
 from tallylake.llm import documents
 from tallylake.llm.shingle_sets import Similarity, shingle_sets
 from tallylake.operators.components import connected_components
-from tallylake.operators.joins import lookup, match
+from tallylake.operators.joins import lookup, match, possible_partners
 from tallylake.scratch import materialise, working_tables
 
-# Leaders are tried again while the open pairs outnumber the open postings so many times, and still shrink.
-_PAIRS_PER_POSTING = 16
+# Leaders are tried again while the meetings that are left outnumber the open postings so many times, and shrink.
+_PAIRS_PER_POSTING = 128
 _LEAST_PROGRESS = 0.9
 
 _WITHIN_BOUNDS = "size <= other.max_partner and other.size <= max_partner"
@@ -198,7 +198,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     joined = pairs
     for key, side in (("doc_id", "a"), ("other_id", "b")):
         values = sets.select(F.col("doc_id").alias(key), F.struct("size", "shared", "prefixes").alias(side))
-        joined = lookup(joined, values, key, "inner", salt="doc_id, other_id", counts=pairs.groupBy(key).count())
+        needed = possible_partners(values, pairs, key)
+        joined = lookup(joined, needed, key, "inner", salt="doc_id, other_id", counts=pairs.groupBy(key).count())
     filters = [F.expr(f"arrays_overlap(a.prefixes[{i}], b.prefixes[{i}])") for i in range(similarity.orders - 1)]
     common = F.when(reduce(and_, filters, F.lit(True)), F.expr("size(array_intersect(a.shared, b.shared))"))
     return (

@@ -36,7 +36,7 @@ class Similarity:
         return size * (100 - self.percent) // 100 + 1
 
 
-def shingle_sets(docs: DataFrame, similarity: Similarity, block_bytes: int = 4 << 20) -> DataFrame:
+def shingle_sets(docs: DataFrame, similarity: Similarity, block_bytes: int = arrays.CHUNK_BYTES) -> DataFrame:
     """One row per document: its key and the ``size`` of its set of 64-bit shingle hashes.
 
     A document with too many shingles of its own to be similar to any other has nulls in the other columns.

@@ -45,7 +45,7 @@ class _Windows(NamedTuple):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, minimiser: int = 5, block_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 13, minimiser: int = 5, block_bytes: int = arrays.CHUNK_BYTES
 ) -> DataFrame:
     """Cut each word that lies in a run of ``window`` words which a document with a smaller doc_id has too.
 
