@@ -1,24 +1,25 @@
 """Exact top-k inner-product search as a Voronoi kNN join (Lu et al., 2012).
 
 One more coordinate lifts all data onto a sphere and the queries are scaled onto it, so that a larger inner
-product is a smaller distance. Queries and data are grouped by their nearest pivot. A cell's summary is the
+product is a smaller distance. Queries and data fall into cells by their nearest pivot. A cell's summary is the
 radius of its queries and the distances of its k + 1 closest data. From the summaries alone follows, for each
-group of queries, a distance within which all their answers lie, and a vector is sent only to the groups that
-it can come so close to. Each group is then solved locally on the integer vectors.
+cell, a distance within which all answers to its queries lie. Neighbouring cells form a group, and a vector is
+sent only to the groups with a cell that it is so close to. Each group is solved locally on the integer vectors.
 
 A group is cut into tiles of a bounded number of queries and data, so a crowded cell is shared by many tasks.
 Data without clusters, such as uniform vectors of many dimensions, allow no pruning: every tile is then needed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm import arrays
@@ -28,8 +29,20 @@ from tallylake.scratch import materialise
 MAX_PIVOTS = 1_024
 # Added to each bound. Distances on the unit sphere are rounded by far less.
 _SLACK = 1e-6
+_MIN_GROUPS = 8
+# A task holds the distances or the scores of so many rows at a time.
+_ROWS_AT_ONCE = 512
 
-_VECTORS = "vec_id long, vector array<long>"
+_PLACED = "vec_id long, vector array<long>, group long"
+
+
+class _Cells(NamedTuple):
+    """For each cell: its pivot, how far its queries and their answers can be from that, and its group."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    reach: np.ndarray
+    groups: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -64,7 +77,7 @@ def top_k_inner_products(
     data: DataFrame,
     k: int = 20,
     pivots: int | None = None,
-    tile_queries: int = 512,
+    tile_queries: int = 4_096,
     tile_data: int = 4_096,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` largest inner products, ties to the smaller vec_id.
@@ -72,42 +85,30 @@ def top_k_inner_products(
     Both tables are (vec_id, vector) with integer components. A query never finds its own id, and gets all
     other rows if there are fewer than k. A row whose id, vector or any component is null takes no part. Short
     vectors are padded with zeros. Of rows with one id, that with the greatest vector counts. Vectors so long
-    that a score could exceed 64 bits are refused. ``pivots`` defaults to one per tile of queries; neither it
-    nor the tile sizes change the result.
+    that a score could exceed 64 bits are refused. ``pivots`` defaults to eight times the root of the number of
+    queries; neither it nor the tile sizes change the result.
     """
+    spark = data.sparkSession
     queries, data = materialise(_usable(queries)), materialise(_usable(data))
     (n_queries, query_width, query_length), (n_data, data_width, radius) = _extent(queries), _extent(data)
     if not n_queries or not n_data or k < 1:
-        return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     if query_length * radius >= 2**62:
         raise ValueError("The vectors are so long that their inner products could exceed 64 bits.")
     sphere = _Sphere(max(query_width, data_width), max(radius, 1.0))
-    broadcast = data.sparkSession.sparkContext.broadcast
-
-    wanted = min(pivots or math.ceil(n_queries / tile_queries), MAX_PIVOTS)
+    wanted = min(pivots or 8 * math.isqrt(n_queries), MAX_PIVOTS)
     drawn = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).toArrow()
-    centres = broadcast(np.unique(sphere.queries(drawn["vector"]), axis=0))
-    assigned = f"{_VECTORS}, cell long, distance double"
-    queries = queries.mapInArrow(partial(_assign, sphere.queries, centres), assigned)
-    cells = data.mapInArrow(partial(_assign, sphere.data, centres), assigned)
-
-    groups = queries.groupBy("cell").agg(F.count("*").alias("queries"), F.max("distance").alias("radius")).toArrow()
-    nearest = cells.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("distance")))
-    closest = nearest.where(F.col("rank") <= k + 1).select("cell", "distance").toArrow()
-    reach = broadcast(_reach(centres.value, groups, closest, k))
-    replicas = data.mapInArrow(partial(_replicate, sphere, centres, reach), f"cell long, {_VECTORS}")
-
-    sizes = replicas.groupBy("cell").count().toArrow().join(groups, "cell")
-    grids = pa.table(
-        {
-            "cell": sizes["cell"],
-            "rows": -(-sizes["queries"].to_numpy() // tile_queries),
-            "columns": -(-sizes["count"].to_numpy() // tile_data),
-        }
-    )
-    grids = F.broadcast(data.sparkSession.createDataFrame(grids))
+    centres = np.unique(sphere.queries(drawn["vector"]), axis=0)
+    groups = max(math.ceil(n_queries / tile_queries), _MIN_GROUPS)
+    cells = spark.sparkContext.broadcast(tuple(_summarised_cells(queries, data, sphere, centres, groups, k)))
+    grouped = queries.mapInArrow(partial(_grouped, sphere, cells), _PLACED)
+    replicas = data.mapInArrow(partial(_replicated, sphere, cells), _PLACED)
+
+    grids = _lines(grouped, "rows", tile_queries).join(_lines(replicas, "columns", tile_data), "group")
+    grids = F.broadcast(spark.createDataFrame(grids.toArrow()))
     exact_type = np.float64 if query_length * radius < 2**52 else np.int64
-    found = _tiles(queries, grids, "row", "column").cogroup(_tiles(replicas, grids, "column", "row")).applyInArrow(
+    tiles = _tiles(grouped, grids, "row", "column").cogroup(_tiles(replicas, grids, "column", "row"))
+    found = tiles.applyInArrow(
         lambda asked, held: _solve(asked, held, sphere.width, k, exact_type), "query_id long, vec_id long, score long"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -137,59 +138,104 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _assign(lift, centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distances = _distances(lift(batch["vector"]), centres.value)
-        cells, least = pa.array(distances.argmin(axis=1)), pa.array(distances.min(axis=1))
-        yield batch.append_column("cell", cells).append_column("distance", least)
-
-
-def _reach(centres: np.ndarray, groups: pa.Table, closest: pa.Table, k: int) -> np.ndarray:
-    """For each pivot, how far from it an answer to one of its queries can lie.
+def _summarised_cells(
+    queries: DataFrame, data: DataFrame, sphere: _Sphere, centres: np.ndarray, groups: int, k: int
+) -> _Cells:
+    """Work out how far from each pivot an answer to one of its queries can lie.
 
     Some k + 1 data are within d of the pivot, so within d + radius of each query, and at most one of them is
     the query itself. Whatever beats them is within d + 2 * radius of the pivot.
     """
-    reach = np.full(len(centres), -np.inf)
-    gaps, cells, offsets = _distances(centres, centres), closest["cell"].to_numpy(), closest["distance"].to_numpy()
-    for cell, radius in zip(groups["cell"].to_numpy(), groups["radius"].to_numpy()):
-        enough = np.partition(gaps[cell, cells] + offsets, k)[k] if len(cells) > k else np.inf
-        reach[cell] = enough + 2 * radius + _SLACK
-    return reach
+    pivots = data.sparkSession.sparkContext.broadcast(centres)
+
+    def in_cells(rows: DataFrame, lift: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, distances in _with_distances(batches, lift, pivots.value):
+                yield pa.record_batch({"cell": distances.argmin(axis=1), "distance": distances.min(axis=1)})
+
+        return rows.mapInArrow(assign, "cell long, distance double")
+
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
+    closest = in_cells(data, sphere.data).withColumn("rank", rank).where(F.col("rank") <= k + 1).toArrow()
+    gaps, homes, offsets = _distances(centres, centres), closest["cell"].to_numpy(), closest["distance"].to_numpy()
+    (radii, reach), loads = np.full((2, len(centres)), -np.inf), np.zeros(len(centres))
+    summaries = in_cells(queries, sphere.queries).groupBy("cell").agg(F.count("*"), F.max("distance"))
+    for cell, load, radius in summaries.collect():
+        enough = np.partition(gaps[cell, homes] + offsets, k)[k] if len(homes) > k else np.inf
+        radii[cell], loads[cell] = radius + _SLACK, load
+        reach[cell] = enough + 2 * radii[cell] + _SLACK
+    return _Cells(centres, radii, reach, _neighbourhoods(centres, loads, groups))
+
+
+def _neighbourhoods(centres: np.ndarray, loads: np.ndarray, count: int) -> np.ndarray:
+    """The group of each cell. The group with the most queries is halved across its widest direction, in turn."""
+    groups = np.zeros(len(centres), np.int64)
+    for new in range(1, min(count, len(centres))):
+        fullest = np.where(np.bincount(groups) > 1, np.bincount(groups, loads), -1).argmax()
+        members = np.flatnonzero(groups == fullest)
+        centred = centres[members] - centres[members].mean(axis=0)
+        members = members[np.argsort(centred @ np.linalg.svd(centred, full_matrices=False).Vh[0])]
+        half = np.searchsorted(np.cumsum(loads[members]), loads[members].sum() / 2)
+        groups[members[max(half, 1) :]] = new
+    return groups
+
+
+def _with_distances(
+    batches: Iterator[pa.RecordBatch], lift: Callable[[pa.Array], np.ndarray], centres: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = batch.slice(first, _ROWS_AT_ONCE)
+            yield rows, _distances(lift(rows["vector"]), centres)
 
 
-def _replicate(
-    sphere: _Sphere, centres: Broadcast, reach: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        needed = _distances(sphere.data(batch["vector"]), centres.value) <= reach.value
-        for cell in np.flatnonzero(needed.any(axis=0)):
-            rows = batch.select(["vec_id", "vector"]).filter(needed[:, cell])
-            yield rows.add_column(0, "cell", pa.array(np.full(len(rows), cell)))
-
-
-def _tiles(rows: DataFrame, grids: DataFrame, own: str, every: str):
-    """Place each row in one ``own`` line of its cell's grid and in ``every`` line across."""
-    placed = rows.join(grids, "cell").selectExpr(
-        "cell",
-        f"pmod(xxhash64(vec_id), {own}s) as {own}",
-        f"explode(sequence(0, {every}s - 1)) as {every}",
-        "vec_id",
-        "vector",
-    )
-    return placed.groupBy("cell", "row", "column")
+def _grouped(sphere: _Sphere, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query with the group of its cell."""
+    cells = _Cells(*shared.value)
+    for rows, distances in _with_distances(batches, sphere.queries, cells.centres):
+        # Rounding could settle a tie otherwise than before, so only a cell whose radius covers the query counts.
+        covering = np.where(distances <= cells.radii, distances, np.inf)
+        yield rows.append_column("group", pa.array(cells.groups[covering.argmin(axis=1)]))
+
+
+def _replicated(sphere: _Sphere, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each vector once for every group that may need it."""
+    cells = _Cells(*shared.value)
+    by_group = np.argsort(cells.groups)
+    firsts, _ = arrays.runs(cells.groups[by_group])
+    for rows, distances in _with_distances(batches, sphere.data, cells.centres[by_group]):
+        needed = np.logical_or.reduceat(distances <= cells.reach[by_group], firsts, axis=1)
+        for group in np.flatnonzero(needed.any(axis=0)):
+            sent = rows.filter(needed[:, group])
+            yield sent.append_column("group", pa.array(np.full(len(sent), group)))
+
+
+def _lines(placed: DataFrame, name: str, size: int) -> DataFrame:
+    return placed.groupBy("group").agg(F.ceil(F.count("*") / size).alias(name))
+
+
+def _tiles(placed: DataFrame, grids: DataFrame, own: str, every: str) -> GroupedData:
+    """Put each row in one ``own`` line of its group's grid and in ``every`` line across."""
+    lines = [f"pmod(xxhash64(vec_id), {own}s) as {own}", f"explode(sequence(0, {every}s - 1)) as {every}"]
+    return placed.join(grids, "group").selectExpr("group", *lines, "vec_id", "vector").groupBy("group", "row", "column")
 
 
 def _solve(queries: pa.Table, data: pa.Table, width: int, k: int, exact_type: type) -> pa.Table:
     """The best k + 1 of one tile for each of its queries, less the query itself."""
     data = data.sort_by("vec_id")
-    query_ids, data_ids = queries["vec_id"].to_numpy(), data["vec_id"].to_numpy()
-    scores = _matrix(queries["vector"], width).astype(exact_type) @ _matrix(data["vector"], width).astype(exact_type).T
+    asked, held = (_matrix(side["vector"], width).astype(exact_type) for side in (queries, data))
+    parts = np.array_split(asked, len(asked) // _ROWS_AT_ONCE + 1)
+    columns, scores = map(np.concatenate, zip(*(_highest(part @ held.T, k + 1) for part in parts)))
+    query_ids, vec_ids = queries["vec_id"].to_numpy().repeat(min(k + 1, len(data))), data["vec_id"].to_numpy()[columns]
+    best = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores.astype(np.int64)})
+    return best.filter(query_ids != vec_ids)
+
+
+def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row after row, the columns and the values of its ``count`` highest scores. Ties go to the first columns."""
     chosen = np.ones(scores.shape, bool)
-    if len(data_ids) > k + 1:
-        last = np.partition(scores, -k - 1, axis=1)[:, [-k - 1]]
+    if scores.shape[1] > count:
+        last = np.partition(scores, -count, axis=1)[:, [-count]]
         better, tied = scores > last, scores == last
-        chosen = better | tied & (tied.cumsum(axis=1, dtype=np.int32) <= k + 1 - better.sum(axis=1, keepdims=True))
-    rows, columns = np.nonzero(chosen & (query_ids[:, None] != data_ids))
-    best = scores[rows, columns].astype(np.int64)
-    return pa.table({"query_id": query_ids[rows], "vec_id": data_ids[columns], "score": best})
+        chosen = better | tied & (tied.cumsum(axis=1, dtype=np.int32) <= count - better.sum(axis=1, keepdims=True))
+    return np.nonzero(chosen)[1], scores[chosen]

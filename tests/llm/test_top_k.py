@@ -42,8 +42,8 @@ def test_clustered_data_go_to_few_groups(spark, monkeypatch):
     placed, tiles = [], top_k._tiles
     monkeypatch.setattr(top_k, "_tiles", lambda *args: placed.append(args[0].count()) or tiles(*args))
     data = clustered(1_600)
-    assert search(spark, data[::7], data, 5, pivots=100) == brute_force(data[::7], data, 5)
-    assert max(placed) < 0.15 * 100 * len(data)
+    assert search(spark, data[::7], data, 5) == brute_force(data[::7], data, 5)
+    assert max(placed) < 2 * len(data)
 
 
 def test_scores_beyond_the_exact_range_of_doubles(spark):
