@@ -30,7 +30,8 @@ _FILTER_BYTES_PER_TOKEN = 128
 _WORD_BYTES = bytes(byte if byte >= 128 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 
 _WINDOW_SHINGLES = "item_id string, words string, length int, offset int, shingle_words int, token long"
-_PROBES = "doc_id long, version int, n_words long, probes array<struct<token long, position int, context string>>"
+_PROBE = "struct<token long, position int, lead int, context string>"
+_PROBES = f"doc_id long, version int, n_words long, probes array<{_PROBE}>"
 
 
 def find_contamination(
@@ -56,8 +57,9 @@ def find_contamination(
         counts = store(counted.groupBy("token").agg(F.sum("count").alias("count")))
         prefixes = store(_rarest_shingles(shingles, counts))
 
-        probed = store(texts.mapInArrow(partial(_probes, window, sizes, _bit_filter(prefixes)), _PROBES))
-        return materialise(_per_document(probed, _occurrences(probed, prefixes, window), max_hit_percent))
+        probe = partial(_probes, window, shingle_words, sizes, _bit_filter(prefixes))
+        probed = store(texts.mapInArrow(probe, _PROBES))
+        return materialise(_per_document(probed, _occurrences(probed, prefixes), max_hit_percent))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -102,12 +104,13 @@ def _bit_filter(tokens: DataFrame) -> Broadcast:
     return tokens.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
 
 
-def _passing(words: Words, sizes: list[int], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place and the token of each shingle that the filter lets through, in order of place."""
+def _passing(words: Words, sizes: list[int], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place, the token and the size of each shingle that the filter lets through, in order of place."""
     hashes = np.stack(words.gram_hashes(*sizes), axis=1).view(np.int64)
     places, kinds = np.nonzero(bits[(hashes >> 3) & (len(bits) - 1)] >> (hashes & 7).astype(np.uint8) & 1)
-    whole = words.room[places] >= np.array(sizes)[kinds]
-    return places[whole], hashes[places[whole], kinds[whole]]
+    lengths = np.array(sizes, np.int32)[kinds]
+    whole = words.room[places] >= lengths
+    return places[whole], hashes[places[whole], kinds[whole]], lengths[whole]
 
 
 def _corpus_counts(sizes: list[int], bits: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,16 +128,20 @@ def _rarest_shingles(shingles: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _probes(
-    window: int, sizes: list[int], bits: Broadcast, batches: Iterator[pa.RecordBatch]
+    window: int, shingle_words: int, sizes: list[int], bits: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each document, its shingles that may be a prefix, each with as many words around it as a window spans."""
+    """For each document, its shingles that may be a prefix, each with the words that its window could span.
+
+    ``lead`` of those words come before it. A short shingle is a whole window, and needs none around it.
+    """
     for chunk in arrays.chunks(batches):
         words = _words(chunk["text"])
-        places, tokens = _passing(words, sizes, bits.value)
-        before = np.minimum(words.positions[places], window - 1)
-        lengths = before + np.minimum(words.room[places], window)
-        contexts = words.joined(arrays.ranges(places - before, lengths), lengths)
-        probes = pa.record_batch({"token": tokens, "position": words.positions[places], "context": contexts})
+        places, tokens, own_words = _passing(words, sizes, bits.value)
+        margins, positions = (own_words == shingle_words) * (window - own_words), words.positions[places]
+        leads = np.minimum(positions, margins)
+        lengths = leads + np.minimum(words.room[places], own_words + margins)
+        contexts = words.joined(arrays.ranges(places - leads, lengths), lengths)
+        probes = pa.record_batch({"token": tokens, "position": positions, "lead": leads, "context": contexts})
         per_document = np.bincount(words.owners[places], minlength=len(chunk))
         yield pa.record_batch(
             {
@@ -146,15 +153,14 @@ def _probes(
         )
 
 
-def _occurrences(probed: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
+def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
     probes = probed.select(*documents.KEY, "n_words", F.inline("probes"))
     counts = prefixes.select("token", "count").distinct()
     return (
         lookup(probes, prefixes, "token", "inner", salt="doc_id, position", counts=counts)
         .where("length <= n_words")
         .where("offset <= position and position - offset + length <= n_words")
-        .withColumn("begin", F.expr(f"greatest(least(position, {window - 1}) - offset, 0) + 1"))
-        .where("array_join(slice(split(context, ' '), begin, length), ' ') = words")
+        .where("array_join(slice(split(context, ' '), greatest(lead - offset, 0) + 1, length), ' ') = words")
         .select(
             *documents.KEY,
             "n_words",

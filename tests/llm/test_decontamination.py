@@ -52,7 +52,7 @@ def report(spark, rows: list[tuple], items: list[tuple], **options: int) -> list
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(("shingle_words", "filter_bytes"), [(5, 1 << 20), (1, 1 << 20), (13, 8)])
-def test_every_occurrence_is_found_whatever_the_shingles_and_the_filter(spark, monkeypatch, shingle_words, filter_bytes):
+def test_every_occurrence_is_found_with_any_shingles_and_filter(spark, monkeypatch, shingle_words, filter_bytes):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BYTES", filter_bytes)
     items = [(size, prose(size, size)) for size in (1, 2, 4, 5, 12, 13, 14, 40)]
     items += [(100, items[-1][1]), items[-1], (None, "w1 w0 w1"), (7, prose(7, 30, 2)), (8, None), (9, "?!"), (3, "É")]
