@@ -5,16 +5,20 @@ tasks. Each stretch is summed up as the state that it ends in for every state th
 these small summaries gives each stretch its true starting state, from which it is run and written out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.chat_template import INSTRUCT, INVALID, ChatTemplate, segment
+from tallylake.llm.expressions import running
+from tallylake.operators.joins import SLICES
+
+_STRETCH = ["conversation", "stretch"]
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT, stretch_turns: int = 256) -> DataFrame:
     """Turn rows of (conv_id, turn, role, text) into segments of text with loss flags.
 
-    Returns one row for each stretch of ``stretch_turns`` turn numbers, which for most conversations is the
+    Returns one row for each stretch of at most ``stretch_turns`` turns, which for most conversations is the
     only one: conv_id, ``part`` (from 0), ``n_turns``, ``segments`` (kind, text, loss), their concatenation
     ``formatted``, and the machine's ``states`` after each turn. ``in_order`` says that the whole conversation
     has no illegal turn, and ``valid`` that it also ends in an accepting state. All are formatted either way.
@@ -23,7 +27,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT, stretch_tu
     Repeated rows are each a turn. Rows without a conv_id form one conversation.
     """
     stretches = _stretches(turns, stretch_turns)
-    entered = stretches.join(_entry_states(stretches, template), ["conversation", "stretch"])
+    entered = stretches.join(_entry_states(stretches, template), [*_STRETCH, "piece"])
 
     def visit(states: Column, turn: Column) -> Column:
         return F.array_append(states, template.next_state(F.element_at(states, -1), turn["role"]))
@@ -84,30 +88,42 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
 
 
 def _stretches(turns: DataFrame, stretch_turns: int) -> DataFrame:
-    """(conversation, stretch, turns in order). The keys are structs, so that nulls join like any value."""
+    """(conversation, stretch, piece, turns in order). The keys are structs, so that nulls join like any value.
+
+    A stretch is overfull only if turn numbers repeat or are missing. The fullest are dealt out by the beginning
+    of their sort key, and what is still too long is cut into pieces.
+    """
     number = F.col("turn").cast("long")
-    stretch = F.struct(number.isNull().alias("unnumbered"), F.expr(f"bigint(turn) div {stretch_turns}").alias("index"))
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     placed = turns.select(
         F.struct("conv_id").alias("conversation"),
-        stretch.alias("stretch"),
-        F.struct(number.alias("turn"), role, text).alias("turn"),
+        F.struct(number.isNull(), F.expr(f"bigint(turn) div {stretch_turns}")).alias("stretch"),
+        F.struct(number.alias("number"), role, text).alias("turn"),
     )
-    return placed.groupBy("conversation", "stretch").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    overfull = placed.groupBy(*_STRETCH).count().where(F.col("count") > stretch_turns)
+    fullest = F.broadcast(overfull.orderBy(F.desc("count"), *_STRETCH).limit(SLICES))
+    beginning = F.expr("if(count is null, null, struct(turn.number, turn.role, left(turn.text, 4)))")
+    dealt = placed.join(fullest, _STRETCH, "left").withColumn("stretch", F.struct("stretch", beginning))
+    place = F.row_number().over(Window.partitionBy(*_STRETCH).orderBy("turn")) - 1
+    pieces = dealt.withColumn("piece", F.floor(place / stretch_turns)).groupBy(*_STRETCH, "piece")
+    return pieces.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
 def _entry_states(stretches: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each stretch: its ``part`` number, the state at its ``entry`` and the conversation's ``last`` state."""
+    """For each piece: its ``part`` number, the state at its ``entry`` and the conversation's ``last`` state."""
     states = F.lit(template.states)
     exits = F.transform(states, lambda state: F.aggregate("turns.role", state, template.next_state))
-    summary = F.struct("stretch", exits.alias("exits"))
+    summary = F.struct("stretch", "piece", exits.alias("exits"))
     chains = stretches.groupBy("conversation").agg(F.sort_array(F.collect_list(summary)).alias("chain"))
 
-    def follow(entries: Column, link: Column) -> Column:
-        place = F.array_position(states, F.element_at(entries, -1)).cast("int")
-        return F.array_append(entries, F.element_at(link["exits"], place))
+    def after(ends: Column, state: Column) -> Column:
+        return F.element_at(ends, F.array_position(states, state).cast("int"))
 
-    run = chains.withColumn("entries", F.aggregate("chain", F.array(F.lit(template.start)), follow))
-    return run.select("conversation", "entries", F.posexplode("chain.stretch").alias("part", "stretch")).selectExpr(
-        "conversation", "stretch", "part", "entries[part] as entry", "element_at(entries, -1) as last"
+    composed = running(F.col("chain.exits"), lambda first, then: F.transform(first, lambda state: after(then, state)))
+    run = chains.withColumn("reached", F.transform(composed, lambda ends: after(ends, F.lit(template.start))))
+    links = F.arrays_zip("chain", F.array_prepend("reached", template.start).alias("entry"))
+    return (
+        run.select("conversation", F.element_at("reached", -1).alias("last"), F.posexplode(links).alias("part", "link"))
+        .where("link.chain is not null")
+        .select("conversation", "link.chain.stretch", "link.chain.piece", "part", "link.entry", "last")
     )

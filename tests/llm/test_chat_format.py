@@ -75,6 +75,13 @@ def test_a_long_conversation_is_cut_into_bounded_rows(spark):
     assert digests(formatted) == {1: digest(turns)}
 
 
+def test_a_conversation_whose_turn_numbers_repeat_is_cut_too(spark):
+    rows = [(1, number % 3 or None, "assistant", str(number % 7)) for number in range(10_000)]
+    formatted = format_chats(turns_of(spark, rows))
+    assert values_of(formatted, "max(n_turns)") == [256]
+    assert digests(formatted) == {1: digest([row[2:] for row in sorted(rows, key=lambda row: (row[1] or 3, row[3]))])}
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), *[(1, 1, "assistant", None)] * 2]
     assert digests(format_chats(turns_of(spark, [*rows, (None, 0, None, "x")]))) == {
