@@ -10,6 +10,7 @@ however much the domains overlap or differ in size. A rate follows from its post
 steps are all that is kept, and no table of rates has to be joined to the corpus.
 """
 
+import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -43,7 +44,7 @@ class Mixture:
             moved = F.aggregate(F.zip_with(membership, step, lambda p, s: p * s), rate, lambda a, b: a + b)
             return F.least(F.greatest(moved, F.lit(0.0)), F.lit(self.max_rate))
 
-        steps = F.lit([list(step) for step in self.steps]).cast("array<array<double>>")
+        steps = F.from_json(F.lit(json.dumps(self.steps)), "array<array<double>>")
         return F.aggregate(steps, F.lit(self.first_rate), advance)
 
 
