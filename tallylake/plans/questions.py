@@ -106,7 +106,8 @@ class _Reading(NamedTuple):
 
 def _read(subject: Subject, text: Phrase) -> _Reading:
     phrases = _longest_phrases(subject, text)
-    meaning, score, grouping, used, open_measures = Meaning(), 0, False, set(), ()
+    meaning, score, grouping, used = Meaning(), 0, False, set()
+    open_measures, figures_asked = (), 0
     for place, (before, phrase, after) in enumerate(zip([("",), *phrases], phrases, [*phrases[1:], ("",)])):
         dimension = subject.dimensions.get(phrase)
         grouping = grouping or before[-1] in _GROUPING_CUES or phrase in (("who",), ("why",))
@@ -126,10 +127,21 @@ def _read(subject: Subject, text: Phrase) -> _Reading:
             # Of the datasets that know users, chat is the one that defines who is active.
             score += ACTIVE_USERS in found.measures and ACTIVE_USERS in subject.headline
         meaning += found
+        figures_asked += bool(found.measures and not open_measures)
         open_measures = () if phrase == ("and",) else found.measures or open_measures
         grouping = grouping and (dimension is not None or phrase == ("and",))
     unused = [phrase for place, phrase in enumerate(phrases) if place not in used and phrase not in FILLERS]
-    return _Reading(subject, meaning, score, [p for p in unused if subject.dimensions.get(p) not in meaning.by])
+    unused = [phrase for phrase in unused if subject.dimensions.get(phrase) not in meaning.by]
+    return _Reading(subject, meaning, score, unused + _unanswerable(subject, text, meaning, figures_asked))
+
+
+def _unanswerable(subject: Subject, text: Phrase, meaning: Meaning, figures_asked: int) -> list[Phrase]:
+    """Fillers that here ask for something which the request would not give."""
+    has_two_parts = text.count("how") > 1 or (figures_asked > 1 and subject.row_count in meaning.measures)
+    # A request filters all of its figures, and such a question may mean the filter for one part only.
+    if has_two_parts and (meaning.where or meaning.unless):
+        return [("and",)]
+    return [("many",)] if "many" in text and not meaning.measures and not subject.row_count else []
 
 
 def _meaning_of(

@@ -145,6 +145,7 @@ SUBJECTS = (
             "failed": Meaning(("failed",)),
             "not useful": Meaning(("rated_not_useful",)),
             "answers": Meaning(("turns",)),
+            **dict.fromkeys(("ratings", "votes"), Meaning(("was_rated",))),
             **_value("feedback_type", "Not rated", "not rated, unrated"),
             **_value("status_code", "request_blocked", "blocked"),
             **_value("status_code", "no_answer_found", "no answer, unanswered"),
@@ -172,6 +173,8 @@ SUBJECTS = (
             "fail to sync": _SYNC_FAILURES,
             "sync errors": _SYNC_FAILURES,
             "sync failures": _SYNC_FAILURES,
+            **_value("document_status", "FAILED", "failed"),
+            **_value("document_status", "SKIPPED", "skipped"),
         },
         row_count="documents",
     ),

@@ -131,6 +131,8 @@ def test_time_phrases(phrase, first, last):
         ("Average hours per user", "Agent Hours (average) by User"),
         ("Which callers deleted something?", "API Calls by Actor where Operation Kind is Delete"),
         ("How many documents were deleted?", "Documents where Document Status is DELETED"),
+        ("How many documents were skipped?", "Documents where Document Status is SKIPPED"),
+        ("How many ratings were there?", "Rated Answers"),
         ("Hours per user, excluding research", "Agent Hours by User unless Surface is RESEARCH"),
         ('Calls without reads, except actor "bot"', "API Calls unless Operation Kind is Read unless Actor is bot"),
         ("Which callers were denied?", "Failed Calls by Actor unless Error Code is None"),
@@ -154,6 +156,9 @@ def test_how_questions_are_read(question, reading):
         "Which users had the fewest questions?",
         "How many conversations had failures?",
         "How much storage was used in November?",
+        "How many questions were blocked, and how many had an attachment?",
+        "How many calls and denied calls were there?",
+        "How many spaces are there?",
     ],
 )
 def test_a_question_that_is_not_understood_in_full_is_refused(question):
