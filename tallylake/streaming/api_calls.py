@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators import audit_rows
 from tallylake.operators.frames import persisted
+from tallylake.schemas.api import AUDIT_COLUMNS
 from tallylake.sources import files
 from tallylake.sources.bus_files import BUS_FOLDER, in_source_spelling, read_envelopes
 from tallylake.sources.lake import Lake
@@ -35,9 +36,9 @@ def stream_audit_filter(
 ) -> DataFrame:
     """Store each of the workspace's calls once as the trail delivers it, and return the stored calls.
 
-    Spark's keyed state holds the first delivery of each id, so no batch reads the table's history. A later
-    delivery is dropped. Should an earlier one turn up afterwards, it is appended and supersedes the stored one.
-    So neither the order of the files nor the size of the batches changes the result.
+    Spark's keyed state holds the first delivery of each id, so no batch reads the table's history. Further
+    deliveries are dropped, unless an earlier one with other values turns up: that is appended, and supersedes
+    the stored one. So neither the order of the files nor the size of the batches changes the result.
 
     For the same reason a record is late by its own delivery time and not by a watermark. Late and invalid
     records go to the quarantine ``invalid_calls``, and the names of broken files to ``broken_trail_files``.
@@ -102,13 +103,17 @@ def _screened_records(lake: Lake, pace: Pace, max_delay: timedelta) -> DataFrame
 
 
 def _first_deliveries(calls: DataFrame) -> DataFrame:
-    """In each batch, the calls whose earliest delivery so far is in that batch, and each rejected record once.
+    """In each batch: the calls and rejected records that are new, and calls that an earlier delivery may correct.
 
     A stream's current time is that of its batch, also when the batch is replayed.
     """
     rejection = F.expr("if(reason is null, null, xxhash64(reason, delivered_at, eventtime, object_key))")
-    stamped = calls.withColumns({"call": F.struct("*"), "seen_at": F.current_timestamp()})
+    stamped = calls.withColumns(
+        {"call": F.struct("*"), "content": F.xxhash64(*AUDIT_COLUMNS), "seen_at": F.current_timestamp()}
+    )
     ids = stamped.groupBy("event_id", rejection.alias("rejection")).agg(
-        F.min(F.struct("delivered_at", "seen_at", "call")).alias("first"), F.max("seen_at").alias("last_seen_at")
+        F.min(F.struct("delivered_at", "seen_at", "call")).alias("first"),
+        F.max("seen_at").alias("now"),
+        F.expr("min(seen_at) = max(seen_at) or min(content) != max(content) as is_news"),
     )
-    return ids.where("first.seen_at = last_seen_at").select("first.call.*")
+    return ids.where("first.seen_at = now and is_news").select("first.call.*")

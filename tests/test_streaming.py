@@ -195,11 +195,14 @@ def test_the_first_delivery_counts_in_whatever_order_files_are_found(spark, make
     for landed, number in enumerate(order):
         day = f"2026-01-{1 + 10 * number:02}"
         path = Path(lake.path("trail_records"), f"{number}.parquet")
-        write_rows(path, "trail_records", [trail_record("a", f"{day}T00:00:00Z", day, eventname=f"Call{number}")] * 2)
+        differing = trail_record("a", f"{day}T00:00:00Z", day, eventname=f"Call{number}")
+        equal = trail_record("b", "2026-01-01T00:00:00Z", f"2026-01-01 0{number}:00")
+        write_rows(path, "trail_records", [differing, differing, equal])
         os.utime(path, (1_800_000_000 + landed,) * 2)
     stored = stream_audit_filter(spark, lake.root, lake.root, pace)
-    assert rows_of(stored, "event_name", "event_time") == [("Call0", at("2026-01-01"))]
-    assert lake.table("api_events").count() == 1 + (pace == FILE_BY_FILE and order[0] > 0)
+    assert bag(stored, "event_name", "event_time") == {("Call0", at("2026-01-01")): 1, ("GetX", at("2026-01-01")): 1}
+    was_corrected = pace == FILE_BY_FILE and order[0] > 0
+    assert bag(lake.table("api_events"), "event_id") == {("a",): 1 + was_corrected, ("b",): 1}
 
 
 def test_landed_envelopes_look_like_delivered_ones(spark, make_lake, tmp_path, target):
