@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.json_text import once
 from tallylake.llm import documents
-from tallylake.llm.shingle_sets import Similarity, shingle_sets
+from tallylake.llm.shingle_sets import PARITY_WORDS, Similarity, shingle_sets
 from tallylake.operators.components import connected_components
 from tallylake.operators.joins import lookup, match, possible_partners
-from tallylake.scratch import materialise, working_tables
+from tallylake.scratch import Store, materialise, working_tables
 
 # Leaders are tried again while the meetings that are left outnumber the open postings so many times, and shrink.
 _PAIRS_PER_POSTING = 128
@@ -44,7 +44,8 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
     with working_tables(docs.sparkSession) as store:
         sets = store(shingle_sets(docs, similarity))
         distinct = store(_distinct_sets(sets))
-        postings = _postings(distinct, similarity).withColumn("component", F.col("doc_id"))
+        prefixes = _first_prefixes(distinct, similarity)
+        postings = _postings(prefixes, similarity)
 
         def linked(known: DataFrame, pairs: DataFrame) -> DataFrame:
             links = _verified(store(pairs), distinct, similarity).select("doc_id", "other_id")
@@ -53,13 +54,13 @@ def near_duplicate_components(docs: DataFrame, similarity: Similarity = Similari
         components, pairs_before = _copies(sets, distinct), math.inf
         for attempt in itertools.count():
             components = linked(components, _leader_pairs(postings, attempt))
-            postings = store(_open_postings(_relabelled(distinct, components, similarity)))
+            postings = _open_postings(_postings(_relabelled(prefixes, components), similarity), store)
             count, pairs = postings.selectExpr("count(*)", "sum(double(meetings))").first()
             if not count or pairs <= _PAIRS_PER_POSTING * count or pairs > _LEAST_PROGRESS * pairs_before:
                 break
             pairs_before = pairs
         if count:
-            components = linked(components, _pairs_across_components(postings))
+            components = linked(components, _pairs_across_components(postings, similarity))
         labelled = sets.join(components, F.col("doc_id") == F.col("node"), "left")
         return materialise(
             labelled.selectExpr(*documents.KEY, "size as n_shingles", "coalesce(component, doc_id) as component_id")
@@ -75,8 +76,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with working_tables(docs.sparkSession) as store:
         sets = store(shingle_sets(docs, similarity))
         distinct = store(_distinct_sets(sets))
-        postings = store(_open_postings(_postings(distinct, similarity).withColumn("component", F.col("doc_id"))))
-        pairs = store(_pairs_across_components(postings))
+        postings = _open_postings(_postings(_first_prefixes(distinct, similarity), similarity), store)
+        pairs = store(_pairs_across_components(postings, similarity))
         copies = _copies(sets, distinct).withColumn("jaccard", F.lit(1.0))
         return materialise(_verified(pairs, distinct, similarity).unionByName(copies))
 
@@ -95,7 +96,7 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("count"),
-            *(F.first(name).alias(name) for name in ("size", "shared", "prefixes")),
+            *(F.first(name).alias(name) for name in ("size", "shared", "prefixes", "parities")),
         )
     )
 
@@ -106,28 +107,37 @@ def _copies(sets: DataFrame, distinct: DataFrame) -> DataFrame:
     return members.where("doc_id != other_id").select("doc_id", "other_id")
 
 
-def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each shared token of a set's first prefix.
+def _first_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shared part of each set's ``prefix`` under the first order. Each set begins as its own ``component``."""
+    counted = sets.withColumn("unique", F.expr("size - size(shared)"))
+    prefix = f"slice(shared, 1, int(size * {100 - similarity.percent} div 100 + 1 - unique)) as prefix"
+    return counted.selectExpr("doc_id", "doc_id as component", "size", "unique", "parities", prefix)
+
+
+def _relabelled(prefixes: DataFrame, components: DataFrame) -> DataFrame:
+    known = components.selectExpr("node as doc_id", "component as known")
+    return prefixes.join(known, "doc_id", "left").withColumn("component", F.coalesce("known", "doc_id"))
+
+
+def _postings(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row for each token of each prefix, with its ``place`` in the whole set.
 
     Were this token the first that two sets have in common, they could share no more than the tokens from it on.
     ``max_partner`` is the largest set for which those are still enough.
     """
     percent = similarity.percent
-    unique = "(size - size(shared))"
-    prefix = f"slice(shared, 1, int(size * {100 - percent} div 100 + 1 - {unique}))"
-    return (
-        sets.select("*", F.expr(f"posexplode({prefix}) as (place, token)"))
-        .withColumn("place", F.expr(f"place + {unique}"))
-        .withColumn("max_partner", F.expr(f"(size - place) * {100 + percent} div {percent} - size"))
-        .drop("digest", "count", "shared", "prefixes")
+    return prefixes.select("*", F.posexplode("prefix").alias("offset", "token")).selectExpr(
+        "doc_id",
+        "component",
+        "size",
+        "unique",
+        "parities",
+        "token",
+        "unique + offset as place",
+        f"(size - unique - offset) * {100 + percent} div {percent} - size as max_partner",
     )
 
 
-def _relabelled(sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    labelled = sets.join(components, F.col("doc_id") == F.col("node"), "left")
-    return _postings(labelled.withColumn("component", F.coalesce("component", "doc_id")).drop("node"), similarity)
-
-
 def _leader_pairs(postings: DataFrame, attempt: int) -> DataFrame:
     """At most one candidate per document: the leader of its most crowded token.
 
@@ -145,14 +155,14 @@ def _leader_pairs(postings: DataFrame, attempt: int) -> DataFrame:
     )
 
 
-def _open_postings(postings: DataFrame) -> DataFrame:
+def _open_postings(postings: DataFrame, store: Store) -> DataFrame:
     """The postings that may still link two components, each with the number of ``meetings`` that it needs.
 
     An ``outsider`` is not in the main component of its token, the one that holds most of it. Every open pair has
     an outsider, and has an early posting. So an early outsider meets all holders of its token, and a late one only
     the early holders in the main component.
     """
-    tokens = (
+    tokens = store(
         postings.groupBy("token", "component")
         .agg(
             F.count("*").alias("held"),
@@ -169,8 +179,8 @@ def _open_postings(postings: DataFrame) -> DataFrame:
         )
         .where("main.held < count and least <= most")
     )
-    return (
-        lookup(postings, tokens, "token", "inner", salt="doc_id", counts=tokens)
+    return store(
+        lookup(possible_partners(postings, tokens, "token"), tokens, "token", "inner", salt="doc_id", counts=tokens)
         .where("least <= max_partner and size <= most")
         .withColumn("outsider", F.expr("component != main.component"))
         .withColumn("meetings", F.expr(f"if(outsider, if({_IS_EARLY}, count, main.early), 0)"))
@@ -178,16 +188,25 @@ def _open_postings(postings: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_across_components(postings: DataFrame) -> DataFrame:
-    """All pairs of open postings that are within the bounds. A crowded token's meetings are dealt over a grid."""
+def _pairs_across_components(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of open postings that are within all bounds. A crowded token's meetings are dealt over a grid.
+
+    Two sets differ in at least their unique shingles and their unequal parity bits (Sandes et al., "Bitmap
+    Filter", 2017). That keeps documents which all fall just short of the threshold from leaving the join as pairs.
+    """
     salted = postings.withColumn("salt", F.col("doc_id"))
     probes = salted.where("meetings > 0").withColumn("venue", F.expr(f"struct(token, {_IS_EARLY} as open_to_all)"))
-    others = salted.withColumn(
-        "open_to_all", F.expr(f"explode(if({_IS_EARLY} and not outsider, array(true, false), array(true)))")
-    ).selectExpr("struct(token, open_to_all) as venue", "struct(doc_id, component, size, max_partner) as other", "salt")
+    venues = F.expr(f"explode(if({_IS_EARLY} and not outsider, array(true, false), array(true)))")
+    others = salted.withColumn("open_to_all", venues).select(
+        F.struct("token", "open_to_all").alias("venue"),
+        F.struct("doc_id", "component", "size", "max_partner", "unique", "parities").alias("other"),
+        "salt",
+    )
+    flipped = " + ".join(f"bit_count(parities[{word}] ^ other.parities[{word}])" for word in range(PARITY_WORDS))
+    allowed = f"(size + other.size) * {100 - similarity.percent} div {100 + similarity.percent}"
     return (
         match(probes, others, "venue", salt="salt")
-        .where(f"component != other.component and {_WITHIN_BOUNDS}")
+        .where(f"component != other.component and {_WITHIN_BOUNDS} and unique + other.unique + {flipped} <= {allowed}")
         .selectExpr("greatest(doc_id, other.doc_id) as doc_id", "least(doc_id, other.doc_id) as other_id")
         .distinct()
     )

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame
 from tallylake.llm import arrays, documents
 from tallylake.llm.corpus_counts import apply_with_counts
 
-_SETS = "doc_id long, version int, size long, digest binary, shared array<long>, prefixes array<array<long>>"
+# A set's parity bits, in 64-bit words.
+PARITY_WORDS = 16
+
+_SETS = """doc_id long, version int, size long, digest binary, shared array<long>, prefixes array<array<long>>,
+    parities array<long>"""
 
 
 @dataclass(frozen=True)
@@ -40,8 +44,8 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, block_bytes: int = arr
     """One row per document: its key and the ``size`` of its set of 64-bit shingle hashes.
 
     A document with too many shingles of its own to be similar to any other has nulls in the other columns.
-    The rest have a ``digest`` of the set, its ``shared`` shingles from the rarest on, and the shared part of
-    its ``prefixes`` under each further order.
+    The rest have a ``digest`` of the set, its ``shared`` shingles from the rarest on, the shared part of its
+    ``prefixes`` under each further order, and ``parities``: bits of which each shared shingle flips one.
     """
     texts = documents.keyed_texts(docs)
     shares = documents.share_count(texts, block_bytes)
@@ -64,7 +68,7 @@ def _sets(shingle_words: int, texts: pa.ChunkedArray) -> tuple[np.ndarray, list[
 def _ordered_sets(similarity: Similarity, block: pa.Table, sets: list[np.ndarray], counts: np.ndarray) -> pa.Table:
     sizes = np.array([len(tokens) for tokens in sets])
     frequencies = np.split(counts, np.cumsum(sizes)[:-1])
-    digests, shared, prefixes = zip(*(_ordered_set(*own, similarity) for own in zip(sets, frequencies)))
+    digests, shared, prefixes, parities = zip(*(_ordered_set(*own, similarity) for own in zip(sets, frequencies)))
     return pa.table(
         {
             "doc_id": block["doc_id"],
@@ -73,6 +77,7 @@ def _ordered_sets(similarity: Similarity, block: pa.Table, sets: list[np.ndarray
             "digest": pa.array(digests, pa.binary()),
             "shared": pa.array(shared, pa.list_(pa.int64())),
             "prefixes": pa.array(prefixes, pa.list_(pa.list_(pa.int64()))),
+            "parities": pa.array(parities, pa.list_(pa.int64())),
         }
     )
 
@@ -86,7 +91,9 @@ def _ordered_set(tokens: np.ndarray, frequencies: np.ndarray, similarity: Simila
     shared = tokens[is_shared]
     reach = similarity.prefix_length(len(tokens)) - (len(tokens) - len(shared))
     if reach <= 0 or not len(shared):
-        return None, None, None
+        return None, None, None, None
     signed = shared.view(np.int64)
     prefixes = [signed[np.argsort(arrays.scramble(shared, seed))[:reach]] for seed in range(1, similarity.orders)]
-    return xxhash.xxh3_128_digest(tokens), signed[np.argsort(frequencies[is_shared], kind="stable")], prefixes
+    by_rarity = signed[np.argsort(frequencies[is_shared], kind="stable")]
+    flips = np.bincount(signed % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return xxhash.xxh3_128_digest(tokens), by_rarity, prefixes, np.packbits(flips & 1).view(np.int64)

@@ -1,5 +1,7 @@
 """The Jaccard join against the similarity of all pairs."""
 
+import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -90,12 +92,16 @@ def test_the_threshold_itself_links(spark):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_a_large_group_is_not_expanded_into_pairs(spark, monkeypatch):
+@pytest.mark.parametrize(("edits", "largest"), [(2, 1_000), (6, 1)])
+def test_a_large_group_above_or_below_the_threshold_is_not_expanded_into_pairs(spark, monkeypatch, edits, largest):
+    def copy(number: int) -> str:
+        changed = random.Random(number).sample(range(4, 896, 5), 3 * edits)
+        return " ".join(f"own{number}" if place in changed else f"w{place}" for place in range(900))
+
     verified, verify = [], jaccard_join._verified
     monkeypatch.setattr(jaccard_join, "_verified", lambda *args: verified.append(args[0].count()) or verify(*args))
-    rows = [(number, altered(prose("group", 300), number, 2)) for number in range(2_000)]
-    assert {component for _, _, component in components(spark, rows)} == {0}
-    assert sum(verified) < 2 * len(rows)
+    sizes = Counter(component for _, _, component in components(spark, [(n, copy(n)) for n in range(1_000)]))
+    assert max(sizes.values()) == largest and sum(verified) < 2_000
 
 
 def test_very_long_texts_are_compared_whole(spark):
