@@ -19,15 +19,17 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT, stretch_tu
     """Turn rows of (conv_id, turn, role, text) into segments of text with loss flags.
 
     Returns one row for each stretch of at most ``stretch_turns`` turns, which for most conversations is the
-    only one: conv_id, ``part`` (from 0), ``n_turns``, ``segments`` (kind, text, loss), their concatenation
-    ``formatted``, and the machine's ``states`` after each turn. ``in_order`` says that the whole conversation
-    has no illegal turn, and ``valid`` that it also ends in an accepting state. All are formatted either way.
+    only one: conv_id, ``part`` (from 0) of ``n_parts``, ``n_turns``, ``segments`` (kind, text, loss), their
+    concatenation ``formatted``, and the machine's ``states`` after each turn. ``in_order`` says that the whole
+    conversation has no illegal turn, and ``valid`` that it also ends in an accepting state. All are formatted
+    either way.
 
     A null role or text is empty. Turns go by number, those without one last, and ties by role and then text.
     Repeated rows are each a turn. Rows without a conv_id form one conversation.
     """
     stretches = _stretches(turns, stretch_turns)
-    entered = stretches.join(_entry_states(stretches, template), [*_STRETCH, "piece"])
+    chained = stretches.join(_entry_states(stretches, template), _STRETCH)
+    entered = chained.withColumn("own", F.expr("by_piece[piece]")).select("conversation", "turns", "own.*")
 
     def visit(states: Column, turn: Column) -> Column:
         return F.array_append(states, template.next_state(F.element_at(states, -1), turn["role"]))
@@ -37,6 +39,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT, stretch_tu
     return entered.select(
         "conversation.conv_id",
         "part",
+        "n_parts",
         F.size("turns").cast("long").alias("n_turns"),
         F.concat(begin, written).alias("segments"),
         F.slice(F.aggregate("turns", F.array("entry"), visit), 2, F.size("turns")).alias("states"),
@@ -50,41 +53,36 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
 
     One row per conversation: conv_id, ``n_turns``, ``turns_sha256`` (of role, line break, text, line break for
     each turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the loss), ``formatted_chars``,
-    ``in_order`` and ``valid``. SHA-256 cannot be combined from parts, so here alone a conversation is one row.
+    ``in_order`` and ``valid``. SHA-256 cannot be combined from parts, so those of a long one meet in one row.
     """
 
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
+    def digest(turns: Column, loss: Column) -> Column:
+        return F.struct(
+            F.sha2(turns, 256).alias("turns_sha256"),
+            F.length(loss).cast("long").alias("loss_chars"),
+            F.sha2(loss, 256).alias("loss_sha256"),
+        )
+
     trained = F.filter("segments", lambda piece: piece["loss"])
-    parts = formatted.withColumn("turns", template.parse(F.col("formatted"))).select(
-        "conv_id",
-        "in_order",
-        "valid",
-        F.size("turns").alias("n_turns"),
-        F.length("formatted").alias("chars"),
-        F.struct(
-            "part",
-            F.array_join(F.transform("turns", spelled), "").alias("turns"),
-            F.array_join(F.transform(trained, lambda piece: template.unescape(piece["text"])), "").alias("loss"),
-        ).alias("texts"),
-    )
-    whole = parts.groupBy("conv_id", "in_order", "valid").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("texts")).alias("texts"),
-    )
-    turns, loss = F.array_join("texts.turns", ""), F.array_join("texts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(turns, 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "in_order",
-        "valid",
+    parts = formatted.withColumns(
+        {
+            "turns": template.parse(F.col("formatted")),
+            "loss": F.array_join(F.transform(trained, lambda piece: template.unescape(piece["text"])), ""),
+        }
+    ).withColumn("spelled", F.array_join(F.transform("turns", spelled), ""))
+    is_whole = F.col("n_parts") == 1
+    conversations = parts.groupBy("conv_id", "in_order", "valid").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+        F.max(F.when(is_whole, digest(F.col("spelled"), F.col("loss")))).alias("digest"),
+        F.sort_array(F.collect_list(F.when(~is_whole, F.struct("part", "spelled", "loss")))).alias("parts"),
     )
+    of_parts = digest(F.array_join("parts.spelled", ""), F.array_join("parts.loss", ""))
+    digested = conversations.withColumn("digest", F.coalesce("digest", of_parts))
+    return digested.select("conv_id", "n_turns", "digest.*", "formatted_chars", "in_order", "valid")
 
 
 def _stretches(turns: DataFrame, stretch_turns: int) -> DataFrame:
@@ -110,7 +108,7 @@ def _stretches(turns: DataFrame, stretch_turns: int) -> DataFrame:
 
 
 def _entry_states(stretches: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each piece: its ``part`` number, the state at its ``entry`` and the conversation's ``last`` state."""
+    """For each stretch, ``by_piece``: the part number, the state at its entry and the conversation's last state."""
     states = F.lit(template.states)
     exits = F.transform(states, lambda state: F.aggregate("turns.role", state, template.next_state))
     summary = F.struct("stretch", "piece", exits.alias("exits"))
@@ -122,8 +120,10 @@ def _entry_states(stretches: DataFrame, template: ChatTemplate) -> DataFrame:
     composed = running(F.col("chain.exits"), lambda first, then: F.transform(first, lambda state: after(then, state)))
     run = chains.withColumn("reached", F.transform(composed, lambda ends: after(ends, F.lit(template.start))))
     links = F.arrays_zip("chain", F.array_prepend("reached", template.start).alias("entry"))
+    outcome = [F.size("chain").alias("n_parts"), F.element_at("reached", -1).alias("last")]
     return (
-        run.select("conversation", F.element_at("reached", -1).alias("last"), F.posexplode(links).alias("part", "link"))
-        .where("link.chain is not null")
-        .select("conversation", "link.chain.stretch", "link.chain.piece", "part", "link.entry", "last")
+        run.select("conversation", *outcome, F.posexplode(links).alias("part", "link"))
+        .where("part < n_parts")
+        .groupBy("conversation", F.col("link.chain.stretch").alias("stretch"))
+        .agg(F.sort_array(F.collect_list(F.struct("part", "n_parts", "link.entry", "last"))).alias("by_piece"))
     )
