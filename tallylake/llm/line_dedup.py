@@ -24,20 +24,22 @@ from tallylake.scratch import Store, materialise, working_tables
 
 
 class _Unit(NamedTuple):
-    """What parts the tokens of a line, and SQL that counts them and that takes a stretch without splitting it."""
+    """What parts the tokens of a line, and SQL that counts them and takes the first or last few without splitting."""
 
     separator: str
     size: str
-    stretch: str
+    head: str
+    tail: str
 
 
 _UNITS = {
     "word": _Unit(
         " ",
         "octet_length(content) - octet_length(replace(content, ' ')) + 1",
-        "substring_index(substring_index(content, ' ', {first} + {length}), ' ', -{length})",
+        "substring_index({text}, ' ', {tokens})",
+        "substring_index({text}, ' ', -({tokens}))",
     ),
-    "character": _Unit("", "length(content)", "substring(content, {first} + 1, {length})"),
+    "character": _Unit("", "length(content)", "left({text}, {tokens})", "right({text}, {tokens})"),
 }
 
 
@@ -135,7 +137,8 @@ def _piece_hashes(max_edits: int, unit: _Unit) -> Column:
             first, end = (f"int({length} * {edge}L div {max_edits + 1})" for edge in (piece, piece + 1))
             after = max_edits - piece
             for shift in range(max(-piece, -extra - after), min(piece, after - extra) + 1):
-                stretch = unit.stretch.format(first=f"{first} + {shift}", length=f"({end} - {first})")
+                up_to_end = unit.head.format(text="content", tokens=f"{end} + {shift}") if after else "content"
+                stretch = unit.tail.format(text=up_to_end, tokens=f"{end} - {first}") if piece else up_to_end
                 hashes.append(F.expr(f"xxhash64({length}, {piece}, {stretch})"))
     return F.array_distinct(F.array(*hashes))
 
