@@ -25,7 +25,7 @@ from tallylake.llm import arrays, documents
 
 T = TypeVar("T")
 
-# A block or a relay asks at most this many others. Blocks of 2 MB need one relay from 32 GB on, two from 512 TB.
+# A block or a relay asks at most this many others. Blocks of 8 MB need one relay from 128 GB on, two from 2 PB.
 MAX_FAN_OUT = 16_384
 
 _QUESTION = "node long, asker long, addresses binary, counts binary"

@@ -13,6 +13,8 @@ from tallylake.llm.arrays import chunk_slices
 # different texts under one id keep their own results.
 KEY = ("doc_id", "version")
 
+_MANY_SHARES = 4_096
+
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Nothing but (doc_id, version, text)."""
@@ -79,6 +81,9 @@ def text_function(compute: Callable[..., dict], fields: str) -> Callable[..., Co
 
 
 def share_count(texts: DataFrame, share_bytes: int) -> int:
-    """Into how many shares of about ``share_bytes`` the column ``text`` divides; enough to busy every core."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(math.ceil(total / share_bytes), 2 * texts.sparkSession.sparkContext.defaultParallelism)
+    """Into how many shares of about ``share_bytes`` the column ``text`` divides; enough to busy every core.
+
+    Shares write to each other, so once they are many they grow, up to fourfold, before there are more of them.
+    """
+    plain = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / share_bytes
+    return math.ceil(max(min(plain, _MANY_SHARES), plain / 4, 2 * texts.sparkSession.sparkContext.defaultParallelism))

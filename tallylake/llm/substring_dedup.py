@@ -51,7 +51,7 @@ def remove_repeated_passages(
 
     Words are parted by ASCII white space and compared unchanged. Windows are judged on the input, not on what
     is left, and repeats within one document stay. ``minimiser`` is the length of the n-grams that choose a
-    bucket, and there is a block and a bucket for each ``block_bytes`` of text. Neither changes the result.
+    bucket, and a block has at least about ``block_bytes`` of a large corpus. Neither changes the result.
 
     Returns every row, with ``text`` cut, ``n_words``, ``n_removed`` and ``removed_spans``, the half-open ranges
     of word positions that went. A word takes the white space after it along. A null text stays null and has no
