@@ -22,12 +22,12 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 MAX_MODEL_BYTES = 1 << 30
 
-# Texts are parsed side by side in lanes of this many bytes. A phrase ends with its lane in every language alike.
+# Texts are parsed side by side in lanes of this many bytes. It changes the work, never the result.
 LANE_BYTES = 512
 
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).isalpha() else _SPACE for byte in range(256))
-# UTF-8 never uses this byte. It fills up the last lane of a text and parts the excerpts of a reference.
+# UTF-8 never uses this byte. It ends a text, fills up its last lane, and parts the excerpts of a reference.
 _FILLER = 0xFF
 _RAW_BITS_PER_BYTE = 8
 
@@ -114,6 +114,8 @@ def phrase_automaton(reference: bytes) -> tuple[np.ndarray, np.ndarray, float]:
     table[:, -1] = width - 1
     for symbol, target in states[0].items():
         table[symbol] = table[width + target]
+    # No phrase goes on from the filler, just as none does from an unknown byte.
+    table[width - 1] = table[0]
     return symbols, table, float(np.log2(len(reference)))
 
 
@@ -145,7 +147,7 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 def phrase_counts(texts: list[bytes], automata: list[tuple[np.ndarray, np.ndarray, float]]) -> np.ndarray:
     """Into how many longest matches each text (rows) falls under each automaton (columns)."""
-    lane_counts = [-(-len(text) // LANE_BYTES) for text in texts]
+    lane_counts = [len(text) // LANE_BYTES + 1 for text in texts]
     filled = b"".join(text.ljust(count * LANE_BYTES, bytes([_FILLER])) for text, count in zip(texts, lane_counts))
     steps = np.ascontiguousarray(np.frombuffer(filled, np.uint8).reshape(-1, LANE_BYTES).T)
     owners = np.repeat(np.arange(len(texts)), lane_counts)
@@ -155,10 +157,26 @@ def phrase_counts(texts: list[bytes], automata: list[tuple[np.ndarray, np.ndarra
         visited = np.zeros((LANE_BYTES + 1, len(owners)), table.dtype)
         for step, read in enumerate(symbols[steps]):
             moves.take(visited[step] * width + read, out=visited[step + 1], mode="clip")
-        counts[:, column] = np.bincount(owners, (visited[1:] < table.shape[1] - 1).sum(axis=0), len(texts))
+        states = np.ascontiguousarray(visited[1:].T)
+        _join_lanes(states.ravel(), filled.translate(symbols), table)
+        counts[:, column] = np.bincount(owners, (states < table.shape[1] - 1).sum(axis=1), len(texts))
     return counts
 
 
+def _join_lanes(states: np.ndarray, read: bytes, table: np.ndarray) -> None:
+    """Correct the ``states`` of lanes that each began a new phrase to those of one parse from start to end.
+
+    A lane is parsed again from where the one before it ended, until both parses are in the same state. That takes
+    a few phrases as a rule, and happens at the filler after the text at the latest.
+    """
+    visited, moves, width = states.data, table.ravel().data, table.shape[1]
+    for seam in range(LANE_BYTES, len(read), LANE_BYTES):
+        place, state = seam, visited[seam - 1]
+        while (state := moves[state * width + read[place]]) != visited[place]:
+            visited[place] = state
+            place += 1
+
+
 def _predictions(texts: pa.Array, automata: dict) -> dict:
     cleaned = normalised(texts)
     sizes = np.array([len(text) for text in cleaned])

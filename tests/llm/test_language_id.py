@@ -25,8 +25,8 @@ def model(spark):
 def greedy_phrases(text: bytes, reference: bytes) -> int:
     phrases = start = 0
     while start < len(text):
-        end, lane_end = start + 1, min(len(text), (start // language_id.LANE_BYTES + 1) * language_id.LANE_BYTES)
-        while end < lane_end and text[start : end + 1] in reference:
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -36,11 +36,17 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
 def test_the_automaton_cuts_a_text_into_its_longest_matches(seed):
     chance = random.Random(seed)
     reference = bytes(chance.choices(b"aab c\xff", k=chance.randint(1, 400)))
-    texts = [bytes(chance.choices(b"aab cz", k=size)) for size in (0, 1, 5, 512, 513, 2_000)]
+    texts = [bytes(chance.choices(b"aab cz", k=size)) for size in (0, 1, 5, 511, 512, 513, 2_000, 20_000)]
     counts = language_id.phrase_counts(texts, [language_id.phrase_automaton(reference)])
     assert counts.ravel().tolist() == [greedy_phrases(text, reference) for text in texts]
 
 
+def test_a_phrase_may_be_of_any_length_and_a_periodic_text_is_cut_exactly():
+    quoted = invented("en", "quoted", 400).encode()
+    reference, texts = quoted + b"\xffzzzzzzz", [quoted, b"z" * 7_168, quoted[100:] * 3]
+    assert language_id.phrase_counts(texts, [language_id.phrase_automaton(reference)]).ravel().tolist() == [1, 1_024, 3]
+
+
 def test_unseen_texts_get_their_language_however_rare_it_is(spark, model):
     rows = [(number, invented(LANGUAGES[number % 3], -number, 6 + number)) for number in range(1, 91)]
     for doc_id, lang, score in rows_of(identify_languages(corpus(spark, rows), model), "doc_id", "lang_pred", "score"):
