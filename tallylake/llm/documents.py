@@ -14,6 +14,8 @@ from tallylake.llm.arrays import chunk_slices
 KEY = ("doc_id", "version")
 
 _MANY_SHARES = 4_096
+# What a row weighs beside its text, so that empty texts fill a share too.
+_ROW_BYTES = 16
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -80,10 +82,19 @@ def text_function(compute: Callable[..., dict], fields: str) -> Callable[..., Co
     return F.arrow_udf(in_chunks, f"struct<{fields}>").asNondeterministic()
 
 
-def share_count(texts: DataFrame, share_bytes: int) -> int:
-    """Into how many shares of about ``share_bytes`` the column ``text`` divides; enough to busy every core.
+def for_sharing(texts: DataFrame, share_bytes: int) -> tuple[DataFrame, int]:
+    """Keyed texts that can be dealt out by KEY, and into how many shares of about ``share_bytes`` they divide.
 
-    Shares write to each other, so once they are many they grow, up to fourfold, before there are more of them.
+    All rows of a document fall into one share. If the repeats of one would fill a share, repeated rows are folded
+    first, by an aggregate that begins before the shuffle. Fewer repeats are left for their share to fold.
+
+    There are enough shares to busy every core. They write to each other, so once they are many they grow, up to
+    fourfold, before there are more of them.
     """
-    plain = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / share_bytes
-    return math.ceil(max(min(plain, _MANY_SHARES), plain / 4, 2 * texts.sparkSession.sparkContext.defaultParallelism))
+    sized = texts.groupBy(*KEY, F.expr(f"coalesce(octet_length(text), 0) + {_ROW_BYTES}L as bytes")).count()
+    totals = sized.selectExpr("sum(bytes * count)", "sum(bytes)", "max(bytes * (count - 1))").first()
+    total, folded, most_repeated = (value or 0 for value in totals)
+    if most_repeated > share_bytes:
+        texts, total = texts.distinct(), folded
+    plain, cores = total / share_bytes, texts.sparkSession.sparkContext.defaultParallelism
+    return texts, math.ceil(max(min(plain, _MANY_SHARES), plain / 4, 2 * cores))

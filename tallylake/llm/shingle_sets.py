@@ -47,8 +47,7 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, block_bytes: int = arr
     The rest have a ``digest`` of the set, its ``shared`` shingles from the rarest on, the shared part of its
     ``prefixes`` under each further order, and ``parities``: bits of which each shared shingle flips one.
     """
-    texts = documents.keyed_texts(docs)
-    shares = documents.share_count(texts, block_bytes)
+    texts, shares = documents.for_sharing(documents.keyed_texts(docs), block_bytes)
     extract, finish = partial(_sets, similarity.shingle_words), partial(_ordered_sets, similarity)
     return apply_with_counts(texts, shares, extract, finish, _SETS)
 

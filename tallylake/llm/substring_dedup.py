@@ -59,8 +59,7 @@ def remove_repeated_passages(
     """
     if not 1 <= minimiser <= window:
         raise ValueError("A minimiser has at least one word and is no longer than the window.")
-    texts = documents.keyed_texts(docs).where("doc_id is not null")
-    shares = documents.share_count(texts, block_bytes)
+    texts, shares = documents.for_sharing(documents.keyed_texts(docs).where("doc_id is not null"), block_bytes)
     extract, send = partial(_minimisers, window, minimiser), partial(_super_kmers, window, shares)
     spans = (
         apply_with_counts(texts, shares, extract, send, _SUPER_KMER)

@@ -80,6 +80,12 @@ def test_repeated_rows_and_ids_and_nulls(spark):
     assert_clashing_columns_survive(result)
 
 
+def test_every_repeat_of_a_row_that_overfills_a_block_gets_its_result(spark):
+    rows = [(1, prose("first", 30)), *[(2, f"{prose('first', 20)} {prose('second', 20)}")] * 100]
+    rows.append((3, prose("second", 30)))
+    assert cleaned(spark, rows, block_bytes=2_000) == brute_force(rows, 13)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short"), (2, "too short")]])
 def test_a_corpus_without_any_window(spark, rows):
     assert cleaned(spark, rows) == brute_force(rows, 13)
