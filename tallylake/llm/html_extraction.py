@@ -1,4 +1,4 @@
-"""Main text of web pages, by a wrapper that is inferred for each host from a few of its own pages."""
+"""Main text of web pages, by wrappers that are inferred for each host from a few of its own pages."""
 
 from functools import cache
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallylake.llm import documents
 from tallylake.llm.html_tokens import tokenise
-from tallylake.llm.main_text import main_blocks, site_wrapper
+from tallylake.llm.layouts import layout_wrappers, wrapper_for
+from tallylake.llm.main_text import main_blocks
 from tallylake.llm.wrappers import Term
 from tallylake.operators.joins import SLICES, lookup
 from tallylake.scratch import materialise
@@ -20,11 +21,14 @@ _OVERDRAW = 4
 # A wrapper travels with each page of its host. Pages that need a larger one have no template in common.
 MAX_WRAPPER_BYTES = 256 << 10
 
+_WRAPPER = "host string, wrapper string, expressions array<string>"
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
-def infer_wrappers(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
-    """One row per host of (url, html): ``host``, its ``count`` of pages, its ``wrapper`` and that as an ``expression``.
+def infer_wrappers(pages: DataFrame, sample_pages: int = 32) -> DataFrame:
+    """One row per host of (url, html): ``host``, its ``count`` of pages, its ``wrapper`` and that as ``expressions``.
+
+    The first expression matches all sampled pages. A host with several layouts has a further one for each.
 
     A wrapper is fitted on at most ``sample_pages`` pages: those with the least hash. Pages of a large host whose
     hash is too great to be among them are left behind before the shuffle, so such a host costs no more. A host
@@ -38,7 +42,7 @@ def infer_wrappers(pages: DataFrame, sample_pages: int = 16) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("host").orderBy("draw"))
     ranked = hosted.dropna().join(largest, "host", "left").where(has_chance).withColumn("rank", rank)
     sample = ranked.where(F.col("rank") <= sample_pages)
-    wrappers = sample.groupBy("host").applyInArrow(_wrapper_of_host, "host string, wrapper string, expression string")
+    wrappers = sample.groupBy("host").applyInArrow(_wrapper_of_host, _WRAPPER)
     return counts.join(wrappers, "host", "left")
 
 
@@ -77,8 +81,9 @@ def _wrapper_of_host(sample: pa.Table) -> pa.Table:
         if not any(_chars(blocks - other) < _MIN_NEW_SHARE * _chars(blocks) for other in articles):
             pages.append(page)
             articles.append(blocks)
-    wrapper = site_wrapper(pages)
-    found = pa.table({"host": sample["host"][:1], "wrapper": [wrapper.to_json()], "expression": [wrapper.expression()]})
+    site = Term("site", terms=layout_wrappers(pages))
+    expressions = [wrapper.expression() for wrapper in site.terms]
+    found = pa.table({"host": sample["host"][:1], "wrapper": [site.to_json()], "expressions": [expressions]})
     return found if found["wrapper"].nbytes <= MAX_WRAPPER_BYTES else found[:0]
 
 
@@ -87,9 +92,10 @@ def _chars(blocks: set[str]) -> int:
 
 
 def _main_texts(sources: pa.Array, wrappers: pa.Array) -> dict:
-    parsed = cache(lambda wrapper: wrapper and Term.from_json(wrapper))
+    parsed = cache(lambda wrapper: Term.from_json(wrapper).terms if wrapper else [])
+    pages = (tokenise(source or "") for source in sources.to_pylist())
     texts = [
-        "\n\n".join(main_blocks(tokenise(source or ""), parsed(wrapper)))
-        for source, wrapper in zip(sources.to_pylist(), wrappers.to_pylist())
+        "\n\n".join(main_blocks(page, wrapper_for(page, parsed(wrapper))))
+        for page, wrapper in zip(pages, wrappers.to_pylist())
     ]
     return {"text": pa.array(texts, pa.string())}

@@ -14,7 +14,7 @@ import xxhash
 from tallylake.llm.html_tokens import PROSE, TEXT, Token
 
 # A text is a literal once so many pages agree on it. A repeated slot has many texts, and so agrees more easily.
-_LITERAL_PAGES, _LITERAL_PAGES_IF_REPEATED = 3, 8
+LITERAL_PAGES, _LITERAL_PAGES_IF_REPEATED = 3, 8
 # How alike, from 0 to 1, a token must be to a term behind the last match, and to one ahead of it.
 _LIKENESS_TO_REPEAT, _LIKENESS_TO_GO_ON = 0.8, 0.25
 # How many terms around the last match are searched, which bounds the length of a group.
@@ -46,7 +46,7 @@ class Term:
 
     def is_literal(self, text: str) -> bool:
         """Whether the text belongs to the template, as opposed to filling a slot."""
-        enough = _LITERAL_PAGES_IF_REPEATED if self.repeated else _LITERAL_PAGES
+        enough = _LITERAL_PAGES_IF_REPEATED if self.repeated else LITERAL_PAGES
         return bool(self.constants) and self.pages >= enough and _hash(text) in self.constants
 
     def expression(self) -> str:
@@ -122,7 +122,7 @@ def _best_place(terms: list[Term], last: int, tokens: list[Token], index: int) -
         if term.tag != token.tag or term.furniture != token.furniture:
             continue
         likeness = len(traits.intersection(term.traits)) / len(traits.union(term.traits))
-        classes, known_classes = _classes(traits), _classes(term.traits)
+        classes, known_classes = classes_among(traits), classes_among(term.traits)
         if token.tag == TEXT or token.tag in PROSE:
             fits = classes == known_classes
         elif place > last:
@@ -156,7 +156,7 @@ def _kind(token: Token) -> str:
     return "prose" if token.tag in PROSE and token.tag != "h1" else token.tag
 
 
-def _classes(traits: Iterable[str]) -> set[str]:
+def classes_among(traits: Iterable[str]) -> set[str]:
     return {trait for trait in traits if trait[0] == "."}
 
 

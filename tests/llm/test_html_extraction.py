@@ -1,5 +1,6 @@
 """Wrappers and main text, on made-up sites with known articles."""
 
+import itertools
 import random
 import re
 
@@ -7,6 +8,7 @@ import pytest
 
 from tallylake.llm.html_extraction import extract_main_text, infer_wrappers
 from tallylake.llm.html_tokens import TEXT, Token, tokenise
+from tallylake.llm.layouts import layout_wrappers, wrapper_for
 from tallylake.llm.main_text import main_blocks, site_wrapper
 from tallylake.llm.wrappers import infer_wrapper
 from tests.llm.support import assert_clashing_columns_survive, invented, with_clashing_columns
@@ -98,6 +100,30 @@ def test_each_host_gets_its_own_wrapper_however_many_pages_it_has(spark):
     assert values_of(infer_wrappers(table), "count") == sorted(counts.values())
 
 
+@pytest.mark.parametrize("layouts", list(itertools.combinations(LAYOUTS, 5)), ids="+".join)
+def test_each_layout_of_a_site_gets_its_own_wrapper(layouts):
+    wrappers = layout_wrappers([tokenise(page(layout, number)[0]) for number in range(4) for layout in layouts])
+    assert len(wrappers) == 1 + len(layouts)
+    for source, text in (page(layout, number) for layout in layouts for number in range(30)):
+        tokens = tokenise(source)
+        assert "\n\n".join(main_blocks(tokens, wrapper_for(tokens, wrappers))) == text
+
+
+def test_a_rare_or_unseen_layout_takes_the_wrapper_of_all_pages():
+    sample = [tokenise(page(layout, number)[0]) for number, layout in enumerate(["table"] * 4 + ["opaque"])]
+    general, own = wrappers = layout_wrappers(sample)
+    assert wrapper_for(sample[0], wrappers) is own
+    assert wrapper_for(sample[-1], wrappers) is wrapper_for(tokenise(""), wrappers) is general
+    assert len(layout_wrappers(sample[:4])) == 1
+
+
+def test_a_host_with_several_layouts(spark):
+    site = {f"//a.example/{n}": page(("unmarked", "table", "flat")[n % 3], n) for n in range(150)}
+    table = pages(spark, [(url, source) for url, (source, _) in site.items()])
+    assert dict(rows_of(extract_main_text(table), "url", "text")) == {url: text for url, (_, text) in site.items()}
+    assert values_of(infer_wrappers(table), "size(expressions)") == [4]
+
+
 def test_copies_of_one_article_do_not_make_it_part_of_the_template(spark):
     source, text = page("semantic", "copied")
     copies = [(f"https://a.example/{number}", f"{source}<!-- {number} -->") for number in range(30)]
