@@ -11,6 +11,7 @@ from tallylake.jobs import (
     audit_filter,
     audit_upkeep,
     extracts,
+    feed_upkeep,
     log_load,
     purge,
     state_tables,
@@ -85,6 +86,12 @@ def compact_logs(spark: SparkSession, args: Namespace) -> str:
     return "\n".join(log_load.compact_logs(Lake(spark, args.lake)))
 
 
+@command()
+def compact_feeds(spark: SparkSession, args: Namespace) -> str:
+    """Merge the small writes in the quarantines and in rated_turns, and list the folders that may then be removed."""
+    return "\n".join(feed_upkeep.compact_feeds(Lake(spark, args.lake)))
+
+
 @command(
     _TARGET,
     AS_OF,
@@ -173,6 +180,7 @@ COMMANDS = (
     load_logs,
     load_bus,
     compact_logs,
+    compact_feeds,
     audit_run,
     backfill,
     purge_content,

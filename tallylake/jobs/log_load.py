@@ -47,9 +47,10 @@ class LogLoader:
 
     def replace(self, lines_of: Callable[[LogSchema], DataFrame]) -> None:
         """Make each log's lines its whole content, so that loading them again doubles nothing."""
-        of_other_logs = self.quarantine.read().where(~self._of_own_logs())
+        head = self.quarantine.head()
+        of_other_logs = self.quarantine.read(head.live_folders).where(~self._of_own_logs())
         staged = self._stage(self.logs, lines_of)
-        self.quarantine.replace(union_all([*starmap(self._bad_lines, staged), of_other_logs]))
+        self.quarantine.replace(union_all([*starmap(self._bad_lines, staged), of_other_logs]), made_from=head)
         self._publish(staged, "replace")
 
     def append(self, lines: DataFrame, batch: Batch) -> None:

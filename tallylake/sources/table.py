@@ -2,8 +2,8 @@
 
 Each write goes to a new numbered folder, and counts once a small entry in ``_log`` names it. So a job that
 stops midway changes nothing, a reader is never pulled out from under, and no stored row is ever deleted. The
-newest entry describes the whole table, so neither a write nor a read goes through its history. A table has one
-writer at a time.
+newest entry describes the whole table, so neither a write nor a read goes through its history. A table is meant
+to have one writer at a time. A write that finds itself overtaken by another is refused, and can be repeated.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ from tallylake.sources import files
 logger = logging.getLogger(__name__)
 
 
+class ConcurrentWriteError(OSError):
+    """Another job wrote to the table meanwhile, and its rows would be lost if this write took effect."""
+
+
 class Batch(NamedTuple):
     """A streaming batch. It is the same if the batch is replayed."""
 
@@ -74,6 +78,13 @@ class Table:
     partition_by: tuple[str, ...] = ()
     rebalance: bool = False
 
+    @classmethod
+    def as_stored(cls, spark: SparkSession, path: str) -> Table:
+        """An unpartitioned table with every column that any of its files has."""
+        table = cls(spark, path, StructType())
+        paths = [table.folder_path(folder) for folder in table.head().live_folders]
+        return replace(table, schema=spark.read.option("mergeSchema", True).parquet(*paths).schema) if paths else table
+
     @property
     def log_path(self) -> str:
         return f"{self.path}/_log"
@@ -103,13 +114,14 @@ class Table:
         if not self.head().has(batch):
             self.publish(self.stage(rows), "append", batch)
 
-    def replace(self, rows: DataFrame) -> None:
-        self.publish(self.stage(rows), "replace")
+    def replace(self, rows: DataFrame, batch: Batch | None = None, made_from: Commit | None = None) -> None:
+        self.publish(self.stage(rows), "replace", batch, made_from)
 
     def compact(self) -> None:
         """Rewrite the small folders that a stream leaves as a single one."""
-        if len(folders := self.head().live_folders) > 1:
-            self.publish(replace(self, rebalance=True).stage(self.read(folders)), "compact")
+        head = self.head()
+        if len(folders := head.live_folders) > 1:
+            self.publish(replace(self, rebalance=True).stage(self.read(folders)), "compact", None, head)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. An operator may remove them once every stream has caught up."""
@@ -132,9 +144,21 @@ class Table:
         balanced.write.partitionBy(*self.partition_by).parquet(self.folder_path(folder))
         return folder
 
-    def publish(self, folder: int, kind: str, batch: Batch | None = None, buckets: Sequence[int] = ()) -> None:
-        """Make a staged folder count: beside the table's rows if ``kind`` is append, else in their place."""
+    def publish(
+        self,
+        folder: int,
+        kind: str,
+        batch: Batch | None = None,
+        made_from: Commit | None = None,
+        buckets: Sequence[int] = (),
+    ) -> None:
+        """Make a staged folder count: beside the table's rows if ``kind`` is append, else in their place.
+
+        Rows that were ``made_from`` the table as of some entry count only if that is still the newest.
+        """
         head, adds = self.head(), kind == "append"
+        if head.folder >= folder or head.has(batch) or (made_from or head).version != head.version:
+            raise ConcurrentWriteError(f"Another job has written to {self.path} meanwhile. Run this one again.")
         commit = Commit(
             version=head.version + 1,
             kind=kind,
@@ -202,4 +226,4 @@ class StateTable:
         merged = self.combine(rows.unionByName(self.read(touched)) if head.buckets else rows)
         folder = replace(self.table, partition_by=("bucket",), rebalance=True).stage(merged.select("*", bucket))
         holders = [folder if number in touched else holder for number, holder in enumerate(holders)]
-        self.table.publish(folder, "upsert", batch, holders)
+        self.table.publish(folder, "upsert", batch, head, holders)

@@ -40,7 +40,7 @@ def stream_daily_adoption(
     table = output.store("adoption_by_day", StructType.fromDDL(_DAY_FIGURES))
 
     def add_turns(turns: DataFrame, batch: Batch) -> None:
-        if table.head().has(batch):
+        if (head := table.head()).has(batch):
             return
         own = turns.groupBy("day").agg(
             F.count("*").alias("turns"),
@@ -53,7 +53,7 @@ def stream_daily_adoption(
             F.sum("failures").alias("failures"),
             F.hll_union_agg("user_sketch").alias("user_sketch"),
         )
-        table.publish(table.stage(sums.withColumn("users", F.hll_sketch_estimate("user_sketch"))), "replace", batch)
+        table.replace(sums.withColumn("users", F.hll_sketch_estimate("user_sketch")), batch, made_from=head)
 
     turns = {"chat_logs": lambda rows: rows.select(event_day().alias("day"), turn_failed().alias("failed"), "user_arn")}
     runner.follow(lake, turns, add_turns, output, "daily_adoption", pace)

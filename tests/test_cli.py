@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from tallylake import Lake
 from tallylake.cli import main
-from tests.support import OWN_TRAIL, data_files, deliver, log_line, trail_body
+from tallylake.sources.table import Batch, Table
+from tests.support import OWN_TRAIL, bag, data_files, deliver, log_line, trail_body
 
 AS_OF = ("--as-of", "2026-01-12")
 
@@ -88,3 +90,20 @@ def test_a_whole_result_goes_to_a_new_folder_only(run, odd_lake, target):
 )
 def test_a_refusal_is_explained(run, odd_lake, command, arguments, message):
     assert message in run(command, odd_lake, *arguments, status=2)
+
+
+def test_feeds_are_merged_with_every_column_and_still_know_their_batches(spark, run, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    assert not run("compact-feeds", tmp_path).strip()
+    lake.set_aside("calls", spark.range(1), Batch("query", 0))
+    lake.set_aside("calls", spark.range(1, 2).selectExpr("id", "'late' as reason"))
+    feed = lake.store("rated_turns", spark.range(0).schema)
+    for number in range(3):
+        feed.append(spark.range(1), Batch("query", number))
+
+    assert run("compact-feeds", tmp_path).count("commit=") == 5
+    lake.set_aside("calls", spark.range(1), Batch("query", 0))
+    calls = Table.as_stored(spark, lake.path("quarantine/calls"))
+    assert bag(calls.read(), "id", "reason") == {(0, None): 1, (1, "late"): 1}
+    assert bag(feed.read(), "id") == {(0,): 3}
+    assert len(calls.head().live_folders) == len(feed.head().live_folders) == 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake import scratch
 from tallylake.sources import files
-from tallylake.sources.table import Batch, Commit, StateTable, Table
+from tallylake.sources.table import Batch, Commit, ConcurrentWriteError, StateTable, Table
 from tests.support import data_files, deliver, rows_of, values_of
 
 
@@ -58,6 +58,58 @@ def test_files_that_were_never_published_do_not_count(spark, table):
     assert len(table.superseded_folders()) == 3
 
 
+@pytest.fixture
+def meanwhile(monkeypatch):
+    """Let another job write just before the next write begins its files."""
+
+    def interpose(other_write):
+        stage = Table.stage
+
+        def stage_late(table, rows):
+            monkeypatch.setattr(Table, "stage", stage)
+            other_write()
+            return stage(table, rows)
+
+        monkeypatch.setattr(Table, "stage", stage_late)
+
+    return interpose
+
+
+def test_a_compaction_does_not_lose_rows_that_were_appended_meanwhile(spark, table, meanwhile):
+    table.append(spark.range(1))
+    table.append(spark.range(1, 2))
+    meanwhile(lambda: table.append(spark.range(2, 3)))
+    with pytest.raises(ConcurrentWriteError):
+        table.compact()
+    table.compact()
+    assert values_of(table.read(), "id") == [0, 1, 2] and len(table.head().live_folders) == 1
+
+
+def test_an_upsert_does_not_undo_one_that_was_made_meanwhile(spark, table, meanwhile):
+    state = StateTable(table, ["id"], lambda rows: rows.distinct(), buckets=1)
+    state.upsert(spark.range(1))
+    meanwhile(lambda: state.upsert(spark.range(1, 2)))
+    with pytest.raises(ConcurrentWriteError):
+        state.upsert(spark.range(2, 3))
+    state.upsert(spark.range(2, 3))
+    assert values_of(state.read(), "id") == [0, 1, 2]
+
+
+def test_a_batch_that_two_jobs_append_at_once_counts_once(spark, table, meanwhile):
+    meanwhile(lambda: table.append(spark.range(1), Batch("query", 0)))
+    with pytest.raises(ConcurrentWriteError):
+        table.append(spark.range(1), Batch("query", 0))
+    assert values_of(table.read(), "id") == [0]
+
+
+def test_a_slow_append_does_not_hide_one_that_overtook_it(spark, table):
+    slow = table.stage(spark.range(1))
+    table.append(spark.range(1, 2))
+    with pytest.raises(ConcurrentWriteError):
+        table.publish(slow, "append")
+    assert values_of(table.read(), "id") == [1]
+
+
 def test_an_append_does_not_go_through_the_history(spark, table, monkeypatch):
     table.append(spark.range(1))
     for version in range(2, 10_001):
