@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.cli import reading, writing
 from tallylake.health.verdict import Verdict
+from tallylake.sources.table import ConcurrentWriteError
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -21,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = _session(args.command) if "lake" in args else None
     try:
         return _present(args.run(spark, args), args)
-    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError, ConcurrentWriteError, AnalysisException) as refusal:
         print(f"tallylake: {refusal}", file=sys.stderr)
         return 2
 
