@@ -1,49 +1,50 @@
-"""Main text of web pages, by wrappers that are inferred for each host from a few of its own pages."""
+"""Main text of web pages, by wrappers that are inferred for each host from all of its own pages."""
 
+import json
+from collections.abc import Iterable
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm import documents
-from tallylake.llm.html_tokens import tokenise
-from tallylake.llm.layouts import layout_wrappers, wrapper_for
+from tallylake.llm.html_tokens import to_skeleton, tokenise
+from tallylake.llm.layouts import Layouts, frequent_layouts, outline_of
 from tallylake.llm.main_text import main_blocks
-from tallylake.llm.wrappers import Term
-from tallylake.operators.joins import SLICES, lookup
-from tallylake.scratch import materialise
+from tallylake.llm.wrapper_fitting import fit_wrappers
+from tallylake.llm.wrappers import Term, text_hash
+from tallylake.operators.joins import lookup
+from tallylake.scratch import materialise, working_tables
 
-# A page is a copy of another if less than this share of its article is new.
+# A page is a copy if less than this share of its article is new.
 _MIN_NEW_SHARE = 0.5
-# A large host sends about this many times the sample into the shuffle.
-_OVERDRAW = 4
 # A wrapper travels with each page of its host. Pages that need a larger one have no template in common.
 MAX_WRAPPER_BYTES = 256 << 10
 
-_WRAPPER = "host string, wrapper string, expressions array<string>"
+_DESCRIPTION = "skeleton string, outline string, blocks map<long, long>"
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
-def infer_wrappers(pages: DataFrame, sample_pages: int = 32) -> DataFrame:
-    """One row per host of (url, html): ``host``, its ``count`` of pages, its ``wrapper`` and that as ``expressions``.
+def infer_wrappers(pages: DataFrame, group_pages: int = 256) -> DataFrame:
+    """One row per host of (url, html): ``host``, its ``count`` of pages, ``layouts``, ``wrappers`` and ``expressions``.
 
-    The first expression matches all sampled pages. A host with several layouts has a further one for each.
+    The first wrapper is that of all pages. A host with several layouts has a further one for each, and their
+    outlines as JSON in ``layouts``. A host whose pages are all null has null wrappers.
 
-    A wrapper is fitted on at most ``sample_pages`` pages: those with the least hash. Pages of a large host whose
-    hash is too great to be among them are left behind before the shuffle, so such a host costs no more. A host
-    whose pages are all null, or share no template, has a null wrapper.
+    Layouts, literals and weights rest on every page, with the copies of an article counted once. A task aligns
+    about ``group_pages`` pages at a time, however large the host is.
     """
-    draw = F.pmod(F.xxhash64("url", "html"), F.lit(1 << 62)) / (1 << 62)
-    hosted = pages.select(_host().alias("host"), _source().alias("html"), draw.alias("draw"))
-    counts = materialise(hosted.dropna(subset="host").groupBy("host").count())
-    largest = F.broadcast(counts.orderBy(F.desc("count"), "host").limit(SLICES))
-    has_chance = F.col("draw") * F.coalesce("count", F.lit(0)) < _OVERDRAW * sample_pages
-    rank = F.row_number().over(Window.partitionBy("host").orderBy("draw"))
-    ranked = hosted.dropna().join(largest, "host", "left").where(has_chance).withColumn("rank", rank)
-    sample = ranked.where(F.col("rank") <= sample_pages)
-    wrappers = sample.groupBy("host").applyInArrow(_wrapper_of_host, _WRAPPER)
-    return counts.join(wrappers, "host", "left")
+    hosted = pages.select(_host().alias("host"), _source().alias("html")).dropna(subset="host")
+    describe = documents.text_function(_descriptions, _DESCRIPTION)
+    with working_tables(pages.sparkSession) as store:
+        numbered = hosted.dropna().withColumn("page", F.xxhash64("host", "html"))
+        originals = store(_originals(store(documents.with_fields(numbered, describe("html")).drop("html"))))
+        outlines = originals.groupBy("host", "outline").count()
+        layouts = outlines.groupBy("host").applyInArrow(_layouts_of_host, "host string, layouts string")
+        hosts = store(hosted.groupBy("host").count().join(layouts, "host", "left"))
+        fitted = fit_wrappers(store(_by_wrapper(originals, hosts)), group_pages, store)
+        return materialise(hosts.join(_by_host(fitted), "host", "left"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -54,13 +55,14 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     joined by an empty line. It is empty if the page is null or has no article. A page without a host or a
     wrapper is judged by its markup alone. Repeated rows get the same text.
     """
-    wrappers = materialise(infer_wrappers(pages)) if wrappers is None else wrappers
+    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     packed = pages.select(F.struct("*").alias("page"), _host().alias("host"))
-    matched = lookup(packed, wrappers.select("host", "wrapper"), "host", salt="string(page)", counts=wrappers)
+    small = wrappers.where(F.octet_length(F.array_join("wrappers", "")) <= MAX_WRAPPER_BYTES)
+    matched = lookup(packed, small.select("host", "layouts", "wrappers"), "host", salt="string(page)", counts=wrappers)
     name = documents.unused_name(pages)
     extract = documents.text_function(_main_texts, "text string")
-    unpacked = matched.select("page.*", F.col("wrapper").alias(name))
-    extracted = documents.with_fields(unpacked, extract(_source(), name)).drop(name)
+    unpacked = matched.select("page.*", F.struct("layouts", "wrappers").alias(name))
+    extracted = documents.with_fields(unpacked, extract(_source(), f"{name}.layouts", f"{name}.wrappers")).drop(name)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -72,30 +74,70 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit(""))
 
 
-def _wrapper_of_host(sample: pa.Table) -> pa.Table:
+def _wrapper_key() -> Column:
+    """Layout and host in one column. A host has no white space, and layout 0 stands for all of its pages."""
+    return F.concat(F.col("layout").cast("string"), F.lit(" "), "host").alias("key")
+
+
+def _descriptions(sources: pa.Array) -> dict:
+    skeletons, outlines, blocks = [], [], []
+    for page in map(tokenise, sources.to_pylist()):
+        skeletons.append(to_skeleton(page))
+        outlines.append(json.dumps(sorted(outline_of(page))))
+        blocks.append({text_hash(block): len(block) for block in main_blocks(page, None)})
+    return {
+        "skeleton": pa.array(skeletons, pa.string()),
+        "outline": pa.array(outlines, pa.string()),
+        "blocks": pa.array(blocks, pa.map_(pa.int64(), pa.int64())),
+    }
+
+
+def _originals(described: DataFrame) -> DataFrame:
     """Copies of one article would agree on all of its text, so only the first of them is learned from."""
-    pages, articles = [], []
-    for source in sample.sort_by("draw")["html"].to_pylist():
-        page = tokenise(source)
-        blocks = set(main_blocks(page, None))
-        if not any(_chars(blocks - other) < _MIN_NEW_SHARE * _chars(blocks) for other in articles):
-            pages.append(page)
-            articles.append(blocks)
-    site = Term("site", terms=layout_wrappers(pages))
-    expressions = [wrapper.expression() for wrapper in site.terms]
-    found = pa.table({"host": sample["host"][:1], "wrapper": [site.to_json()], "expressions": [expressions]})
-    return found if found["wrapper"].nbytes <= MAX_WRAPPER_BYTES else found[:0]
-
-
-def _chars(blocks: set[str]) -> int:
-    return sum(map(len, blocks))
-
-
-def _main_texts(sources: pa.Array, wrappers: pa.Array) -> dict:
-    parsed = cache(lambda wrapper: Term.from_json(wrapper).terms if wrapper else [])
-    pages = (tokenise(source or "") for source in sources.to_pylist())
-    texts = [
-        "\n\n".join(main_blocks(page, wrapper_for(page, parsed(wrapper))))
-        for page, wrapper in zip(pages, wrappers.to_pylist())
-    ]
+    blocks = described.select("host", "page", F.explode("blocks").alias("block", "chars"))
+    firsts = blocks.groupBy("host", "block", "chars").agg(F.min("page").alias("page"))
+    new = firsts.groupBy("host", "page").agg(F.sum("chars").alias("new"))
+    chars = F.expr("aggregate(map_values(blocks), 0L, (total, chars) -> total + chars)")
+    distinct = described.withColumn("chars", chars).drop("blocks").distinct()
+    is_original = F.coalesce("new", F.lit(0)) >= _MIN_NEW_SHARE * F.col("chars")
+    return distinct.join(new, ["host", "page"], "left").where(is_original).drop("chars", "new")
+
+
+def _layouts_of_host(outlines: pa.Table) -> pa.Table:
+    found = frequent_layouts({frozenset(json.loads(row["outline"])): row["count"] for row in outlines.to_pylist()})
+    layouts = pa.array([json.dumps(found) if found else None], pa.string())
+    return pa.table({"host": outlines["host"][:1], "layouts": layouts})
+
+
+def _by_wrapper(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each page under the key of its host's general wrapper, and under that of its layout if that has its own."""
+
+    def numbers(outlines: pa.Array, layouts: pa.Array) -> dict:
+        return _layout_numbers((frozenset(json.loads(outline)) for outline in outlines.to_pylist()), layouts)
+
+    matched = lookup(pages, hosts.select("host", "layouts"), "host", salt="page", counts=hosts)
+    placed = documents.with_fields(matched, documents.text_function(numbers, "layout int")("outline", "layouts"))
+    both = placed.withColumn("layout", F.expr("explode(array_distinct(array(0, layout)))"))
+    return both.select(_wrapper_key(), "page", "skeleton")
+
+
+def _layout_numbers(outlines: Iterable[frozenset[str]], layouts: pa.Array) -> dict:
+    parsed = cache(lambda known: Layouts(json.loads(known or "[]")))
+    numbers = [parsed(known.as_py()).number_of(outline) for outline, known in zip(outlines, layouts)]
+    return {"layout": pa.array(numbers, pa.int32())}
+
+
+def _by_host(fitted: DataFrame) -> DataFrame:
+    keyed = fitted.selectExpr("*", "int(split_part(key, ' ', 1)) as layout", "split_part(key, ' ', 2) as host")
+    found = keyed.groupBy("host").agg(F.expr("sort_array(collect_list(struct(layout, wrapper, expression))) as found"))
+    return found.selectExpr("host", "found.wrapper as wrappers", "found.expression as expressions")
+
+
+def _main_texts(sources: pa.Array, layouts: pa.Array, wrappers: pa.Array) -> dict:
+    parsed, texts = cache(Term.from_json), []
+    known = cache(lambda outlines: Layouts(json.loads(outlines or "[]")))
+    for source, outlines, own in zip(sources.to_pylist(), layouts.to_pylist(), wrappers.to_pylist()):
+        page = tokenise(source or "")
+        wrapper = parsed(own[known(outlines).number_of(outline_of(page))]) if own else None
+        texts.append("\n\n".join(main_blocks(page, wrapper)))
     return {"text": pa.array(texts, pa.string())}

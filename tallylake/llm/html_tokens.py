@@ -1,9 +1,12 @@
 """A page as a nested stream of tokens: block elements, and the text between their tags with inline markup removed."""
 
 import html
+import json
 import re
 from dataclasses import dataclass, field
 
+import xxhash
+
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks of running text, which follow each other in any order.
@@ -40,6 +43,8 @@ _FURNITURE_WORDS = _ADVERT_WORDS.union(
 
 # Deeper elements still part blocks of text, but are not nested any further.
 _MAX_DEPTH = 100
+# A longer text is no caption, so all that a wrapper asks of it is whether it equals another.
+_CAPTION_CHARS = 64
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -91,6 +96,29 @@ def tokenise(page: str) -> Token:
     return builder.finish()
 
 
+def abridged(text: str) -> str:
+    """A short text itself, and a digest in place of a long one."""
+    return text if len(text) <= _CAPTION_CHARS else xxhash.xxh3_64_hexdigest(text.encode(errors="replace"))
+
+
+def to_skeleton(page: Token) -> str:
+    """Every token of a page, with abridged texts, in a form that is cheap to shuffle and to read again."""
+
+    def packed(token: Token) -> list:
+        own = [token.tag, sorted(token.names), token.furniture, abridged(token.text), token.plain, token.linked]
+        return [*own, [packed(child) for child in token.children]]
+
+    return json.dumps(packed(page), separators=",:")
+
+
+def from_skeleton(skeleton: str) -> Token:
+    def unpacked(fields: list) -> Token:
+        tag, names, *own, children = fields
+        return Token(tag, frozenset(names), *own, [unpacked(child) for child in children])
+
+    return unpacked(json.loads(skeleton))
+
+
 def _described(attributes: str) -> tuple[frozenset[str], bool]:
     """An element's names, and whether it is hidden."""
     if not attributes:

@@ -4,6 +4,9 @@ An expression without alternatives can match unlike pages only by making nearly
 tells little. So pages are first grouped by their outline, and each group gets a wrapper of its own.
 """
 
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
+
 from tallylake.llm.html_tokens import PROSE, TEXT, Token
 from tallylake.llm.main_text import site_wrapper
 from tallylake.llm.wrappers import LITERAL_PAGES, Term, classes_among
@@ -15,21 +18,54 @@ _OUTLINE_DEPTH = 3
 _RUNNING_TEXT, _LEAVES = PROSE - {"h1"} | {TEXT}, ("article", "table")
 
 
-def layout_wrappers(pages: list[Token]) -> list[Term]:
-    """The wrapper of all the pages, and after it, if they differ in layout, that of each frequent layout.
+class Layouts:
+    """Outlines that each stand for a layout, numbered from 1."""
+
+    def __init__(self, outlines: Iterable[Iterable[str]] = ()):
+        self.outlines: dict[int, frozenset[str]] = {}
+        self._holders: dict[str, list[int]] = defaultdict(list)
+        for outline in outlines:
+            self.add(frozenset(outline))
+
+    def add(self, outline: frozenset[str]) -> int:
+        number = len(self.outlines) + 1
+        self.outlines[number] = outline
+        for path in outline or [""]:
+            self._holders[path].append(number)
+        return number
+
+    def number_of(self, outline: frozenset[str]) -> int:
+        """The likest layout, or 0 if none is alike enough. One that is has some of the outline's rarer paths."""
+        holders = sorted((self._holders.get(path, ()) for path in outline or [""]), key=len)
+        candidates = sorted(set().union(*holders[: int((1 - _SAME_LAYOUT) * len(holders)) + 1]))
+        best = max(candidates, key=lambda number: _likeness(outline, self.outlines[number]), default=0)
+        return best if best and _likeness(outline, self.outlines[best]) >= _SAME_LAYOUT else 0
 
-    A layout is frequent if it has enough pages to tell literals from slots. Its outline is its wrapper's ``traits``.
+
+def frequent_layouts(counts: Mapping[frozenset[str], int]) -> list[list[str]]:
+    """Given the pages that a site has of each outline, the outlines of the layouts that need their own wrapper.
+
+    A layout is frequent if it has enough pages to tell literals from slots. A site of one layout has none.
     """
-    layouts: dict[frozenset[str], list[Token]] = {}
-    for page in pages:
-        outline = _outline(page)
-        known = (other for other in layouts if _likeness(outline, other) >= _SAME_LAYOUT)
-        layouts.setdefault(next(known, outline), []).append(page)
+    layouts, pages = Layouts(), Counter()
+    for outline in sorted(counts, key=lambda outline: (-counts[outline], sorted(outline))):
+        if not layouts.number_of(outline):
+            layouts.add(outline)
+    for outline, count in counts.items():
+        pages[layouts.number_of(outline)] += count
+    total = pages.total()
+    return [sorted(outline) for number, outline in layouts.outlines.items() if LITERAL_PAGES <= pages[number] < total]
+
+
+def layout_wrappers(pages: list[Token]) -> list[Term]:
+    """The wrapper of all the pages, and after it that of each frequent layout, with its outline as ``traits``."""
+    outlines = [outline_of(page) for page in pages]
+    layouts = Layouts(frequent_layouts(Counter(outlines)))
+    numbers = [layouts.number_of(outline) for outline in outlines]
     wrappers = [site_wrapper(pages)]
-    for outline, members in layouts.items():
-        if LITERAL_PAGES <= len(members) < len(pages):
-            wrappers.append(site_wrapper(members))
-            wrappers[-1].traits = sorted(outline)
+    for layout, outline in layouts.outlines.items():
+        wrappers.append(site_wrapper([page for page, number in zip(pages, numbers) if number == layout]))
+        wrappers[-1].traits = sorted(outline)
     return wrappers
 
 
@@ -37,20 +73,17 @@ def wrapper_for(page: Token, wrappers: list[Term]) -> Term | None:
     """Of ``layout_wrappers``, that of the page's layout, or else that of all pages. None if there are none."""
     if len(wrappers) < 2:
         return next(iter(wrappers), None)
-    outline = _outline(page)
-    likenesses = [_likeness(outline, frozenset(wrapper.traits)) for wrapper in wrappers[1:]]
-    best = max(likenesses)
-    return wrappers[1 + likenesses.index(best) if best >= _SAME_LAYOUT else 0]
+    return wrappers[Layouts(wrapper.traits for wrapper in wrappers[1:]).number_of(outline_of(page))]
 
 
-def _outline(element: Token, path: str = "", depth: int = _OUTLINE_DEPTH) -> frozenset[str]:
+def outline_of(element: Token, path: str = "", depth: int = _OUTLINE_DEPTH) -> frozenset[str]:
     """The paths of tags and classes that lead to the outer boxes of a page and to its headline."""
     paths = set()
     for child in element.children:
         if child.tag not in _RUNNING_TEXT:
             paths.add(step := f"{path}>{child.tag}{''.join(sorted(classes_among(child.names)))}")
             if depth > 1 and child.tag not in _LEAVES:
-                paths |= _outline(child, step, depth - 1)
+                paths |= outline_of(child, step, depth - 1)
     return frozenset(paths)
 
 

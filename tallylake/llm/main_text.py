@@ -6,9 +6,10 @@ which the site's pages have most of their remaining text.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from tallylake.llm.html_tokens import COMMENT_WORDS, HEADINGS, PROSE, TEXT, Token
 from tallylake.llm.wrappers import Term, aligned, infer_wrapper
@@ -51,17 +52,38 @@ class _Content:
         return [content.token.text for content in self.walk() if content.token.tag == TEXT]
 
 
+class Weight(NamedTuple):
+    """The characters that are left in some ``fillings`` of a term. Terms are numbered in the order of ``Term.walk``."""
+
+    term: int
+    fillings: int
+    chars: int
+
+
 def site_wrapper(pages: list[Token]) -> Term:
     """The wrapper of some pages of one site, with the usual weight of each term that several of them fill."""
-    wrapper, fillings = infer_wrapper(pages), defaultdict(list)
+    wrapper = infer_wrapper(pages)
+    set_weights(wrapper, weights(wrapper, pages))
+    return wrapper
+
+
+def weights(wrapper: Term, pages: Iterable[Token]) -> list[Weight]:
+    """What the pages leave in each term once literals and furniture are gone."""
+    fillings, chars = Counter(), Counter()
     for page in pages:
         if root := _content(page, wrapper, page.plain, frozenset()):
             for content in root.walk():
-                fillings[id(content.term)].append(content)
-    for contents in fillings.values():
-        if contents[0].term and len(contents) > 1:
-            contents[0].term.weight = sum(content.weight for content in contents) // len(contents)
-    return wrapper
+                fillings[id(content.term)] += 1
+                chars[id(content.term)] += content.weight
+    terms = enumerate(map(id, wrapper.walk()))
+    return [Weight(number, fillings[term], chars[term]) for number, term in terms if term in fillings]
+
+
+def set_weights(wrapper: Term, totals: Iterable[Weight]) -> None:
+    terms = list(wrapper.walk())
+    for total in totals:
+        if total.fillings > 1:
+            terms[total.term].weight = total.chars // total.fillings
 
 
 def main_blocks(page: Token, wrapper: Term | None) -> list[str]:

@@ -3,18 +3,25 @@
 A wrapper is aligned with one page after the other and generalised at each mismatch. Different text turns a
 literal into a slot. An element that the wrapper has just passed makes that stretch a repeated group. An element
 that only one side has becomes optional. The expression never holds alternatives.
+
+Wrappers of different pages merge by the same alignment. Literals are told from slots once the shape is final, by
+tallies that add up over any division of the pages.
 """
 
 import json
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 import xxhash
 
-from tallylake.llm.html_tokens import PROSE, TEXT, Token
+from tallylake.llm.html_tokens import PROSE, TEXT, Token, abridged
 
 # A text is a literal once so many pages agree on it. A repeated slot has many texts, and so agrees more easily.
 LITERAL_PAGES, _LITERAL_PAGES_IF_REPEATED = 3, 8
+# The share of a slot's pages that must agree, so that one stray page does not undo the template of thousands.
+AGREEMENT = 0.98
 # How alike, from 0 to 1, a token must be to a term behind the last match, and to one ahead of it.
 _LIKENESS_TO_REPEAT, _LIKENESS_TO_GO_ON = 0.8, 0.25
 # How many terms around the last match are searched, which bounds the length of a group.
@@ -26,8 +33,8 @@ class Term:
     """An element with the ``terms`` inside it, or a text.
 
     ``span`` is the length of the repeated group that ends with this term, if one does, and ``repeated`` says
-    that it lies within some group, at any level. ``constants`` are the hashes of the texts that it had on all
-    of its ``pages``. ``plain`` and ``linked`` add up its characters, and ``weight`` is how many of them are
+    that it lies within some group, at any level. ``constants`` are the hashes of the texts on which its
+    ``pages`` agree. ``plain`` and ``linked`` add up its characters, and ``weight`` is how many of them are
     usually left once the template and the furniture are gone.
     """
 
@@ -47,7 +54,12 @@ class Term:
     def is_literal(self, text: str) -> bool:
         """Whether the text belongs to the template, as opposed to filling a slot."""
         enough = _LITERAL_PAGES_IF_REPEATED if self.repeated else LITERAL_PAGES
-        return bool(self.constants) and self.pages >= enough and _hash(text) in self.constants
+        return bool(self.constants) and self.pages >= enough and text_hash(text) in self.constants
+
+    def walk(self) -> Iterator["Term"]:
+        yield self
+        for term in self.terms:
+            yield from term.walk()
 
     def expression(self) -> str:
         """The wrapper as text, such as ``<ul>(<li>#TEXT</li>)+</ul>(<p>#LITERAL</p>)?``."""
@@ -68,19 +80,107 @@ class Term:
         return json.loads(text, object_hook=lambda fields: Term(**fields))
 
 
+class Tally(NamedTuple):
+    """How many pages fill a term, or fill it with one ``text``. Terms are numbered in the order of ``Term.walk``."""
+
+    term: int
+    text: int | None
+    pages: int
+    fillings: int = 0
+    plain: int = 0
+    linked: int = 0
+
+
 def infer_wrapper(pages: list[Token]) -> Term:
     """An expression that matches all of the pages."""
+    wrapper = infer_shape(pages)
+    set_tallies(wrapper, tallies(wrapper, pages))
+    return wrapper
+
+
+def infer_shape(pages: Iterable[Token]) -> Term:
+    """The elements, options and repeats of the pages' wrapper, with every text still a slot."""
     wrapper = Term("body")
-    for page in pages:
-        filled: dict[int, tuple[Term, list[int]]] = {}
-        _generalise(wrapper, page, filled)
-        for term, texts in filled.values():
-            term.constants = sorted(set(texts).intersection(term.constants) if term.pages else set(texts))
-            term.repeated |= len(texts) > 1
-            term.pages += 1
+    for number, page in enumerate(pages):
+        _generalise(wrapper, page, is_new=not number)
     return wrapper
 
 
+def merge_shapes(shape: Term, other: Term) -> Term:
+    """Generalise ``shape`` until it also matches whatever ``other`` does, whose terms it takes over."""
+    terms, last, matched = shape.terms, -1, []
+    for index, child in enumerate(other.terms):
+        place = _best_place(terms, last, other.terms, index)
+        if place is None:
+            place = last + 1
+            _insert(terms, place, replace(child, optional=True, span=0))
+        else:
+            if place <= last:
+                _repeat(terms, place, last)
+            terms[place].optional |= child.optional
+            merge_shapes(terms[place], child)
+        _make_optional(terms[last + 1 : place])
+        matched.append(terms[place])
+        last = place
+    _make_optional(terms[last + 1 :])
+    places = {id(term): place for place, term in enumerate(terms)}
+    for start, end in _groups(other.terms):
+        first, last = places[id(matched[start])], places[id(matched[end])]
+        if first <= last:
+            _repeat(terms, first, last)
+        _make_optional(terms[last + 1 : first])
+    return shape
+
+
+def tallies(shape: Term, pages: Iterable[Token]) -> list[Tally]:
+    """What the pages put into each term, aligned just as they are when their text is extracted."""
+    numbers = {id(term): number for number, term in enumerate(shape.walk())}
+    counts, fillings, plain, linked = Counter(), Counter(), Counter(), Counter()
+    for page in pages:
+        filled = set()
+        for term, token in _matches(shape, page):
+            filled.add(slot := (numbers[id(term)], None))
+            fillings[slot] += 1
+            plain[slot] += token.plain
+            linked[slot] += token.linked
+            if token.tag == TEXT:
+                filled.add((numbers[id(term)], text_hash(token.text)))
+        counts.update(filled)
+    return [Tally(*key, count, fillings[key], plain[key], linked[key]) for key, count in counts.items()]
+
+
+def set_tallies(shape: Term, totals: Iterable[Tally]) -> None:
+    """Give a shape its counts and constants, from the tallies of all of its pages."""
+    terms, texts = list(shape.walk()), defaultdict(list)
+    for total in totals:
+        if total.text is None:
+            term = terms[total.term]
+            term.pages, term.plain, term.linked = total.pages, total.plain, total.linked
+            term.repeated = total.fillings > total.pages
+        else:
+            texts[total.term].append(total)
+    for number, seen in texts.items():
+        terms[number].constants = sorted(text.text for text in seen if text.pages >= AGREEMENT * terms[number].pages)
+    _free_occasional_prose(shape)
+
+
+def _free_occasional_prose(box: Term) -> None:
+    """Plain running text that most pages of its box lack is the author's, even if it always reads "Conclusion"."""
+    for term in box.terms:
+        if term.tag in PROSE and not classes_among(term.traits) and 2 * term.pages < box.pages:
+            for inner in term.walk():
+                inner.constants = []
+        else:
+            _free_occasional_prose(term)
+
+
+def _matches(term: Term, token: Token) -> Iterator[tuple[Term, Token]]:
+    yield term, token
+    for inner, child in zip(aligned(term, token), token.children):
+        if inner:
+            yield from _matches(inner, child)
+
+
 def aligned(term: Term | None, element: Token) -> list[Term | None]:
     """The term that each child of the element matches, or None where the wrapper has none for it."""
     found, last = [], -1
@@ -91,28 +191,22 @@ def aligned(term: Term | None, element: Token) -> list[Term | None]:
     return found
 
 
-def _generalise(term: Term, token: Token, filled: dict[int, tuple[Term, list[int]]]) -> None:
-    is_new = not term.plain + term.linked
-    term.plain += token.plain
-    term.linked += token.linked
-    if token.tag == TEXT:
-        filled.setdefault(id(term), (term, []))[1].append(_hash(token.text))
-        return
+def _generalise(term: Term, token: Token, is_new: bool) -> None:
     terms, last = term.terms, -1
     for index, child in enumerate(token.children):
         place = _best_place(terms, last, token.children, index)
-        if place is None:
+        if is_added := place is None:
             place = last + 1
             _insert(terms, place, Term(child.tag, child.furniture, sorted(_traits(child)), optional=not is_new))
         elif place <= last:
             _repeat(terms, place, last)
         _make_optional(terms[last + 1 : place])
-        _generalise(terms[place], child, filled)
+        _generalise(terms[place], child, is_added)
         last = place
     _make_optional(terms[last + 1 :])
 
 
-def _best_place(terms: list[Term], last: int, tokens: list[Token], index: int) -> int | None:
+def _best_place(terms: list[Term], last: int, tokens: list[Token] | list[Term], index: int) -> int | None:
     """The likest term that the token may match. Among equals: the next ones in order, then those behind."""
     token = tokens[index]
     nearby = [*range(last + 1, min(last + _HORIZON, len(terms))), *range(last, max(last - _HORIZON, -1), -1)]
@@ -135,7 +229,7 @@ def _best_place(terms: list[Term], last: int, tokens: list[Token], index: int) -
     return best
 
 
-def _is_square(terms: list[Term], first: int, last: int, tokens: list[Token], index: int) -> bool:
+def _is_square(terms: list[Term], first: int, last: int, tokens: list[Token] | list[Term], index: int) -> bool:
     """Whether the terms from ``first`` to ``last`` are known to repeat, or the coming tokens spell them again."""
     if any(start <= first and last <= end for start, end in _groups(terms)):
         return True
@@ -146,8 +240,10 @@ def _is_square(terms: list[Term], first: int, last: int, tokens: list[Token], in
     )
 
 
-def _traits(token: Token) -> set[str]:
+def _traits(token: Token | Term) -> set[str]:
     """What an element looks like: its tag and names, what lies two levels within, and whether it is mostly links."""
+    if isinstance(token, Term):
+        return set(token.traits)
     inner = {f">{_kind(child)}>{_kind(below)}" for child in token.children for below in child.children or [child]}
     return {token.tag, "#links" if token.linked > token.plain else "#words", *token.names, *inner}
 
@@ -189,5 +285,6 @@ def _make_optional(terms: list[Term]) -> None:
         term.optional = True
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(errors="replace"))
+def text_hash(text: str) -> int:
+    """The same for a text and its abridged form, and within the range of a Spark long."""
+    return xxhash.xxh3_64_intdigest(abridged(text).encode(errors="replace")) - (1 << 63)

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from functools import reduce
 
 import pytest
 
@@ -10,7 +11,7 @@ from tallylake.llm.html_extraction import extract_main_text, infer_wrappers
 from tallylake.llm.html_tokens import TEXT, Token, tokenise
 from tallylake.llm.layouts import layout_wrappers, wrapper_for
 from tallylake.llm.main_text import main_blocks, site_wrapper
-from tallylake.llm.wrappers import infer_wrapper
+from tallylake.llm.wrappers import Term, infer_shape, infer_wrapper, merge_shapes
 from tests.llm.support import assert_clashing_columns_survive, invented, with_clashing_columns
 from tests.support import bag, frame, rows_of, values_of
 
@@ -66,6 +67,13 @@ def spelled(token: Token) -> str:
     return "#" if token.tag == TEXT else f"<{token.tag}>{''.join(map(spelled, token.children))}</{token.tag}>"
 
 
+def assert_articles_are_found(spark, site: list[tuple[str, str]]) -> None:
+    table = pages(spark, [(f"//a.example/{number}", source) for number, (source, _) in enumerate(site)])
+    expected = {f"//a.example/{number}": text for number, (_, text) in enumerate(site)}
+    found = dict(rows_of(extract_main_text(table), "url", "text"))
+    assert [url for url, text in expected.items() if found[url] != text] == []
+
+
 def test_mismatches_become_slots_options_and_repeats():
     sources = [
         "<h1>Books</h1><dl><dt>a<dd>b<dt>c<dd>d</dl>",
@@ -124,6 +132,45 @@ def test_a_host_with_several_layouts(spark):
     assert values_of(infer_wrappers(table), "size(expressions)") == [4]
 
 
+def test_a_small_layout_of_a_large_host_gets_its_own_literals(spark):
+    assert_articles_are_found(spark, [page("flat" if number < 6 else "semantic", number) for number in range(600)])
+
+
+@pytest.mark.parametrize("other_heading", ["Outlook", "Conclusion"])
+def test_a_heading_that_some_articles_share_is_no_literal(spark, other_heading):
+    def story(number: int) -> tuple[str, str]:
+        heading = "" if number % 3 else "Conclusion" if number > 6 else other_heading
+        blocks = [invented("en", (number, "title"), 5), invented("en", number, 40), heading]
+        return "<article><h1>{}</h1><p>{}</p><h2>{}</h2></article>".format(*blocks), "\n\n".join(blocks).strip()
+
+    assert_articles_are_found(spark, [story(number) for number in range(300)])
+
+
+def test_one_stray_page_does_not_undo_a_literal():
+    sources = [page("flat", number)[0] for number in range(100)]
+    wrapper = site_wrapper([tokenise(source) for source in [*sources[:-1], sources[-1].replace(NOTICE, "Closed")]])
+    assert "\n\n".join(main_blocks(tokenise(sources[0]), wrapper)) == page("flat", 0)[1]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_merged_shapes_match_the_pages_of_each(layout):
+    site = [tokenise(page(layout, number)[0]) for number in range(24)]
+    merged = reduce(merge_shapes, (infer_shape(site[start::8]) for start in range(8)))
+    assert all(re.fullmatch(merged.expression().replace("#TEXT", "#"), spelled(tokens)) for tokens in site)
+
+
+def test_every_page_counts_through_several_levels_of_merging(spark):
+    site = {f"//a.example/{n}": page("unmarked" if n % 10 else "flat", n) for n in range(200)}
+    # Pages that are mostly their notice would pass for copies of each other.
+    site = {url: (source, text) for url, (source, text) in site.items() if len(text) > 4 * len(NOTICE)}
+    table = pages(spark, [(url, source) for url, (source, _) in site.items()])
+    wrappers = infer_wrappers(table, group_pages=2)
+    general, *own = (Term.from_json(wrapper).pages for wrapper in wrappers.first()["wrappers"])
+    assert general == sum(own) == len(site) and len(own) == 2
+    texts = dict(rows_of(extract_main_text(table, wrappers), "url", "text"))
+    assert texts == {url: text for url, (_, text) in site.items()}
+
+
 def test_copies_of_one_article_do_not_make_it_part_of_the_template(spark):
     source, text = page("semantic", "copied")
     copies = [(f"https://a.example/{number}", f"{source}<!-- {number} -->") for number in range(30)]
