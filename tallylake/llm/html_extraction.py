@@ -19,10 +19,9 @@ from tallylake.scratch import materialise, working_tables
 
 # A page is a copy if less than this share of its article is new.
 _MIN_NEW_SHARE = 0.5
-# A wrapper travels with each page of its host. Pages that need a larger one have no template in common.
-MAX_WRAPPER_BYTES = 256 << 10
 
 _DESCRIPTION = "skeleton string, outline string, blocks map<long, long>"
+_PAGE = "string(page)"
 _HOST = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
@@ -57,17 +56,18 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     packed = pages.select(F.struct("*").alias("page"), _host().alias("host"))
-    small = wrappers.where(F.octet_length(F.array_join("wrappers", "")) <= MAX_WRAPPER_BYTES)
-    matched = lookup(packed, small.select("host", "layouts", "wrappers"), "host", salt="string(page)", counts=wrappers)
+    numbered = wrappers.select("host", "count", F.posexplode("wrappers").alias("layout", "wrapper"))
+    keyed = numbered.select(_wrapper_key(), "count", "wrapper")
+    matched = lookup(_with_wrapper_keys(packed, wrappers), keyed.drop("count"), "key", salt=_PAGE, counts=keyed)
     name = documents.unused_name(pages)
     extract = documents.text_function(_main_texts, "text string")
-    unpacked = matched.select("page.*", F.struct("layouts", "wrappers").alias(name))
-    extracted = documents.with_fields(unpacked, extract(_source(), f"{name}.layouts", f"{name}.wrappers")).drop(name)
+    unpacked = matched.select("page.*", F.col("wrapper").alias(name))
+    extracted = documents.with_fields(unpacked, extract(_source(), name)).drop(name)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _source() -> Column:
-    return F.make_valid_utf8(F.col("html").cast("string"))
+def _source(column: str = "html") -> Column:
+    return F.make_valid_utf8(F.col(column).cast("string"))
 
 
 def _host() -> Column:
@@ -133,11 +133,22 @@ def _by_host(fitted: DataFrame) -> DataFrame:
     return found.selectExpr("host", "found.wrapper as wrappers", "found.expression as expressions")
 
 
-def _main_texts(sources: pa.Array, layouts: pa.Array, wrappers: pa.Array) -> dict:
-    parsed, texts = cache(Term.from_json), []
-    known = cache(lambda outlines: Layouts(json.loads(outlines or "[]")))
-    for source, outlines, own in zip(sources.to_pylist(), layouts.to_pylist(), wrappers.to_pylist()):
-        page = tokenise(source or "")
-        wrapper = parsed(own[known(outlines).number_of(outline_of(page))]) if own else None
-        texts.append("\n\n".join(main_blocks(page, wrapper)))
+def _with_wrapper_keys(packed: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each ``page`` with the key of the one wrapper that it needs. It is read for that only if there is a choice."""
+
+    def numbers(sources: pa.Array, layouts: pa.Array) -> dict:
+        return _layout_numbers((outline_of(tokenise(source or "")) for source in sources.to_pylist()), layouts)
+
+    matched = lookup(packed, wrappers.select("host", "layouts").dropna(), "host", salt=_PAGE, counts=wrappers)
+    undecided = F.when(F.col("layouts").isNotNull(), _source("page.html"))
+    placed = documents.with_fields(matched, documents.text_function(numbers, "layout int")(undecided, "layouts"))
+    return placed.select("page", _wrapper_key())
+
+
+def _main_texts(sources: pa.Array, wrappers: pa.Array) -> dict:
+    parsed = cache(lambda wrapper: Term.from_json(wrapper) if wrapper else None)
+    texts = [
+        "\n\n".join(main_blocks(tokenise(source or ""), parsed(wrapper.as_py())))
+        for source, wrapper in zip(sources.to_pylist(), wrappers)
+    ]
     return {"text": pa.array(texts, pa.string())}

@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.html_tokens import Token, from_skeleton
 from tallylake.llm.main_text import Weight, set_weights, weights
-from tallylake.llm.wrappers import AGREEMENT, Tally, Term, infer_shape, merge_shapes, set_tallies, tallies
+from tallylake.llm.wrappers import (
+    AGREEMENT,
+    LITERAL_PAGES,
+    LITERAL_PAGES_IF_REPEATED,
+    Tally,
+    Term,
+    infer_shape,
+    merge_shapes,
+    set_tallies,
+    tallies,
+)
 from tallylake.operators.joins import lookup
 from tallylake.scratch import Store
 
@@ -70,10 +80,11 @@ def _totals(groups: DataFrame, wrappers: DataFrame, measure: Callable, record: t
 
 
 def _without_varying_texts(totals: DataFrame) -> DataFrame:
-    """Texts on which the pages of their slot disagree grow with the site, and are never gathered."""
+    """Only literals are gathered: no text on which a slot's pages disagree, and none of a slot with too few pages."""
     slotted = totals.withColumn("slot", F.concat_ws(" ", "term", "key"))
-    terms, texts = slotted.where("text is null"), slotted.where("text is not null")
-    counts = terms.selectExpr("slot", "pages as count")
+    terms, texts = slotted.where("text is null"), slotted.where(f"text is not null and pages >= {LITERAL_PAGES}")
+    enough = f"pages >= if(fillings > pages, {LITERAL_PAGES_IF_REPEATED}, {LITERAL_PAGES})"
+    counts = terms.where(enough).selectExpr("slot", "pages as count")
     compared = lookup(texts, counts, "slot", "inner", salt="text", counts=counts)
     return terms.unionByName(compared.where(F.col("pages") >= AGREEMENT * F.col("count")).drop("count")).drop("slot")
 

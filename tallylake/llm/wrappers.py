@@ -19,7 +19,7 @@ import xxhash
 from tallylake.llm.html_tokens import PROSE, TEXT, Token, abridged
 
 # A text is a literal once so many pages agree on it. A repeated slot has many texts, and so agrees more easily.
-LITERAL_PAGES, _LITERAL_PAGES_IF_REPEATED = 3, 8
+LITERAL_PAGES, LITERAL_PAGES_IF_REPEATED = 3, 8
 # The share of a slot's pages that must agree, so that one stray page does not undo the template of thousands.
 AGREEMENT = 0.98
 # How alike, from 0 to 1, a token must be to a term behind the last match, and to one ahead of it.
@@ -53,7 +53,7 @@ class Term:
 
     def is_literal(self, text: str) -> bool:
         """Whether the text belongs to the template, as opposed to filling a slot."""
-        enough = _LITERAL_PAGES_IF_REPEATED if self.repeated else LITERAL_PAGES
+        enough = LITERAL_PAGES_IF_REPEATED if self.repeated else LITERAL_PAGES
         return bool(self.constants) and self.pages >= enough and text_hash(text) in self.constants
 
     def walk(self) -> Iterator["Term"]:

@@ -171,6 +171,26 @@ def test_every_page_counts_through_several_levels_of_merging(spark):
     assert texts == {url: text for url, (_, text) in site.items()}
 
 
+def test_a_very_long_page_neither_swells_nor_costs_the_wrapper(spark):
+    site = {f"//a.example/{number}": page("flat", number) for number in range(10)}
+    body = "<ol>" + "".join(f"<li>entry {number}" for number in range(15_000)) + "</ol>"
+    long = LAYOUTS["flat"].format(title="Index", body=body, menu=MENU, notice=NOTICE, other="End")
+    table = pages(spark, [("//a.example/long", long), *((url, source) for url, (source, _) in site.items())])
+    wrappers = infer_wrappers(table)
+    texts = dict(rows_of(extract_main_text(table, wrappers), "url", "text"))
+    assert all(texts[url] == text for url, (_, text) in site.items())
+    assert max(map(len, wrappers.first()["wrappers"])) < 20_000
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_wrapper_is_kept_at_any_size(spark):
+    terms = "".join(f'<div class="{"x" * 1_500}-{number}">Clause {number}</div>' for number in range(100))
+    large = [page("flat", number) for number in range(12)]
+    large = [(source.replace("</body>", terms), text) for source, text in large if len(text) > 1_200]
+    assert len(large) > 2
+    assert_articles_are_found(spark, large + [page("table", number) for number in range(20, 30)])
+
+
 def test_copies_of_one_article_do_not_make_it_part_of_the_template(spark):
     source, text = page("semantic", "copied")
     copies = [(f"https://a.example/{number}", f"{source}<!-- {number} -->") for number in range(30)]
