@@ -11,7 +11,8 @@ steps are all that is kept, and no table of rates has to be joined to the corpus
 """
 
 import json
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,8 +24,12 @@ from tallylake.llm import arrays
 from tallylake.llm.domain_classifier import fit_domains, with_memberships
 from tallylake.scratch import working_tables
 
+logger = logging.getLogger(__name__)
+
 # Keeps the weights finite if two domains cannot be told apart. It is a share of all tokens.
 _RIDGE = 1e-6
+# A target that is missed by more than this share of the mix is reported.
+_REPORTED_MISS = 1e-3
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,8 @@ def mixing_rates(
 
     ``labelled`` (text, domain) trains the classifier. The mix aims at ``epochs`` times the corpus's tokens,
     shared out by ``weights``. A labelled domain that they lack has weight 0, and the weight of a domain without
-    labelled words goes to the others. Targets that ``max_rate`` puts out of reach are approached, not met.
+    labelled words goes to the others. ``max_rate`` may be infinite. Targets that it or the overlap of domains puts
+    out of reach are approached, not met, and a warning gives their wanted and expected tokens.
 
     ``copies`` is the rate, rounded up or down by a hash of id, text and ``seed`` so that it is right on
     average. Repeated rows each count and get the same result. A text that is null or has no word has rate 0.
@@ -71,6 +77,7 @@ def mixing_rates(
     model = fit_domains(labelled)
     classified = with_memberships(docs, model)
     mixture = fit_rates(classified, [weights.get(domain, 0) for domain in model.domains], epochs, max_rate)
+    _report_misses(model.domains, mixture)
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
     return classified.withColumn(
         "rate", F.when(F.col("n_tokens") > 0, mixture.rate(F.col("membership"))).otherwise(0.0)
@@ -121,6 +128,12 @@ def fit_rates(
             mixture = replace(mixture, steps=(*mixture.steps, tuple(step.tolist())))
 
 
+def _report_misses(domains: Sequence[str], mixture: Mixture) -> None:
+    for domain, wanted, expected in zip(domains, mixture.wanted, mixture.expected):
+        if abs(expected - wanted) > _REPORTED_MISS * sum(mixture.wanted):
+            logger.warning("Missed target for %s: %.0f tokens wanted, %.0f expected", domain, wanted, expected)
+
+
 def _expected_tokens(cells: DataFrame, mixture: Mixture) -> np.ndarray:
     rated = cells.withColumn("tokens", F.col("tokens") * mixture.rate(F.col("membership")))
     shares = rated.select("tokens", F.posexplode("membership").alias("domain", "share"))

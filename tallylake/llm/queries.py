@@ -1,5 +1,7 @@
 """Each operator with its production parameters, over the tables in one folder."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,12 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rates_by_language(docs: DataFrame) -> DataFrame:
-    """``mixing_rates`` with languages as the domains, learned from the documents that state theirs."""
-    return mixing_rates(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
+    """``mixing_rates`` with languages as the domains, learned from the documents that state theirs.
+
+    Rates have no upper bound, so a rare language is repeated as often as its weight takes.
+    """
+    labelled = docs.select("text", F.col("lang").alias("domain"))
+    return mixing_rates(docs, labelled, LANGUAGE_WEIGHTS, max_rate=math.inf)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

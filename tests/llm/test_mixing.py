@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.llm.mixing import fit_rates, mixed_corpus, mixing_rates
+from tallylake.llm.queries import rates_by_language
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_survive, corpus, invented, with_clashing_columns
 from tests.support import bag, frame, rows_of, values_of
 
@@ -42,6 +43,21 @@ def test_a_target_out_of_reach_is_approached_and_the_others_met(spark):
     assert (mixture.wanted, mixture.expected) == ((500, 500), pytest.approx((500, 40), rel=1e-3))
 
 
+def test_a_rare_language_reaches_its_weight(spark, caplog):
+    languages = ["en"] * 490 + ["de"] * 10
+    rows = [(number, invented(lang, number, 80), lang) for number, lang in enumerate(languages)]
+    mix = mixed_corpus(rates_by_language(frame(spark, "doc_id long, text string, lang string", rows)))
+    drawn = values_of(mix, "lang")
+    assert drawn.count("de") / len(drawn) == pytest.approx(15 / 70, abs=0.015)
+    assert "Missed target" not in caplog.text
+
+
+def test_a_target_that_the_bound_puts_out_of_reach_is_reported(spark, labelled, caplog):
+    docs = corpus(spark, [(1, invented("en", "much", 950)), (2, invented("de", "little", 50))])
+    mixing_rates(docs, labelled, {"en": 1, "de": 1}, max_rate=4)
+    assert caplog.messages == ["Missed target for de: 500 tokens wanted, 200 expected"]
+
+
 def test_the_drawn_mix_of_unseen_texts_has_the_weights(spark, labelled):
     domains = ["en"] * 7 + ["de"] * 2 + ["fr"]
     docs = corpus(spark, [(number, invented(domains[number % 10], -number, 30)) for number in range(3_000)])
