@@ -46,7 +46,7 @@ def rates_by_language(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one but for at most one word."""
+    """Every document without the lines that repeat an earlier one, but for one word if both have five or more."""
     cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
     return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
