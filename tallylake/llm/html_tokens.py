HTML extraction: match elements by tag and classes first

Symptom: HTML extraction (page_texts) spent 776 of its 922 CPU seconds per GB in Python.
Evidence: Each page is aligned with its wrapper four times, and each time every token's traits were gathered and compared, even with a single possible place. That search led the profile.
Fix: Narrow the places by tag and classes, and compare traits only where a choice is left. Wrappers and texts are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 590 -> 525 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2819 -> 2005 s, shuffle 3.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 6.71 GB, longest task 58 -> 45 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 0.6 GB of input CPU 440 -> 403 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,6 +3,7 @@
 import html
 import json
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import xxhash
@@ -79,6 +80,14 @@ class Token:
     linked: int = 0
     children: list["Token"] = field(default_factory=list)
 
+    @property
+    def classes(self) -> frozenset[str]:
+        return self.names and classes_among(self.names)
+
+
+def classes_among(names: Iterable[str]) -> frozenset[str]:
+    return frozenset([name for name in names if name[0] == "."])
+
 
 def tokenise(page: str) -> Token:
     """The root of a page's tokens. Missing, stray and cut-off tags are repaired, and no text is lost by that."""

@@ -7,9 +7,9 @@ tells little. So pages are first grouped by their outline, and each group gets a
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 
-from tallylake.llm.html_tokens import PROSE, TEXT, Token
+from tallylake.llm.html_tokens import PROSE, TEXT, Token, classes_among
 from tallylake.llm.main_text import site_wrapper
-from tallylake.llm.wrappers import LITERAL_PAGES, Term, classes_among
+from tallylake.llm.wrappers import LITERAL_PAGES, Term
 
 # Two pages have one layout if the Jaccard index of their outlines is this or more.
 _SAME_LAYOUT = 0.4

@@ -12,11 +12,12 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import xxhash
 
-from tallylake.llm.html_tokens import PROSE, TEXT, Token, abridged
+from tallylake.llm.html_tokens import PROSE, TEXT, Token, abridged, classes_among
 
 # A text is a literal once so many pages agree on it. A repeated slot has many texts, and so agrees more easily.
 LITERAL_PAGES, LITERAL_PAGES_IF_REPEATED = 3, 8
@@ -26,9 +27,11 @@ AGREEMENT = 0.98
 _LIKENESS_TO_REPEAT, _LIKENESS_TO_GO_ON = 0.8, 0.25
 # How many terms around the last match are searched, which bounds the length of a group.
 _HORIZON = 64
+# To the traits of a box, all running text within it but the headline is alike.
+_KINDS = dict.fromkeys(PROSE - {"h1"}, "prose")
 
 
-@dataclass(slots=True)
+@dataclass
 class Term:
     """An element with the ``terms`` inside it, or a text.
 
@@ -51,6 +54,10 @@ class Term:
     constants: list[int] = field(default_factory=list)
     terms: list["Term"] = field(default_factory=list)
 
+    @cached_property
+    def classes(self) -> frozenset[str]:
+        return classes_among(self.traits)
+
     def is_literal(self, text: str) -> bool:
         """Whether the text belongs to the template, as opposed to filling a slot."""
         enough = LITERAL_PAGES_IF_REPEATED if self.repeated else LITERAL_PAGES
@@ -183,10 +190,15 @@ def _matches(term: Term, token: Token) -> Iterator[tuple[Term, Token]]:
 
 def aligned(term: Term | None, element: Token) -> list[Term | None]:
     """The term that each child of the element matches, or None where the wrapper has none for it."""
-    found, last = [], -1
-    for index in range(len(element.children)):
-        place = _best_place(term.terms, last, element.children, index) if term else None
-        found.append(None if place is None else term.terms[place])
+    children = element.children
+    if term is None:
+        return [None] * len(children)
+    terms, found, last = term.terms, [], -1
+    if len(children) == len(terms) == 1 and children[0].tag == terms[0].tag == TEXT:
+        return [terms[0]]
+    for index in range(len(children)):
+        place = _best_place(terms, last, children, index)
+        found.append(None if place is None else terms[place])
         last = last if place is None else place
     return found
 
@@ -200,35 +212,58 @@ def _generalise(term: Term, token: Token, is_new: bool) -> None:
             _insert(terms, place, Term(child.tag, child.furniture, sorted(_traits(child)), optional=not is_new))
         elif place <= last:
             _repeat(terms, place, last)
-        _make_optional(terms[last + 1 : place])
-        _generalise(terms[place], child, is_added)
+        elif place > last + 1:
+            _make_optional(terms[last + 1 : place])
+        if child.tag != TEXT:
+            _generalise(terms[place], child, is_added)
         last = place
     _make_optional(terms[last + 1 :])
 
 
 def _best_place(terms: list[Term], last: int, tokens: list[Token] | list[Term], index: int) -> int | None:
-    """The likest term that the token may match. Among equals: the next ones in order, then those behind."""
+    """The likest term that the token may match. Among equals: the next ones in order, then those behind.
+
+    Traits are costly to gather, so they are compared only if tag and classes leave the place in doubt.
+    """
     token = tokens[index]
-    nearby = [*range(last + 1, min(last + _HORIZON, len(terms))), *range(last, max(last - _HORIZON, -1), -1)]
+    is_box = token.tag != TEXT and token.tag not in PROSE
+    if not (places := _candidates(terms, last, token, is_box)):
+        return None
+    if len(places) == 1 and (not is_box or (places[0] > last and terms[places[0]].classes and token.classes)):
+        return places[0]
     traits, best, best_likeness = _traits(token), None, -1.0
-    for place in nearby:
+    for place in [place for place in places if place > last] + [place for place in places[::-1] if place <= last]:
         term = terms[place]
-        if term.tag != token.tag or term.furniture != token.furniture:
-            continue
         likeness = len(traits.intersection(term.traits)) / len(traits.union(term.traits))
-        classes, known_classes = classes_among(traits), classes_among(term.traits)
-        if token.tag == TEXT or token.tag in PROSE:
-            fits = classes == known_classes
+        if not is_box:
+            fits = True
         elif place > last:
-            fits = bool(classes & known_classes) if classes and known_classes else likeness >= _LIKENESS_TO_GO_ON
+            fits = likeness >= _LIKENESS_TO_GO_ON or bool(token.classes & term.classes)
         else:
-            alike = classes == known_classes and likeness >= _LIKENESS_TO_REPEAT
-            fits = alike and _is_square(terms, place, last, tokens, index)
+            fits = likeness >= _LIKENESS_TO_REPEAT and _is_square(terms, place, last, tokens, index)
         if fits and likeness > best_likeness:
             best, best_likeness = place, likeness
     return best
 
 
+def _candidates(terms: list[Term], last: int, token: Token | Term, is_box: bool) -> list[int]:
+    """The places near ``last`` with the token's tag and classes. A box ahead needs one in common, if both have any."""
+    tag, classes, nearby, places = token.tag, token.classes, range(len(terms)), []
+    if len(terms) >= _HORIZON:
+        nearby = nearby[max(last + 1 - _HORIZON, 0) : last + _HORIZON]
+    for place in nearby:
+        term = terms[place]
+        if term.tag != tag or term.furniture != token.furniture:
+            continue
+        if is_box and place > last:
+            fits = not (classes and term.classes and classes.isdisjoint(term.classes))
+        else:
+            fits = classes == term.classes
+        if fits:
+            places.append(place)
+    return places
+
+
 def _is_square(terms: list[Term], first: int, last: int, tokens: list[Token] | list[Term], index: int) -> bool:
     """Whether the terms from ``first`` to ``last`` are known to repeat, or the coming tokens spell them again."""
     if any(start <= first and last <= end for start, end in _groups(terms)):
@@ -244,18 +279,11 @@ def _traits(token: Token | Term) -> set[str]:
     """What an element looks like: its tag and names, what lies two levels within, and whether it is mostly links."""
     if isinstance(token, Term):
         return set(token.traits)
-    inner = {f">{_kind(child)}>{_kind(below)}" for child in token.children for below in child.children or [child]}
+    pairs = {(child.tag, below.tag) for child in token.children for below in child.children or [child]}
+    inner = [f">{_KINDS.get(child, child)}>{_KINDS.get(below, below)}" for child, below in pairs]
     return {token.tag, "#links" if token.linked > token.plain else "#words", *token.names, *inner}
 
 
-def _kind(token: Token) -> str:
-    return "prose" if token.tag in PROSE and token.tag != "h1" else token.tag
-
-
-def classes_among(traits: Iterable[str]) -> set[str]:
-    return {trait for trait in traits if trait[0] == "."}
-
-
 def _groups(terms: list[Term]) -> list[tuple[int, int]]:
     return [(end - term.span + 1, end) for end, term in enumerate(terms) if term.span]
 
@@ -271,6 +299,8 @@ def _insert(terms: list[Term], place: int, term: Term) -> None:
 
 def _repeat(terms: list[Term], first: int, last: int) -> None:
     """Allow a jump from ``last`` back to ``first``. Groups that overlap become one, with optional ends."""
+    if terms[last].span == last - first + 1:
+        return
     start, end = first, last
     for other_start, other_end in _groups(terms):
         if other_start <= last and first <= other_end:

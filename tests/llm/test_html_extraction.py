@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 from functools import reduce
+from unittest.mock import patch
 
 import pytest
 
@@ -11,7 +12,7 @@ from tallylake.llm.html_extraction import extract_main_text, infer_wrappers
 from tallylake.llm.html_tokens import TEXT, Token, tokenise
 from tallylake.llm.layouts import layout_wrappers, wrapper_for
 from tallylake.llm.main_text import main_blocks, site_wrapper
-from tallylake.llm.wrappers import Term, infer_shape, infer_wrapper, merge_shapes
+from tallylake.llm.wrappers import Term, aligned, infer_shape, infer_wrapper, merge_shapes
 from tests.llm.support import assert_clashing_columns_survive, invented, with_clashing_columns
 from tests.support import bag, frame, rows_of, values_of
 
@@ -84,6 +85,30 @@ def test_mismatches_become_slots_options_and_repeats():
     )
 
 
+def test_traits_are_not_gathered_where_tag_and_classes_decide():
+    tokens = tokenise("<div class='top'>a</div><div class='post wide'><h1>b</h1><p>c<p>d<ul><li>e<li>f</ul></div>")
+    wrapper = infer_shape([tokens])
+    with patch("tallylake.llm.wrappers._traits", side_effect=AssertionError):
+        assert main_blocks(tokens, wrapper) == [*"bcdef"]
+
+
+@pytest.mark.parametrize(
+    ("source", "places"),
+    [
+        ("<div><table><tr><td>x</table></div>", [1]),
+        ("<div class='k3 n'>x</div><div class='k2 n'>x</div><div class='n'><a href=/>x</a></div>", [3, None, None]),
+        ("<div class='k62'>x</div><div class='k63'>x</div>", [62, 63]),
+        ("<div class='k63'><a href=/>x</a></div>", [None]),
+        ("no markup", [None]),
+        ("", []),
+    ],
+)
+def test_a_box_takes_the_likest_term_within_the_horizon(source, places):
+    boxes = "".join(f"<div class='k{number}'>x</div>" for number in range(2, 80))
+    wrapper = infer_shape([tokenise(f"<div><p>x</div><div><table><tr><td>x</table></div>{boxes}")])
+    assert aligned(wrapper, tokenise(source)) == [None if place is None else wrapper.terms[place] for place in places]
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_wrapper_is_a_regular_expression_that_matches_all_of_its_pages(layout):
     sample = [tokenise(page(layout, number)[0]) for number in range(16)]
