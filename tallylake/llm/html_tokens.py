HTML extraction: skip repairs that a tag or text does not need

Symptom: HTML extraction (page_texts) spent most of its task time in the two stages that tokenise pages, 35 and 33 of 117 s.
Evidence: Every text was searched for character references and split into words, every bare tag was described, and every end tag searched the open elements.
Fix: Decode only text with an ampersand, split only text with irregular white space, describe only tags with attributes, and close the innermost element directly. Tokens are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 590 -> 525 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2819 -> 2005 s, shuffle 3.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 6.71 GB, longest task 58 -> 45 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 0.6 GB of input CPU 440 -> 403 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -62,6 +62,7 @@ _DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_]\S+")
 # No character has such a number, and Python refuses to read a very long one.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{64,};?")
 _SERIAL_NUMBER = re.compile(r"\d{3,}")
+_NO_NAMES: frozenset[str] = frozenset()
 
 
 @dataclass(slots=True)
@@ -93,9 +94,10 @@ def tokenise(page: str) -> Token:
     """The root of a page's tokens. Missing, stray and cut-off tags are repaired, and no text is lost by that."""
     builder, position = _Builder(), 0
     for markup in _MARKUP.finditer(page):
-        if markup.start() > position:
-            builder.add_text(page[position : markup.start()])
-        position = markup.end()
+        start, end = markup.span()
+        if start > position:
+            builder.add_text(page[position:start])
+        position = end
         _, closing, tag, attributes = markup.groups()
         if tag and closing:
             builder.close(tag.lower())
@@ -130,13 +132,19 @@ def from_skeleton(skeleton: str) -> Token:
 
 def _described(attributes: str) -> tuple[frozenset[str], bool]:
     """An element's names, and whether it is hidden."""
-    if not attributes:
-        return frozenset(), False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    labels = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    hidden = "hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
+    if not (labels := [values[name] for name in ("class", "id", "role") if name in values]):
+        return _NO_NAMES, hidden
+    words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", " ".join(labels)))
     classes = _SERIAL_NUMBER.sub("", _DESCRIPTIVE_NAME.sub("", values.get("class", ""))).split()
-    return frozenset([*map(str.lower, _NAME_WORD.findall(labels)), *(f".{name}" for name in classes)]), hidden
+    return frozenset([*map(str.lower, words), *[f".{name}" for name in classes]]), hidden
+
+
+def _single_spaced(text: str) -> str:
+    """All white space but the space is unprintable, so most texts need not be split into words."""
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 class _Builder:
@@ -151,13 +159,15 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if raw and not self.muted:
-            self.pieces.append(text := html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
-            self.linked += len(text.strip()) if self.in_link else 0
+            text = html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
+            self.pieces.append(text)
+            if self.in_link:
+                self.linked += len(text.strip())
             self.after_break = self.after_break and text.isspace()
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
-            self._open_block(tag, *_described(attributes))
+            self._open_block(tag, attributes)
         elif tag == "hr" or (tag == "br" and self.after_break):
             self._end_text()
         elif tag == "br":
@@ -168,14 +178,18 @@ class _Builder:
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith("/"):
-            names, hidden = _described(attributes)
+            names, hidden = _described(attributes) if attributes else (_NO_NAMES, False)
             if tag in _CONTROLS or hidden or names & _ADVERT_WORDS:
                 self.muted, self.muted_depth = tag, 1
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self._end_text()
-            self._end_open(HEADINGS if tag in HEADINGS else {tag})
+            if self.pieces:
+                self._end_text()
+            if self.stack[-1].tag == tag:
+                self._end_innermost()
+            else:
+                self._end_open(HEADINGS if tag in HEADINGS else {tag})
         elif tag == self.muted:
             self.muted_depth -= 1
             self.muted = self.muted if self.muted_depth else ""
@@ -187,24 +201,31 @@ class _Builder:
         self._end_from(1)
         return self.stack[0]
 
-    def _open_block(self, tag: str, names: frozenset[str], hidden: bool) -> None:
-        self._end_text()
-        if self.stack[-1].tag == "p" or (tag in PROSE and self.stack[-1].tag in HEADINGS):
-            self._end_from(len(self.stack) - 1)
+    def _open_block(self, tag: str, attributes: str) -> None:
+        if self.pieces:
+            self._end_text()
+        stack = self.stack
+        if (innermost := stack[-1].tag) == "p" or (innermost in HEADINGS and tag in PROSE):
+            self._end_innermost()
         if tag in _IMPLIED_ENDS:
-            self._end_open(*_IMPLIED_ENDS[tag])
-        if len(self.stack) < _MAX_DEPTH:
-            # A heading's id is often made from its own words.
-            marked = tag in _FURNITURE_TAGS or (tag not in HEADINGS and bool(names & _FURNITURE_WORDS))
-            token = Token(tag, names, hidden or marked)
-            self.stack[-1].children.append(token)
-            self.stack.append(token)
+            ended, fences = _IMPLIED_ENDS[tag]
+            if innermost not in fences:
+                self._end_open(ended, fences)
+        if len(stack) < _MAX_DEPTH:
+            token = Token(tag, _NO_NAMES, tag in _FURNITURE_TAGS)
+            if attributes:
+                token.names, hidden = _described(attributes)
+                # A heading's id is often made from its own words.
+                token.furniture |= hidden or (tag not in HEADINGS and bool(token.names & _FURNITURE_WORDS))
+            stack[-1].children.append(token)
+            stack.append(token)
 
     def _end_text(self) -> None:
-        if text := " ".join("".join(self.pieces).split()):
-            linked, parent = min(self.linked, len(text)), self.stack[-1]
-            parent.children.append(Token(TEXT, text=text, plain=len(text) - linked, linked=linked))
-            parent.plain += len(text) - linked
+        if text := _single_spaced("".join(self.pieces)):
+            linked = self.linked and min(self.linked, len(text))
+            plain, parent = len(text) - linked, self.stack[-1]
+            parent.children.append(Token(TEXT, _NO_NAMES, False, text, plain, linked))
+            parent.plain += plain
             parent.linked += linked
         self.pieces, self.linked, self.after_break = [], 0, False
 
@@ -216,11 +237,14 @@ class _Builder:
                 return
 
     def _end_from(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            self._end_innermost()
+
+    def _end_innermost(self) -> None:
         """An inline element that was left open ends with its block."""
         self.in_link, self.muted = False, ""
-        while len(self.stack) > depth:
-            ended = self.stack.pop()
-            self.stack[-1].plain += ended.plain
-            self.stack[-1].linked += ended.linked
-            if not ended.children:
-                self.stack[-1].children.pop()
+        ended, parent = self.stack.pop(), self.stack[-1]
+        parent.plain += ended.plain
+        parent.linked += ended.linked
+        if not ended.children:
+            parent.children.pop()

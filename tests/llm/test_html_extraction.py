@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import sys
 from functools import reduce
 from unittest.mock import patch
 
@@ -247,6 +248,22 @@ def test_odd_markup(source, blocks):
     assert main_blocks(tokenise(source), None) == blocks
 
 
+def test_bare_tags_and_plain_text_are_neither_decoded_nor_repaired():
+    with (
+        patch("html.unescape", side_effect=AssertionError),
+        patch("tallylake.llm.html_tokens._described", side_effect=AssertionError),
+        patch("tallylake.llm.html_tokens._Builder._end_open", side_effect=AssertionError),
+    ):
+        tokens = tokenise("<div><p>a <b>b</b></p><ul><li>c</li><li>d</li></ul></div>")
+    assert spelled(tokens) == "<body><div><p>#</p><ul><li>#</li><li>#</li></ul></div></body>"
+
+
+def test_white_space_of_every_kind_becomes_one_space():
+    for space in [*filter(str.isspace, map(chr, range(sys.maxunicode + 1))), "  ", "&#32; "]:
+        assert main_blocks(tokenise(f"<p>{space}a{space}b{space}<p>{space}"), None) == ["a b"]
+    assert main_blocks(tokenise("<p>a\u200bb\x00c"), None) == ["a\u200bb\x00c"]
+
+
 def test_nulls_repeated_rows_and_a_very_long_page(spark):
     long = "".join(f"<p>paragraph {number}" for number in range(50_000))
     rows = [(None, "<p>😀"), (None, "<p>😀"), ("no url", ""), ("http://a.example", None), ("HTTP://B.example:80", long)]
