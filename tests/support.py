@@ -141,5 +141,11 @@ def _sort_key(row: tuple) -> str:
     return repr([f"{value:.6g}" if isinstance(value, float) else value for value in row])
 
 
+def cache_is_filled(rows: DataFrame) -> bool:
+    """Whether the rows come from a cache that holds all of its partitions by now."""
+    source = rows._jdf.queryExecution().withCachedData().collectLeaves().head()
+    return source.nodeName() == "InMemoryRelation" and source.cacheBuilder().isCachedColumnBuffersLoaded()
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
