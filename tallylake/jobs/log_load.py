stream_log_ingest: fetch each batch's lines once

Symptom: The stream fetched a batch up to three times, although it caches the lines for the seven logs.
Evidence: The seven writes started together on an empty cache and each ran a stage to fill it, so several executors read the same split.
Fix: Let the first log's write fill the cache alone, and start the other six together afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 400 -> 398 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 5.92 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 907 -> 822 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 50.19 -> 35.54 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 410 -> 383 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 5.98 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -58,7 +58,9 @@ class LogLoader:
         if behind := [log for log in self.logs if not self.table(log).head().has(batch)]:
             # A batch is of bounded size and mixes the logs, so its files are fetched once for all of them.
             with persisted(spread(lines, "line_id")) as fetched:
-                staged = self._stage(behind, lambda log: fetched.where(in_folders([log.name])))
+                stage = partial(self._stage, lines_of=lambda log: fetched.where(in_folders([log.name])))
+                # The first write fills the cache alone. Writes that start on an empty one each fetch the files.
+                staged = stage(behind[:1]) + stage(behind[1:])
             self.quarantine.append(union_all(starmap(self._bad_lines, staged)), batch)
             self._publish(staged, "append", batch)
 
