@@ -33,11 +33,12 @@ def tiny_slices(no_broadcasts, monkeypatch):
 
 @pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_match_equals_a_nested_loop(spark, how):
+@pytest.mark.parametrize("eager", [False, True])
+def test_match_equals_a_nested_loop(spark, how, eager):
     left = keyed_rows(1, both=30, mostly_left=30, mostly_right=1, only_left=30)
     right = keyed_rows(2, both=25, mostly_left=1, mostly_right=40, only_right=30)
     sides = [materialise(frame(spark, f"k string, {name} int", rows)) for name, rows in (("a", left), ("b", right))]
-    assert bag(joins.match(*sides, "k", how)) == nested_loop(left, right, how)
+    assert bag(joins.match(*sides, "k", how, eager=eager)) == nested_loop(left, right, how)
 
 
 @pytest.mark.usefixtures("tiny_slices")
@@ -65,7 +66,8 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, configure, hot_key):
     configure("spark.sql.shuffle.partitions", 16)
     skewed = materialise(spark.range(300_000, numPartitions=1).selectExpr(f"if(id % 3 = 0, {hot_key}, id) as k"))
     unique = materialise(spark.range(300_000).selectExpr("id as k", "id as v"))
-    for joined in (joins.lookup(skewed, unique, "k"), joins.match(unique, skewed, "k", "left")):
+    matches = [joins.match(unique, skewed, "k", "left", eager=eager) for eager in (False, True)]
+    for joined in (joins.lookup(skewed, unique, "k"), joins.match(skewed, unique, "k", "left", eager=True), *matches):
         sizes = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
         assert max(sizes) < sum(sizes) / 8
 
@@ -77,6 +79,16 @@ def test_a_task_that_is_run_again_would_salt_alike(spark):
         assert joined._jdf.queryExecution().optimizedPlan().deterministic()
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("keys", [[], [None, None], [None, "", "a", "a"]])
+def test_an_eager_match_without_hot_keys_is_a_plain_join(spark, keys):
+    rows = [(key, 1) for key in keys]
+    sides = [materialise(frame(spark, f"k string, {name} int", rows)) for name in "ab"]
+    joined = joins.match(*sides, "k", eager=True)
+    assert "Generate" not in plan_of(joined)
+    assert bag(joined) == nested_loop(rows, rows, "inner")
+
+
 def test_a_small_side_is_simply_broadcast(spark):
     rows = materialise(spark.range(10))
     plan = plan_of(joins.lookup(rows, spark.range(5), "id"))

@@ -4,7 +4,7 @@ import pytest
 
 from tallylake.operators.joins import match
 from tallylake.streaming.chat import stream_rated_turns
-from tests.support import bag, cache_is_filled, logged
+from tests.support import bag, cache_is_filled, logged, plan_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -27,3 +27,18 @@ def test_a_batch_is_cached_before_it_is_matched(spark, make_lake, monkeypatch):
     assert bag(feed, "system_message_id") == {("",): 1, ("twice",): 4}
     # The first match is of no rows, and only tells the feed's columns.
     assert filled == [False, True]
+
+
+@pytest.mark.parametrize("repeats", [1, 3_000])
+def test_hot_answers_are_found_once_before_the_join(spark, make_lake, monkeypatch, repeats):
+    plans = []
+
+    def watched(*sides, **options):
+        plans.append(plan_of(pairs := match(*sides, **options)))
+        return pairs
+
+    monkeypatch.setattr("tallylake.streaming.chat.match", watched)
+    lake = make_lake(chat_logs=answers("a", None) * repeats + answers("b"), feedback_logs=answers("a", "a", "b", None))
+    assert bag(stream_rated_turns(spark, lake.root), "system_message_id") == {("a",): 2 * repeats, ("b",): 1}
+    assert "Aggregate" not in plans[-1]
+    assert ("Generate" in plans[-1]) == (repeats > 1)
