stream_log_ingest: move bad lines to the quarantine in one scan

Symptom: Moving a batch's bad lines to the quarantine took 14 of the stream's 24 Parquet scans.
Evidence: They were read by one scan per log, and all seven ran twice: once to see whether there were any, and once to write them.
Fix: Read the bad lines of all logs in a single scan, and tell from its list of files whether there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 400 -> 398 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 5.92 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 907 -> 822 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 50.19 -> 35.54 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 410 -> 383 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 5.98 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from tallylake.operators.sizing import spread
 from tallylake.schemas.api import struct
 from tallylake.schemas.logs import CHAT, FEEDBACK, LogSchema
 from tallylake.schemas.tables import TABLE_SCHEMAS
-from tallylake.sources import files
+from tallylake.sources import deliveries, files
 from tallylake.sources.bus_files import BUS_FOLDER, parse_envelopes, split_envelopes
 from tallylake.sources.deliveries import delivered_lines, in_folders
 from tallylake.sources.lake import Lake
@@ -50,7 +49,7 @@ class LogLoader:
         head = self.quarantine.head()
         of_other_logs = self.quarantine.read(head.live_folders).where(~self._of_own_logs())
         staged = self._stage(self.logs, lines_of)
-        self.quarantine.replace(union_all([*starmap(self._bad_lines, staged), of_other_logs]), made_from=head)
+        self.quarantine.replace(union_all([self._bad_lines(staged), of_other_logs]), made_from=head)
         self._publish(staged, "replace")
 
     def append(self, lines: DataFrame, batch: Batch) -> None:
@@ -61,7 +60,8 @@ class LogLoader:
                 stage = partial(self._stage, lines_of=lambda log: fetched.where(in_folders([log.name])))
                 # The first write fills the cache alone. Writes that start on an empty one each fetch the files.
                 staged = stage(behind[:1]) + stage(behind[1:])
-            self.quarantine.append(union_all(starmap(self._bad_lines, staged)), batch)
+            bad_lines = self._bad_lines(staged)
+            self.quarantine.append(bad_lines, batch, is_empty=not bad_lines.inputFiles())
             self._publish(staged, "append", batch)
 
     def outcomes(self) -> DataFrame:
@@ -99,9 +99,10 @@ class LogLoader:
     def _dayless(self, log: LogSchema, folder: int) -> list[str]:
         return files.glob(self.output.spark, self.table(log).folder_path(folder), _NO_DAY)
 
-    def _bad_lines(self, log: LogSchema, folder: int) -> DataFrame:
-        rows = self.output.spark.read.schema(_BAD_LINE).parquet(*self._dayless(log, folder))
-        return rows.withColumn("log_table", F.lit(log.name))
+    def _bad_lines(self, staged: list[tuple[LogSchema, int]]) -> DataFrame:
+        """The bad lines of all staged logs in one scan. A log without any has no file for them."""
+        paths = [path for log, folder in staged for path in self._dayless(log, folder)]
+        return self.output.spark.read.schema(_BAD_LINE).parquet(*paths).withColumn("log_table", deliveries.folder())
 
     def _publish(self, staged: list[tuple[LogSchema, int]], kind: str, batch: Batch | None = None) -> None:
         """Once the quarantine has the bad lines, the copy that this load has just staged is removed."""

@@ -178,8 +178,9 @@ class Table:
 class Quarantine(Table):
     """A table for bad input, which is neither a reason to fail nor to be lost. Each write warns of its rows."""
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        if not rows.isEmpty():
+    def append(self, rows: DataFrame, batch: Batch | None = None, is_empty: bool | None = None) -> None:
+        """Add the rows, if there are any. A caller that knows says so with ``is_empty``, which spares a scan."""
+        if not (rows.isEmpty() if is_empty is None else is_empty):
             super().append(rows, batch)
 
     def stage(self, rows: DataFrame) -> int:

@@ -1,10 +1,13 @@
 """The log stream reads each batch once. All lines, the corrupted ones too, are made up for the tests."""
 
 from datetime import date
+from pathlib import Path
+from unittest.mock import patch
 
 from tallylake.sources.log_files import classify_lines
+from tallylake.sources.table import Quarantine
 from tallylake.streaming.logs import stream_log_ingest
-from tests.support import at, bag, cache_is_filled, log_line
+from tests.support import at, bag, cache_is_filled, log_line, plan_of
 
 
 def archived(object_key: str | None, *lines: str | None) -> list[dict]:
@@ -23,3 +26,23 @@ def test_only_the_first_write_of_a_batch_fetches_its_files(spark, make_lake, mon
     counts = stream_log_ingest(spark, make_lake(log_lines=lines).root)
     assert bag(counts) == {("dlp_logs", date(2026, 1, 5), 2): 1, ("dlp_logs", None, 3): 1}
     assert filled == [False] + [True] * 6
+
+
+def test_the_bad_lines_of_all_logs_are_set_aside_in_one_scan(spark, make_lake, target):
+    lines = archived("chat_logs/dlp_logs/a", "{", "{", None) + archived("dlp_logs/b", "{}", log_line())
+    with (
+        patch.object(type(spark.range(0)), "isEmpty", side_effect=AssertionError),
+        patch.object(Quarantine, "stage", autospec=True, side_effect=Quarantine.stage) as stage,
+    ):
+        stream_log_ingest(spark, make_lake(log_lines=lines).root, target)
+    assert plan_of(stage.call_args.args[1]).count("FileScan") == 1
+    assert bag(spark.read.parquet(f"{target}/quarantine/log_lines.parquet"), "log_table", "outcome", "line") == {
+        ("chat_logs", "malformed", "{"): 2,
+        ("chat_logs", "malformed", None): 1,
+        ("dlp_logs", "incomplete", "{}"): 1,
+    }
+
+
+def test_a_batch_without_bad_lines_leaves_no_quarantine(spark, make_lake, target):
+    stream_log_ingest(spark, make_lake(log_lines=archived("chat_logs/a", log_line())).root, target)
+    assert not Path(target, "quarantine").exists()
