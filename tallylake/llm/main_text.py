@@ -44,9 +44,12 @@ class _Content:
         return (self.term.weight + self.weight) // 2 if self.term and self.term.weight else self.weight
 
     def walk(self) -> Iterator["_Content"]:
-        yield self
-        for part in self.parts:
-            yield from part.walk()
+        pending = [self]
+        while pending:
+            content = pending.pop()
+            yield content
+            if content.parts:
+                pending += content.parts[::-1]
 
     def blocks(self) -> list[str]:
         return [content.token.text for content in self.walk() if content.token.tag == TEXT]
@@ -114,11 +117,13 @@ def _content(token: Token, term: Term | None, page_plain: int, within: frozenset
     if _is_furniture(token, page_plain, within) or _is_menu(token, term, within):
         return None
     within |= {token.tag}
-    judged = (_content(*matched, page_plain, within) for matched in zip(token.children, aligned(term, token)))
-    if not (parts := [part for part in judged if part]):
-        return None
-    tags = {token.tag}.union(*(part.tags for part in parts))
-    return _Content(token, term, sum(part.weight for part in parts), tags, parts)
+    weight, tags, parts = 0, {token.tag}, []
+    for child, inner in zip(token.children, aligned(term, token)):
+        if part := _content(child, inner, page_plain, within):
+            weight += part.weight
+            tags |= part.tags
+            parts.append(part)
+    return _Content(token, term, weight, tags, parts) if parts else None
 
 
 def _is_furniture(token: Token, page_plain: int, within: frozenset[str]) -> bool:
@@ -142,7 +147,7 @@ def _is_captioned_as_furniture(box: Token) -> bool:
 
 def _is_menu(token: Token, term: Term | None, within: frozenset[str]) -> bool:
     """Headings and items of running text may be links. Otherwise both the slot and its filling must be mostly so."""
-    if not within or token.tag in HEADINGS or token.tag in ("li", "td", "th", "tr"):
+    if not token.linked or not within or token.tag in HEADINGS or token.tag in ("li", "td", "th", "tr"):
         return False
     if token.tag == "p" and within & {"article", "main"}:
         return False

@@ -142,18 +142,23 @@ def merge_shapes(shape: Term, other: Term) -> Term:
 def tallies(shape: Term, pages: Iterable[Token]) -> list[Tally]:
     """What the pages put into each term, aligned just as they are when their text is extracted."""
     numbers = {id(term): number for number, term in enumerate(shape.walk())}
-    counts, fillings, plain, linked = Counter(), Counter(), Counter(), Counter()
+    slot_pages, text_pages = Counter(), Counter()
+    fillings, plain, linked = ([0] * len(numbers) for _ in range(3))
     for page in pages:
-        filled = set()
+        slots, texts = set(), set()
         for term, token in _matches(shape, page):
-            filled.add(slot := (numbers[id(term)], None))
+            slots.add(slot := numbers[id(term)])
             fillings[slot] += 1
             plain[slot] += token.plain
             linked[slot] += token.linked
             if token.tag == TEXT:
-                filled.add((numbers[id(term)], text_hash(token.text)))
-        counts.update(filled)
-    return [Tally(*key, count, fillings[key], plain[key], linked[key]) for key, count in counts.items()]
+                texts.add((slot, text_hash(token.text)))
+        slot_pages.update(slots)
+        text_pages.update(texts)
+    return [
+        *(Tally(slot, None, count, fillings[slot], plain[slot], linked[slot]) for slot, count in slot_pages.items()),
+        *(Tally(slot, text, count) for (slot, text), count in text_pages.items()),
+    ]
 
 
 def set_tallies(shape: Term, totals: Iterable[Tally]) -> None:
@@ -181,11 +186,15 @@ def _free_occasional_prose(box: Term) -> None:
             _free_occasional_prose(term)
 
 
-def _matches(term: Term, token: Token) -> Iterator[tuple[Term, Token]]:
-    yield term, token
-    for inner, child in zip(aligned(term, token), token.children):
-        if inner:
-            yield from _matches(inner, child)
+def _matches(shape: Term, page: Token) -> Iterator[tuple[Term, Token]]:
+    """Each token of the page that matches a term, with that term, in no particular order."""
+    pending = [(shape, page)]
+    while pending:
+        term, token = pending.pop()
+        if term:
+            yield term, token
+            if token.children:
+                pending += zip(aligned(term, token), token.children)
 
 
 def aligned(term: Term | None, element: Token) -> list[Term | None]:

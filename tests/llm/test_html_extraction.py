@@ -10,10 +10,10 @@ from unittest.mock import patch
 import pytest
 
 from tallylake.llm.html_extraction import extract_main_text, infer_wrappers
-from tallylake.llm.html_tokens import TEXT, Token, tokenise
+from tallylake.llm.html_tokens import TEXT, Token, from_skeleton, to_skeleton, tokenise
 from tallylake.llm.layouts import layout_wrappers, wrapper_for
 from tallylake.llm.main_text import main_blocks, site_wrapper
-from tallylake.llm.wrappers import Term, aligned, infer_shape, infer_wrapper, merge_shapes
+from tallylake.llm.wrappers import Tally, Term, aligned, infer_shape, infer_wrapper, merge_shapes, tallies, text_hash
 from tests.llm.support import assert_clashing_columns_survive, invented, with_clashing_columns
 from tests.support import bag, frame, rows_of, values_of
 
@@ -172,6 +172,21 @@ def test_a_heading_that_some_articles_share_is_no_literal(spark, other_heading):
     assert_articles_are_found(spark, [story(number) for number in range(300)])
 
 
+def test_tallies_count_repeated_and_empty_pages_without_aligning_leaves():
+    site = [tokenise(source) for source in ("<p>a<p>a<p>b", "<p>a<p>a<p>b", "", "<div>unknown</div>")]
+    shape = infer_shape(site[:1])
+    with patch("tallylake.llm.wrappers.aligned", side_effect=aligned) as align:
+        found = tallies(shape, site)
+    slots = [Tally(0, None, 4, 4, 13), Tally(1, None, 2, 6, 6), Tally(2, None, 2, 6, 6)]
+    assert sorted(found, key=str) == sorted([*slots, *(Tally(2, text_hash(text), 2) for text in "ab")], key=str)
+    assert all(call.args[1].children for call in align.call_args_list)
+
+
+@pytest.mark.parametrize("source", ["", "é😀", f"<nav class='a b'>{MENU}</nav><p>c<p>c", "<div>" * 500 + "deep"])
+def test_a_skeleton_gives_back_every_token(source):
+    assert from_skeleton(to_skeleton(tokenise(source))) == tokenise(source)
+
+
 def test_one_stray_page_does_not_undo_a_literal():
     sources = [page("flat", number)[0] for number in range(100)]
     wrapper = site_wrapper([tokenise(source) for source in [*sources[:-1], sources[-1].replace(NOTICE, "Closed")]])
